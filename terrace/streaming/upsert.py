@@ -1,0 +1,24 @@
+"""Keeping one current row for each key while rows stream in out of order."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from terrace.operators.keyed import pick_greatest
+from terrace.plans.keyed_writes import fold
+from terrace.sources.table import Table
+from terrace.streaming.job import StreamJob
+
+
+def keep_newest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], table: Table, checkpoint: str
+) -> StreamJob:
+    """Keep in ``table`` the row with the greatest ``order`` of each key, nulls and all."""
+    table.ensure_like(rows)
+
+    def newest(candidates: DataFrame) -> DataFrame:
+        return pick_greatest(candidates, keys, *order)
+
+    return StreamJob(rows, checkpoint, lambda batch, number: fold(table, batch, keys, newest, number))
