@@ -1,0 +1,79 @@
+"""Finding jobs, and the SQL that states their results, by name."""
+
+from __future__ import annotations
+
+import inspect
+import re
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+from terrace.jobs import (
+    analytics,
+    backfills,
+    feed_loads,
+    feed_setup,
+    flattening,
+    ingestion,
+    operations,
+    profiling,
+    reconciliation,
+    staging_writes,
+    streams,
+    validation,
+)
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    ingestion,
+    flattening,
+    feed_setup,
+    feed_loads,
+    staging_writes,
+    backfills,
+    reconciliation,
+    validation,
+    streams,
+    operations,
+    profiling,
+    analytics,
+)
+_SQL = resources.files(__package__) / "sql"
+_USES = re.compile(r"^-- Uses: (.+)$", re.MULTILINE)
+
+
+def all_jobs() -> dict[str, Job]:
+    """Every job: the public functions of the job modules."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+def result_sql() -> dict[str, str]:
+    """For each job that has it, DuckDB SQL that gives the job's result from its input tables.
+
+    A file's ``-- Uses:`` line lists, in order, the steps from ``sql/shared`` that come before it.
+    ``raw_orders AS raw`` gives a step or an input table the name by which later steps read it.
+    """
+    files = (file for file in _SQL.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): _with_steps(file.read_text()) for file in files}
+
+
+def _with_steps(query: str) -> str:
+    uses = _USES.search(query)
+    if uses is None:
+        return query
+    steps = ",\n".join(map(_step, uses[1].split(", ")))
+    return f"WITH {steps}\nSELECT * FROM (\n{query})"
+
+
+def _step(use: str) -> str:
+    name, _, alias = use.partition(" AS ")
+    file = _SQL / "shared" / f"{name}.sql"
+    body = file.read_text() if file.is_file() else f"SELECT * FROM {name}"
+    return f"{alias or name} AS (\n{body})"
