@@ -17,8 +17,9 @@ from terrace.operators.ordered import with_running_sum
 from terrace.operators.rules import Rule, Suite
 from terrace.session import materialize
 
-# A value or a shape is usual if it is on this share of a column's rows, so at most 100 can be.
-_USUAL_SHARE = 0.01
+# A value or a shape is usual from these shares of a column's rows on, which also bounds their number.
+_VALUE_SHARE = 0.001
+_SHAPE_SHARE = 0.01
 _MOST_MEMBERS = 20
 _MOST_SHAPES = 3
 
@@ -37,8 +38,8 @@ def suggest_suite(
     counts = materialize(value_counts(trusted))
     figures = materialize(_column_figures(counts, tolerance))
     texts = counts.where(F.isnotnull("text"))
-    values = _usual(texts, F.col("text"), figures)
-    shapes = _usual(texts, _shape(F.col("text")), figures)
+    values = _usual(texts, F.col("text"), figures, _VALUE_SHARE)
+    shapes = _usual(texts, _shape(F.col("text")), figures, _SHAPE_SHARE)
 
     by_name = {row.column_name: row for row in figures.collect()}
     rules = (
@@ -108,11 +109,13 @@ def _shape(text: Column) -> Column:
     return text
 
 
-def _usual(texts: DataFrame, value: Column, figures: DataFrame) -> dict[str, dict[str, int]]:
+def _usual(
+    texts: DataFrame, value: Column, figures: DataFrame, share: float
+) -> dict[str, dict[str, int]]:
     """For each column, its usual ``value``s and their rows."""
     counted = texts.groupBy("column_name", value.alias("value")).agg(F.sum("count").alias("count"))
     frequent = lookup(counted, figures, ["column_name"]).where(
-        F.col("count") >= _USUAL_SHARE * F.col("filled")
+        F.col("count") >= share * F.col("filled")
     )
     usual = defaultdict(dict)
     for column, text, count in frequent.select("column_name", "value", "count").collect():
@@ -132,13 +135,19 @@ def _column_rules(
         yield Rule(f"{column}_unique", "unique", column)
     if figures.low is not None:
         yield Rule(f"{column}_range", "between", column, figures.low, figures.high)
-    members = [value for value, count in values.items() if count > 1]
+    members = _members(values)
     if len(members) <= _MOST_MEMBERS and sum(values[member] for member in members) >= enough:
         yield Rule(f"{column}_known", "in_set", column, allowed=tuple(sorted(members)))
     elif sum(shapes.values()) >= enough and len(patterns := _patterns(shapes)) <= _MOST_SHAPES:
         yield Rule(f"{column}_form", "matches", column, pattern="|".join(patterns))
 
 
+def _members(values: dict[str, int]) -> list[str]:
+    """The recurring values, less those that differ from a commoner one only in case or padding."""
+    recurring = sorted((count, value) for value, count in values.items() if count > 1)
+    return list({value.strip().lower(): value for _, value in recurring}.values())
+
+
 def _patterns(shapes: Collection[str]) -> list[str]:
     """One expression for each sequence of character classes, open in the lengths that vary."""
     lengths = defaultdict(list)

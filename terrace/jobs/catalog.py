@@ -55,16 +55,16 @@ def all_jobs() -> dict[str, Job]:
 
 
 def result_sql() -> dict[str, str]:
-    """For each job that has it, DuckDB SQL that gives the job's result from its input tables.
-
-    A file's ``-- Uses:`` line lists, in order, the steps from ``sql/shared`` that come before it.
-    ``raw_orders AS raw`` gives a step or an input table the name by which later steps read it.
-    """
+    """For each job that has it, DuckDB SQL that gives the job's result from its input tables."""
     files = (file for file in _SQL.iterdir() if file.name.endswith(".sql"))
-    return {file.name.removesuffix(".sql"): _with_steps(file.read_text()) for file in files}
+    return {file.name.removesuffix(".sql"): with_shared_steps(file.read_text()) for file in files}
 
 
-def _with_steps(query: str) -> str:
+def with_shared_steps(query: str) -> str:
+    """Put before ``query`` the steps from ``sql/shared`` that its ``-- Uses:`` line lists.
+
+    ``raw_orders AS raw`` gives a step or an input table the name by which later steps read it.
+    """
     uses = _USES.search(query)
     if uses is None:
         return query

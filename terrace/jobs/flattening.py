@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrace.functions import casts
 from terrace.operators.documents import DOCUMENT, flatten_outer, parse_documents
+from terrace.operators.joins import lacking_keys
 from terrace.operators.mapping import cast_errors, cast_fields, from_document, project
+from terrace.retail.bundles import bundle_contents
 from terrace.retail.feeds import DISPLAY_CASTS, FULLY_TYPED_TARGETS, ORDERS, TARGET_COLUMNS, TARGETS
+from terrace.session import materialize
 from terrace.sources.parquet import source
 
 _ORDER_DETAILS = (
@@ -39,6 +42,11 @@ def order_fields_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_fields(project(raw, _ORDER_DETAILS), _ORDER_DETAILS).drop("src")
 
 
+def order_bundle_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single products inside ordered bundles, at any depth, with the units to be picked."""
+    return bundle_contents(source(spark, data_dir, "raw_orders").read())
+
+
 def payload_flatten_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open each buffered payload by one level, whatever its shape, keeping those that are empty."""
     documents = parse_documents(source(spark, data_dir, "etl_buffer").read())
@@ -53,6 +61,14 @@ def targets_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("raw_id", "element_index", "column_name", "store_id", "bad_value")
 
 
+def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target sheets that a strict load accepts, typed; one bad cell holds back its upload."""
+    days = materialize(TARGETS.normalize(source(spark, data_dir, "raw_targets").read()))
+    clean = lacking_keys(days, cast_errors(days, TARGETS.fields, "raw_id"), ["raw_id"])
+    typed = cast_fields(clean, TARGETS.fields, strict=True)
+    return typed.select("raw_id", "element_index", *TARGET_COLUMNS)
+
+
 def targets_full_typing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated rows of the target sheets, with every measure read from its display form."""
     days = FULLY_TYPED_TARGETS.normalize(source(spark, data_dir, "raw_targets").read())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.amounts import total
 from terrace.monitoring import arrivals
+from terrace.operators.records import repair_records
 from terrace.plans.compaction import compact_by_day, files_by_day
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
@@ -46,7 +47,7 @@ def targets_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file: the records that load, those that don't, and the first bad line."""
-    notices = read_table(spark, data_dir, "landing_files")
+    notices = source(spark, data_dir, "landing_files").read()
     return arrivals.file_outcomes(notices, [spec.name for spec in FEEDS if spec.whole_file])
 
 
@@ -60,6 +61,11 @@ def layer_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(account, FEEDS))
 
 
+def raw_document_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each unreadable raw order can't be read, with a repaired text where that is safe."""
+    return repair_records(source(spark, data_dir, "raw_orders").read())
+
+
 def raw_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first delivery of each order document, so that a rebuild counts none twice."""
     firsts = arrivals.first_deliveries(read_table(spark, data_dir, "raw_orders"))

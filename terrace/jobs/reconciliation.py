@@ -6,13 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.amounts import exact
-from terrace.operators.reconcile import Comparison, require_passed
+from terrace.operators import reconcile
 from terrace.retail.feeds import ORDERS
 from terrace.retail.sales import revenue
 from terrace.session import materialize
 from terrace.sources.parquet import read_table
 
 
+def settled_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cutoff of the staged items beside the one that each store would have on its own.
+
+    A store that is ``days_behind`` may still send orders for days that already count as settled,
+    which would make the next reconciliation fail.
+    """
+    items = read_table(spark, data_dir, "stg_order_items")
+    stores = reconcile.settled_cutoff(items, ORDERS.versions.time, ["store_id"])
+    return stores.select(
+        "store_id",
+        F.col("cutoff").alias("store_cutoff"),
+        stores.agg(F.max("cutoff")).scalar().alias("cutoff"),
+    ).withColumn("days_behind", F.datediff("cutoff", "store_cutoff"))
+
+
+def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct order versions in staging, counted as pairs and as concatenated texts."""
+    items = read_table(spark, data_dir, "stg_order_items")
+    return reconcile.count_keys(items, [*ORDERS.versions.keys, ORDERS.versions.time])
+
+
 def reconcile_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's settled order versions on both sides, and flag days to check exactly."""
     return _comparison(spark, data_dir).estimates_by_day().withColumnRenamed("day", "received_date")
@@ -23,7 +44,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str, stop_on_mismatch: bool
     verdict = _comparison(spark, data_dir).counts()
     if stop_on_mismatch:
         verdict = materialize(verdict)
-        require_passed(verdict, "stg_order_items")
+        reconcile.require_passed(verdict, "stg_order_items")
     return verdict
 
 
@@ -49,8 +70,8 @@ def reconcile_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _comparison(spark, data_dir).changed_columns(["id", "ts_received", "sku"])
 
 
-def _comparison(spark: SparkSession, data_dir: str) -> Comparison:
-    return Comparison(
+def _comparison(spark: SparkSession, data_dir: str) -> reconcile.Comparison:
+    return reconcile.Comparison(
         read_table(spark, data_dir, "stg_order_items"),
         read_table(spark, data_dir, "stg_order_items_backfill"),
         ORDERS.versions.keys,

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.clock import slot_start
+from terrace.functions.clock import slot_start, time_literal
 from terrace.operators.documents import SOURCE
 from terrace.operators.gate import CAPTURE_INTERVAL
 from terrace.operators.keyed import LOAD_NO
 from terrace.operators.mapping import cast_fields, from_document, from_element, project
+from terrace.plans.bootstrap import bootstrap
 from terrace.plans.feed import Feed
 from terrace.retail import live_orders
 from terrace.retail.feeds import ORDERS, STORE_DAY, TARGETS, screen_orders
@@ -33,6 +34,18 @@ def orders_stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.buffer.read().select("raw_id", "store_id", SOURCE, due.alias("capture_due"))
 
 
+def stream_new_rows(spark: SparkSession, data_dir: str, set_up_at: str = "2024-07-22") -> DataFrame:
+    """The target sheets that the cursor yields after a bootstrap: only those that came later."""
+    sheets = source(spark, data_dir, "raw_targets").read()
+    early = F.col("loaded_at") < time_literal(set_up_at)
+    feed = Feed(Warehouse.scratch(spark), TARGETS)
+    feed.raw.append(sheets.where(early))
+    bootstrap(feed)
+    feed.raw.append(sheets.where(~early))
+    capture(feed).catch_up()
+    return feed.buffer.read()
+
+
 def orders_stream_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture raw orders and load them whenever enough are waiting; return the staged items.
 

@@ -40,6 +40,14 @@ def transform_validation(spark: SparkSession, data_dir: str, suite: str = "trans
     )
 
 
+def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the targets feed's rules for typed rows on staging, to show which stores break them."""
+    staged = read_table(spark, data_dir, "stg_targets")
+    outcomes = TARGETS.transform_suite.evaluate(staged, by=["store_id"])
+    results = outcomes.selectExpr("store_id", "success AS suite_success", "inline(results)")
+    return results.select("store_id", F.col("name").alias("rule_name"), *_VERDICTS)
+
+
 def rule_failure_quarantine(spark: SparkSession, data_dir: str, suite: str = "release") -> DataFrame:
     """Split the batches into an accepted table and a quarantine, and return the quarantine."""
     rules = Suite.stored(read_table(spark, data_dir, "validation_rules"), suite)

@@ -13,7 +13,7 @@ from terrace.functions.json_values import Step
 from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_documents
 from terrace.operators.gate import CAPTURE_INTERVAL
 from terrace.operators.mapping import Field, cast_fields, project
-from terrace.operators.records import split_records
+from terrace.operators.records import judge_records, split_records
 from terrace.session import materialize
 
 # A day is settled once the newest document is dated this many days later.
@@ -24,17 +24,22 @@ _QUANTILE_ACCURACY = 1000
 
 
 def file_outcomes(notices: DataFrame, whole_file_feeds: Sequence[str]) -> DataFrame:
-    """For each announced file: how many records load, how many don't, and the first bad line."""
-    files = notices.groupBy("file_path", "feed", "body").agg(F.count("*").alias("notices"))
+    """For each announced file: how many records load, how many don't, and the first bad line.
+
+    A file's ``notices`` are copies, so its counts are divided by their number, which spares
+    shuffling the bodies to tell them apart.
+    """
     readable = F.col("readable")
     counts = (
-        split_records(files, whole_file_feeds)
-        .groupBy("file_path", "feed", "notices")
+        judge_records(split_records(notices, whole_file_feeds))
+        .groupBy("file_path", "feed")
         .agg(
+            F.count_if(F.col("line_no") == 1).alias("notices"),
             F.count_if(readable).alias("loaded"),
             F.count_if(~readable).alias("rejected"),
             F.min(F.when(~readable, F.col("line_no"))).alias("first_rejected_line"),
         )
+        .withColumns({name: F.expr(f"{name} DIV notices") for name in ("loaded", "rejected")})
     )
     none_loaded, none_rejected = F.col("loaded") == 0, F.col("rejected") == 0
     outcome = (

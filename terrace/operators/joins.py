@@ -9,6 +9,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MOST_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Mark rows of a few fixed-width columns for a broadcast, if their known ``count`` allows it.
+
+    This is for rows that Spark would take to be as large as the table they were aggregated from.
+    """
+    return F.broadcast(narrow_rows) if count <= _MOST_BROADCAST_ROWS else narrow_rows
+
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of ``columns`` is null."""

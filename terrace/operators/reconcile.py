@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from terrace.errors import ReconciliationError
 from terrace.functions.amounts import total
 from terrace.operators.joins import all_present, lookup
-from terrace.operators.sketches import distinct_sketch, estimate
+from terrace.operators.sketches import distinct_sketches
 from terrace.session import materialize
 
 
-def settled_cutoff(rows: DataFrame, time: str) -> DataFrame:
-    """One row with the ``cutoff``; it is null if no row has a time."""
-    return rows.agg(F.date_sub(F.max(time).cast("date"), 1).alias("cutoff"))
+def settled_cutoff(rows: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``cutoff`` of all rows or of each group; it is null if no row has a time."""
+    return rows.groupBy(*by).agg(F.date_sub(F.max(time).cast("date"), 1).alias("cutoff"))
 
 
 def settled_rows(rows: DataFrame, time: str, cutoff: date | None) -> DataFrame:
@@ -36,6 +36,21 @@ def settled_rows(rows: DataFrame, time: str, cutoff: date | None) -> DataFrame:
     return rows.where(F.col(time) < F.lit(cutoff).cast("date").cast("timestamp_ntz"))
 
 
+def count_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with the exact number of ``distinct_keys`` that have no null in them.
+
+    ``concatenated_keys`` counts them as a check does that joins the parts into one text. It is
+    lower where keys such as ``(1, 23)`` and ``(12, 3)`` run together.
+    """
+    keys = rows.where(all_present(columns)).groupBy(*columns).count()
+    joined = F.concat(*(F.col(column).cast("string") for column in columns))
+    return keys.agg(
+        total("count").alias("keyed_rows"),
+        F.count("*").alias("distinct_keys"),
+        F.count_distinct(joined).alias("concatenated_keys"),
+    )
+
+
 def require_passed(verdict: DataFrame, subject: str) -> Row:
     """The single row of ``verdict``, or :class:`ReconciliationError` if it didn't pass."""
     result = verdict.first()
@@ -108,11 +123,9 @@ class Comparison:
 
         Only one sketch for each day, side and task is shuffled, however many versions there are.
         """
-        keyed = self._settled().where(all_present(self.keys))
-        sides = keyed.groupBy(self._day, "_old").agg(
-            estimate(distinct_sketch(*self._version)).alias("_estimate")
-        )
-        days = sides.groupBy("day").agg(*_each_side("estimate", F.col("_estimate")))
+        keyed = self._settled().where(all_present(self.keys)).select("*", self._day)
+        sides = distinct_sketches(keyed, ["day", "_old"], self._version)
+        days = sides.groupBy("day").agg(*_each_side("estimate", F.col("estimate")))
         old, new = F.col("old_estimate"), F.col("new_estimate")
         far_apart = 100 * F.abs(old - new) > tolerance_percent * F.greatest(old, new)
         return days.withColumn("suspect", far_apart)

@@ -1,4 +1,4 @@
-"""Cutting the content of landed files into records."""
+"""Cutting the content of landed files into records, and judging and repairing those."""
 
 from __future__ import annotations
 
@@ -9,19 +9,49 @@ from pyspark.sql import functions as F
 
 from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_documents
 
+_NOT_BLANK = r"[^ \t\r\n]"
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Strings are matched, and put back as they are, so that a comma inside one is left alone.
+_STRING_OR_TRAILING_COMMA = r'(?s)("(?:[^"\\]++|\\.)*+"?)|,(?=[ \t\r\n]*+[\]}])'
+
 
 def split_records(files: DataFrame, whole_file_feeds: Sequence[str]) -> DataFrame:
-    """Replace each file's ``body`` by its records: ``line_no``, ``src`` and ``readable``.
+    """Replace each file's ``body`` by its records, as ``line_no`` and ``src``.
 
-    A record is the whole body in ``whole_file_feeds``, and elsewhere a line without its LF or CRLF.
-    Lines count from 1. ``readable`` is null for a blank record or a missing body, so that every
-    file gives at least one row.
+    A record is the whole body in ``whole_file_feeds``, and elsewhere a line without its LF or
+    CRLF. Lines count from 1, and a file without content has one empty line.
     """
+    body = F.coalesce("body", F.lit(""))
     whole_file = F.col("feed").isin(list(whole_file_feeds))
-    pieces = F.when(whole_file, F.array("body")).otherwise(F.split("body", r"\r?\n"))
-    lines = files.select("*", F.posexplode_outer(pieces).alias("line_no", SOURCE)).drop("body")
-    verdicts = {
-        "line_no": F.col("line_no").cast("bigint") + 1,
-        "readable": F.when(F.col(SOURCE).rlike(r"[^ \t\r\n]"), is_readable()),
-    }
-    return parse_documents(lines).withColumns(verdicts).drop(DOCUMENT.column)
+    pieces = F.when(whole_file, F.array(body)).otherwise(F.split(body, r"\r?\n"))
+    lines = files.select("*", F.posexplode(pieces).alias("line_no", SOURCE)).drop("body")
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add ``readable``: whether ``src`` is a strict JSON object, or null if it is blank."""
+    readable = F.when(F.col(SOURCE).rlike(_NOT_BLANK), is_readable())
+    return parse_documents(records).withColumn("readable", readable).drop(DOCUMENT.column)
+
+
+def repair_records(records: DataFrame) -> DataFrame:
+    """The unreadable records, each with its ``fault`` and, if that is harmless, ``repaired_src``.
+
+    Trailing commas and a byte order mark carry no information, so removing them is safe and the
+    fault is ``stray_characters``. The other faults are ``blank``, ``no_object`` and ``malformed``;
+    what was meant would have to be guessed, so those records must be sent again.
+    """
+    unreadable = parse_documents(records).where(~is_readable()).drop(DOCUMENT.column)
+    cleaned = F.regexp_replace(F.ltrim(SOURCE, F.lit(_BYTE_ORDER_MARK)), _STRING_OR_TRAILING_COMMA, "$1")
+    retried = judge_records(unreadable.withColumns({"_sent": F.col(SOURCE), SOURCE: cleaned}))
+    readable = F.col("readable")
+    fault = (
+        F.when(readable.isNull(), "blank")
+        .when(readable, "stray_characters")
+        .when(F.col(SOURCE).rlike(_OPENS_OBJECT), "malformed")
+        .otherwise("no_object")
+    )
+    findings = {SOURCE: F.col("_sent"), "fault": fault, "repaired_src": F.when(readable, F.col(SOURCE))}
+    return retried.withColumns(findings).drop("_sent", "readable")

@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches, which shuffle a fixed amount however large the input is."""
+"""Estimates from mergeable sketches, whose size doesn't grow with the rows that they describe.
+
+Every task makes its own sketch. With hundreds of thousands of tasks even those would swamp the one
+task that merges them, so they are merged in lanes first.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASKS_PER_LANE = 1000
+
 # Keeping the 2^14 least hashes counts exactly up to that many values and errs by 0.8% beyond.
 _LOG2_HASHES_KEPT = 14
 
-# A frequent-items sketch errs by at most 3.5 rows in every so many.
-_TRACKED_VALUES = 10_000
 
+def distinct_sketches(rows: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For each group: its ``row_count``, a ``sketch`` of its distinct ``values``, and their number.
 
-def distinct_sketch(*columns: str) -> Column:
-    """An aggregate that sketches the distinct combinations of ``columns``.
-
-    A theta sketch depends on the set of values alone, not on their order or repeats, so equal
+    That ``estimate`` depends on the set of values alone, not on their order or repeats, so equal
     sets give equal estimates.
     """
-    return F.theta_sketch_agg(F.xxhash64(*columns), _LOG2_HASHES_KEPT)
-
-
-def estimate(sketch: Column) -> Column:
-    """The number of distinct values that went into ``sketch``."""
-    return F.theta_sketch_estimate(sketch)
+    lanes = _in_lanes(rows).groupBy(*by, "_lane").agg(
+        F.count("*").alias("row_count"),
+        F.theta_sketch_agg(F.xxhash64(*values), _LOG2_HASHES_KEPT).alias("sketch"),
+    )
+    groups = lanes.groupBy(*by).agg(
+        F.sum("row_count").alias("row_count"), _union(F.col("sketch")).alias("sketch")
+    )
+    return groups.withColumn("estimate", F.theta_sketch_estimate("sketch"))
 
 
 def rolling_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int]) -> DataFrame:
@@ -35,41 +40,47 @@ def rolling_distinct(rows: DataFrame, day: str, value: str, spans: Sequence[int]
     The latter estimates the distinct values over the ``n`` calendar days that end on that day.
     Rows are sketched once, by day, and only the sketches are handed on to later days.
     """
-    daily = rows.groupBy(day).agg(
-        F.count("*").alias("row_count"), distinct_sketch(value).alias("sketch")
-    )
-    handed_on = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1)))
+    handed_on = distinct_sketches(rows, [day], [value]).withColumn("age", ages)
     age = F.col("age")
-    unions = {
-        span: F.theta_union_agg(F.when(age < span, F.col("sketch")), _LOG2_HASHES_KEPT)
-        for span in spans
-    }
+    unions = {span: _union(F.when(age < span, F.col("sketch"))) for span in spans}
     days = handed_on.groupBy(F.date_add(day, age).alias(day)).agg(
         F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"),
-        *(estimate(union).alias(f"distinct_{span}d") for span, union in unions.items()),
+        *(F.theta_sketch_estimate(unions[span]).alias(f"distinct_{span}d") for span in spans),
     )
-    return days.where(F.col("row_count").isNotNull())
+    return days.where(F.isnotnull("row_count"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values of ``columns``, as text, that are on about ``share`` of the rows or more.
 
-    None on at least ``share`` is missed and none on less than half of it is reported, for any
-    share down to 0.2%. One scan serves all columns.
+    A sketch that tracks n values errs by at most 3.5 rows in every n. With n at 20 over ``share``,
+    no value on at least ``share`` is missed and none on less than half of it is reported.
     """
-    most = math.ceil(2 / share)
-    texts = rows.select(*(F.col(c).cast("string").alias(f"c{n}") for n, c in enumerate(columns)))
+    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    slots = [f"column_{n}" for n in range(len(columns))]
+    texts = rows.select(*(F.col(column).cast("string") for column in columns)).toDF(*slots)
+    lanes = _in_lanes(texts).groupBy("_lane").agg(
+        F.count("*").alias("total_rows"),
+        *(F.expr(f"approx_top_k_accumulate({slot}, {tracked})").alias(slot) for slot in slots),
+    )
     tops = (
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.expr(f"approx_top_k(c{n}, {most}, {_TRACKED_VALUES})").alias("top"),
-        )
-        for n, column in enumerate(columns)
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({slot}, {tracked}), {reported})")
+        for slot in slots
     )
-    sketched = texts.agg(F.count("*").alias("total_rows"), F.array(*tops).alias("tops"))
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*tops))
     return (
-        sketched.select("total_rows", F.inline("tops"))
+        lanes.agg(F.sum("total_rows").alias("total_rows"), by_column.alias("tops"))
+        .select("total_rows", F.explode("tops").alias("column_name", "top"))
         .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-        .where(F.col("key_value").isNotNull())
+        .where(F.isnotnull("key_value"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
+
+
+def _union(sketch: Column) -> Column:
+    return F.theta_union_agg(sketch, _LOG2_HASHES_KEPT)

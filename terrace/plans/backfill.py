@@ -64,7 +64,7 @@ def rebuild_history(feed: Feed) -> None:
     normalized = feed.spec.normalize(unnumbered(raw))
     shadow = feed.history.shadow.create_like(normalized)
     cursor = feed.new_cursor()
-    StreamJob(normalized, cursor.checkpoint, lambda rows, _: shadow.append(rows)).catch_up()
+    StreamJob(normalized, feed.checkpoint(cursor), lambda rows, _: shadow.append(rows)).catch_up()
     shadow.mark(cursor=cursor)
 
 
@@ -93,8 +93,13 @@ def check_staging(feed: Feed) -> None:
 
 
 def promote(feed: Feed, checked: bool = True) -> None:
-    """Swap both shadows in, empty the buffer, then move the cursor and lift the hold."""
+    """Swap both shadows in, empty the buffer, then move the cursor and lift the hold.
+
+    A call that was stopped is finished by the next; one that finds no rebuild does nothing.
+    """
     tables = (feed.history, feed.staging)
+    if not (feed.hold() or feed.history.shadow.exists()):
+        return
     if feed.hold() != _PROMOTING:
         for table in tables:
             _require_rebuilt(feed, table)
@@ -112,9 +117,9 @@ def promote(feed: Feed, checked: bool = True) -> None:
 
 def abandon(feed: Feed) -> None:
     """Lift the hold of a backfill that hasn't begun to promote, leaving the feed as it was."""
-    if feed.hold() == _PROMOTING:
-        raise FeedStateError(f"feed {feed.spec.name} is half promoted; finish the promotion")
-    feed.buffer.mark(hold=None)
+    if feed.hold() == _REBUILDING:
+        feed.buffer.mark(hold=None)
+    feed.require_running()
 
 
 def promote_if_equal(table: Table, versions: Versions, amount: Column) -> None:

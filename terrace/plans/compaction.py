@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import ReconciliationError
-from terrace.operators.joins import lookup
+from terrace.functions.amounts import total
+from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.session import materialize
 from terrace.sources.layout import PARTITION, Layout
 from terrace.sources.table import Table
@@ -49,30 +50,29 @@ def compact_by_day(table: Table, time: str, file_bytes: int = TARGET_FILE_BYTES)
     loose = {name for name in stored if not _COMPACTED.fullmatch(name)}
     if not loose:
         return
-    by_day = Layout.by_day(time)
-    scope = None if loose == stored else loose | by_day.partitions_of(table.read(loose))
-    rows = table.read(scope)
+    scope = None
+    if loose != stored:
+        scope = loose | Layout.by_day(time).partitions_of(table.read(loose))
+    arranged = _arrange(table.read(scope), time, file_bytes)
+    compacted = table.sibling("_compacted").replace(arranged, **table.marks())
+    before, after = table.read(scope).count(), compacted.read().count()
+    if before != after:
+        raise ReconciliationError(f"compacting {table.name} turned {before} rows into {after}")
+    table.promote(compacted, scope)
+
 
-    days = materialize(files_by_day(rows, time))
-    file_counts = days.select(
+def _arrange(rows: DataFrame, time: str, file_bytes: int) -> DataFrame:
+    """Give rows their day's partition and bring together those that are to share a file."""
+    file_counts = materialize(files_by_day(rows, time)).select(
         Layout.by_day("day").partition().alias(PARTITION),
         F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("_files"),
     )
+    days, files = file_counts.agg(F.count("*"), total("_files")).first()
     # The position in the old file spreads a day's rows evenly, even if many of them are equal.
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = rows.withColumns({PARTITION: by_day.partition(), "_position": position})
-    arranged = (
-        lookup(placed, F.broadcast(file_counts), [PARTITION], "inner")
-        .repartition(_total_files(file_counts), PARTITION, F.pmod("_position", "_files"))
+    placed = rows.withColumns({PARTITION: Layout.by_day(time).partition(), "_position": position})
+    return (
+        lookup(placed, broadcast_if_few(file_counts, days), [PARTITION], "inner")
+        .repartition(max(files, 1), PARTITION, F.pmod("_position", "_files"))
         .drop("_position", "_files")
     )
-
-    compacted = table.sibling("_compacted").replace(arranged, **table.marks())
-    before, after = table.read(scope).count(), compacted.read().count()
-    if before != after:
-        raise ReconciliationError(f"compacting {table.name} turned {before} rows into {after}")
-    table.promote(compacted, scope)
-
-
-def _total_files(file_counts: DataFrame) -> int:
-    return file_counts.agg(F.sum("_files")).first()[0] or 1

@@ -15,11 +15,13 @@ from terrace.sources.layout import IN_BATCHES
 from terrace.sources.parquet import ParquetSource
 from terrace.sources.warehouse import Warehouse
 
+ARRIVAL = "loaded_at"
+
 
 class Cursor(NamedTuple):
-    """A position in raw: a stream checkpoint, and the capture number of that stream's batch 0."""
+    """A position in raw: the id of a stream, and the capture number of that stream's batch 0."""
 
-    checkpoint: str
+    id: str
     first_capture: int
 
 
@@ -50,12 +52,19 @@ class Feed:
     def cursor(self) -> Cursor:
         """The cursor that stands just after the raw rows already taken."""
         stored = self.buffer.marks().get("cursor")
-        return Cursor(*stored) if stored else Cursor(self.warehouse.checkpoint(self.spec.name), 0)
+        return Cursor(*stored) if stored else Cursor("first", 0)
 
     def new_cursor(self) -> Cursor:
         """A cursor at the start of raw. It takes effect once it is set as the buffer's mark."""
-        checkpoint = self.warehouse.checkpoint(f"{self.spec.name}-{uuid.uuid4().hex}")
-        return Cursor(checkpoint, self.buffer.marks().get("last_batch", -1) + 1)
+        return Cursor(uuid.uuid4().hex, self.last_capture() + 1)
+
+    def checkpoint(self, cursor: Cursor) -> str:
+        """The folder in which a cursor's stream records the raw files that it has read."""
+        return self.warehouse.checkpoint(f"{self.spec.name}-{cursor.id}")
+
+    def last_capture(self) -> int:
+        """The number of the last capture that was completed; -1 before the first."""
+        return self.buffer.marks().get("last_batch", -1)
 
     def hold(self) -> str | None:
         """Why captures and loads are held back, or None if they may run."""

@@ -23,13 +23,11 @@ from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.rules import Suite
 from terrace.plans import keyed_writes
 from terrace.plans.audit import log_outcomes
-from terrace.plans.feed import Feed
+from terrace.plans.feed import ARRIVAL, Feed
 from terrace.session import materialize
 from terrace.sources.layout import PARTITION
 from terrace.sources.table import Table
 
-ARRIVAL = "loaded_at"
-
 log = logging.getLogger(__name__)
 
 
@@ -69,8 +67,10 @@ def next_load(feed: Feed) -> tuple[DataFrame, Claim]:
     """The captured rows that no load has taken, and the claim of a load that takes them all."""
     feed.require_running()
     _require(feed.buffer, "capture or bootstrap")
-    load_no = _release_loaded(feed).last_load + 1
-    claim = Claim(load_no, load_no, feed.buffer.marks().get("last_batch", -1))
+    loaded = Claim.of(feed.staging)
+    if feed.buffer.marks().get("released_load", 0) < loaded.last_load:
+        _release(feed, loaded)
+    claim = Claim(loaded.last_load + 1, loaded.last_load + 1, feed.last_capture())
     return feed.buffer.read_batches(_claimed_captures(feed, claim)), claim
 
 
@@ -113,14 +113,17 @@ def validate_transform(feed: Feed) -> None:
 def load(feed: Feed) -> None:
     """Replace the batch's keys in staging, then empty the buffer and drop the work table."""
     feed.require_running()
+    loaded = Claim.of(feed.staging)
+    if loaded.last_load and not (feed.transformed.exists() or feed.normalized.exists()):
+        return
     batch = _require(feed.transformed, "transform").read()
     claim, keys = Claim.of(feed.transformed), feed.spec.load_key
-    if Claim.of(feed.staging.ensure_like(batch)) != claim:
+    if claim != loaded:
+        feed.staging.ensure_like(batch)
         # Of several loads that run together, the last one to hold a key replaces the others' rows.
         rows = batch if claim.first_load == claim.last_load else keep_greatest(batch, keys, LOAD_NO)
         keyed_writes.replace_groups(feed.staging, batch, rows, keys, claim=asdict(claim))
-    _release_loaded(feed)
-    feed.transformed.drop()
+    _release(feed, claim)
     log.info("feed %s has finished load %d", feed.spec.name, claim.last_load)
 
 
@@ -133,24 +136,20 @@ def _validate(feed: Feed, work: Table, suite: Suite) -> None:
         raise ValidationError(f"suite {suite.name} failed; see {feed.audit_log.name}")
 
 
-def _release_loaded(feed: Feed) -> Claim:
-    """Take the rows that staging has claimed out of the buffer, unless that is done already."""
-    claim = Claim.of(feed.staging)
-    if feed.buffer.marks().get("released_load", 0) == claim.last_load:
-        return claim
+def _release(feed: Feed, claim: Claim) -> None:
+    """Tidy up after a load that staging has published: its rows leave the buffer."""
     captures = _claimed_captures(feed, claim)
     if claim.arrived_before is None:
         feed.buffer.drop_batches(captures)
-        feed.buffer.mark(released_load=claim.last_load)
     else:
         later = F.col(ARRIVAL) >= time_literal(claim.arrived_before)
         rest = feed.buffer.read_batches(captures).where(later)
         feed.buffer.replace(
             rest.withColumn(PARTITION, F.lit(str(claim.last_capture))).hint("rebalance"),
             {str(number) for number in (*captures, claim.last_capture)},
-            released_load=claim.last_load,
         )
-    return claim
+    feed.transformed.drop()
+    feed.buffer.mark(released_load=claim.last_load)
 
 
 def _claimed_captures(feed: Feed, claim: Claim) -> list[int]:

@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PLACE = r"/feed=([^/]*)/store_id=(-?\d+)/(.+)\z"
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": True,
+    # A long backlog is worked off in several batches.
+    "maxFilesPerTrigger": 200_000,
+    # By default a file that is moved in with an old modification time would be skipped.
+    "maxFileAge": "36500d",
+}
 
 # File systems limit the length of a name, so a longer one is continued in a subfolder.
 _LONGEST_NAME = 200
@@ -38,7 +45,7 @@ class LandingFolder:
         files = (
             self.spark.readStream.format("binaryFile")
             .schema(_FILE_SCHEMA)
-            .option("recursiveFileLookup", True)
+            .options(**_STREAM_OPTIONS)
             .load(self.path)
         )
         feed, store, name = (F.regexp_extract("path", _PLACE, group) for group in (1, 2, 3))

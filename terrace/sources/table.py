@@ -2,27 +2,25 @@
 
 Parquet can't be changed in place, so new content is written to a draft table and then published
 by one rename, to ``<name>__next`` (all of the table) or ``<name>__patch`` (some partitions).
-Before that rename the old content stands; after it, :meth:`Table.read` gives the new content and
-the next write, or :meth:`Table.recover`, finishes moving it in. Each table has one writer at a time.
+Before that rename the old content stands. After it, :meth:`Table.read` gives the new content, and
+the next write, or :meth:`Table.recover`, finishes moving it in. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terrace.errors import FeedStateError
-from terrace.functions.quoting import quote_name, quote_text
+from terrace.sources.catalog import CatalogEntry
 from terrace.sources.layout import PARTITION, Layout
 
-_MARK_PREFIX = "terrace."
+_DRAFT, _NEXT, _PATCH, _RETIRED = "__draft", "__next", "__patch", "__retired"
+_SHADOW = "_backfill"
 _PATCHED = "patched_partitions"
 
 
@@ -39,27 +37,27 @@ class Table:
     name: str
     layout: Layout | None = None
 
-    def sibling(self, suffix: str) -> Table:
-        """A table with the same layout whose name ends in ``suffix``."""
-        return Table(self.spark, self.name + suffix, self.layout)
+    def sibling(self, suffix: str, layout: Layout | None = None) -> Table:
+        """A table whose name ends in ``suffix``, by default with the same layout."""
+        return Table(self.spark, self.name + suffix, layout or self.layout)
 
     @property
     def shadow(self) -> Table:
         """The table in which a rebuild waits for its promotion."""
-        return self.sibling("_backfill")
+        return self.sibling(_SHADOW)
 
     # Reading
 
     def exists(self) -> bool:
         """Whether there is anything to read under this name."""
-        return self._listed() or self._next._listed()
+        return self._entry().exists() or self._entry(_NEXT).exists()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, or only those of some partitions."""
-        rows = (self._next if self._next._listed() else self)._scan()
-        if self.layout and self._patch._listed():
-            kept = rows.where(~F.col(PARTITION).isin(self._patch._own_marks()[_PATCHED]))
-            rows = kept.unionByName(self._patch._scan(), allowMissingColumns=True)
+        rows = (self._found(_NEXT) or self._entry()).scan()
+        if patch := self._pending_patch():
+            kept = rows.where(~F.col(PARTITION).isin(patch.marks()[_PATCHED]))
+            rows = kept.unionByName(patch.scan(), allowMissingColumns=True)
         if partitions is not None:
             rows = rows.where(F.col(PARTITION).isin(sorted(partitions)))
         return rows.drop(PARTITION)
@@ -71,24 +69,23 @@ class Table:
     def partitions(self) -> set[str]:
         """The names of the stored partitions, once any unfinished publication is finished."""
         self.recover()
-        return self._own_partitions()
+        return self._entry().partitions()
 
     def marks(self) -> dict[str, Any]:
         """The published marks; empty if the table doesn't exist."""
-        if self._next._listed():
-            return self._next._own_marks()
-        marks = self._own_marks() if self._listed() else {}
-        if self.layout and self._patch._listed():
-            marks |= self._patch._own_marks()
+        entry = self._found(_NEXT) or self._found()
+        marks = entry.marks() if entry else {}
+        if patch := self._pending_patch():
+            marks |= patch.marks()
             del marks[_PATCHED]
         return marks
 
-    def leftovers(self) -> list[Table]:
-        """The shadow and helper tables that exist beside this one."""
-        helpers = (self.shadow, self._draft, self._next, self._patch, self._retired)
-        return [table for table in helpers if table._listed()]
+    def leftovers(self) -> list[str]:
+        """The names of the shadow and helper tables that exist beside this one."""
+        suffixes = (_SHADOW, _DRAFT, _NEXT, _PATCH, _RETIRED)
+        return [self.name + suffix for suffix in suffixes if self._found(suffix)]
 
-    # Replacing
+    # Creating and replacing
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, **marks: Any
@@ -99,24 +96,22 @@ class Table:
         the files of the others and any marks not given here stay. If ``rows`` can't be computed,
         nothing changes.
         """
-        draft = self._draft
-        draft._drop()
-        draft._create(rows.schema, marks)
-        draft._insert(rows)
-        self.promote(draft, partitions)
+        draft = self._new_draft(rows, marks)
+        draft.insert(rows)
+        self._publish(draft, partitions)
+        self.recover()
         return self
 
     def create_like(self, rows: DataFrame) -> Table:
         """Create or replace the table with the columns of ``rows`` and no content."""
-        self._draft._drop()
-        self._draft._create(rows.schema, {})
-        self.promote(self._draft)
+        self._publish(self._new_draft(rows, {}))
+        self.recover()
         return self
 
     def ensure_like(self, rows: DataFrame) -> Table:
         """Create the table with the columns of ``rows`` and no content, unless it exists."""
         if not self.exists():
-            self._create(rows.schema, {})
+            self._entry().create(rows.schema, {})
         return self
 
     def clone_from(self, original: Table) -> Table:
@@ -134,60 +129,53 @@ class Table:
 
     def begin_promotion(self, shadow: Table, partitions: Collection[str] | None = None) -> None:
         """The first half of a promotion: publish ``shadow`` and set the old content aside."""
-        self.recover()
-        if not shadow._listed():
-            shadow.recover()
-        if not self._listed():
-            shadow._rename(self)
-        elif partitions is None:
-            shadow._rename(self._next)
-            self._rename(self._retired)
-        elif strays := shadow._own_partitions() - set(partitions):
-            raise ValueError(f"rows for {self.name} fall outside the replaced partitions: {strays}")
-        else:
-            shadow._set_marks({_PATCHED: sorted(partitions)})
-            shadow._rename(self._patch)
+        shadow.recover()
+        self._publish(shadow._entry(), partitions)
 
     def recover(self) -> None:
         """Finish a publication that was stopped, going by the catalog alone."""
-        if self._next._listed():
-            if self._listed():
-                self._rename(self._retired)
-            self._next._rename(self)
-        self._retired._drop()
-        if self.layout and self._patch._listed():
-            marks = self._patch._own_marks()
-            emptied = set(marks.pop(_PATCHED)) - self._patch._own_partitions()
-            self._insert(self._conform(self._patch._scan()), overwrite=True)
-            self._drop_partitions(emptied)
-            self._set_marks(marks)
-            self._patch._drop()
+        live = self._entry()
+        if successor := self._found(_NEXT):
+            if live.exists():
+                live.rename(self._entry(_RETIRED))
+            successor.rename(live)
+        if retired := self._found(_RETIRED):
+            retired.drop()
+        if patch := self._pending_patch():
+            marks = patch.marks()
+            emptied = set(marks.pop(_PATCHED)) - patch.partitions()
+            live.insert(live.conform(patch.scan()), overwrite=True)
+            live.drop_partitions(emptied)
+            live.set_marks(marks)
+            patch.drop()
 
     # Appending
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows``, matching columns by name; the table gains any that it lacks."""
-        self._insert(self._prepare(rows))
+        self._entry().insert(self._prepare(rows))
         return self
 
     def put_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows`` as batch ``batch_no``, replacing an earlier attempt at that batch."""
-        self._insert(self._prepare(rows), overwrite=True, partition=quote_text(str(batch_no)))
+        self._entry().insert(self._prepare(rows), overwrite=True, into=str(batch_no))
 
     def append_once(self, rows: DataFrame, batch_no: int) -> None:
-        """Add the next batch of a numbered series, unless the table has had it before."""
+        """Add the next batch of a numbered series, unless the table has had it before.
+
+        A stored batch is never written again, as a stream on this table would read it twice.
+        """
         if not self.has_had(batch_no):
             if batch_no not in self.batches():
                 self.put_batch(rows, batch_no)
-            self._set_marks({"last_batch": batch_no})
+            self._entry().set_marks({"last_batch": batch_no})
 
     def has_had(self, batch_no: int) -> bool:
         """Whether ``batch_no`` is the ``last_batch`` mark, as it is when a stream replays it."""
         last_batch = self.marks().get("last_batch")
         if last_batch is not None and batch_no < last_batch:
             raise FeedStateError(
-                f"{self.name} is at batch {last_batch} but was given batch {batch_no}; "
-                "the stream's checkpoint doesn't belong to this table"
+                f"{self.name} is at batch {last_batch} and can't go back to batch {batch_no}"
             )
         return batch_no == last_batch
 
@@ -205,125 +193,59 @@ class Table:
     def drop_batches(self, numbers: Collection[int]) -> None:
         """Remove whole batches, leaving the others' files alone."""
         self.recover()
-        self._drop_partitions([str(number) for number in numbers])
+        self._entry().drop_partitions([str(number) for number in numbers])
 
     def truncate(self) -> None:
         """Remove all rows and keep the columns and marks."""
         self.recover()
-        self.spark.sql(f"TRUNCATE TABLE {self.name}")
+        self._entry().truncate()
 
     def drop(self) -> None:
         """Remove the table, if it exists."""
-        self.recover()
-        self._drop()
+        if self.exists():
+            self.recover()
+            self._entry().drop()
 
     def mark(self, **marks: Any) -> None:
         """Set marks without changing any row."""
         self.recover()
-        self._set_marks(marks)
+        self._entry().set_marks(marks)
 
-    # Single catalog commands
+    def _entry(self, suffix: str = "") -> CatalogEntry:
+        return CatalogEntry(self.spark, self.name + suffix, self.layout)
 
-    @property
-    def _draft(self) -> Table:
-        return self.sibling("__draft")
+    def _found(self, suffix: str = "") -> CatalogEntry | None:
+        entry = self._entry(suffix)
+        return entry if entry.exists() else None
 
-    @property
-    def _next(self) -> Table:
-        return self.sibling("__next")
+    def _pending_patch(self) -> CatalogEntry | None:
+        return self._found(_PATCH) if self.layout else None
 
-    @property
-    def _patch(self) -> Table:
-        return self.sibling("__patch")
+    def _new_draft(self, rows: DataFrame, marks: dict[str, Any]) -> CatalogEntry:
+        # The draft is listed before it is filled, so the catalog can drop what a failure leaves.
+        if abandoned := self._found(_DRAFT):
+            abandoned.drop()
+        draft = self._entry(_DRAFT)
+        draft.create(rows.schema, marks)
+        return draft
 
-    @property
-    def _retired(self) -> Table:
-        return self.sibling("__retired")
-
-    def _listed(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def _scan(self) -> DataFrame:
-        # A session remembers file listings, and streams and other processes write through others.
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
-
-    def _own_partitions(self) -> set[str]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {unquote(entry.removeprefix(f"{PARTITION}=")) for (entry,) in listing}
-
-    def _own_marks(self) -> dict[str, Any]:
-        return {
-            key.removeprefix(_MARK_PREFIX): json.loads(value)
-            for key, value in self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()
-            if key.startswith(_MARK_PREFIX)
-        }
-
-    def _set_marks(self, marks: dict[str, Any]) -> None:
-        if marks:
-            self.spark.sql(f"ALTER TABLE {self.name} SET {_properties(marks)}")
-
-    def _create(self, schema: StructType, marks: dict[str, Any]) -> None:
-        columns = StructType([field for field in schema.toNullable() if field.name != PARTITION])
-        partitioning = f"PARTITIONED BY ({PARTITION} STRING)" if self.layout else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({columns.toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} {_properties(marks)}"
-        )
+    def _publish(self, content: CatalogEntry, partitions: Collection[str] | None = None) -> None:
+        self.recover()
+        live = self._entry()
+        if not live.exists():
+            content.rename(live)
+        elif partitions is None:
+            content.rename(self._entry(_NEXT))
+            live.rename(self._entry(_RETIRED))
+        elif strays := content.partitions() - set(partitions):
+            raise ValueError(f"rows for {self.name} fall outside the replaced partitions: {strays}")
+        else:
+            content.set_marks({_PATCHED: sorted(partitions)})
+            content.rename(self._entry(_PATCH))
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         self.recover()
-        if self._listed():
-            return self._conform(rows)
-        self._create(rows.schema, {})
+        if live := self._found():
+            return live.conform(rows)
+        self._entry().create(rows.schema, {})
         return rows
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Give the table the columns that only ``rows`` have, and ``rows`` the table's order."""
-        stored = [name for name in self._scan().columns if name != PARTITION]
-        added = StructType([f for f in rows.schema.toNullable() if f.name not in (*stored, PARTITION)])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
-        given = set(rows.columns)
-        names = [*stored, *added.names, *(given & {PARTITION})]
-        return rows.selectExpr(
-            *(f"{quote_name(n) if n in given else 'NULL'} AS {quote_name(n)}" for n in names)
-        )
-
-    def _insert(
-        self, rows: DataFrame, overwrite: bool = False, partition: str | None = None
-    ) -> None:
-        session = rows.sparkSession
-        session.catalog.refreshTable(self.name)
-        if self.layout is None or PARTITION in rows.columns:
-            rows.write.insertInto(self.name, overwrite)
-        elif partition is None and self.layout.columns:
-            # Rebalancing merges small partitions and splits large ones into well-sized files.
-            laid_out = rows.withColumn(PARTITION, self.layout.partition())
-            laid_out.hint("rebalance", PARTITION).write.insertInto(self.name, overwrite)
-        else:
-            session.sql(
-                f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.name} "
-                f"PARTITION ({PARTITION} = {partition or self.layout.expression}) TABLE {{rows}}",
-                rows=rows,
-            )
-
-    def _drop_partitions(self, names: Collection[str]) -> None:
-        if names:
-            listed = ", ".join(f"PARTITION ({PARTITION} = {quote_text(name)})" for name in names)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
-
-    def _rename(self, target: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {target.name}")
-
-    def _drop(self) -> None:
-        if self._listed():
-            self.spark.sql(f"DROP TABLE {self.name}")
-
-
-def _properties(marks: dict[str, Any]) -> str:
-    pairs = ", ".join(
-        f"{quote_text(_MARK_PREFIX + key)} = {quote_text(json.dumps(value))}"
-        for key, value in marks.items()
-    )
-    return f"TBLPROPERTIES ({pairs})" if marks else ""

@@ -27,7 +27,7 @@ def missed_triggers(
     stretch of time worked out anew, so a late trigger takes an alert back.
     """
     runs = runs.select("run_id", "etl_name", "task_name", _TIME, "run_state", "rows_inserted")
-    succeeded = Table(alerts.spark, f"{alerts.name}_runs", Layout.by_day(_TIME)).ensure_like(runs)
+    succeeded = alerts.sibling("_runs", Layout.by_day(_TIME)).ensure_like(runs)
     alerts.ensure_like(unanswered_captures(succeeded.read(), within))
 
     def review(batch: DataFrame, batch_no: int) -> None:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError
 from terrace.plans.compaction import compact_by_day
-from terrace.plans.feed import Feed
-from terrace.plans.incremental import ARRIVAL
+from terrace.plans.feed import ARRIVAL, Feed
 from terrace.session import materialize
 from terrace.streaming.job import StreamJob, stop_stream
 
@@ -44,7 +43,7 @@ def capture(feed: Feed, screen: Screen | None = None) -> StreamJob:
             rows = rows.where(F.isnull("reason")).drop("reason")
         feed.buffer.append_once(rows, capture_no)
 
-    return StreamJob(raw, cursor.checkpoint, store, feed.stream_name)
+    return StreamJob(raw, feed.checkpoint(cursor), store, feed.stream_name)
 
 
 def compact_raw(feed: Feed) -> None:
@@ -59,5 +58,5 @@ def compact_raw(feed: Feed) -> None:
         feed.buffer.mark(hold=_COMPACTING)
     compact_by_day(feed.raw, ARRIVAL)
     cursor = feed.new_cursor()
-    StreamJob(feed.raw.stream(), cursor.checkpoint, lambda rows, batch_no: None).catch_up()
+    StreamJob(feed.raw.stream(), feed.checkpoint(cursor), lambda rows, batch_no: None).catch_up()
     feed.buffer.mark(cursor=cursor, hold=None)

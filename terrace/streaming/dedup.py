@@ -22,7 +22,7 @@ def deduplicate(rows: DataFrame, versions: Versions, output: Table, checkpoint:
     """
     version = [*versions.keys, versions.time]
     others = [name for name in rows.columns if name not in version]
-    seen = Table(output.spark, f"{output.name}_seen", Layout.by_day(versions.time))
+    seen = output.sibling("_seen", Layout.by_day(versions.time))
     seen.ensure_like(rows.select(*version))
     output.ensure_like(rows)
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import slot_start
 from terrace.operators.gate import CAPTURE_INTERVAL, assign_loads
-from terrace.operators.joins import lookup
+from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans import incremental
-from terrace.plans.feed import Feed
+from terrace.plans.feed import ARRIVAL, Feed
 from terrace.session import materialize
 from terrace.streaming.capture import Screen, capture
 from terrace.streaming.job import StreamJob
@@ -43,20 +43,21 @@ def load_due(feed: Feed, newest_slot_complete: bool = True) -> int:
     While rows are still streaming in, the newest slot may grow and so is left out of the count.
     """
     waiting, claim = incremental.next_load(feed)
-    waiting = waiting.withColumn("_slot", slot_start(F.col(incremental.ARRIVAL), CAPTURE_INTERVAL))
+    waiting = waiting.withColumn("_slot", slot_start(F.col(ARRIVAL), CAPTURE_INTERVAL))
     slots = waiting.groupBy("_slot").count()
     if not newest_slot_complete:
         slots = slots.where(F.col("_slot") < slots.agg(F.max("_slot")).scalar())
     slots = materialize(assign_loads(slots, [], ["_slot"], "count", feed.spec.threshold))
 
-    due, last_slot = slots.where("fills").agg(F.count("*"), F.max("_slot")).first()
+    filling = F.when(F.col("fills"), F.col("_slot"))
+    slot_count, due, last_slot = slots.agg(F.count("*"), F.count(filling), F.max(filling)).first()
     if due:
         done = claim.first_load - 1
         numbers = slots.where(F.col(LOAD_NO) <= due).select(
             "_slot", (F.col(LOAD_NO) + done).alias(LOAD_NO)
         )
-        # There are 288 slots to a day, however many rows arrive in them.
-        documents = lookup(waiting, F.broadcast(numbers), ["_slot"], "inner").drop("_slot")
+        numbers = broadcast_if_few(numbers, slot_count)
+        documents = lookup(waiting, numbers, ["_slot"], "inner").drop("_slot")
         claim = replace(claim, last_load=done + due, arrived_before=str(last_slot + CAPTURE_INTERVAL))
         incremental.extract_claimed(feed, documents, claim)
         incremental.complete_load(feed)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.clock import utc_now
-from terrace.operators.records import split_records
+from terrace.operators.records import judge_records, split_records
+from terrace.plans.feed import ARRIVAL
 from terrace.plans.spec import FeedSpec
 from terrace.session import materialize
 from terrace.sources.landing import LandingFolder
@@ -41,13 +42,17 @@ class Ingest:
         return StreamJob(files, self.checkpoint, self._store)
 
     def _records(self, files: DataFrame) -> DataFrame:
-        return split_records(files, self.whole_file_feeds).withColumn("loaded_at", utc_now())
+        # Landed files come in any size; the rebalance evens out the parsing and the files of raw.
+        lines = split_records(files, self.whole_file_feeds).hint("rebalance")
+        return judge_records(lines).withColumn(ARRIVAL, utc_now())
 
     def _store(self, files: DataFrame, batch_no: int) -> None:
-        # Landed files come in any size; the rebalance evens out those of raw.
-        records = materialize(self._records(files).hint("rebalance"))
+        records = materialize(self._records(files))
         readable, feed = F.col("readable"), F.col("feed")
-        routes = [(table, readable & (feed == name)) for name, table in self.raw.items()]
-        routes += [(self.unrouted, readable & ~feed.isin(list(self.raw))), (self.quarantine, ~readable)]
-        for table, belongs in routes:
-            table.append_once(records.where(belongs).drop("readable"), batch_no)
+        routes = {table: readable & (feed == name) for name, table in self.raw.items()}
+        routes[self.unrouted] = readable & ~feed.isin(list(self.raw))
+        routes[self.quarantine] = ~readable
+        counts = records.agg(*map(F.count_if, routes.values())).first()
+        for (table, belongs), count in zip(routes.items(), counts):
+            if count:
+                table.append_once(records.where(belongs).drop("readable"), batch_no)

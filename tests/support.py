@@ -7,11 +7,20 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from terrace.sources.catalog import CatalogEntry
+from terrace.sources.table import Table
 
 
 def data_folder(name: str) -> str:
@@ -62,6 +71,43 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for the process dying."""
+
+
+@contextmanager
+def stopped_after(command: str, table: Table, suffix: str = "") -> Iterator[None]:
+    """Expect the block to be cut short right after a catalog command on a table or its helper."""
+    original = getattr(CatalogEntry, command)
+
+    def run_then_stop(entry: CatalogEntry, *arguments, **options) -> None:
+        original(entry, *arguments, **options)
+        if entry.name == table.name + suffix:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(CatalogEntry, command, run_then_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def files_of(table: Table, *partitions: str) -> set[tuple]:
+    """The name and modification time of each file of a table, or of some of its partitions."""
+    rows = table.read(partitions or None)
+    return set(bag(rows, "_metadata.file_name", "_metadata.file_modification_time"))
+
+
+def at(text: str) -> datetime:
+    """A time in 2024, written without the year."""
+    return datetime.fromisoformat(f"2024-{text}")
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that, coming from Arrow, needs no Python workers to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def _counted(table: pa.Table) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
