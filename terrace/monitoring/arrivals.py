@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from terrace.functions.clock import seconds_between, slot_number
 from terrace.functions.json_values import Step
-from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_documents
+from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, once, parse_documents
 from terrace.operators.gate import CAPTURE_INTERVAL
-from terrace.operators.mapping import Field, cast_fields, project
+from terrace.operators.mapping import Field, project
 from terrace.operators.records import judge_records, split_records
 from terrace.session import materialize
 
@@ -96,12 +96,12 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
 
 def delays(raw: DataFrame, sent: Field) -> DataFrame:
     """Each document's ``received_date``, by its own time ``sent``, and its ``delay`` in seconds."""
-    documents = cast_fields(project(raw, [sent]), [sent]).where(F.isnotnull(sent.name))
-    return documents.select(
+    documents = project(raw, [sent]).withColumn("received", once(sent.cast(sent.name)))
+    return documents.where(F.isnotnull("received")).select(
         "store_id",
         "loaded_at",
-        F.col(sent.name).cast("date").alias("received_date"),
-        seconds_between(F.col(sent.name), F.col("loaded_at")).alias("delay"),
+        F.col("received").cast("date").alias("received_date"),
+        seconds_between(F.col("received"), F.col("loaded_at")).alias("delay"),
     )
 
 

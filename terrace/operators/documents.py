@@ -12,6 +12,11 @@ DOCUMENT = JsonValue("_document", "$[0]")
 ELEMENT = JsonValue("_element")
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generator of one row, which the optimizer won't copy into later filters."""
+    return F.explode(F.array(value))
+
+
 def parse_documents(raw: DataFrame) -> DataFrame:
     """Parse ``src`` once, so that :data:`DOCUMENT` can be read from each row.
 
@@ -20,18 +25,16 @@ def parse_documents(raw: DataFrame) -> DataFrame:
 
     Spark's parser is that strict, except that it ignores whatever follows the first value. The
     text is therefore parsed as ``[<src>,<hash of src>]``: the hash only comes out as the second
-    element if ``src`` was exactly one value. Producing the result through ``explode`` keeps the
-    optimizer from repeating the parse inside every later filter.
+    element if ``src`` was exactly one value.
     """
     seal = f"xxhash64({SOURCE})"
-    sealed = raw.selectExpr(
-        "*", f"explode(array(try_parse_json(concat('[', {SOURCE}, ',', {seal}, ']')))) AS _sealed"
-    )
-    intact = F.expr(
-        f"""try_variant_get(_sealed, '$[1]', 'bigint') = {seal}
-            AND try_variant_get(_sealed, '$[0]', 'struct<>') IS NOT NULL"""
+    parsed = F.expr(f"try_parse_json(concat('[', {SOURCE}, ',', {seal}, ']'))")
+    if_intact = F.expr(
+        f"""CASE WHEN try_variant_get(_parsed, '$[1]', 'bigint') = {seal}
+                  AND try_variant_get(_parsed, '$[0]', 'struct<>') IS NOT NULL THEN _parsed END"""
     )
-    return sealed.withColumn(DOCUMENT.column, F.when(intact, F.col("_sealed"))).drop("_sealed")
+    checked = raw.withColumn("_parsed", parsed).withColumn(DOCUMENT.column, once(if_intact))
+    return checked.drop("_parsed")
 
 
 def is_readable() -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terrace.operators.ordered import BLOCK, in_blocks
 from terrace.session import materialize
 
 LOAD_THRESHOLD = 500
@@ -50,18 +49,18 @@ def assign_loads(
     blocks. Each block works out what it would make of every level; chaining those small tables
     gives the true level at the start of each block, from which the blocks are replayed in parallel.
     """
-    blocks = in_blocks(captures, keys, order).sortWithinPartitions(*keys, *order)
+    ordered = captures.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     identity = F.to_json(F.struct(*keys)) if keys else F.lit("")
-    blocks = materialize(blocks.withColumn("_buffer", identity))
+    blocks = materialize(ordered.withColumns({"_block": F.spark_partition_id(), "_buffer": identity}))
 
-    effects = blocks.select(BLOCK, "_buffer", size).mapInArrow(
+    effects = blocks.select("_block", "_buffer", size).mapInArrow(
         partial(_block_effect, size, threshold),
-        f"{BLOCK} int, _buffer string, levels array<bigint>, loads array<bigint>",
+        "_block int, _buffer string, levels array<bigint>, loads array<bigint>",
     )
-    entries = _chain_blocks(effects.toArrow().sort_by(BLOCK))
+    entries = _chain_blocks(effects.toArrow().sort_by("_block"))
     schema = StructType([*blocks.schema, *StructType.fromDDL("load_no bigint, fills boolean")])
     replayed = blocks.mapInArrow(partial(_replay_block, size, threshold, entries), schema)
-    return replayed.drop(BLOCK, "_buffer")
+    return replayed.drop("_block", "_buffer")
 
 
 def _block_effect(
@@ -72,13 +71,13 @@ def _block_effect(
     for batch in filter(len, batches):
         buffers = batch["_buffer"].to_numpy(zero_copy_only=False)
         if buffers[-1] != buffer:
-            buffer, block = buffers[-1], batch[BLOCK][:1]
+            buffer, block = buffers[-1], batch["_block"][:1]
             levels, loads = np.arange(threshold + 1), np.zeros(threshold + 1, np.int64)
         levels, more_loads = _advance(levels, batch[size].to_numpy()[buffers == buffer], threshold)
         loads += more_loads
     if buffer is not None:
         yield pa.record_batch(
-            {BLOCK: block, "_buffer": [buffer], "levels": [levels], "loads": [loads]}
+            {"_block": block, "_buffer": [buffer], "levels": [levels], "loads": [loads]}
         )
 
 
@@ -120,7 +119,7 @@ def _replay_block(
 ) -> Iterator[pa.RecordBatch]:
     state = None
     for batch in filter(len, batches):
-        buffer, level, loads = state or entries[batch[BLOCK][0].as_py()]
+        buffer, level, loads = state or entries[batch["_block"][0].as_py()]
         load_numbers, fills = [], []
         for owner, arrived in zip(batch["_buffer"].to_pylist(), batch[size].to_pylist()):
             if owner != buffer:

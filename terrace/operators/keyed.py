@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import DuplicateKeyError
-from terrace.operators.joins import all_present, having_keys, lacking_keys, lookup
+from terrace.operators.joins import all_present, lacking_keys, lookup
 
 LOAD_NO = "load_no"
 
@@ -56,9 +56,15 @@ def replace_if_newer(
     A late or resent old version can't overwrite a newer one. Keys that the batch doesn't hold
     keep all their rows.
     """
-    rivals = having_keys(target, batch, keys).unionByName(batch, allowMissingColumns=True)
-    winners = keep_greatest(rivals, keys, *order)
-    return lacking_keys(target, batch, keys).unionByName(winners, allowMissingColumns=True)
+    rows = target.unionByName(batch.withColumn("_sent", F.lit(True)), allowMissingColumns=True)
+    contested = (
+        rows.where(all_present(keys))
+        .groupBy(*keys)
+        .agg(F.max(_rank(order)).alias("_top"), F.bool_or("_sent").alias("_contested"))
+        .where("_contested")
+    )
+    stays = F.isnull("_contested") | _rank(order).eqNullSafe(F.col("_top"))
+    return lookup(rows, contested, keys).where(stays).drop("_sent", "_top", "_contested")
 
 
 def merge(

@@ -1,7 +1,7 @@
 """Window functions for groups of any size.
 
 A plain window sorts each group in one task, which fails once a single order, job or store holds
-a large share of the rows. Here rows are first cut by range into evenly sized *blocks*, so a large
+a large share of the rows. Here rows are first sorted and cut into *blocks* of a fixed size, so a large
 group spans many. A window inside each block settles every row but those at the block's two ends;
 a second window brings only those ends together, at most two for each block of a group.
 
@@ -15,29 +15,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-BLOCK = "_block"
-_LANE = "_lane"
-
-
-def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a block number that never falls along ``keys`` and ``order``.
+BLOCK_ROWS = 8192
 
-    The cuts come from a sample, so the result must be materialized to be used more than once.
-    """
-    return rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+_BLOCK = "_block"
+_LANE = "_lane"
 
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the value of ``column`` one row earlier and one row later."""
-    inside, across = _window(keys, BLOCK, order), _window(keys, _LANE, order)
-    local = in_blocks(rows, keys, order).withColumns(
+    inside, across = _window(keys, _BLOCK, order), _window(keys, _LANE, order)
+    local = _in_blocks(rows, keys, order).withColumns(
         {
             "previous": F.lag(column).over(inside),
             "next": F.lead(column).over(inside),
-            "_opens": F.lag(BLOCK).over(inside).isNull(),
-            "_closes": F.lead(BLOCK).over(inside).isNull(),
+            "_opens": F.lag(_BLOCK).over(inside).isNull(),
+            "_closes": F.lead(_BLOCK).over(inside).isNull(),
         }
     )
     opens, closes = F.col("_opens"), F.col("_closes")
@@ -47,18 +41,18 @@ def with_neighbours(
             "next": F.when(closes, F.lead(column).over(across)).otherwise(F.col("next")),
         }
     )
-    return joined.drop(BLOCK, _LANE, "_opens", "_closes")
+    return joined.drop(_BLOCK, _LANE, "_opens", "_closes")
 
 
 def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
     """Add ``running_sum``, the total of ``value`` up to each row, and the ``group_sum``."""
-    inside, across = _window(keys, BLOCK, order), _window(keys, _LANE, order)
-    local = in_blocks(rows, keys, order).withColumns(
+    inside, across = _window(keys, _BLOCK, order), _window(keys, _LANE, order)
+    local = _in_blocks(rows, keys, order).withColumns(
         {
             "running_sum": F.sum(F.coalesce(value, F.lit(0))).over(_so_far(inside)),
-            "_closes": F.lead(BLOCK).over(inside).isNull(),
+            "_closes": F.lead(_BLOCK).over(inside).isNull(),
         }
     )
     # A block's last row holds the block's sum, learns those of the others and hands them back.
@@ -69,14 +63,14 @@ def with_running_sum(
             "group_sum": F.when(closes, F.sum(own).over(_whole(across))),
         }
     )
-    block = Window.partitionBy(*keys, BLOCK)
+    block = Window.partitionBy(*keys, _BLOCK)
     summed = informed.withColumns(
         {
             "running_sum": own + F.max("_earlier").over(block),
             "group_sum": F.max("group_sum").over(block),
         }
     )
-    return summed.drop(BLOCK, _LANE, "_closes", "_earlier")
+    return summed.drop(_BLOCK, _LANE, "_closes", "_earlier")
 
 
 def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -85,8 +79,8 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     Beside ``keys`` and ``value`` it has ``first_at``, ``last_at``, ``length`` and ``next_at``,
     the start of the following run or null.
     """
-    inside = _window(keys, BLOCK, [time])
-    single_rows = in_blocks(rows, keys, [time]).withColumns(
+    inside = _window(keys, _BLOCK, [time])
+    single_rows = _in_blocks(rows, keys, [time]).withColumns(
         {
             "first_at": F.col(time),
             "last_at": F.col(time),
@@ -94,7 +88,7 @@ def collapse_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
             "next_at": F.lead(time).over(inside),
         }
     )
-    local = _merge_runs(single_rows, keys, BLOCK, time, value, may_continue=F.lit(True))
+    local = _merge_runs(single_rows, keys, _BLOCK, time, value, may_continue=F.lit(True))
 
     opens = F.col("_run") == 1
     ends = _gather(local, opens | F.col("next_at").isNull())
@@ -119,9 +113,18 @@ def _merge_runs(
     )
 
 
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add a block number that never falls along ``keys`` and ``order``.
+
+    A retried task numbers its rows alike, since the ranges are fixed and the order is total.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    return ordered.withColumn(_BLOCK, F.expr(f"monotonically_increasing_id() DIV {BLOCK_ROWS}"))
+
+
 def _gather(rows: DataFrame, at_block_end: Column) -> DataFrame:
     """Put a group's block ends in one lane; every other row stays in the lane of its block."""
-    return rows.withColumn(_LANE, F.when(at_block_end, -1).otherwise(F.col(BLOCK)))
+    return rows.withColumn(_LANE, F.when(at_block_end, -1).otherwise(F.col(_BLOCK)))
 
 
 def _window(keys: Sequence[str], part: str, order: Sequence[str]) -> WindowSpec:

@@ -149,16 +149,17 @@ class Comparison:
         )
         suspects = items.where("shared AND differs").select(*item_keys)
 
-        cells = F.array(*(_cell(name, columns) for name in columns))
+        texts = (F.col(name).cast("string") for name in columns)
         values = (
             lookup(rows, suspects, item_keys, "left_semi")
-            .select(*item_keys, old.alias("old"), new.alias("new"), F.inline(cells))
-            .groupBy(*item_keys, "column_name", "filled", "value")
+            .select(*item_keys, old.alias("old"), new.alias("new"), *texts)
+            .unpivot([*item_keys, "old", "new"], columns, "column_name", "value")
+            .groupBy(*item_keys, "column_name", "value")
             .agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"))
         )
         verdicts = values.groupBy(*item_keys, "column_name").agg(
             F.bool_or(F.col("old") != F.col("new")).alias("changed"),
-            F.bool_or(F.col("new") & F.col("filled")).alias("filled"),
+            F.bool_or(F.col("new") & F.isnotnull("value")).alias("filled"),
         )
         compared = items.agg(F.count_if("shared").alias("keys_compared"))
         every_column = compared.withColumn("column_name", F.explode(F.lit(columns)))
@@ -202,11 +203,3 @@ def _each_side(name: str, value: Column) -> list[Column]:
 
 def _sides(stacked: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*columns).agg(*_each_side("copies", F.lit(1)))
-
-
-def _cell(name: str, columns: Sequence[str]) -> Column:
-    """One column's value in a struct that has room for any of them, so that none is cast."""
-    value = F.struct(*(F.when(F.lit(other == name), F.col(other)).alias(other) for other in columns))
-    return F.struct(
-        F.lit(name).alias("column_name"), F.isnotnull(name).alias("filled"), value.alias("value")
-    )

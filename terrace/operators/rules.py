@@ -139,8 +139,8 @@ class Suite:
     def as_table(self, spark: SparkSession) -> DataFrame:
         """The suite in the columns that :meth:`stored` reads, and each rule's ``rule_name``."""
         rows = [
-            (n, self.name, r.kind, r.column, r.min_value, r.max_value, r.allowed, r.pattern, r.name)
-            for n, r in enumerate(self.rules, start=1)
+            (n, self.name, rule.kind, rule.column, *_bounds(rule), rule.allowed, rule.pattern, rule.name)
+            for n, rule in enumerate(self.rules, start=1)
         ]
         return spark.createDataFrame(rows, _RULE_TABLE)
 
@@ -207,6 +207,10 @@ def _stack(upper: DataFrame, lower: DataFrame) -> DataFrame:
     return upper.unionByName(lower, allowMissingColumns=True)
 
 
+def _bounds(rule: Rule) -> list[float | None]:
+    return [None if bound is None else float(bound) for bound in (rule.min_value, rule.max_value)]
+
+
 def _without_nulls(values: list[str | None] | None) -> tuple[str, ...] | None:
     return None if values is None else tuple(value for value in values if value is not None)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators import keyed
-from terrace.operators.joins import having_keys
+from terrace.operators.joins import having_keys, lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans import keyed_writes
 from terrace.plans.spec import FeedSpec
@@ -86,7 +86,8 @@ def _restore(staging: Table, history: DataFrame, keys: tuple[str, ...], load_no:
     staging.recover()
     withdrawn = F.col(LOAD_NO).eqNullSafe(load_no)
     undone = staging.read().where(withdrawn)
-    earlier = keyed.keep_greatest(having_keys(history, undone, keys), keys, LOAD_NO)
+    last_loads = history.groupBy(*keys).agg(F.max(LOAD_NO).alias(LOAD_NO))
+    earlier = lookup(history, having_keys(last_loads, undone, keys), [*keys, LOAD_NO], "left_semi")
     restored = materialize(earlier.withColumn("restored", F.lit(True)))
 
     def repair(rows: DataFrame) -> DataFrame:

@@ -15,8 +15,10 @@ _WEEK = 7
 # An order counts half as much towards its store's share after this many days.
 _HALF_LIFE_DAYS = 56
 
-# A one-off rush counts as no more than this multiple of what the first fit expects of its day.
+# A one-off rush counts as no more than this multiple of what is expected of its day. The rush
+# itself inflates that expectation, so the fit is repeated until it has settled.
 _RUSH_LIMIT = 1.5
+_REFITS = 5
 
 
 def daily_orders(items: DataFrame, first: date, last: date) -> DataFrame:
@@ -67,9 +69,11 @@ def backtest(items: DataFrame, first: date, last: date, days_ahead: int) -> Data
 
 def project_totals(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     """Continue a daily series as a straight line times a factor for each weekday."""
-    rough = _fit(totals, 0)
-    # The square root leaves room for the chance variation of small counts.
-    calmed = np.minimum(totals, _RUSH_LIMIT * rough + 3 * np.sqrt(rough) + 1)
+    calmed = totals
+    for _ in range(_REFITS):
+        usual = _fit(calmed, 0)
+        # The square root leaves room for the chance variation of small counts.
+        calmed = np.minimum(totals, _RUSH_LIMIT * usual + 3 * np.sqrt(usual) + 1)
     return _fit(calmed, days_ahead)[len(totals) :]
 
 

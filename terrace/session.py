@@ -18,9 +18,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A standing job checkpoints every micro-batch; Spark removes the ones no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every Column triples the time it takes to build a plan.
+    # Every load runs the same plans, which need more generated classes than are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

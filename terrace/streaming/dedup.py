@@ -27,11 +27,12 @@ def deduplicate(rows: DataFrame, versions: Versions, output: Table, checkpoint:
     output.ensure_like(rows)
 
     def pass_on(batch: DataFrame, batch_no: int) -> None:
-        one_each = batch.groupBy(*version).agg(F.min(F.struct(*others)).alias("_delivery"))
+        named = batch.where(all_present(version))
+        one_each = named.groupBy(*version).agg(F.min(F.struct(*others)).alias("_delivery"))
         arrived = materialize(one_each.select(*version, "_delivery.*"))
         earlier = seen.read(seen.layout.partitions_of(arrived))
         output.append_once(lacking_keys(arrived, earlier, version), batch_no)
         # This table is only ever used as a set, so a replay that adds versions again does no harm.
         seen.append(output.read_batches([batch_no]).select(*version))
 
-    return StreamJob(rows.where(all_present(version)), checkpoint, pass_on)
+    return StreamJob(rows, checkpoint, pass_on)

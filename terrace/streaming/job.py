@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from terrace.operators.gate import CAPTURE_INTERVAL
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -27,16 +30,16 @@ class StreamJob:
 
     def start(self, every: timedelta = CAPTURE_INTERVAL) -> StreamingQuery:
         """Look for new rows at each interval until the query is stopped."""
-        interval = f"{every // timedelta(milliseconds=1)} milliseconds"
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
 
     def catch_up(self) -> None:
         """Process the rows that have arrived so far, then return."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.option("checkpointLocation", self.checkpoint)
-        return (writer.queryName(self.name) if self.name else writer).foreachBatch(self.on_batch)
+    def _start(self, **trigger: object) -> StreamingQuery:
+        writer = self.rows.writeStream.foreachBatch(self.on_batch).trigger(**trigger)
+        with _listing_by_core(self.rows.sparkSession):
+            return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
 
 def stop_stream(spark: SparkSession, name: str) -> None:
@@ -44,3 +47,14 @@ def stop_stream(spark: SparkSession, name: str) -> None:
     for query in spark.streams.active:
         if query.name == name:
             query.stop()
+
+
+@contextmanager
+def _listing_by_core(spark: SparkSession) -> Iterator[None]:
+    """Have a stream that starts now look up a batch's files in one task per core, not per file."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)

@@ -35,8 +35,9 @@ def warehouse(spark):
 
 
 @pytest.fixture
-def many_blocks(spark):
+def many_blocks(spark, monkeypatch):
     """Keep Spark from merging small partitions, so that a few rows span many blocks and batches."""
+    monkeypatch.setattr("terrace.operators.ordered.BLOCK_ROWS", 16)
     values = {
         "spark.sql.shuffle.partitions": 13,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -11,7 +11,7 @@ from terrace.operators.gate import assign_loads, due_jobs
 from terrace.operators.ordered import collapse_runs, with_neighbours, with_running_sum
 from tests.support import at, bag, frame
 
-SERIES = "k string, t int, v int"
+SERIES = "k string, t int, v bigint"
 
 
 def random_series(seed, values):

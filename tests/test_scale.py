@@ -44,7 +44,7 @@ def plan_of(rows, capsys):
     ids=["keep_greatest", "lacking_keys"],
 )
 def test_joins_split_a_hot_key(skewed, operator, capsys):
-    result = operator(skewed).groupBy("k").count().agg(F.sum("count"))
+    result = operator(skewed).groupBy("k").agg(F.max("t").alias("t")).agg(F.sum("t"))
     result.collect()
     assert "skew=true" in plan_of(result, capsys)
 
