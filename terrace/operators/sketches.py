@@ -58,20 +58,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     no value on at least ``share`` is missed and none on less than half of it is reported.
     """
     tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
-    slots = [f"column_{n}" for n in range(len(columns))]
-    texts = rows.select(*(F.col(column).cast("string") for column in columns)).toDF(*slots)
-    lanes = _in_lanes(texts).groupBy("_lane").agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k_accumulate({slot}, {tracked})").alias(slot) for slot in slots),
+    texts = _in_lanes(rows.select(*(F.col(column).cast("string") for column in columns)))
+    lanes = (
+        texts.unpivot("_lane", list(columns), "column_name", "text")
+        .groupBy("column_name", "_lane")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(text, {tracked}) AS sketch"))
     )
-    tops = (
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({slot}, {tracked}), {reported})")
-        for slot in slots
-    )
-    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*tops))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        lanes.agg(F.sum("total_rows").alias("total_rows"), by_column.alias("tops"))
-        .select("total_rows", F.explode("tops").alias("column_name", "top"))
+        lanes.groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.isnotnull("key_value"))
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,18 +33,14 @@ def delete_keys(
 
 def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], **marks: Any) -> None:
     """Delete the rows whose key is in ``batch``, then insert all of ``batch``."""
-    replace_groups(table, batch, batch, keys, **marks)
+    _rewrite(table, lambda rows: keyed.replace_keys(rows, batch, keys), keys, batch, batch, **marks)
 
 
 def replace_groups(
     table: Table, groups: DataFrame, rows: DataFrame, keys: Sequence[str], **marks: Any
 ) -> None:
     """Delete the rows whose key is in ``groups``, then insert ``rows``, which may hold fewer keys."""
-
-    def change(stored: DataFrame) -> DataFrame:
-        return lacking_keys(stored, groups, keys).unionByName(rows, allowMissingColumns=True)
-
-    _rewrite(table, change, keys, groups, rows, **marks)
+    _rewrite(table, partial(_replace_groups, groups, rows, keys), keys, groups, rows, **marks)
 
 
 def replace_if_newer(table: Table, batch: DataFrame, keys: Sequence[str], *order: str) -> None:
@@ -81,9 +78,11 @@ def fold(
     if table.layout and not table.partitions():
         return table.replace(combine(batch), last_batch=batch_no).read()
     batch = materialize(batch)
-    known = read_keys(table, batch, keys).unionByName(batch, allowMissingColumns=True)
-    combined = materialize(combine(known))
-    replace_groups(table, batch, combined, keys, last_batch=batch_no)
+    known = materialize(read_keys(table, batch, keys))
+    combined = materialize(combine(known.unionByName(batch, allowMissingColumns=True)))
+    partitions = table.layout.partitions_of(known.unionByName(combined)) if table.layout else None
+    change = partial(_replace_groups, batch, combined, keys)
+    rewrite_partitions(table, change, partitions, last_batch=batch_no)
     return combined
 
 
@@ -141,6 +140,10 @@ def _rewrite(
     rewrite_partitions(table, change, _touched(table, keys, matched, inserted), **marks)
 
 
+def _replace_groups(groups: DataFrame, rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+    return lacking_keys(stored, groups, keys).unionByName(rows, allowMissingColumns=True)
+
+
 def _touched(
     table: Table, keys: Sequence[str], matched: DataFrame, inserted: DataFrame | None
 ) -> set[str] | None:

@@ -16,9 +16,10 @@ def spark():
     return open_session(
         "terrace tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
         },
     )

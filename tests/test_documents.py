@@ -110,7 +110,8 @@ def test_an_order_becomes_one_row_for_each_product(spark):
 
 def test_outer_flatten_keeps_every_document(spark):
     hollow = ['{"p": []}', '{"p": {}}', '{"p": null}', '{"p": 5}', "{}", "broken"]
-    documents = parse_documents(sources(spark, ['{"p": [-1, null, {"a": 2}]}', '{"p": {"k": "v"}}', *hollow]))
+    filled = ['{"p": [-1, null, {"a": 2}]}', '{"p": {"k": "v"}}']
+    documents = parse_documents(sources(spark, filled + hollow))
     assert bag(flatten_outer(documents, DOCUMENT.at("p"))) == bag(
         [
             (0, None, "number", "-1"),

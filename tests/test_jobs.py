@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,9 +23,19 @@ def is_near(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, data_dir):
+    """The selected jobs, run side by side, which also shows that they don't disturb each other."""
+    calls = (item.callspec for item in request.session.items if "started" in item.fixturenames)
+    names = [call.params["name"] for call in calls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(JOBS[name], spark, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(RESULT_SQL))
-def test_job_gives_the_rows_of_its_sql(spark, data_dir, name, capsys):
-    result = JOBS[name](spark, data_dir)
+def test_job_gives_the_rows_of_its_sql(started, data_dir, name, capsys):
+    result = started[name].result()
     assert_same_rows(result.toArrow(), run_sql(RESULT_SQL[name], data_dir))
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)

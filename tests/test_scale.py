@@ -40,7 +40,10 @@ def plan_of(rows, capsys):
 
 @pytest.mark.parametrize(
     "operator",
-    [lambda rows: keep_greatest(rows, ["k"], "t"), lambda rows: lacking_keys(rows, rows.where("t < 9"), ["k"])],
+    [
+        lambda rows: keep_greatest(rows, ["k"], "t"),
+        lambda rows: lacking_keys(rows, rows.where("t < 9"), ["k"]),
+    ],
     ids=["keep_greatest", "lacking_keys"],
 )
 def test_joins_split_a_hot_key(skewed, operator, capsys):
@@ -80,7 +83,7 @@ def test_saturated_sketches_are_near_and_ignore_order_and_repeats(spark):
 
 
 def test_frequent_values_stand_out_from_a_long_tail(spark):
-    value = "CASE WHEN id % 100 = 0 THEN 'hot' WHEN id % 250 = 1 THEN 'warm' WHEN id % 5 > 1 THEN string(id) END"
+    value = "if(id % 100 = 0, 'hot', if(id % 250 = 1, 'warm', if(id % 5 > 1, string(id), NULL)))"
     rows = spark.range(0, 200_000, numPartitions=5).selectExpr(f"{value} AS sku")
     (found,) = frequent_values(rows, ["sku"], share=0.01).collect()
     assert (found.key_value, found.total_rows) == ("hot", 200_000)
