@@ -53,7 +53,14 @@ def _jobs(options: Options) -> None:
 
 def _job(options: Options) -> None:
     """Run a ready-made job over a data folder."""
-    result = all_jobs()[options.name](open_session(options.name), options.data)
+    job = all_jobs()[options.name]
+    if options.root is None:
+        result = job(open_session(options.name), options.data)
+    elif "warehouse" in inspect.signature(job).parameters:
+        warehouse = _warehouse(options)
+        result = job(warehouse.spark, options.data, warehouse=warehouse)
+    else:
+        raise TerraceError(f"{options.name} keeps nothing from run to run, so it takes no --root")
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,11 +147,16 @@ def _feed_spec(name: str) -> FeedSpec:
         raise argparse.ArgumentTypeError(f"expected {', '.join(known)} or module:NAME") from error
 
 
+def _warehouse_options(required: bool) -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--root", required=required, help="the warehouse's folder, as a full path or URI")
+    options.add_argument("--stage", choices=STAGES, default="prod")
+    options.add_argument("--suffix", default="", help="added to the name of every namespace")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
-    stored = argparse.ArgumentParser(add_help=False)
-    stored.add_argument("--root", required=True, help="the warehouse's folder, as a full path or URI")
-    stored.add_argument("--stage", choices=STAGES, default="prod")
-    stored.add_argument("--suffix", default="", help="added to the name of every namespace")
+    stored = _warehouse_options(required=True)
     feed = argparse.ArgumentParser(add_help=False, parents=[stored])
     feed.add_argument("feed", type=_feed_spec, help="orders, targets or module:NAME of a FeedSpec")
     standing = argparse.ArgumentParser(add_help=False)
@@ -160,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_jobs)
-    job = command(_job)
+    job = command(_job, _warehouse_options(required=False))
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="the folder of Parquet inputs")
     job.add_argument("--output", help="a new folder for the result; by default it is shown")

@@ -1,6 +1,8 @@
 """Ready-made jobs over a retailer's data folder, each a function of ``(spark, data_dir)``.
 
 A data folder holds one ``<name>.parquet`` for each input and is only read. Jobs that store tables
-do so in a new warehouse under ``spark.checkpoint.dir`` and return what they read back from it.
+return what they read back. They work in a new warehouse under ``spark.checkpoint.dir``, unless they
+take a ``warehouse`` and are given one.
+
 Where plain SQL can state a job's result, ``sql/<job>.sql`` does, and the tests compare the two.
 """

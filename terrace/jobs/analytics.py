@@ -14,10 +14,11 @@ from terrace.sources.parquet import read_table, source
 from terrace.sources.warehouse import Warehouse
 
 
-def daily_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_actuals(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store each store's daily revenue, orders and buyers in the analytics layer, and return them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     measures = sales.daily_measures(read_table(spark, data_dir, "stg_order_items"))
-    return Warehouse.scratch(spark).analytics("daily_actuals").replace(measures).read()
+    return warehouse.analytics("daily_actuals").replace(measures).read()
 
 
 def targets_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,22 +26,29 @@ from terrace.streaming.ingest import Ingest
 _SHIFT_HOURS = 8
 
 
-def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_ingest(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load the announced files into each feed's raw table and return all of the raw layer."""
-    ingest = _ingest(Warehouse.scratch(spark), source(spark, data_dir, "landing_files").read(), *FEEDS)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ingest = _ingest(warehouse, source(spark, data_dir, "landing_files").read(), *FEEDS)
     layer = reduce(DataFrame.union, (t.read() for t in (*ingest.raw.values(), ingest.unrouted)))
     return layer.select("file_path", "line_no", "feed", "store_id", "src")
 
 
-def orders_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_files_to_staging(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Carry landed order files through raw, buffer and history into staging, and return that."""
-    staging = _files_to_staging(spark, data_dir, ORDERS, "stg_order_items")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staging = _files_to_staging(warehouse, data_dir, ORDERS, "stg_order_items")
     return staging.select(*ITEM_COLUMNS, "file_path")
 
 
-def targets_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def targets_files_to_staging(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Carry landed target sheets through raw, buffer and history into staging, and return that."""
-    staging = _files_to_staging(spark, data_dir, TARGETS, "stg_targets")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    staging = _files_to_staging(warehouse, data_dir, TARGETS, "stg_targets")
     return staging.select(*TARGET_COLUMNS, "file_path")
 
 
@@ -66,10 +73,11 @@ def raw_document_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_records(source(spark, data_dir, "raw_orders").read())
 
 
-def raw_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_redelivery_dedup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the first delivery of each order document, so that a rebuild counts none twice."""
+    warehouse = warehouse or Warehouse.scratch(spark)
     firsts = arrivals.first_deliveries(read_table(spark, data_dir, "raw_orders"))
-    return Warehouse.scratch(spark).raw("orders_first_deliveries").replace(firsts).read().drop("src")
+    return warehouse.raw("orders_first_deliveries").replace(firsts).read().drop("src")
 
 
 def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +112,10 @@ def _ingest(warehouse: Warehouse, notices: DataFrame, *specs: FeedSpec) -> Inges
     return ingest
 
 
-def _files_to_staging(spark: SparkSession, data_dir: str, spec: FeedSpec, staged: str) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    notices = source(spark, data_dir, "landing_files").read()
+def _files_to_staging(warehouse: Warehouse, data_dir: str, spec: FeedSpec, staged: str) -> DataFrame:
+    notices = source(warehouse.spark, data_dir, "landing_files").read()
     _ingest(warehouse, notices.where(F.col("feed") == spec.name), spec)
-    feed = Feed(warehouse, spec).adopt_staging(read_table(spark, data_dir, staged))
+    feed = Feed(warehouse, spec).adopt_staging(read_table(warehouse.spark, data_dir, staged))
     capture(feed).catch_up()
     run_load(feed)
     return feed.staging.read()

@@ -1,4 +1,8 @@
-"""The standing jobs, each run until it has caught up with its input."""
+"""The standing jobs, each run until it has caught up with its input.
+
+Given the ``warehouse`` of an earlier run, a job goes on where that run stopped and reads only the
+files that its input has gained since.
+"""
 
 from __future__ import annotations
 
@@ -26,9 +30,12 @@ from terrace.streaming.metrics import capture_metrics
 from terrace.streaming.upsert import keep_newest
 
 
-def orders_stream_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_stream_capture(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Copy each raw order row into the buffer once, and return it with when its capture was due."""
-    feed = Feed(Warehouse.scratch(spark), ORDERS, source(spark, data_dir, "raw_orders"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    feed = Feed(warehouse, ORDERS, source(spark, data_dir, "raw_orders"))
     capture(feed).catch_up()
     due = slot_start(F.col("loaded_at"), CAPTURE_INTERVAL) + F.lit(CAPTURE_INTERVAL)
     return feed.buffer.read().select("raw_id", "store_id", SOURCE, due.alias("capture_due"))
@@ -46,15 +53,18 @@ def stream_new_rows(spark: SparkSession, data_dir: str, set_up_at: str = "2024-0
     return feed.buffer.read()
 
 
-def orders_stream_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_stream_gated_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Capture raw orders and load them whenever enough are waiting; return the staged items.
 
     The time and quantity are returned as they were sent, which staging keeps beside the cast ones.
     """
+    warehouse = warehouse or Warehouse.scratch(spark)
     spec = ORDERS.with_fields(
         from_document("sent_time", "ts_received"), from_element("sent_quantity", "quantity")
     )
-    feed = Feed(Warehouse.scratch(spark), spec, source(spark, data_dir, "raw_orders")).adopt_staging()
+    feed = Feed(warehouse, spec, source(spark, data_dir, "raw_orders")).adopt_staging()
     gated_load(feed).catch_up()
     load_due(feed)
     return feed.staging.read().selectExpr(
@@ -68,16 +78,19 @@ def orders_stream_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_document_validation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Capture the order documents that can be loaded, and return the quarantine of the others."""
-    feed = Feed(Warehouse.scratch(spark), ORDERS, source(spark, data_dir, "raw_orders"))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    feed = Feed(warehouse, ORDERS, source(spark, data_dir, "raw_orders"))
     capture(feed, screen_orders).catch_up()
     return feed.quarantine.read().select("raw_id", "store_id", "reason", SOURCE)
 
 
-def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Pass each order version's document on once, and return the versions passed."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     version = [ORDERS.field("id"), ORDERS.field("ts_received")]
     documents = project(source(spark, data_dir, "raw_orders").stream(), version)
     output = warehouse.processed("order_versions", IN_BATCHES)
@@ -86,9 +99,11 @@ def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read().select("id", "ts_received", "raw_id")
 
 
-def stream_targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_targets_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the newest upload's target for each store and day, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     columns = [*STORE_DAY, "uploaded_at", "gross_revenue", "markup", "raw_id"]
     days = TARGETS.transform(TARGETS.normalize(source(spark, data_dir, "raw_targets").stream()))
     current = warehouse.analytics("current_targets", TARGETS.layout)
@@ -98,27 +113,31 @@ def stream_targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read().select(*columns)
 
 
-def stream_capture_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_capture_metrics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep the arrival figures of every five-minute slot, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     raw = source(spark, data_dir, "raw_orders").stream()
     metrics = warehouse.processed("capture_metrics", Layout.by_month("slot_start"))
     capture_metrics(raw, ORDERS.array, metrics, warehouse.checkpoint("capture_metrics")).catch_up()
     return metrics.read()
 
 
-def stream_latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep each order's newest state from a stream of its items, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     items = source(spark, data_dir, "order_batches").stream()
     orders = warehouse.analytics("latest_orders", Layout.by_month("ts_received"))
     live_orders.latest_orders(items, orders, warehouse.checkpoint("latest_orders")).catch_up()
     return orders.read()
 
 
-def stream_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_target_attainment(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep daily revenue against target from a stream of items, and return that table."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     items = source(spark, data_dir, "order_batches").stream()
     targets = read_table(spark, data_dir, "stg_targets")
     daily = warehouse.analytics("attainment", ORDERS.layout)
@@ -126,9 +145,11 @@ def stream_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read()
 
 
-def stream_missed_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_missed_triggers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep an alert for each capture that no buffer check followed in time, and return them."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     runs = source(spark, data_dir, "task_history").stream()
     alerts = warehouse.processed("missed_triggers", Layout.by_month("scheduled_time"))
     missed_triggers(runs, alerts, warehouse.checkpoint("missed_triggers")).catch_up()

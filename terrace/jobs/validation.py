@@ -58,9 +58,10 @@ def rule_failure_quarantine(spark: SparkSession, data_dir: str, suite: str = "re
     return warehouse.processed("orders_quarantine").replace(labelled.where(~fit)).read()
 
 
-def learned_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_price_ranges(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn and store each sku's plausible prices from staging, and test the batches against them."""
-    ranges = Warehouse.scratch(spark).processed("price_ranges")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    ranges = warehouse.processed("price_ranges")
     ranges.replace(learn_ranges(read_table(spark, data_dir, "stg_order_items")))
     return check_prices(read_table(spark, data_dir, "order_batches"), ranges.read())
 

@@ -78,8 +78,11 @@ class Feed:
     def adopt_staging(self, rows: DataFrame | None = None) -> Feed:
         """Start from staging rows that were built elsewhere, or from none, instead of from raw.
 
-        The columns that trace a row to its document and load are null in adopted rows.
+        The columns that trace a row to its document and load are null in adopted rows. A feed that
+        already has a staging table keeps it.
         """
+        if self.staging.exists():
+            return self
         empty = self.spec.transform(self.spec.normalize(unnumbered(self.raw.read().limit(0))))
         if rows is None:
             self.staging.create_like(empty)

@@ -138,6 +138,7 @@ def _validate(feed: Feed, work: Table, suite: Suite) -> None:
 
 def _release(feed: Feed, claim: Claim) -> None:
     """Tidy up after a load that staging has published: its rows leave the buffer."""
+    feed.staging.recover()
     captures = _claimed_captures(feed, claim)
     if claim.arrived_before is None:
         feed.buffer.drop_batches(captures)

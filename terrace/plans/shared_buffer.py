@@ -23,6 +23,7 @@ def load_due_jobs(
     A run's history batch is numbered after the last run that emptied the buffer, so a run that was
     stopped between its two writes is overwritten by the next, not added to.
     """
+    buffer.recover()
     buffered = buffer.read()
     due = materialize(due_jobs(buffered, registry, threshold).select(*_JOB, "buffered_rows"))
     elements = _elements(lookup(buffered, due, _JOB, "left_semi"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ class ParquetSource:
         """The rows that are there now, followed by those of files added later."""
         rows = self.spark.read.parquet(self.path)
         # A file stream takes a folder or a pattern, so a pattern lets it follow a lone file too.
-        folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", self.path).rpartition("/")
+        folder, _, name = self.path.rstrip("/").rpartition("/")
         stream = self.spark.readStream.schema(rows.schema).parquet(f"{folder or '.'}/{{{name}}}")
         return self._spread(stream, rows)
 

@@ -171,7 +171,11 @@ class Table:
             self._entry().set_marks({"last_batch": batch_no})
 
     def has_had(self, batch_no: int) -> bool:
-        """Whether ``batch_no`` is the ``last_batch`` mark, as it is when a stream replays it."""
+        """Whether ``batch_no`` is the ``last_batch`` mark, as it is when a stream replays it.
+
+        The writer that asks will skip such a batch, so its publication is finished here.
+        """
+        self.recover()
         last_batch = self.marks().get("last_batch")
         if last_batch is not None and batch_no < last_batch:
             raise FeedStateError(

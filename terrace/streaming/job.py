@@ -34,12 +34,12 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process the rows that have arrived so far, then return."""
-        self._start(availableNow=True).awaitTermination()
+        with _listing_by_core(self.rows.sparkSession):
+            self._start(availableNow=True).awaitTermination()
 
     def _start(self, **trigger: object) -> StreamingQuery:
         writer = self.rows.writeStream.foreachBatch(self.on_batch).trigger(**trigger)
-        with _listing_by_core(self.rows.sparkSession):
-            return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
+        return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
 
 def stop_stream(spark: SparkSession, name: str) -> None:
@@ -51,7 +51,7 @@ def stop_stream(spark: SparkSession, name: str) -> None:
 
 @contextmanager
 def _listing_by_core(spark: SparkSession) -> Iterator[None]:
-    """Have a stream that starts now look up a batch's files in one task per core, not per file."""
+    """Look a backlog of files up in one task for each core; Spark's default is one for each file."""
     before = spark.conf.get(_LISTING_TASKS)
     spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
     try:

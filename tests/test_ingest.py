@@ -13,7 +13,7 @@ from terrace.retail.feeds import FEEDS, ORDERS
 from terrace.sources.landing import LandingFolder
 from terrace.sources.warehouse import Warehouse
 from terrace.streaming.ingest import Ingest
-from tests.orders import document
+from tests.orders import document, raw_rows
 from tests.support import bag, frame, stopped_after
 
 NOTICES = "file_path string, feed string, store_id bigint, body string"
@@ -83,6 +83,16 @@ def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
     assert "|history|3|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_streaming_job_goes_on_in_a_lasting_warehouse(spark, tmp_path):
+    data = tmp_path / "retail data"
+    place = ["--data", str(data), "--root", str(tmp_path / "root"), "--suffix", f"_{uuid.uuid4().hex}"]
+    for run in (1, 2):
+        raw_rows(spark, "{}", first_id=run).write.parquet(str(data / "raw_orders.parquet"), mode="append")
+        assert main(["job", "orders_stream_capture", "--output", str(tmp_path / str(run)), *place]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "2")), "raw_id") == bag([(1,), (2,)])
+    assert main(["job", "task_monitor", *place]) == 1
+
+
 def test_jobs_are_listed_and_run_from_the_command_line(spark, data_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "backlog_report" in capsys.readouterr().out

@@ -107,3 +107,4 @@ def test_a_replayed_batch_is_folded_in_once(spark, warehouse, layout):
         keyed_writes.fold(sums, second, ["k"], add_up, 1)
     assert bag(keyed_writes.fold(sums, second, ["k"], add_up, 1)) == bag([("a", 12), ("z", 5)])
     assert dict(sums.read().collect()) == {"a": 12, "z": 5, **dict.fromkeys("bcdefg", 1)}
+    assert sums.leftovers() == []

@@ -161,7 +161,7 @@ def test_gated_loads_follow_the_clock_slots_and_not_the_batches(spark, warehouse
     assert load_due(feed) == 0
     assert bag(feed.staging.read(), "raw_id", "load_no") == bag(loads.items())
     assert bag(feed.buffer.read(), "raw_id") == bag([(10,)])
-    assert not feed.transformed.exists()
+    assert not feed.transformed.exists() and not feed.staging.leftovers()
 
     run_load(feed)
     assert bag(feed.staging.read().where("id = 'b'"), "raw_id", "load_no") == bag([(10, 4)])
