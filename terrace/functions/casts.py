@@ -8,10 +8,12 @@ date, ``NaN`` or ``1d`` as a number. No cast depends on the session's time zone
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrace.functions.clock import EPOCH, time_literal
 from terrace.functions.quoting import quote_name, quote_text
 
 Cast = Callable[[str], Column]
@@ -45,6 +47,22 @@ def to_whole(column: str) -> Column:
     return F.expr(_if_form(text, _NUMBER, _rounded(text)))
 
 
+def date_written(pattern: str) -> Cast:
+    """The cast for days that are written in a Spark datetime ``pattern``, such as ``MM/dd/yyyy``."""
+    return lambda column: F.try_to_date(column, pattern)
+
+
+def time_since_1970(unit: timedelta) -> Cast:
+    """The cast for times that are sent as a whole number of ``unit``s since 1970, in UTC."""
+
+    def cast(column: str) -> Column:
+        count = to_whole(column)
+        in_calendar = count.between(-((EPOCH - datetime.min) // unit), (datetime.max - EPOCH) // unit)
+        return time_literal(EPOCH) + F.lit(unit) * F.when(in_calendar, count)
+
+    return cast
+
+
 def displayed_date(column: str) -> Column:
     """A real day as a spreadsheet shows it: ``yyyy-MM-dd`` or ``dd/MM/yyyy``."""
     text = f"regexp_replace({quote_name(column)}, {quote_text(_DISPLAYED_DAY)}, '$3-$2-$1')"

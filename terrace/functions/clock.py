@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = datetime(1970, 1, 1)
 
 
 def time_literal(time: date | str) -> Column:
@@ -17,7 +17,7 @@ def time_literal(time: date | str) -> Column:
 
 def utc_now() -> Column:
     """The time at which the query starts, as a zone-less UTC timestamp."""
-    return F.expr(f"{_EPOCH} + unix_micros(current_timestamp()) * INTERVAL '0.000001' SECOND")
+    return time_literal(EPOCH) + F.lit(timedelta(microseconds=1)) * F.unix_micros(F.current_timestamp())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -27,12 +27,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def slot_number(time: Column, width: timedelta) -> Column:
     """The number of the clock slot that ``time`` falls in, counted from 1970."""
-    return F.floor(seconds_between(F.expr(_EPOCH), time) / width.total_seconds())
+    return F.floor(seconds_between(time_literal(EPOCH), time) / width.total_seconds())
 
 
 def slot_start(time: Column, width: timedelta) -> Column:
     """The greatest whole multiple of ``width`` on the clock that is not after ``time``."""
-    return F.expr(_EPOCH) + F.lit(width) * slot_number(time, width)
+    return time_literal(EPOCH) + F.lit(width) * slot_number(time, width)
 
 
 def week_start(time: Column) -> Column:

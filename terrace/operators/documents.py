@@ -42,14 +42,15 @@ def is_readable() -> Column:
     return F.col(DOCUMENT.column).isNotNull()
 
 
-def flatten(rows: DataFrame, array: JsonValue, *kept: Column | str) -> DataFrame:
+def flatten(rows: DataFrame, array: JsonValue, *kept: Column | str, outer: bool = False) -> DataFrame:
     """One row for each element of ``array``: ``kept``, ``element_index`` and :data:`ELEMENT`.
 
-    A row whose value is no array, or an empty one, gives nothing. ``kept`` is evaluated once for
-    each input row, not once for each element.
+    A row whose value is no array, or an empty one, gives nothing, or with ``outer`` one row without
+    an element. ``kept`` is evaluated once for each input row, not once for each element.
     """
     parents = rows.select(*kept, array.elements().alias("_elements"))
-    elements = F.posexplode("_elements").alias("element_index", ELEMENT.column)
+    explode = F.posexplode_outer if outer else F.posexplode
+    elements = explode("_elements").alias("element_index", ELEMENT.column)
     return parents.select("*", elements).drop("_elements")
 
 

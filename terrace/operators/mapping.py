@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.casts import Cast
 from terrace.functions.json_values import Step
-from terrace.operators.documents import DOCUMENT, ELEMENT, SOURCE, flatten, parse_documents
+from terrace.operators.documents import DOCUMENT, ELEMENT, SOURCE, flatten, is_readable, parse_documents
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,18 @@ def project(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return parse_documents(raw).select(*raw.columns, *values)
 
 
-def normalize(raw: DataFrame, array: Sequence[Step], fields: Sequence[Field]) -> DataFrame:
+def normalize(
+    raw: DataFrame, array: Sequence[Step], fields: Sequence[Field], outer: bool = False
+) -> DataFrame:
     """One row for each element of each document's ``array``, with ``fields`` as uncast text.
 
     Rows keep all raw columns but ``src`` and gain ``element_index``, so each can be traced back.
-    Nothing is shuffled.
+    With ``outer``, a document without elements gives one row too. Nothing is shuffled.
     """
     carried = [name for name in raw.columns if name != SOURCE]
     shared = [DOCUMENT.at(*f.path).text().alias(f.name) for f in fields if not f.in_element]
-    elements = flatten(parse_documents(raw), DOCUMENT.at(*array), *carried, *shared)
+    documents = parse_documents(raw).where(is_readable())
+    elements = flatten(documents, DOCUMENT.at(*array), *carried, *shared, outer=outer)
     values = (ELEMENT.at(*f.path).text().alias(f.name) if f.in_element else f.name for f in fields)
     return elements.select(*carried, "element_index", *values)
 

@@ -43,6 +43,7 @@ class FeedSpec:
         transform_suite: Rules for the typed batch.
         business_rules: Transformations that are applied, in order, after the casts.
         whole_file: Whether a landed file is one document rather than one on each line.
+        keep_empty: Whether a document without elements gives a row, and so replaces its key.
         threshold: A load is due once the buffer holds more documents than this.
         strict_casts: Whether text that can't be cast fails the load instead of becoming null.
         stop_on_failure: Whether a failed suite stops the load after it is logged.
@@ -60,6 +61,7 @@ class FeedSpec:
     transform_suite: Suite = Suite("transform")
     business_rules: tuple[Callable[[DataFrame], DataFrame], ...] = ()
     whole_file: bool = False
+    keep_empty: bool = False
     threshold: int = LOAD_THRESHOLD
     strict_casts: bool = False
     stop_on_failure: bool = False
@@ -86,7 +88,7 @@ class FeedSpec:
 
     def normalize(self, raw: DataFrame) -> DataFrame:
         """Raw documents as history rows: one for each array element, nothing cast."""
-        return normalize(raw, self.array, self.fields)
+        return normalize(raw, self.array, self.fields, self.keep_empty)
 
     def transform(self, normalized: DataFrame) -> DataFrame:
         """History rows as staging rows: cast, with the business rules applied."""

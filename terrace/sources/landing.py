@@ -60,17 +60,26 @@ class LandingFolder:
     def deliver(self, notices: DataFrame) -> None:
         """Land the files that ``notices`` announce and carry in their ``body``.
 
-        Executors write the files side by side. One that is already there is left alone, so a
-        repeated notice or a retried task changes nothing.
+        Executors write the files side by side, through Arrow's file systems, since Spark's writers
+        can't name a file. One that is already there is left alone, so a repeated notice or a
+        retried task changes nothing.
         """
-        storage, root = _open(self.path)
+        folder = self._qualified_path()
+        storage, root = _open(folder)
         storage.create_dir(root)
         files = notices.where(F.col("body").isNotNull())
         written = files.select("feed", "store_id", "file_path", "body").mapInArrow(
-            partial(_write_files, self.path), "file_path string"
+            partial(_write_files, folder), "file_path string"
         )
         written.write.format("noop").mode("append").save()
 
+    def _qualified_path(self) -> str:
+        """Spark looks for a bare path on the cluster's default file system; Arrow must do so too."""
+        default = self.spark.sql("SET fs.defaultFS").first()["value"]
+        if self.path.startswith("/") and not default.startswith("file:"):
+            return default.rstrip("/") + quote(self.path)
+        return self.path
+
 
 def _escape(name: str) -> str:
     """``name`` as one path segment that Spark won't take for a hidden file."""

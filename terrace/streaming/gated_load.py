@@ -43,6 +43,8 @@ def load_due(feed: Feed, newest_slot_complete: bool = True) -> int:
     While rows are still streaming in, the newest slot may grow and so is left out of the count.
     """
     waiting, claim = incremental.next_load(feed)
+    if waiting.count() <= feed.spec.threshold:
+        return 0
     waiting = waiting.withColumn("_slot", slot_start(F.col(ARRIVAL), CAPTURE_INTERVAL))
     slots = waiting.groupBy("_slot").count()
     if not newest_slot_complete:

@@ -51,6 +51,15 @@ CASES = {
         **dict.fromkeys(["#N/A", "-", "1e3", ".5", "5.", "+5", "%7", "7%%"]),
     },
     casts.displayed_whole: {"1,234.5": 1235, "-0.5": -1, "250%": 3, "x": None},
+    casts.date_written("MM/dd/yyyy"): {
+        "08/04/2021": date(2021, 8, 4),
+        **dict.fromkeys(["02/30/2021", "8/4/2021", "2021-08-04"]),
+    },
+    casts.time_since_1970(timedelta(milliseconds=1)): {
+        "1710037800500": datetime(2024, 3, 10, 2, 30, 0, 500_000),
+        "-1000": datetime(1969, 12, 31, 23, 59, 59),
+        **dict.fromkeys(["1710037800500000000", "2024-03-10"]),
+    },
 }
 
 

@@ -1,6 +1,7 @@
 """Parsing, paths and flattening. The broken documents here are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -108,6 +109,12 @@ def test_an_order_becomes_one_row_for_each_product(spark):
     )
 
 
+def test_a_feed_can_keep_documents_without_elements(spark):
+    raw = sources(spark, [document("1", "07-01"), document("2", "07-01", "a"), "broken"])
+    rows = replace(ORDERS, keep_empty=True).normalize(raw)
+    assert bag(rows, "id", "element_index", "sku") == bag([("1", None, None), ("2", 0, "a")])
+
+
 def test_outer_flatten_keeps_every_document(spark):
     hollow = ['{"p": []}', '{"p": {}}', '{"p": null}', '{"p": 5}', "{}", "broken"]
     filled = ['{"p": [-1, null, {"a": 2}]}', '{"p": {"k": "v"}}']

@@ -80,7 +80,11 @@ def test_alerts_wait_for_the_clock_and_late_triggers_take_them_back(spark, wareh
 
 
 def test_attainment_takes_back_what_a_newer_version_moves_or_cancels(spark, warehouse):
-    first = [item("moves", "06-01"), item("cancels", "06-02", day="06-02"), item("stays", "06-09", day="06-03")]
+    first = [
+        item("moves", "06-01"),
+        item("cancels", "06-02", day="06-02"),
+        item("stays", "06-09", day="06-03"),
+    ]
     second = [
         item("moves", "06-05", quantity=2, day="06-03"),
         item("cancels", "06-05", status=" Cancelled", day="06-02"),
