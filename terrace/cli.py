@@ -17,7 +17,7 @@ from terrace.plans import backfill
 from terrace.plans.bootstrap import bootstrap, clone_to_dev
 from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
-from terrace.plans.incremental import run_load
+from terrace.plans.incremental import compact_history, run_load
 from terrace.plans.spec import FeedSpec
 from terrace.plans.status import layer_status
 from terrace.retail.feeds import FEEDS
@@ -111,8 +111,10 @@ def _abandon(options: Options) -> None:
 
 
 def _compact(options: Options) -> None:
-    """Gather raw's small files by day. Ingestion must be stopped meanwhile."""
-    compact_raw(_feed(options))
+    """Gather the small files of raw and history by day. Ingestion must be stopped meanwhile."""
+    feed = _feed(options)
+    compact_raw(feed)
+    compact_history(feed)
 
 
 def _status(options: Options) -> None:

@@ -11,7 +11,7 @@ from terrace.functions import casts
 from terrace.functions.amounts import total
 from terrace.functions.json_values import JsonValue
 from terrace.operators.documents import DOCUMENT, ELEMENT, flatten, is_readable, parse_documents
-from terrace.operators.joins import lookup
+from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.session import materialize
 
 # A header is one key of the documents or of the array's elements.
@@ -50,9 +50,10 @@ def suggest_mapping(raw: DataFrame, staging: DataFrame) -> DataFrame:
     * ``new`` for the others, which call for a new column and a backfill.
     """
     array = find_array(raw)
-    objects = materialize(_objects(raw, array))
+    objects = _objects(raw, array)
+    shapes = materialize(objects.groupBy("scope", F.map_keys("entries").alias("keys")).count())
     spreads = materialize(_spreads(_cells(objects), _HEADER))
-    headers = materialize(_headers(objects, spreads))
+    headers = materialize(_headers(shapes, spreads))
 
     columns = [name for name in staging.columns if name not in raw.columns]
     scores = materialize(_scores(headers, spreads, staging.select(*columns)))
@@ -60,7 +61,7 @@ def suggest_mapping(raw: DataFrame, staging: DataFrame) -> DataFrame:
     # an average object has keys.
     pairs = _pair_off(scores.where(F.col("presence") >= _USUAL_SHARE).collect())
 
-    matches = _matches(objects, scores, pairs)
+    matches = _matches(shapes, scores, pairs)
     own_name = F.array_join(_words(F.col("header")), "_")
     return headers.join(matches, _HEADER, "left").select(
         F.lit(array).cast("string").alias("array_path"),
@@ -113,7 +114,7 @@ def _spreads(cells: DataFrame, owner: Sequence[str]) -> DataFrame:
     )
 
 
-def _headers(objects: DataFrame, spreads: DataFrame) -> DataFrame:
+def _headers(shapes: DataFrame, spreads: DataFrame) -> DataFrame:
     def cells(*kinds: str) -> Column:
         return total(F.when(F.col("kind").isin(*kinds), F.col("count")))
 
@@ -129,7 +130,7 @@ def _headers(objects: DataFrame, spreads: DataFrame) -> DataFrame:
     headers = spreads.groupBy(*_HEADER).agg(
         F.sum("count").alias("occurrences"), cast_type.alias("cast_type")
     )
-    sized = lookup(headers, objects.groupBy("scope").count(), ["scope"])
+    sized = lookup(headers, shapes.groupBy("scope").agg(F.sum("count").alias("count")), ["scope"])
     return sized.withColumn("presence", F.col("occurrences") / F.col("count")).drop("count")
 
 
@@ -173,18 +174,17 @@ def _pair_off(scores: list[Row]) -> dict[str, tuple[str, str]]:
     return pairs
 
 
-def _matches(objects: DataFrame, scores: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
+def _matches(shapes: DataFrame, scores: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
     """The paired headers, and each other header with the best column whose header it replaces."""
-    paired = objects.sparkSession.createDataFrame(
+    paired = shapes.sparkSession.createDataFrame(
         [(column, *header) for column, header in pairs.items()],
         "column_name string, scope string, usual string",
     )
-    shapes = objects.groupBy("scope", F.map_keys("entries").alias("keys")).count()
     alone = total(F.when(~F.array_contains("keys", F.col("usual")), F.col("count")))
     is_paired = F.col("header") == F.col("usual")
     candidates = (
         shapes.withColumn("header", F.explode("keys"))
-        .join(F.broadcast(paired), "scope")
+        .join(broadcast_if_few(paired, len(pairs)), "scope")
         .groupBy(*_HEADER, "column_name", is_paired.alias("is_paired"))
         .agg((alone >= _NEARLY_ALL * F.sum("count")).alias("stands_in"))
         .where("is_paired OR stands_in")

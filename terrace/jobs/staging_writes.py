@@ -87,14 +87,14 @@ def load_rollback(spark: SparkSession, data_dir: str, load_no: int = 5) -> DataF
 def targets_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's newest revenue and markup targets into staging, and return the outcome."""
     staging = Warehouse.scratch(spark).analytics("stg_targets", TARGETS.layout)
-    staging.replace(read_table(spark, data_dir, "stg_targets").withColumn("outcome", F.lit("kept")))
+    staging.replace(read_table(spark, data_dir, "stg_targets"))
 
     revised = ["uploaded_at", "gross_revenue", "markup"]
     uploads = TARGETS.transform(TARGETS.normalize(source(spark, data_dir, "raw_targets").read()))
     uploads = uploads.select(*dict.fromkeys((*STORE_DAY, *revised, *UPLOAD_ORDER)))
     newest = pick_greatest(uploads, STORE_DAY, *UPLOAD_ORDER).select(*STORE_DAY, *revised)
     keyed_writes.merge(staging, newest, STORE_DAY, revised, outcome="outcome")
-    return staging.read().select(*STORE_DAY, *revised, "aov", "outcome")
+    return staging.read().select(*STORE_DAY, *revised, "aov", "outcome").fillna({"outcome": "kept"})
 
 
 def settled_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from terrace.streaming.capture import capture
 from terrace.streaming.dedup import deduplicate
 from terrace.streaming.gated_load import gated_load, load_due
 from terrace.streaming.metrics import capture_metrics
-from terrace.streaming.upsert import keep_newest
+from terrace.streaming.state import keep_newest
 
 
 def orders_stream_capture(

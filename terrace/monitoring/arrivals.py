@@ -175,7 +175,7 @@ def volume_anomalies(raw: DataFrame, deviations: float = 4) -> DataFrame:
     days = counts.groupBy("loaded_date").agg(F.sum("count").alias("day_rows"))
     # The calendar has one entry for each day, so every store can be given all of it.
     calendar = days.agg(F.collect_list(F.struct("loaded_date", "day_rows"))).scalar()
-    share = F.col("store_rows") / counts.agg(F.sum("count")).scalar()
+    expected = F.col("store_rows").cast("double") * F.col("day_rows") / counts.agg(F.sum("count")).scalar()
     grid = (
         counts.groupBy("store_id")
         .agg(F.sum("count").alias("store_rows"))
@@ -186,7 +186,7 @@ def volume_anomalies(raw: DataFrame, deviations: float = 4) -> DataFrame:
         "store_id",
         "loaded_date",
         F.coalesce("count", F.lit(0)).alias("row_count"),
-        (share * F.col("day_rows")).alias("expected_rows"),
+        expected.alias("expected_rows"),
     )
     excess = F.col("row_count") - F.col("expected_rows")
     limit = deviations * F.sqrt("expected_rows")

@@ -13,9 +13,9 @@ _MOST_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_few(narrow_rows: DataFrame, count: int) -> DataFrame:
-    """Mark rows of a few fixed-width columns for a broadcast, if their known ``count`` allows it.
+    """Mark rows of a few short columns for a broadcast, if their known ``count`` allows it.
 
-    This is for rows that Spark would take to be as large as the table they were aggregated from.
+    This is for rows whose size Spark can't tell before it has begun to shuffle the other side.
     """
     return F.broadcast(narrow_rows) if count <= _MOST_BROADCAST_ROWS else narrow_rows
 

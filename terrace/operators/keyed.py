@@ -40,12 +40,15 @@ def pick_greatest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def replace_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Delete the target rows whose key is in ``batch``, then insert all of ``batch``.
+def replace_keys(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], inserted: DataFrame | None = None
+) -> DataFrame:
+    """Delete the target rows whose key is in ``batch``, then insert ``batch``, or else ``inserted``.
 
     The batch replaces the whole group of rows of each key, and its own repeats survive.
     """
-    return lacking_keys(target, batch, keys).unionByName(batch, allowMissingColumns=True)
+    inserted = batch if inserted is None else inserted
+    return lacking_keys(target, batch, keys).unionByName(inserted, allowMissingColumns=True)
 
 
 def replace_if_newer(

@@ -23,6 +23,7 @@ from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.rules import Suite
 from terrace.plans import keyed_writes
 from terrace.plans.audit import log_outcomes
+from terrace.plans.compaction import compact_by_day
 from terrace.plans.feed import ARRIVAL, Feed
 from terrace.session import materialize
 from terrace.sources.layout import PARTITION
@@ -122,11 +123,20 @@ def load(feed: Feed) -> None:
         feed.staging.ensure_like(batch)
         # Of several loads that run together, the last one to hold a key replaces the others' rows.
         rows = batch if claim.first_load == claim.last_load else keep_greatest(batch, keys, LOAD_NO)
-        keyed_writes.replace_groups(feed.staging, batch, rows, keys, claim=asdict(claim))
+        keyed_writes.replace_keys(feed.staging, batch, keys, rows, claim=asdict(claim))
     _release(feed, claim)
     log.info("feed %s has finished load %d", feed.spec.name, claim.last_load)
 
 
+def compact_history(feed: Feed) -> None:
+    """Gather the batch that each load has added to history into partitions by day of arrival."""
+    feed.require_running()
+    if max(feed.history.batches(), default=0) > Claim.of(feed.staging).last_load:
+        raise FeedStateError(f"a load of feed {feed.spec.name} is unfinished and may be written again")
+    if feed.history.exists():
+        compact_by_day(feed.history, ARRIVAL)
+
+
 def _validate(feed: Feed, work: Table, suite: Suite) -> None:
     outcome = suite.evaluate(work.read()).withColumn(LOAD_NO, F.lit(Claim.of(work).last_load))
     if feed.spec.stop_on_failure:

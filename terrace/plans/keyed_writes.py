@@ -1,4 +1,4 @@
-"""Row-level changes to stored tables: delete, replace, merge and fold by key, replace by range.
+"""Row-level changes to stored tables: delete, replace and merge by key, and replace by range.
 
 Each finds the partitions that it touches, rewrites only those and publishes them in one step, so
 a failure never leaves rows deleted but not replaced. The batch is read more than once and should
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,78 +22,45 @@ from terrace.sources.table import Table
 Change = Callable[[DataFrame], DataFrame]
 
 
-def delete_keys(
-    table: Table, keys: Sequence[str], batch: DataFrame, batch_keys: Sequence[str]
-) -> None:
+def delete_keys(table: Table, keys: Sequence[str], batch: DataFrame, batch_keys: Sequence[str]) -> None:
     """Delete the rows whose ``keys`` equal the ``batch_keys`` of any batch row."""
     doomed = batch.select(*batch_keys).toDF(*keys)
-    _rewrite(table, lambda rows: lacking_keys(rows, doomed, keys), keys, doomed)
-
-
-def replace_keys(table: Table, batch: DataFrame, keys: Sequence[str], **marks: Any) -> None:
-    """Delete the rows whose key is in ``batch``, then insert all of ``batch``."""
-    _rewrite(table, lambda rows: keyed.replace_keys(rows, batch, keys), keys, batch, batch, **marks)
+    touched = _touched(table, doomed, keys, inserting=False)
+    rewrite(table, touched, lambda rows: lacking_keys(rows, doomed, keys))
 
 
-def replace_groups(
-    table: Table, groups: DataFrame, rows: DataFrame, keys: Sequence[str], **marks: Any
+def replace_keys(
+    table: Table, batch: DataFrame, keys: Sequence[str], inserted: DataFrame | None = None, **marks: Any
 ) -> None:
-    """Delete the rows whose key is in ``groups``, then insert ``rows``, which may hold fewer keys."""
-    _rewrite(table, partial(_replace_groups, groups, rows, keys), keys, groups, rows, **marks)
+    """Delete the rows whose key is in ``batch``, then insert all of ``batch``.
+
+    ``inserted`` goes in instead if it is given; its rows must fall in the batch's partitions.
+    """
+    touched = _touched(table, batch, keys)
+    rewrite(table, touched, lambda rows: keyed.replace_keys(rows, batch, keys, inserted), **marks)
 
 
 def replace_if_newer(table: Table, batch: DataFrame, keys: Sequence[str], *order: str) -> None:
     """Leave each key of ``batch`` with its greatest rows by ``order``, stored or new."""
-    _rewrite(table, lambda rows: keyed.replace_if_newer(rows, batch, keys, *order), keys, batch, batch)
+    touched = _touched(table, batch, keys)
+    rewrite(table, touched, lambda rows: keyed.replace_if_newer(rows, batch, keys, *order))
 
 
 def merge(
-    table: Table,
-    source: DataFrame,
-    keys: Sequence[str],
-    update: Sequence[str],
-    outcome: str | None = None,
+    table: Table, source: DataFrame, keys: Sequence[str], update: Sequence[str], outcome: str | None = None
 ) -> None:
     """Update some columns of matched rows and insert unmatched ones.
 
-    A source that repeats a key is refused before anything is written.
+    A source that repeats a key is refused before anything is written. The ``outcome`` column, if
+    one is named, is set only in the partitions that are rewritten.
     """
     source = materialize(source)
     keyed.require_unique(source, keys)
-    _rewrite(table, lambda rows: keyed.merge(rows, source, keys, update, outcome), keys, source, source)
+    touched = _touched(table, source, keys)
+    rewrite(table, touched, lambda rows: keyed.merge(rows, source, keys, update, outcome))
 
 
-def fold(
-    table: Table, batch: DataFrame, keys: Sequence[str], combine: Change, batch_no: int
-) -> DataFrame:
-    """Fold a stream's batch into keyed state, exactly once, and return the state of its keys.
-
-    ``combine`` is given the stored rows of the batch's keys together with the batch's own, and
-    returns what those keys hold from now on. The state lives in a table rather than in Spark's
-    state store because no row may expire, however late the next one for its key comes.
-    """
-    if table.has_had(batch_no):
-        return read_keys(table, batch, keys)
-    if table.layout and not table.partitions():
-        return table.replace(combine(batch), last_batch=batch_no).read()
-    batch = materialize(batch)
-    known = materialize(read_keys(table, batch, keys))
-    combined = materialize(combine(known.unionByName(batch, allowMissingColumns=True)))
-    partitions = table.layout.partitions_of(known.unionByName(combined)) if table.layout else None
-    change = partial(_replace_groups, batch, combined, keys)
-    rewrite_partitions(table, change, partitions, last_batch=batch_no)
-    return combined
-
-
-def read_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in ``batch``, reading few partitions if the key decides them."""
-    partitions = table.layout.partitions_of(batch) if _key_decides(table, keys) else None
-    return having_keys(table.read(partitions), batch, keys)
-
-
-def replace_range(
-    table: Table, rows: DataFrame, column: str, first: date, last: date, **marks: Any
-) -> None:
+def replace_range(table: Table, rows: DataFrame, column: str, first: date, last: date, **marks: Any) -> None:
     """Replace the stored rows with ``column`` from ``first`` to ``last`` by those of ``rows``.
 
     The bounds are dates or times and are included. If the table is laid out by ``column``, the
@@ -103,76 +69,63 @@ def replace_range(
     inside = _between(rows, column, first, last)
     inserted = rows.where(inside)
     partitions = _overlapping(table, column, first, last)
-    if partitions is None:
-        marks = table.marks() | marks
-    else:
+    if partitions is not None:
         partitions |= table.layout.partitions_of(inserted)
     kept = table.read(partitions).where(F.isnull(column) | ~inside)
-    table.replace(kept.unionByName(inserted, allowMissingColumns=True), partitions, **marks)
-
-
-def read_range(table: Table, column: str, first: date, last: date) -> DataFrame:
-    """The stored rows with ``column`` from ``first`` to ``last``, both included."""
-    rows = table.read(_overlapping(table, column, first, last))
-    return rows.where(_between(rows, column, first, last))
+    table.replace(kept.unionByName(inserted, allowMissingColumns=True), partitions, **table.marks() | marks)
 
 
-def rewrite_partitions(table: Table, change: Change, partitions: set[str] | None, **marks: Any) -> None:
-    """Apply ``change``, which must leave the rows of all other partitions as they are.
+def rewrite(table: Table, touched: set[str] | None, change: Change, **marks: Any) -> None:
+    """Apply ``change``, which must leave all but the ``touched`` partitions as they are.
 
     A patch is written twice, once to be safe and once into place. So if it would cover most of
-    the table, all of the table is rewritten and swapped instead.
+    the table, or if ``touched`` is None, all of the table is rewritten and swapped instead.
     """
-    if partitions is None or _most_of(partitions, table.partitions()):
-        table.replace(change(table.read()), **(table.marks() | marks))
+    if touched is None or _most_of(touched, table.partitions()):
+        table.replace(change(table.read()), **table.marks() | marks)
     else:
-        table.replace(change(table.read(partitions)), partitions, **marks)
+        table.replace(change(table.read(touched)), touched, **marks)
 
 
-def _rewrite(
-    table: Table,
-    change: Change,
-    keys: Sequence[str],
-    matched: DataFrame,
-    inserted: DataFrame | None = None,
-    **marks: Any,
-) -> None:
-    rewrite_partitions(table, change, _touched(table, keys, matched, inserted), **marks)
+def read_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is in ``batch``, reading few partitions if the key decides them."""
+    partitions = table.layout.partitions_of(batch) if _key_decides(table, keys) else None
+    return having_keys(table.read(partitions), batch, keys)
 
 
-def _replace_groups(groups: DataFrame, rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
-    return lacking_keys(stored, groups, keys).unionByName(rows, allowMissingColumns=True)
+def read_range(table: Table, column: str, first: date, last: date) -> DataFrame:
+    """The stored rows with ``column`` from ``first`` to ``last``, both included."""
+    rows = table.read(_overlapping(table, column, first, last))
+    return rows.where(_between(rows, column, first, last))
 
 
-def _touched(
-    table: Table, keys: Sequence[str], matched: DataFrame, inserted: DataFrame | None
-) -> set[str] | None:
-    """The partitions that hold a key of ``matched`` or will hold ``inserted``; None for all."""
-    stored = table.partitions() if table.layout and table.layout.columns else set()
+def _touched(table: Table, batch: DataFrame, keys: Sequence[str], inserting: bool = True) -> set[str] | None:
+    """The partitions that hold a key of ``batch`` or will hold its rows; None for all."""
+    stored = table.partitions() if _laid_out(table) else set()
     if not stored:
         return None
-    touched = set()
-    if inserted is not None:
-        absent = {name: F.lit(None) for name in table.layout.columns if name not in inserted.columns}
-        touched = table.layout.partitions_of(inserted.withColumns(absent))
-        if _most_of(touched, stored):
-            return None
-    holders = matched if _key_decides(table, keys) else having_keys(table.read(), matched, keys)
-    return touched | table.layout.partitions_of(holders)
+    absent = {name: F.lit(None) for name in table.layout.columns if name not in batch.columns}
+    decided = _key_decides(table, keys)
+    touched = table.layout.partitions_of(batch.withColumns(absent)) if inserting or decided else set()
+    if decided or _most_of(touched, stored):
+        return touched
+    return touched | table.layout.partitions_of(having_keys(table.read(stored - touched), batch, keys))
+
+
+def _overlapping(table: Table, column: str, first: date, last: date) -> set[str] | None:
+    return table.layout.overlapping(table.partitions(), column, first, last) if _laid_out(table) else None
 
 
 def _most_of(touched: set[str], stored: set[str]) -> bool:
     return 2 * len(touched & stored) > len(stored)
 
 
-def _key_decides(table: Table, keys: Sequence[str]) -> bool:
-    return bool(table.layout and table.layout.columns) and set(table.layout.columns) <= set(keys)
+def _laid_out(table: Table) -> bool:
+    return bool(table.layout and table.layout.columns)
 
 
-def _overlapping(table: Table, column: str, first: date, last: date) -> set[str] | None:
-    if table.layout and table.layout.columns:
-        return table.layout.overlapping(table.partitions(), column, first, last)
-    return None
+def _key_decides(table: Table, keys: Sequence[str]) -> bool:
+    return _laid_out(table) and set(table.layout.columns) <= set(keys)
 
 
 def _between(rows: DataFrame, column: str, first: date, last: date) -> Column:

@@ -95,4 +95,4 @@ def _restore(staging: Table, history: DataFrame, keys: tuple[str, ...], load_no:
 
     changed = undone.unionByName(restored, allowMissingColumns=True)
     partitions = staging.layout.partitions_of(changed) if staging.layout else None
-    keyed_writes.rewrite_partitions(staging, repair, partitions)
+    keyed_writes.rewrite(staging, partitions, repair)

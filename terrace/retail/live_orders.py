@@ -14,9 +14,9 @@ from terrace.operators.keyed import flag_greatest
 from terrace.plans import keyed_writes
 from terrace.retail import sales
 from terrace.retail.feeds import ITEM_COLUMNS
-from terrace.session import materialize
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob
+from terrace.streaming.state import fold
 
 _ORDER = ["id"]
 
@@ -29,8 +29,8 @@ def latest_orders(items: DataFrame, orders: Table, checkpoint: str) -> StreamJob
     orders.ensure_like(_summarize(state.read()))
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changed = keyed_writes.fold(state, batch, _ORDER, combine, batch_no)
-        keyed_writes.replace_keys(orders, materialize(_summarize(changed)), _ORDER)
+        changed = fold(state, batch, _ORDER, combine, batch_no)
+        keyed_writes.replace_keys(orders, changed.where("is_greatest"), _ORDER, _summarize(changed))
 
     return StreamJob(items, checkpoint, update)
 
@@ -53,9 +53,9 @@ def target_attainment(
         return days.select("*", sales.attainment())
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        changed = keyed_writes.fold(state, batch, _ORDER, combine, batch_no)
-        days = materialize(figures(keyed_writes.read_keys(state, changed, sales.SALES_DAY)))
-        keyed_writes.replace_groups(daily, changed, days, sales.SALES_DAY)
+        changed = fold(state, batch, _ORDER, combine, batch_no)
+        days = figures(keyed_writes.read_keys(state, changed, sales.SALES_DAY))
+        keyed_writes.replace_keys(daily, changed, sales.SALES_DAY, inserted=days)
 
     daily.ensure_like(figures(state.read()))
     return StreamJob(items, checkpoint, update)

@@ -13,9 +13,9 @@ from terrace.functions.json_values import Step
 from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_documents
 from terrace.operators.gate import CAPTURE_INTERVAL
 from terrace.plans import keyed_writes
-from terrace.session import materialize
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob
+from terrace.streaming.state import fold
 
 _SLOT = ["slot_start"]
 _SLOT_AND_STORE = ["slot_start", "store_id"]
@@ -43,9 +43,9 @@ def capture_metrics(
     metrics.ensure_like(_sum_by_slot(by_store.read()))
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        changed = keyed_writes.fold(by_store, batch, _SLOT_AND_STORE, _sum_by_store, batch_no)
-        slots = materialize(_sum_by_slot(keyed_writes.read_keys(by_store, changed, _SLOT)))
-        keyed_writes.replace_keys(metrics, slots, _SLOT)
+        changed = fold(by_store, batch, _SLOT_AND_STORE, _sum_by_store, batch_no)
+        slots = _sum_by_slot(keyed_writes.read_keys(by_store, changed, _SLOT))
+        keyed_writes.replace_keys(metrics, changed, _SLOT, inserted=slots)
 
     return StreamJob(arrivals, checkpoint, count)
 

@@ -8,6 +8,7 @@ from terrace.errors import DuplicateKeyError
 from terrace.operators import keyed
 from terrace.plans import keyed_writes
 from terrace.sources.layout import Layout
+from terrace.streaming.state import fold
 from tests.support import bag, files_of, frame, stopped_after
 
 PAIRS = "k string, v int"
@@ -102,9 +103,9 @@ def test_a_replayed_batch_is_folded_in_once(spark, warehouse, layout):
     first = frame(spark, [(key, 1) for key in "aabcdefg"], "k string, v bigint")
     second = frame(spark, [("a", 10), ("z", 5)], "k string, v bigint")
     sums = warehouse.analytics("sums", layout).create_like(first)
-    keyed_writes.fold(sums, first, ["k"], add_up, 0)
+    fold(sums, first, ["k"], add_up, 0)
     with stopped_after("rename", sums, "__draft"):
-        keyed_writes.fold(sums, second, ["k"], add_up, 1)
-    assert bag(keyed_writes.fold(sums, second, ["k"], add_up, 1)) == bag([("a", 12), ("z", 5)])
+        fold(sums, second, ["k"], add_up, 1)
+    assert bag(fold(sums, second, ["k"], add_up, 1)) == bag([("a", 12), ("z", 5)])
     assert dict(sums.read().collect()) == {"a": 12, "z": 5, **dict.fromkeys("bcdefg", 1)}
     assert sums.leftovers() == []

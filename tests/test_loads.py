@@ -71,6 +71,16 @@ def test_rows_captured_during_a_load_stay_in_the_buffer(spark, feed):
     assert bag(feed.buffer.read(), "raw_id") == bag([(9,)])
 
 
+def test_history_is_compacted_only_between_loads(feed):
+    incremental.extract(feed)
+    with pytest.raises(FeedStateError):
+        incremental.compact_history(feed)
+    incremental.complete_load(feed)
+    incremental.compact_history(feed)
+    assert feed.history.partitions() == {"2024-07-10"}
+    assert_loaded(feed)
+
+
 def test_a_feed_can_be_set_to_stop_on_a_failed_suite(feed):
     before = files_of(feed.staging)
     with pytest.raises(ValidationError):
