@@ -120,7 +120,7 @@ def _compact(options: Options) -> None:
 def _status(options: Options) -> None:
     """Show how many rows each of a feed's layers holds and how current it is."""
     feed = _feed(options)
-    print(f"{feed.spec.name}: {feed.hold() or 'running'}")
+    print(f"{feed.spec.name}: {feed.progress().hold or 'running'}")
     layer_status(feed).show()
 
 

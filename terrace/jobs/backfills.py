@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,17 @@ def targets_backfill(spark: SparkSession, data_dir: str, live_until: str = "2024
     return staging.select(*TARGET_COLUMNS, "promoted")
 
 
+def orders_rebuild_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging from all of raw with only each order's newest version, and return it.
+
+    A plain rebuild brings back every version that incremental loads had replaced.
+    """
+    spec = replace(ORDERS, rebuild_newest_only=True)
+    feed = Feed(Warehouse.scratch(spark), spec, source(spark, data_dir, "raw_orders"))
+    backfill.run_backfill(feed, checked=False)
+    return feed.staging.read().select(*ITEM_COLUMNS)
+
+
 def orders_backfill_then_resume(
     spark: SparkSession,
     data_dir: str,

@@ -52,9 +52,10 @@ def run_backfill(feed: Feed, checked: bool = True) -> None:
 
 def rebuild_history(feed: Feed) -> None:
     """Hold captures and loads back, and normalize all of raw into the shadow of history."""
-    if feed.hold() == _PROMOTING:
+    hold = feed.progress().hold
+    if hold == _PROMOTING:
         promote(feed)
-    if feed.hold() != _REBUILDING:
+    elif hold != _REBUILDING:
         feed.require_running()
     stop_stream(feed.warehouse.spark, feed.stream_name)
     raw = feed.raw.stream()
@@ -98,9 +99,10 @@ def promote(feed: Feed, checked: bool = True) -> None:
     A call that was stopped is finished by the next; one that finds no rebuild does nothing.
     """
     tables = (feed.history, feed.staging)
-    if not (feed.hold() or feed.history.shadow.exists()):
+    hold = feed.progress().hold
+    if not (hold or feed.history.shadow.exists()):
         return
-    if feed.hold() != _PROMOTING:
+    if hold != _PROMOTING:
         for table in tables:
             _require_rebuilt(feed, table)
             if checked and not table.shadow.marks().get("approved"):
@@ -117,7 +119,7 @@ def promote(feed: Feed, checked: bool = True) -> None:
 
 def abandon(feed: Feed) -> None:
     """Lift the hold of a backfill that hasn't begun to promote, leaving the feed as it was."""
-    if feed.hold() == _REBUILDING:
+    if feed.progress().hold == _REBUILDING:
         feed.buffer.mark(hold=None)
     feed.require_running()
 
@@ -145,5 +147,5 @@ def _approve(feed: Feed, table: Table, live: DataFrame, rebuilt: DataFrame) -> N
 
 def _require_rebuilt(feed: Feed, table: Table) -> None:
     # Either shadow gets its first mark only once all its rows are written.
-    if feed.hold() != _REBUILDING or not table.shadow.marks():
+    if feed.progress().hold != _REBUILDING or not table.shadow.marks():
         raise FeedStateError(f"no running backfill has built {table.shadow.name}")

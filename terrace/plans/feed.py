@@ -25,6 +25,22 @@ class Cursor(NamedTuple):
     first_capture: int
 
 
+class Progress(NamedTuple):
+    """What the marks of a feed's buffer say.
+
+    Attributes:
+        cursor: Stands just after the raw rows that were captured or rebuilt.
+        last_capture: The number of the last capture that was completed.
+        released_load: The number of the last load whose rows have left the buffer.
+        hold: Why a backfill or a compaction holds captures and loads back, if one does.
+    """
+
+    cursor: Cursor
+    last_capture: int
+    released_load: int
+    hold: str | None
+
+
 class Feed:
     """Names a feed's tables. It holds no progress itself; all of that is stored with the tables.
 
@@ -49,32 +65,31 @@ class Feed:
         """The name under which the feed's capture runs in a session."""
         return f"capture {self.buffer.name}"
 
-    def cursor(self) -> Cursor:
-        """The cursor that stands just after the raw rows already taken."""
-        stored = self.buffer.marks().get("cursor")
-        return Cursor(*stored) if stored else Cursor("first", 0)
+    def progress(self) -> Progress:
+        """How far the feed has come."""
+        marks = self.buffer.marks()
+        return Progress(
+            cursor=Cursor(*marks.get("cursor", ("first", 0))),
+            last_capture=marks.get("last_batch", -1),
+            released_load=marks.get("released_load", 0),
+            hold=marks.get("hold"),
+        )
+
+    def require_running(self) -> Progress:
+        """The feed's progress, or :class:`FeedStateError` while it is on hold."""
+        progress = self.progress()
+        if progress.hold:
+            raise FeedStateError(f"feed {self.spec.name} is on hold: {progress.hold}")
+        return progress
 
     def new_cursor(self) -> Cursor:
         """A cursor at the start of raw. It takes effect once it is set as the buffer's mark."""
-        return Cursor(uuid.uuid4().hex, self.last_capture() + 1)
+        return Cursor(uuid.uuid4().hex, self.progress().last_capture + 1)
 
     def checkpoint(self, cursor: Cursor) -> str:
         """The folder in which a cursor's stream records the raw files that it has read."""
         return self.warehouse.checkpoint(f"{self.spec.name}-{cursor.id}")
 
-    def last_capture(self) -> int:
-        """The number of the last capture that was completed; -1 before the first."""
-        return self.buffer.marks().get("last_batch", -1)
-
-    def hold(self) -> str | None:
-        """Why captures and loads are held back, or None if they may run."""
-        return self.buffer.marks().get("hold")
-
-    def require_running(self) -> None:
-        """Raise :class:`FeedStateError` while a backfill or a compaction holds the feed."""
-        if reason := self.hold():
-            raise FeedStateError(f"feed {self.spec.name} is on hold: {reason}")
-
     def adopt_staging(self, rows: DataFrame | None = None) -> Feed:
         """Start from staging rows that were built elsewhere, or from none, instead of from raw.
 

@@ -66,12 +66,12 @@ def complete_load(feed: Feed) -> None:
 
 def next_load(feed: Feed) -> tuple[DataFrame, Claim]:
     """The captured rows that no load has taken, and the claim of a load that takes them all."""
-    feed.require_running()
+    progress = feed.require_running()
     _require(feed.buffer, "capture or bootstrap")
     loaded = Claim.of(feed.staging)
-    if feed.buffer.marks().get("released_load", 0) < loaded.last_load:
+    if progress.released_load < loaded.last_load:
         _release(feed, loaded)
-    claim = Claim(loaded.last_load + 1, loaded.last_load + 1, feed.last_capture())
+    claim = Claim(loaded.last_load + 1, loaded.last_load + 1, progress.last_capture)
     return feed.buffer.read_batches(_claimed_captures(feed, claim)), claim
 
 

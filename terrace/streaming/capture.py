@@ -25,16 +25,14 @@ def capture(feed: Feed, screen: Screen | None = None) -> StreamJob:
     The job fails while a backfill holds the feed, and must be made anew after one has moved the
     cursor.
     """
-    feed.require_running()
-    cursor = feed.cursor()
+    cursor = feed.require_running().cursor
     raw = feed.raw.stream()
     feed.buffer.ensure_like(raw)
     if screen:
         feed.quarantine.ensure_like(screen(raw))
 
     def store(rows: DataFrame, batch_no: int) -> None:
-        feed.require_running()
-        if feed.cursor() != cursor:
+        if feed.require_running().cursor != cursor:
             raise FeedStateError(f"the cursor of feed {feed.spec.name} has moved; restart capture")
         capture_no = cursor.first_capture + batch_no
         if screen:
@@ -53,7 +51,7 @@ def compact_raw(feed: Feed) -> None:
     A call that was stopped keeps the feed on hold until it is repeated.
     """
     stop_stream(feed.warehouse.spark, feed.stream_name)
-    if feed.hold() != _COMPACTING:
+    if feed.progress().hold != _COMPACTING:
         capture(feed).catch_up()
         feed.buffer.mark(hold=_COMPACTING)
     compact_by_day(feed.raw, ARRIVAL)

@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from terrace.errors import FeedStateError, ReconciliationError
+from terrace.jobs.backfills import orders_backfill, staging_promote_checked
 from terrace.operators.mapping import from_document
 from terrace.plans import backfill
 from terrace.plans.bootstrap import bootstrap
@@ -15,8 +16,8 @@ from terrace.plans.incremental import run_load
 from terrace.plans.registry import first_event
 from terrace.retail.feeds import ORDERS
 from terrace.streaming.capture import capture, compact_raw
-from tests.orders import document, raw_rows
-from tests.support import bag, files_of, stopped_after
+from tests.orders import ITEMS, document, item, raw_rows
+from tests.support import bag, files_of, frame, stopped_after
 
 WITH_COUPON = ORDERS.with_fields(from_document("coupon"))
 
@@ -74,11 +75,10 @@ def test_a_refused_backfill_changes_nothing(feed):
     send(feed, 3, "late", "07-02")
     capture(feed).catch_up()
     live = (feed.history, feed.staging, feed.buffer)
-    before = [*map(files_of, live), feed.cursor()]
+    before = [*map(files_of, live), feed.progress()]
     with pytest.raises(ReconciliationError):
         backfill.run_backfill(Feed(feed.warehouse, WITH_COUPON))
-    assert [*map(files_of, live), feed.cursor()] == before
-    assert feed.hold() is None
+    assert [*map(files_of, live), feed.progress()] == before
     with pytest.raises(FeedStateError):
         backfill.promote(feed, checked=False)
 
@@ -96,7 +96,23 @@ def test_a_stopped_promotion_keeps_the_hold_until_it_is_finished(feed):
     backfill.promote(feed)
     assert bag(feed.history.read(), "raw_id") == bag([(1,), (2,), (3,)])
     assert bag(feed.staging.read(), "raw_id") == bag([(2,), (3,)])
-    assert (buffered(feed), feed.hold()) == ([], None)
+    assert (buffered(feed), feed.progress().hold) == ([], None)
+
+
+def test_a_late_settled_order_leaves_staging_without_the_new_column(spark, tmp_path):
+    live = raw_rows(spark, document("1", "07-01", "a", coupon="TEN"), document("2", "07-09", "b"))
+    late = raw_rows(spark, document("3", "07-02", "c"), loaded="07-25", first_id=3)
+    live.union(late).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    staging = orders_backfill(spark, str(tmp_path))
+    assert bag(staging, "id", "coupon", "promoted") == bag([("1", None, False), ("2", None, False)])
+
+
+def test_a_rebuild_that_differs_only_in_recent_days_is_promoted(spark, tmp_path):
+    live = [item("1", "06-01"), item("2", "06-09")]
+    tables = {"stg_order_items": live, "stg_order_items_backfill": [*live, item("3", "06-08")]}
+    for name, rows in tables.items():
+        frame(spark, rows, ITEMS).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert bag(staging_promote_checked(spark, str(tmp_path)), "order_count", "promoted") == bag([(3, True)])
 
 
 def test_compacted_raw_files_are_not_captured_again(feed):
