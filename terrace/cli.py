@@ -18,6 +18,7 @@ from terrace.plans.bootstrap import bootstrap, clone_to_dev
 from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import compact_history, run_load
+from terrace.plans.registry import due_event
 from terrace.plans.spec import FeedSpec
 from terrace.plans.status import layer_status
 from terrace.retail.feeds import FEEDS
@@ -95,6 +96,17 @@ def _load(options: Options) -> None:
     run_load(feed)
 
 
+def _capture(options: Options) -> None:
+    """Capture new raw rows and leave the loads to a scheduler."""
+    _run_stream(capture(_feed(options)), options)
+
+
+def _due(options: Options) -> None:
+    """Print the run event that starts a load, if enough rows are waiting."""
+    if event := due_event(_feed(options)):
+        print(json.dumps(event))
+
+
 def _task(options: Options) -> None:
     """Run the task that a run event names and print the next event."""
     print(json.dumps(handle_event(options.event, _warehouse(options), options.feed)))
@@ -184,6 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_bootstrap, feed)
     command(_follow, feed, standing)
     command(_load, feed)
+    command(_capture, feed, standing)
+    command(_due, feed)
     command(_task, feed).add_argument("--event", type=json.loads, required=True, metavar="JSON")
     command(_backfill, feed).add_argument("--unchecked", action="store_true")
     command(_abandon, feed)

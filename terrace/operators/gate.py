@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from terrace.session import materialize
 
+# The usual settings of a feed: how many documents may wait, and how often new ones are captured.
 LOAD_THRESHOLD = 500
 CAPTURE_INTERVAL = timedelta(minutes=5)
 

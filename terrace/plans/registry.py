@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.json_values import json_escape
 from terrace.plans import keyed_writes
+from terrace.plans.feed import Feed
 from terrace.sources.table import Table
 
 _NAME = "<name>"
@@ -35,3 +36,13 @@ def register(registry: Table, jobs: DataFrame, stage: str, outcome: str | None =
     event = F.replace(F.lit(template), F.lit(_NAME), json_escape(F.col("etl_name")))
     events = jobs.select("etl_name").distinct().withColumn("run_input", event)
     keyed_writes.merge(registry.ensure_like(events), events, ["etl_name"], ["run_input"], outcome)
+
+
+def due_event(feed: Feed) -> dict | None:
+    """The feed's registered run event if its buffer is over the threshold, else None."""
+    if not feed.registry.exists():
+        return None
+    entry = feed.registry.read().where(F.col("etl_name") == feed.spec.name).first()
+    if entry is None or feed.buffer.read().count() <= feed.spec.threshold:
+        return None
+    return json.loads(entry["run_input"])

@@ -13,7 +13,7 @@ from terrace.plans.bootstrap import bootstrap
 from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
-from terrace.plans.registry import first_event
+from terrace.plans.registry import due_event, first_event
 from terrace.retail.feeds import ORDERS
 from terrace.streaming.capture import capture, compact_raw
 from tests.orders import ITEMS, document, item, raw_rows
@@ -48,6 +48,8 @@ def test_a_repeated_bootstrap_gives_the_same_tables(feed):
     send(feed, 3, "3", "07-06")
     capture(feed).catch_up()
     assert buffered(feed) == [3]
+    events = [due_event(Feed(feed.warehouse, replace(ORDERS, threshold=n))) for n in (1, 0)]
+    assert events == [None, first_event("orders", "prod")]
 
 
 def test_a_backfill_by_run_events_holds_the_feed_and_leaves_no_gap(feed):

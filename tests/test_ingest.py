@@ -82,6 +82,11 @@ def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
     assert main(["status", "orders", *place]) == 0
     assert "|history|3|" in capsys.readouterr().out.replace(" ", "")
 
+    for command in ("bootstrap", "capture --once", "follow --once", "due", "compact", "abandon"):
+        assert main([*command.split(), "orders", "--stage", "dev", *place]) == 0
+    dev = Feed(warehouse.for_stage("dev"), ORDERS)
+    assert (dev.staging.read().count(), dev.buffer.read().count()) == (3, 0)
+
 
 def test_a_streaming_job_goes_on_in_a_lasting_warehouse(spark, tmp_path):
     data = tmp_path / "retail data"
