@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from terrace.errors import TerraceError
-from terrace.jobs.catalog import all_jobs
+from terrace.jobs.index import all_jobs
 from terrace.plans import backfill
 from terrace.plans.bootstrap import bootstrap, clone_to_dev
 from terrace.plans.events import handle_event

@@ -25,7 +25,6 @@ from terrace.plans import keyed_writes
 from terrace.plans.audit import log_outcomes
 from terrace.plans.compaction import compact_by_day
 from terrace.plans.feed import ARRIVAL, Feed
-from terrace.session import materialize
 from terrace.sources.layout import PARTITION
 from terrace.sources.table import Table
 
@@ -49,6 +48,11 @@ class Claim:
         """The claim that ``table`` was written under."""
         return cls(**table.marks().get("claim", {}))
 
+    @property
+    def is_one_load(self) -> bool:
+        """Whether this is a single load rather than several that run together."""
+        return self.first_load == self.last_load
+
 
 def run_load(feed: Feed) -> None:
     """Load whatever the buffer holds, however little, by running all five tasks."""
@@ -122,7 +126,7 @@ def load(feed: Feed) -> None:
     if claim != loaded:
         feed.staging.ensure_like(batch)
         # Of several loads that run together, the last one to hold a key replaces the others' rows.
-        rows = batch if claim.first_load == claim.last_load else keep_greatest(batch, keys, LOAD_NO)
+        rows = batch if claim.is_one_load else keep_greatest(batch, keys, LOAD_NO)
         keyed_writes.replace_keys(feed.staging, batch, keys, rows, claim=asdict(claim))
     _release(feed, claim)
     log.info("feed %s has finished load %d", feed.spec.name, claim.last_load)
@@ -138,11 +142,14 @@ def compact_history(feed: Feed) -> None:
 
 
 def _validate(feed: Feed, work: Table, suite: Suite) -> None:
-    outcome = suite.evaluate(work.read()).withColumn(LOAD_NO, F.lit(Claim.of(work).last_load))
-    if feed.spec.stop_on_failure:
-        outcome = materialize(outcome)
-    log_outcomes(feed.audit_log, feed.spec.name, outcome)
-    if feed.spec.stop_on_failure and not outcome.first()["success"]:
+    """Log one outcome for each load in ``work``; a lone load gets one even if it has no rows."""
+    claim = Claim.of(work)
+    if claim.is_one_load:
+        outcomes = suite.evaluate(work.read()).withColumn(LOAD_NO, F.lit(claim.last_load))
+    else:
+        outcomes = suite.evaluate(work.read(), by=[LOAD_NO])
+    log_outcomes(feed.audit_log, feed.spec.name, outcomes)
+    if feed.spec.stop_on_failure and not outcomes.where("NOT success").isEmpty():
         raise ValidationError(f"suite {suite.name} failed; see {feed.audit_log.name}")
 
 

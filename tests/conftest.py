@@ -17,7 +17,7 @@ def spark():
         "terrace tests",
         {
             "spark.master": "local[8]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",

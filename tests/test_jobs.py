@@ -4,10 +4,11 @@ import json
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
-from terrace.jobs.catalog import all_jobs, result_sql, with_shared_steps
+from terrace.jobs.index import all_jobs, result_sql, with_shared_steps
 from terrace.retail.feeds import TARGETS
 from tests.support import assert_same_rows, data_folder, run_sql
 
@@ -41,6 +42,11 @@ def test_job_gives_the_rows_of_its_sql(started, data_dir, name, capsys):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []
+
+
 def test_raw_compaction_changes_no_figure_and_adds_no_file(spark, data_dir):
     days = JOBS["raw_compaction"](spark, data_dir).toArrow()
     figures = """

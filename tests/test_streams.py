@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from terrace.jobs.catalog import result_sql
+from terrace.jobs.index import result_sql
+from terrace.plans.audit import logged_results
+from terrace.plans.bootstrap import bootstrap
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
 from terrace.retail import live_orders
@@ -170,3 +172,16 @@ def test_gated_loads_follow_the_clock_slots_and_not_the_batches(spark, warehouse
     run_load(feed)
     assert bag(feed.staging.read().where("id = 'b'"), "raw_id", "load_no") == bag([(10, 4)])
     assert bag(feed.history.read(), "raw_id") == bag((n,) for n in range(len(rows)))
+    suites = logged_results(feed.audit_log).select("load_no", "suite").distinct()
+    assert bag(suites, "load_no") == bag([(1,), (2,), (3,), (4,)] * 2)
+
+
+def test_a_feed_may_start_before_its_first_row(spark, warehouse):
+    feed = Feed(warehouse, ORDERS)
+    rows = raw_rows(spark, document("1", "07-01", "a"))
+    feed.raw.create_like(rows)
+    query = gated_load(bootstrap(feed)).start(every=timedelta(milliseconds=100))
+    feed.raw.append_once(rows, 0)
+    query.processAllAvailable()
+    query.stop()
+    assert bag(feed.buffer.read()) == bag(rows)
