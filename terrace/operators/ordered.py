@@ -1,9 +1,9 @@
 """Window functions for groups of any size.
 
 A plain window sorts each group in one task, which fails once a single order, job or store holds
-a large share of the rows. Here rows are first sorted and cut into *blocks* of a fixed size, so a large
-group spans many. A window inside each block settles every row but those at the block's two ends;
-a second window brings only those ends together, at most two for each block of a group.
+a large share of the rows. Here rows are first sorted and cut into *blocks* of a fixed size, so a
+large group spans many. A window inside each block settles every row but those at the block's two
+ends; a second window brings only those ends together, at most two for each block of a group.
 
 ``order`` must tell apart the rows of a group. ``keys`` may be empty, making all rows one group.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.errors import FeedStateError
 from terrace.operators import keyed
 from terrace.operators.joins import having_keys, lookup
 from terrace.operators.keyed import LOAD_NO
@@ -68,7 +69,7 @@ class TypedLoads:
         The original rows go into history too, with a null load number, so that a withdrawal can
         bring them back.
         """
-        self.history.replace(original.unionByName(loads, allowMissingColumns=True))
+        self.history.replace(original.unionByName(loads, allowMissingColumns=True), has_original=True)
         self.staging.replace(keyed.keep_greatest(self.history.read(), self.keys, LOAD_NO))
 
     def withdraw(self, load_no: int) -> None:
@@ -77,6 +78,8 @@ class TypedLoads:
         Keys that a later load holds keep its rows. The load's other keys get back the rows that it
         had replaced, with ``restored`` set. Staging is repaired first, so the call can be repeated.
         """
+        if not self.history.marks().get("has_original"):
+            raise FeedStateError(f"{self.history.name} lacks the rows that were staged before any load")
         others = self.history.read(self.history.partitions() - {str(load_no)})
         _restore(self.staging, others, self.keys, load_no)
         self.history.drop_batches([load_no])

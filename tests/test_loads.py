@@ -113,6 +113,17 @@ def test_a_withdrawn_load_leaves_no_trace(spark, warehouse):
     )
 
 
+def test_no_load_is_withdrawn_if_what_it_replaced_is_gone(spark, warehouse):
+    rows = frame(spark, [item("a", "06-01")], ITEMS)
+    loads = TypedLoads(warehouse, ORDERS)
+    loads.start(rows.drop("load_no"))
+    loads.queue.replace(rows)
+    loads.run()
+    with pytest.raises(FeedStateError):
+        loads.withdraw(1)
+    assert bag(loads.staging.read(), "id", "load_no") == bag([("a", 1)])
+
+
 def test_due_jobs_are_loaded_once_though_the_run_is_stopped_and_repeated(spark, warehouse):
     sizes = {"due": 3, "waits": 2, "unregistered": 3}
     rows = [(name, at("07-01"), '{"payload": [1, null]}') for name in sizes for _ in range(sizes[name])]
