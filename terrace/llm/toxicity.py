@@ -74,8 +74,8 @@ def train_toxicity_model(
     weigh the same, so 0.5 is the threshold however rare toxic texts are.
 
     Null ids and labels are skipped. An id that is repeated counts once, as toxic if any label says
-    so and with its least text. Without examples of both classes, every text gets the smoothed share
-    of toxic ones, which is below 0.5 if there are no examples at all.
+    so and with its least text. If no n-gram tells two classes apart, every text gets the smoothed
+    share of toxic ones, which is below 0.5 if there are no examples at all.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -84,11 +84,11 @@ def train_toxicity_model(
     sample = checkpoint(labelled)
 
     class_sizes = dict(sample.groupBy("toxic").count().collect())
-    if len(class_sizes) < 2:
+    buckets, ratios = _log_count_ratios(sample, max_features)
+    if len(class_sizes) < 2 or not len(buckets):
         odds = (class_sizes.get(True, 0) + 0.5) / (class_sizes.get(False, 0) + 1)
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), float(np.log(odds)))
+        return ToxicityModel(buckets, ratios, np.zeros(len(buckets)), float(np.log(odds)))
 
-    buckets, ratios = _log_count_ratios(sample, max_features)
     features = PerWorker(docs.sparkSession, _Features, buckets)
 
     def describe(batch: pa.RecordBatch) -> Columns:
