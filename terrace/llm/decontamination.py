@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
-from terrace.llm.frames import counted_for_join, identity, packed, text_or_empty
+from terrace.llm.frames import counted_for_join, identity, let, packed, text_or_empty
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _FILTER_CELL_BITS = 20
@@ -99,35 +99,34 @@ def _summary() -> list[Column]:
 def _seeds(rows: DataFrame, key: Column, rule: OverlapRule) -> DataFrame:
     """A row for each word and mask, with the ``key``, ``place``, ``seed`` and all hashed ``words``.
 
-    Generated code hands the array on by reference, so it must be dropped before any shuffle.
+    The words start with ``rule.reach`` nulls, so that the seed's context is the slice from ``place``
+    on. Generated code hands the array on by reference; it must be dropped before any shuffle.
     """
     words = F.array_remove(F.split(F.lower(text_or_empty()), _NOT_A_WORD), "")
-    texts = rows.select(key.alias("key"), F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
+    padding = F.array_repeat(F.lit(None).cast("long"), rule.reach)
+    texts = rows.select(key.alias("key"), F.concat(padding, F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
     # For an inner explode, Spark would add a filter that splits every text a second time.
     places = texts.select("key", "words", F.posexplode_outer("words").alias("place", "word"))
-    seeds = [
-        F.when(
-            F.col("place") + len(mask) <= F.size("words"),
-            F.xxhash64(F.lit(number), *map(_word_at, _taken(mask))),
-        )
-        for number, mask in enumerate(rule.masks)
-    ]
-    seeded = places.select("key", "words", "place", F.explode(F.array(*seeds)).alias("seed"))
-    return seeded.where(F.col("seed").isNotNull())
 
+    def seed(number: int, mask: str) -> Column:
+        taken = (F.get("words", F.col("place") + (rule.reach + distance)) for distance in _taken(mask))
+        return F.when(F.col("place") + (rule.reach + len(mask)) <= F.size("words"), F.xxhash64(F.lit(number), *taken))
 
-def _word_at(distance: int) -> Column:
-    return F.get("words", F.col("place") + distance)
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
+    return places.select("key", "words", "place", F.explode(seeds).alias("seed")).where(F.isnotnull("seed"))
 
 
 def _context(rule: OverlapRule) -> Column:
-    """The words of every window that could hold the seed, with nulls beyond the text's ends."""
-    return F.array(*map(_word_at, range(-rule.reach, rule.window)))
+    """The words of every window that could hold the seed.
+
+    One slice, rather than a lookup for each word, keeps the generated loop short enough for the JIT.
+    """
+    return F.slice("words", F.col("place") + 1, rule.reach + rule.window)
 
 
 def _passages(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The benchmark's seeds, each with its item, its context and the equal words that it takes."""
-    needed = F.least(F.size("words"), F.lit(rule.window - rule.substitutions))
+    needed = F.least(F.size("words") - rule.reach, F.lit(rule.window - rule.substitutions))
     return _seeds(benchmark, F.col("item_id"), rule).select(
         "seed", _context(rule).alias("item_context"), needed.alias("needed"), F.col("key").alias("item_id")
     )
@@ -143,12 +142,13 @@ def _hits(docs: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
     """The seeds of ``docs`` that meet one of ``passages`` and lie in an overlap with it."""
     likely = _possibly_among(_seeds(docs, identity(), rule), passages)
     candidates = likely.select(F.col("key").alias("identity"), "place", "seed", _context(rule).alias("context"))
-    equal = [
-        F.when(F.col("context")[place] == F.col("item_context")[place], 1).otherwise(0)
-        for place in range(rule.reach + rule.window)
-    ]
-    in_windows = F.array(*(sum(equal[start : start + rule.window]) for start in range(rule.reach + 1)))
-    compared = candidates.join(passages, "seed").withColumn("equal_words", F.array_max(in_windows))
+
+    def in_best_window(equal: Column) -> Column:
+        windows = (F.slice(equal, start + 1, rule.window) for start in range(rule.reach + 1))
+        return F.array_max(F.array(*(F.size(F.array_remove(window, False)) for window in windows)))
+
+    equal = F.zip_with("context", "item_context", lambda ours, theirs: (ours == theirs).eqNullSafe(True))
+    compared = candidates.join(passages, "seed").withColumn("equal_words", let(equal, in_best_window))
     return compared.where(F.col("equal_words") >= F.col("needed"))
 
 
