@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -10,23 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.operators.documents import (
-    DOCUMENT,
-    ELEMENT,
-    SOURCE,
-    flatten,
-    is_readable,
-    parse_documents,
-)
+from terrace.functions.outsized_json import Number, read_objects
+from terrace.operators.documents import DOCUMENT, ELEMENT, SOURCE, flatten, parse_documents
 from terrace.plans.spec import FeedSpec
 
-# The JSON type of each Python type that the json module produces.
+# The JSON type of each Python type in a document that was read.
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
-    float: "number",
+    Number: "number",
     bool: "boolean",
     type(None): "null",
 }
@@ -44,9 +36,9 @@ def path_profile(raw: DataFrame) -> DataFrame:
     shuffle every path of every document to count documents. Walking each Arrow batch in Python
     needs one pass whatever the depth, and shuffles only one row for each path and batch.
     """
-    readable = parse_documents(raw).where(is_readable()).select(SOURCE, "loaded_at")
     return (
-        readable.mapInArrow(_profile_batches, _PATH_FIGURES)
+        raw.select(F.make_valid_utf8(SOURCE).alias(SOURCE), "loaded_at")
+        .mapInArrow(_profile_batches, _PATH_FIGURES)
         .groupBy("json_path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -94,8 +86,8 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         # In order of arrival, a path's first and last sightings are its least and greatest times.
         batch = batch.sort_by("loaded_at")
         values, documents, first, last = Counter(), Counter(), {}, {}
-        for position, text in enumerate(batch[SOURCE].to_pylist()):
-            found = _typed_paths(json.loads(text))
+        for position, document in enumerate(read_objects(batch[SOURCE])):
+            found = _typed_paths(document or {})
             values.update(found)
             for typed_path in set(found):
                 documents[typed_path] += 1

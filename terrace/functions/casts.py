@@ -47,6 +47,11 @@ def to_whole(column: str) -> Column:
     return F.expr(_if_form(text, _NUMBER, _rounded(text)))
 
 
+def to_wholes(column: str) -> Column:
+    """:func:`to_whole` of each text in an array."""
+    return F.expr(f"transform({quote_name(column)}, text -> {_if_form('text', _NUMBER, _rounded('text'))})")
+
+
 def date_written(pattern: str) -> Cast:
     """The cast for days that are written in a Spark datetime ``pattern``, such as ``MM/dd/yyyy``."""
     return lambda column: F.try_to_date(column, pattern)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from terrace.functions.outsized_json import ESCAPED, FRAGMENT, STAND_INS
 from terrace.functions.quoting import quote_name, quote_text
 
 Step = str | int
@@ -48,14 +49,19 @@ class JsonValue:
         """
         text = self._get("string")
         return F.expr(
-            f"""CASE WHEN (endswith({text}, '.0') OR contains({text}, 'E')) AND {self._is("DOUBLE")}
+            f"""CASE WHEN contains({text}, '{FRAGMENT}') THEN {_without_fragments(text)}
+                     WHEN (endswith({text}, '.0') OR contains({text}, 'E')) AND {self._is("DOUBLE")}
                      THEN format_number({self._get("double")} + 0D, '{_PLAIN_DECIMAL}')
                      ELSE {text} END"""
         )
 
+    def json(self) -> Column:
+        """The value as compact JSON; null if it is missing."""
+        return F.expr(_without_fragments(f"to_json({self._get('variant')})"))
+
     def string(self) -> Column:
         """The value if it is a JSON string, else null."""
-        return self._only("string")
+        return F.when(~F.expr(self._get("string")).startswith(FRAGMENT), self._only("string"))
 
     def integer(self) -> Column:
         """The value if it is a JSON number without fraction or exponent, else null."""
@@ -124,6 +130,14 @@ def json_escape(text: Column) -> Column:
     return F.substring(quoted, len('["') + 1, F.length(quoted) - len('[""]'))
 
 
+def _without_fragments(text: str) -> str:
+    """``text`` with each fragment, whether inside it or all of it, as the JSON that it holds."""
+    bare = f"""regexp_replace({text}, '"{FRAGMENT}([^"]*+)"|^{FRAGMENT}', '$1')"""
+    for stand_in, character in zip(STAND_INS, ESCAPED):
+        bare = f"replace({bare}, '{stand_in}', {quote_text(character)})"
+    return bare
+
+
 def _path_step(step: Step) -> str:
     if isinstance(step, int):
         return f"[{step}]"

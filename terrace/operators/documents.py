@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from terrace.functions.json_values import JsonValue, json_type
+from terrace.functions.outsized_json import to_variants
 
 SOURCE = "src"
 DOCUMENT = JsonValue("_document", "$[0]")
 ELEMENT = JsonValue("_element")
 
+_LOWEST_LIMIT = 1000
+# No run of more than 38 digits, and no exponent of three.
+_ORDINARY_NUMBERS = r"\A[^0-9]*+(?:[0-9.]{1,38}+(?![0-9.]|[eE][+-]?[0-9]{3})[^0-9]*+)*+\z"
+
 
 def once(value: Column) -> Column:
     """``value`` as a generator of one row, which the optimizer won't copy into later filters."""
@@ -26,6 +32,9 @@ def parse_documents(raw: DataFrame) -> DataFrame:
     Spark's parser is that strict, except that it ignores whatever follows the first value. The
     text is therefore parsed as ``[<src>,<hash of src>]``: the hash only comes out as the second
     element if ``src`` was exactly one value.
+
+    Only a text that may have met one of that parser's limits goes on to Python, to be read again:
+    a long one that it refused, or one with what looks like a number that it would round.
     """
     seal = f"xxhash64({SOURCE})"
     parsed = F.expr(f"try_parse_json(concat('[', {SOURCE}, ',', {seal}, ']'))")
@@ -33,8 +42,13 @@ def parse_documents(raw: DataFrame) -> DataFrame:
         f"""CASE WHEN try_variant_get(_parsed, '$[1]', 'bigint') = {seal}
                   AND try_variant_get(_parsed, '$[0]', 'struct<>') IS NOT NULL THEN _parsed END"""
     )
-    checked = raw.withColumn("_parsed", parsed).withColumn(DOCUMENT.column, once(if_intact))
-    return checked.drop("_parsed")
+    checked = raw.withColumn("_parsed", parsed).withColumn("_intact", once(if_intact))
+    doubtful = F.when(F.isnull("_intact"), F.octet_length(SOURCE) > _LOWEST_LIMIT).otherwise(
+        ~F.col(SOURCE).rlike(_ORDINARY_NUMBERS)
+    )
+    reread = F.arrow_udf(to_variants, VariantType())(F.when(doubtful, F.make_valid_utf8(SOURCE)))
+    read = checked.withColumn("_reread", reread).withColumn(DOCUMENT.column, once(F.coalesce("_reread", "_intact")))
+    return read.drop("_parsed", "_intact", "_reread")
 
 
 def is_readable() -> Column:
@@ -69,7 +83,7 @@ def flatten_outer(rows: DataFrame, value: JsonValue, *kept: Column | str) -> Dat
         "element_json": F.col("_json"),
     }
     return (
-        opened.withColumn("_json", F.to_json(ELEMENT.column))
+        opened.withColumn("_json", ELEMENT.json())
         .withColumns(described)
         .drop("_value", "_json", ELEMENT.column)
     )

@@ -11,10 +11,10 @@ from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_doc
 
 _NOT_BLANK = r"[^ \t\r\n]"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Strings are matched, and put back as they are, so that a comma inside one is left alone.
-_STRING_OR_TRAILING_COMMA = r'(?s)("(?:[^"\\]++|\\.)*+"?)|,(?=[ \t\r\n]*+[\]}])'
+# A leading byte order mark, or a trailing comma. Strings, and commas that follow no value, are
+# matched too and put back as they are.
+_STRAY_CHARACTER = r'(?s)\A\uFEFF|("(?:[^"\\]++|\\.)*+"?|[\[{][ \t\r\n]*+,)|,(?=[ \t\r\n]*+[\]}])'
 
 
 def split_records(files: DataFrame, whole_file_feeds: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def repair_records(records: DataFrame) -> DataFrame:
     what was meant would have to be guessed, so those records must be sent again.
     """
     unreadable = parse_documents(records).where(~is_readable()).drop(DOCUMENT.column)
-    cleaned = F.regexp_replace(F.ltrim(SOURCE, F.lit(_BYTE_ORDER_MARK)), _STRING_OR_TRAILING_COMMA, "$1")
+    cleaned = F.regexp_replace(SOURCE, _STRAY_CHARACTER, "$1")
     retried = judge_records(unreadable.withColumns({"_sent": F.col(SOURCE), SOURCE: cleaned}))
     readable = F.col("readable")
     fault = (

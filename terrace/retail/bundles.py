@@ -2,49 +2,64 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions import casts
-from terrace.operators.documents import DOCUMENT, ELEMENT, flatten, parse_documents
-from terrace.retail.feeds import ORDERS
-from terrace.session import materialize
+from terrace.functions.outsized_json import as_text, read_objects
+from terrace.operators.documents import SOURCE
 
-_ITEM = ("raw_id", "id", "item_index", "bundle_sku")
-_BUNDLE = ELEMENT.at("bundle")
+_FOUND = "raw_id bigint, id string, item_index int, bundle_sku string, position string, sku string"
+_FOUND_TYPES = (pa.int64(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.list_(pa.string()))
 
 
 def bundle_contents(raw: DataFrame) -> DataFrame:
     """One row for each product inside an ordered bundle that is no bundle itself.
 
     ``position`` is its path of array positions below the ordered item, such as ``/0/2``, and
-    ``units`` the product of the quantities along that path, or null if one can't be read.
-    Documents are parsed once; each further level is opened from the few rows of the level above.
+    ``units`` the product of the quantities along that path, or null if one can't be read. SQL can't
+    recurse within a row, so the few documents that may name a bundle are walked in one Arrow pass.
     """
-    order = ("raw_id", DOCUMENT.at("id").text().alias("id"))
-    items = flatten(parse_documents(raw), DOCUMENT.at(*ORDERS.array), *order).withColumns(
-        {
-            "item_index": F.col("element_index"),
-            "bundle_sku": ELEMENT.at("sku").text(),
-            "position": F.lit(""),
-            "units": F.lit(1),
-        }
-    )
-    levels = [_open(_times_quantity(items.where(_BUNDLE.length() > 0)))]
-    while not levels[-1].where(_BUNDLE.length() > 0).isEmpty():
-        levels.append(_open(levels[-1]))
-    products = reduce(DataFrame.union, levels).where(_BUNDLE.length() == 0)
-    return products.select(*_ITEM, "position", ELEMENT.at("sku").text().alias("sku"), "units")
-
-
-def _open(bundles: DataFrame) -> DataFrame:
-    contents = flatten(bundles, _BUNDLE, *_ITEM, "position", "units")
-    placed = contents.withColumn("position", F.concat_ws("/", "position", "element_index"))
-    return materialize(_times_quantity(placed).hint("rebalance"))
-
-
-def _times_quantity(products: DataFrame) -> DataFrame:
-    counted = products.withColumn("quantity", ELEMENT.at("quantity").text())
-    return counted.withColumn("units", F.try_multiply("units", casts.to_whole("quantity")))
+    # The key may also be spelt with escapes, which for its letters all start like these.
+    candidates = raw.where(F.col(SOURCE).contains("bundle") | F.col(SOURCE).rlike(r"\\u00[67]"))
+    texts = candidates.select(F.col("raw_id").cast("bigint"), F.make_valid_utf8(SOURCE).alias(SOURCE))
+    products = texts.mapInArrow(_open_bundles, f"{_FOUND}, quantities array<string>")
+    units = F.aggregate(casts.to_wholes("quantities"), F.lit(1).cast("bigint"), lambda a, b: F.try_multiply(a, b))
+    return products.withColumn("units", units).drop("quantities")
+
+
+def _open_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (raw_id, _text(order, "id"), index, _text(item, "sku"), *product)
+            for raw_id, order in zip(batch["raw_id"].to_pylist(), read_objects(batch[SOURCE]))
+            for index, item in enumerate(_array(order, "products"))
+            for product in _products_in(item)
+        ]
+        if rows:
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), _FOUND_TYPES)]
+            yield pa.record_batch(columns, list(map(str, range(len(columns)))))
+
+
+def _products_in(item: Any) -> Iterator[tuple[str, str | None, list[str | None]]]:
+    """The position, sku and quantities along the way of each single product inside ``item``."""
+    unopened = [("", item, [])]
+    while unopened:
+        position, product, above = unopened.pop()
+        quantities, parts = [*above, _text(product, "quantity")], _array(product, "bundle")
+        unopened += ((f"{position}/{index}", part, quantities) for index, part in enumerate(parts))
+        if position and not parts:
+            yield position, _text(product, "sku"), quantities
+
+
+def _array(value: Any, key: str) -> list:
+    found = value.get(key) if isinstance(value, dict) else None
+    return found if isinstance(found, list) else []
+
+
+def _text(value: Any, key: str) -> str | None:
+    return as_text(value.get(key)) if isinstance(value, dict) else None

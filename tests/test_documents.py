@@ -10,12 +10,14 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from terrace.discovery.schema import path_profile
 from terrace.functions.json_values import JsonValue, json_escape
 from terrace.operators.documents import DOCUMENT, flatten_outer, is_readable, parse_documents
-from terrace.operators.mapping import from_element, normalize
+from terrace.operators.mapping import from_document, from_element, normalize
 from terrace.operators.records import judge_records, repair_records, split_records
+from terrace.retail.bundles import bundle_contents
 from terrace.retail.feeds import ORDERS, screen_orders
-from tests.orders import document
+from tests.orders import document, raw_rows
 from tests.support import bag, frame
 
 
@@ -35,6 +37,54 @@ def test_only_a_single_strict_object_is_readable(spark):
     assert read(spark, good + bad, is_readable()) == {text: text in good for text in good + bad}
 
 
+def test_deep_nesting_makes_a_document_no_less_strict(spark):
+    def nested(value):
+        return '{"a":[' * 20_000 + value + "]}" * 20_000
+
+    good = ["", "1, 2", ' { "b" : [ ] , "c" : { } } ', '"]}"']
+    bad = ["1,", ",1", "1 2", '{"b"}', '{"b":}', '{"b":1,}', "{1:2}", '{"b":1,"b":2}', "[}", "[", "]", "NaN", "01"]
+    expected = {nested(value): value in good for value in good + bad} | {nested("") + "x": False}
+    assert read(spark, expected, is_readable()) == expected
+
+
+def test_documents_beyond_the_parsers_limits_give_their_items_and_paths(spark):
+    outsized = {
+        "deep": '"note": ' + '{"k\\"":[' * 600 + '"\\n"' + "]}" * 600,
+        "string": f'"note": "{"x" * 20_000_001}"',
+        "key": f'"note": {{"{"k" * 50_001}":1.5}}',
+        "number": f'"note": {"7" * 1001}',
+    }
+    raw = raw_rows(spark, *(f"{document(name, '07-01', 'a')[:-1]}, {entry}}}" for name, entry in outsized.items()))
+    items = ORDERS.transform(ORDERS.with_fields(from_document("note")).normalize(raw))
+    assert bag(items, "id", "sku", "quantity", "price", "note") == bag(
+        (name, "a", 1, 10.5, entry.removeprefix('"note": ').strip('"')) for name, entry in outsized.items()
+    )
+    profile = path_profile(raw)
+    assert profile.where("json_path = '/products/*/sku'").first().document_count == 4
+    assert profile.where("startswith(json_path, '/note/k\"')").count() == 1200
+
+
+def test_outsized_numbers_stay_numbers_with_all_their_digits(spark):
+    digits = "1234567890" * 4
+    text = f'{{"p": [{digits}, "{digits}", {{"n": -1e-400}}, 1e99999]}}'
+    elements = flatten_outer(parse_documents(sources(spark, [text])), DOCUMENT.at("p"))
+    assert bag(elements, "element_type", "element_json") == bag(
+        [("number", digits), ("string", f'"{digits}"'), ("object", f'{{"n":-0.{"0" * 399}1}}'), ("number", "1e99999")]
+    )
+    assert read(spark, [text], DOCUMENT.at("p", 0).string()) == {text: None}
+
+
+def test_bundles_are_opened_to_any_depth_in_one_pass(spark, capsys):
+    product = '{"quantity": 1, "bundle": [' * 700 + '{"sku": "core", "quantity": "2.5"}, 7' + "]}" * 700
+    order = f'{{"id": 5, "products": [null, {{"sku": "box", "quantity": 2, "\\u0062undle": [{product}]}}]}}'
+    contents = bundle_contents(raw_rows(spark, order, order + "x"))
+    assert bag(contents) == bag(
+        [(1, "5", 1, "box", "/0" * 701, "core", 6), (1, "5", 1, "box", "/0" * 700 + "/1", None, None)]
+    )
+    contents.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_values_are_rendered_as_text(spark):
     rendered = {
         '" 007 "': " 007 ",
@@ -47,6 +97,8 @@ def test_values_are_rendered_as_text(spark):
         "1E21": "1" + "0" * 21,
         "-2.5e-7": "-0.00000025",
         "12345678901234567890": "12345678901234567890",
+        "1234567890" * 4: "1234567890" * 4,
+        "1e999": "1" + "0" * 999,
         "true": "true",
         "null": None,
         '[ 1, {"k" : "v"} ]': '[1,{"k":"v"}]',
@@ -173,6 +225,7 @@ def test_repair_removes_only_what_carries_no_information(spark):
         "\N{BYTE ORDER MARK}{}": ("stray_characters", "{}"),
         '{"a": "cut,}': ("malformed", None),
         "{'a': 1}": ("malformed", None),
+        '{"a": [ ,]}': ("malformed", None),
         "[1,]": ("no_object", None),
         " ": ("blank", None),
         None: ("blank", None),
