@@ -9,26 +9,30 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from terrace.errors import TerraceError
 from terrace.jobs.index import all_jobs
 from terrace.plans import backfill
 from terrace.plans.bootstrap import bootstrap, clone_to_dev
+from terrace.plans.compaction import compact_by_day
 from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import compact_history, run_load
 from terrace.plans.registry import due_event
+from terrace.plans.repairs import replay_unreadable, withdraw_load
 from terrace.plans.spec import FeedSpec
-from terrace.plans.status import layer_status
+from terrace.plans.status import feed_lag, layer_status
 from terrace.retail.feeds import FEEDS
 from terrace.session import open_session
 from terrace.sources.landing import LandingFolder
+from terrace.sources.layout import IN_BATCHES
 from terrace.sources.warehouse import STAGES, Warehouse
 from terrace.streaming.capture import capture, compact_raw
 from terrace.streaming.gated_load import gated_load
 from terrace.streaming.ingest import Ingest
-from terrace.streaming.job import StreamJob
+from terrace.streaming.job import ClockJob
 
 Options = argparse.Namespace
 
@@ -72,7 +76,7 @@ def _ingest(options: Options) -> None:
     """Load landed files into the raw tables of their feeds."""
     warehouse = _warehouse(options)
     landing = LandingFolder(warehouse.spark, options.landing)
-    _run_stream(Ingest(landing, warehouse, options.feeds).job(), options)
+    _run_stream(Ingest(landing, warehouse, options.feeds, options.archive).job(), options)
 
 
 def _bootstrap(options: Options) -> None:
@@ -98,7 +102,7 @@ def _load(options: Options) -> None:
 
 def _capture(options: Options) -> None:
     """Capture new raw rows and leave the loads to a scheduler."""
-    _run_stream(capture(_feed(options)), options)
+    _run_stream(gated_load(_feed(options), loading=False), options)
 
 
 def _due(options: Options) -> None:
@@ -114,7 +118,19 @@ def _task(options: Options) -> None:
 
 def _backfill(options: Options) -> None:
     """Rebuild history and staging from raw, and swap them in if they reconcile."""
-    backfill.run_backfill(_feed(options), checked=not options.unchecked)
+    feed = _feed(options)
+    rules = feed.live_spec().enabled_rules if options.rules is None else tuple(options.rules)
+    backfill.run_backfill(Feed(feed.warehouse, replace(feed.spec, enabled_rules=rules)), not options.unchecked)
+
+
+def _withdraw(options: Options) -> None:
+    """Make history and staging as if one load had never run."""
+    withdraw_load(_feed(options), options.load)
+
+
+def _replay(options: Options) -> None:
+    """Bring in the documents that loads have set aside and that can be repaired."""
+    replay_unreadable(_feed(options))
 
 
 def _abandon(options: Options) -> None:
@@ -123,12 +139,26 @@ def _abandon(options: Options) -> None:
 
 
 def _compact(options: Options) -> None:
-    """Gather the small files of raw and history by day. Ingestion must be stopped meanwhile."""
+    """Gather the small files of a feed's raw table, history and logs by day."""
     feed = _feed(options)
     compact_raw(feed)
     compact_history(feed)
 
 
+def _compact_table(options: Options) -> None:
+    """Gather by day the batches of a table that belongs to no feed, such as the landing quarantine."""
+    if options.layer == "raw" and not options.table.startswith("landing_"):
+        raise TerraceError("a feed's raw table must be captured before it is compacted; use compact")
+    compact_by_day(getattr(_warehouse(options), options.layer)(options.table, IN_BATCHES), options.by)
+
+
+def _lag(options: Options) -> None:
+    """Show the files and rows that wait for each feed's ingestion, capture and load."""
+    warehouse = _warehouse(options)
+    ingest = Ingest(LandingFolder(warehouse.spark, options.landing), warehouse, options.feeds)
+    feed_lag(ingest, [Feed(warehouse, spec) for spec in options.feeds]).orderBy("feed", "step_name").show()
+
+
 def _status(options: Options) -> None:
     """Show how many rows each of a feed's layers holds and how current it is."""
     feed = _feed(options)
@@ -146,7 +176,7 @@ def _feed(options: Options) -> Feed:
     return Feed(_warehouse(options), options.feed)
 
 
-def _run_stream(job: StreamJob, options: Options) -> None:
+def _run_stream(job: ClockJob, options: Options) -> None:
     if options.once:
         job.catch_up()
     else:
@@ -173,6 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     stored = _warehouse_options(required=True)
     feed = argparse.ArgumentParser(add_help=False, parents=[stored])
     feed.add_argument("feed", type=_feed_spec, help="orders, targets or module:NAME of a FeedSpec")
+    landing = argparse.ArgumentParser(add_help=False, parents=[stored])
+    landing.add_argument("--landing", required=True, help="the folder in which files land")
+    landing.add_argument("--feeds", type=_feed_spec, nargs="+", default=FEEDS)
     standing = argparse.ArgumentParser(add_help=False)
     standing.add_argument("--once", action="store_true", help="catch up, then stop")
     standing.add_argument("--every", type=float, default=5, metavar="MINUTES")
@@ -181,7 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable[[Options], None], *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, parents=parents)
+        added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, parents=parents)
         added.set_defaults(run=run)
         return added
 
@@ -190,17 +223,24 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="the folder of Parquet inputs")
     job.add_argument("--output", help="a new folder for the result; by default it is shown")
-    ingest = command(_ingest, stored, standing)
-    ingest.add_argument("--landing", required=True, help="the folder in which files land")
-    ingest.add_argument("--feeds", type=_feed_spec, nargs="+", default=FEEDS)
+    command(_ingest, landing, standing).add_argument("--archive", help="a folder to move ingested files to")
     command(_bootstrap, feed)
     command(_follow, feed, standing)
     command(_load, feed)
     command(_capture, feed, standing)
     command(_due, feed)
     command(_task, feed).add_argument("--event", type=json.loads, required=True, metavar="JSON")
-    command(_backfill, feed).add_argument("--unchecked", action="store_true")
+    rebuild = command(_backfill, feed)
+    rebuild.add_argument("--unchecked", action="store_true")
+    rebuild.add_argument("--rules", nargs="*", metavar="NAME", help="the optional rules to apply from now on")
+    command(_withdraw, feed).add_argument("--load", type=int, required=True, metavar="NUMBER")
+    command(_replay, feed)
     command(_abandon, feed)
     command(_compact, feed)
+    table = command(_compact_table, stored)
+    table.add_argument("layer", choices=("raw", "processed"))
+    table.add_argument("table")
+    table.add_argument("--by", default="loaded_at", metavar="COLUMN", help="the time that gives a row its day")
     command(_status, feed)
+    command(_lag, landing)
     return parser

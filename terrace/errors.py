@@ -19,3 +19,7 @@ class ValidationError(TerraceError):
 
 class FeedStateError(TerraceError):
     """A step was asked for that the stored tables don't allow right now."""
+
+
+class FeedOnHoldError(FeedStateError):
+    """A backfill holds the feed's captures and loads back."""

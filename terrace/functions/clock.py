@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
+_FIRST_MONDAY = datetime(1970, 1, 5)
+
 
 def time_literal(time: date | str) -> Column:
     """A day's midnight, a naive datetime or its ISO text as a zone-less timestamp."""
@@ -31,8 +33,9 @@ def slot_number(time: Column, width: timedelta) -> Column:
 
 
 def slot_start(time: Column, width: timedelta) -> Column:
-    """The greatest whole multiple of ``width`` on the clock that is not after ``time``."""
-    return time_literal(EPOCH) + F.lit(width) * slot_number(time, width)
+    """The greatest whole multiple of ``width`` on the clock that is not after ``time``; weeks start on Mondays."""
+    origin = time_literal(_FIRST_MONDAY)
+    return origin + F.lit(width) * F.floor(seconds_between(origin, time) / width.total_seconds())
 
 
 def week_start(time: Column) -> Column:

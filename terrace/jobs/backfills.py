@@ -5,29 +5,31 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import ReconciliationError
 from terrace.functions.amounts import exact, total
-from terrace.functions.clock import time_literal
+from terrace.functions.clock import time_literal, week_start
 from terrace.operators.keyed import LOAD_NO
 from terrace.operators.mapping import from_document
 from terrace.plans import backfill
 from terrace.plans.bootstrap import bootstrap
 from terrace.plans.feed import Feed
-from terrace.plans.incremental import run_load
+from terrace.plans.incremental import Claim, run_load
 from terrace.plans.keyed_writes import replace_range
 from terrace.plans.spec import FeedSpec
-from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS
+from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS, tidy_status, weekly
 from terrace.retail.sales import revenue
 from terrace.session import materialize
 from terrace.sources.parquet import read_table, source
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 from terrace.streaming.capture import capture
+from terrace.streaming.gated_load import gated_load
+from terrace.streaming.job import await_tick
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +49,46 @@ def targets_backfill(spark: SparkSession, data_dir: str, live_until: str = "2024
 
 
 def orders_rebuild_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build staging from all of raw with only each order's newest version, and return it.
+    """Load the orders week by week, then rebuild both layers by a checked backfill; return staging.
 
-    A plain rebuild brings back every version that incremental loads had replaced.
+    Each order gets the rows of its last load again, so the rebuild equals what the loads had staged.
     """
-    spec = replace(ORDERS, rebuild_newest_only=True)
-    feed = Feed(Warehouse.scratch(spark), spec, source(spark, data_dir, "raw_orders"))
-    backfill.run_backfill(feed, checked=False)
-    return feed.staging.read().select(*ITEM_COLUMNS)
+    feed = Feed(Warehouse.scratch(spark), weekly(ORDERS), source(spark, data_dir, "raw_orders"))
+    gated_load(feed.adopt_staging()).catch_up()
+    promoted = _promoted(lambda: backfill.run_backfill(feed))
+    return feed.staging.read().select(*ITEM_COLUMNS, promoted)
+
+
+def orders_rule_rollout(spark: SparkSession, data_dir: str, rollout_at: str = "2024-07-22") -> DataFrame:
+    """Switch a rule that tidies statuses on while the feed's weekly loads run, and return staging.
+
+    The standing job is started once. It waits out the backfill, during which more rows reach raw,
+    and then loads those with the rule. ``origin`` tells the rebuilt items from the later ones.
+    """
+    documents, early = source(spark, data_dir, "raw_orders").read(), _arrived_before(rollout_at)
+    feed = Feed(Warehouse.scratch(spark), weekly(ORDERS))
+    with_rule = Feed(feed.warehouse, replace(feed.spec, enabled_rules=(tidy_status.__name__,)))
+
+    feed.raw.append(documents.where(early))
+    standing = gated_load(feed.adopt_staging()).start(every=timedelta(milliseconds=500))
+    try:
+        await_tick(standing)
+        rebuilt_loads = Claim.of(feed.staging).last_load
+        backfill.rebuild_history(with_rule)
+        feed.raw.append(documents.where(~early))
+        promoted = _promoted(lambda: backfill.complete_backfill(with_rule))
+        await_tick(standing)
+    finally:
+        standing.stop()
+
+    return feed.staging.read().select(
+        "raw_id",
+        F.col("element_index").alias("item_index"),
+        "id",
+        "status",
+        week_start(F.col("loaded_at")).alias("load_week"),
+        F.when(promoted & (F.col(LOAD_NO) <= rebuilt_loads), "backfill").otherwise("incremental").alias("origin"),
+    )
 
 
 def orders_backfill_then_resume(
@@ -71,7 +105,7 @@ def orders_backfill_then_resume(
     """
     documents = source(spark, data_dir, "raw_orders").read()
     loaded, captured, rebuilt = map(_arrived_before, (loaded_until, captured_until, backfill_at))
-    feed = Feed(Warehouse.scratch(spark), ORDERS)
+    feed = Feed(Warehouse.scratch(spark), replace(ORDERS, rebuild_every_version=True))
 
     feed.raw.append(documents.where(loaded))
     capture(feed).catch_up()
@@ -128,7 +162,7 @@ def backfill_date_range(
     spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 3, 31)
 ) -> DataFrame:
     """Replace the staged items of some order dates by rebuilt ones, and return all of staging."""
-    staging = Warehouse.scratch(spark).analytics("stg_orders", ORDERS.layout)
+    staging = Warehouse.scratch(spark).analytics("stg_orders", ORDERS.staging_layout)
     staging.replace(read_table(spark, data_dir, "stg_order_items").withColumn("rebuilt", F.lit(False)))
     rebuilt = read_table(spark, data_dir, "stg_order_items_backfill")
     replace_range(staging, rebuilt.withColumn("rebuilt", F.lit(True)), "order_date", first, last)
@@ -143,7 +177,8 @@ def _backfill_live_feed(
     feed.raw.append(documents.where(_arrived_before(live_until)))
     bootstrap(feed)
     feed.raw.append(documents.where(~_arrived_before(live_until)))
-    promoted = _promoted(lambda: backfill.run_backfill(Feed(feed.warehouse, changed)))
+    rebuilt = Feed(feed.warehouse, replace(changed, rebuild_every_version=True))
+    promoted = _promoted(lambda: backfill.run_backfill(rebuilt))
     return feed.staging.read().select("*", promoted)
 
 

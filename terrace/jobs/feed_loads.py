@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from terrace.functions.amounts import total
 from terrace.functions.clock import time_literal, week_start
+from terrace.operators.joins import lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans.events import END, handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
 from terrace.plans.registry import first_event
-from terrace.plans.shared_buffer import load_due_jobs
+from terrace.plans.repairs import replay_unreadable
+from terrace.plans.shared_buffer import SharedBuffer
 from terrace.plans.spec import FeedSpec
-from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS
-from terrace.sources.layout import IN_BATCHES
+from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS, weekly
 from terrace.sources.parquet import read_table, source
 from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
+from terrace.streaming.gated_load import gated_load
 
 
 def targets_incremental_load(
@@ -76,21 +78,35 @@ def orders_stepwise_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def due_buffers_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and empty every buffer that is due, and report on each job that had one."""
-    warehouse = Warehouse.scratch(spark)
-    buffer = warehouse.processed("etl_buffer").replace(source(spark, data_dir, "etl_buffer").read())
-    history = warehouse.processed("etl_history", IN_BATCHES)
-    loaded = load_due_jobs(buffer, history, read_table(spark, data_dir, "etl_registry"))
-
-    rows = (
-        loaded.selectExpr("etl_name", "buffered_rows AS taken", "0 AS waiting", "0 AS elements")
-        .union(buffer.read().selectExpr("etl_name", "0", "1", "0"))
-        .union(history.read().selectExpr("etl_name", "0", "0", "1"))
+    shared = SharedBuffer(Warehouse.scratch(spark))
+    shared.capture(read_table(spark, data_dir, "etl_buffer"), 0)
+    shared.load_due(read_table(spark, data_dir, "etl_registry"))
+    return shared.report().groupBy("etl_name").agg(
+        F.bool_or("loaded").alias("loaded"),
+        total("buffer_rows").alias("rows_before"),
+        total(F.when(~F.col("loaded"), F.col("buffer_rows"))).alias("rows_after"),
+        total("history_rows").alias("history_rows"),
     )
-    return rows.groupBy("etl_name").agg(
-        (total("taken") > 0).alias("loaded"),
-        (total("taken") + total("waiting")).alias("rows_before"),
-        total("waiting").alias("rows_after"),
-        total("elements").alias("history_rows"),
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the orders week by week, then replay the unreadable ones that can be repaired; return staging.
+
+    A recovered item, marked ``replayed``, belongs to its own week, so later weeks still win.
+    """
+    spec = replace(weekly(ORDERS), set_aside_unreadable=True)
+    feed = Feed(Warehouse.scratch(spark), spec, source(spark, data_dir, "raw_orders"))
+    gated_load(feed.adopt_staging()).catch_up()
+    replay_unreadable(feed)
+
+    recovered = feed.recovered.ensure_like(feed.buffer.read()).read().select("raw_id", F.lit(True).alias("replayed"))
+    return lookup(feed.staging.read(), recovered, ["raw_id"]).select(
+        "raw_id",
+        F.col("element_index").alias("item_index"),
+        "id",
+        "sku",
+        week_start(F.col("loaded_at")).alias("load_week"),
+        F.isnotnull("replayed").alias("replayed"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terrace.functions.clock import time_literal
 from terrace.plans.bootstrap import bootstrap, clone_to_dev, sample_by_key
 from terrace.plans.feed import Feed
+from terrace.plans.keyed_writes import with_merge_outcome
 from terrace.plans.registry import register
 from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS
 from terrace.sources.parquet import read_table, source
@@ -71,5 +72,5 @@ def registry_merge(spark: SparkSession, data_dir: str, stage: str = "prod") -> D
     """Register every job that has run a task, and return the registry with each row's outcome."""
     registry = Warehouse.scratch(spark, stage).processed("etl_registry")
     registry.replace(read_table(spark, data_dir, "etl_registry"))
-    register(registry, read_table(spark, data_dir, "task_history"), stage, outcome="outcome")
-    return registry.read()
+    register(registry, read_table(spark, data_dir, "task_history"), stage, stamped=True)
+    return with_merge_outcome(registry)

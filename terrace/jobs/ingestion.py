@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.functions.amounts import total
+from terrace.functions.clock import time_literal
 from terrace.monitoring import arrivals
 from terrace.operators.records import repair_records
 from terrace.plans.compaction import compact_by_day, files_by_day
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
 from terrace.plans.spec import FeedSpec
+from terrace.plans.status import feed_lag
 from terrace.retail.feeds import FEEDS, ITEM_COLUMNS, ORDERS, TARGET_COLUMNS, TARGETS
 from terrace.session import materialize
 from terrace.sources.landing import LandingFolder
@@ -52,6 +54,36 @@ def targets_files_to_staging(
     return staging.select(*TARGET_COLUMNS, "file_path")
 
 
+def feed_lag_report(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_until: str = "2024-07-29 12:00:00",
+    captured_until: str = "2024-07-30 00:00:00",
+    ingested_until: str = "2024-07-30 12:00:00",
+) -> DataFrame:
+    """Run both feeds' steps on the files that landed before each step's time; report what waits for each.
+
+    The lag runs to the time at which the last file landed.
+    """
+    notices, warehouse = source(spark, data_dir, "landing_files").read(), Warehouse.scratch(spark)
+    feeds = [Feed(warehouse, spec) for spec in FEEDS]
+    own = notices.where(F.col("feed").isin([spec.name for spec in FEEDS]))
+
+    def ingest_until(time: str) -> Ingest:
+        return _ingest(warehouse, own.where(F.col("landed_at") < time_literal(time)), *FEEDS)
+
+    ingest_until(loaded_until)
+    for feed in feeds:
+        capture(feed).catch_up()
+        run_load(feed)
+    ingest_until(captured_until)
+    for feed in feeds:
+        capture(feed).catch_up()
+    ingest = ingest_until(ingested_until)
+    ingest.landing.deliver(own)
+    return feed_lag(ingest, feeds, own, now=notices.agg(F.max("landed_at")).scalar())
+
+
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed file: the records that load, those that don't, and the first bad line."""
     notices = source(spark, data_dir, "landing_files").read()

@@ -28,10 +28,9 @@ def settled_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("days_behind", F.datediff("cutoff", "store_cutoff"))
 
 
-def distinct_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct order versions in staging, counted as pairs and as concatenated texts."""
-    items = read_table(spark, data_dir, "stg_order_items")
-    return reconcile.count_keys(items, [*ORDERS.versions.keys, ORDERS.versions.time])
+def distinct_key_count(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("id", "ts_received")) -> DataFrame:
+    """The distinct ``keys`` in staging, by default its order versions, counted as tuples and as joined texts."""
+    return reconcile.count_keys(read_table(spark, data_dir, "stg_order_items"), keys)
 
 
 def reconcile_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from terrace.functions.amounts import total
 from terrace.operators.keyed import LOAD_NO, pick_greatest
 from terrace.operators.reconcile import settled_cutoff, settled_rows
 from terrace.plans import keyed_writes
+from terrace.plans.repairs import RESTORED_BY
 from terrace.plans.typed_loads import TypedLoads
 from terrace.retail.feeds import ITEM_COLUMNS, ORDERS, STORE_DAY, TARGETS
 from terrace.retail.sales import UPLOAD_ORDER
@@ -76,25 +77,25 @@ def orders_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rollback(spark: SparkSession, data_dir: str, load_no: int = 5) -> DataFrame:
     """Apply all batches, withdraw one load, and return staging with the ``restored`` rows marked."""
     loads = TypedLoads(Warehouse.scratch(spark), ORDERS)
-    loads.rebuild(
-        read_table(spark, data_dir, "stg_order_items"), read_table(spark, data_dir, "order_batches")
-    )
+    loads.start(read_table(spark, data_dir, "stg_order_items"))
+    loads.queue.replace(read_table(spark, data_dir, "order_batches"))
+    loads.run()
     loads.withdraw(load_no)
-    restored = F.col("restored").eqNullSafe(True).alias("restored")
+    restored = F.col(RESTORED_BY).eqNullSafe(load_no).alias("restored")
     return loads.staging.read().select(*ITEM_COLUMNS, LOAD_NO, restored)
 
 
 def targets_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each day's newest revenue and markup targets into staging, and return the outcome."""
-    staging = Warehouse.scratch(spark).analytics("stg_targets", TARGETS.layout)
+    staging = Warehouse.scratch(spark).analytics("stg_targets", TARGETS.staging_layout)
     staging.replace(read_table(spark, data_dir, "stg_targets"))
 
     revised = ["uploaded_at", "gross_revenue", "markup"]
     uploads = TARGETS.transform(TARGETS.normalize(source(spark, data_dir, "raw_targets").read()))
     uploads = uploads.select(*dict.fromkeys((*STORE_DAY, *revised, *UPLOAD_ORDER)))
     newest = pick_greatest(uploads, STORE_DAY, *UPLOAD_ORDER).select(*STORE_DAY, *revised)
-    keyed_writes.merge(staging, newest, STORE_DAY, revised, outcome="outcome")
-    return staging.read().select(*STORE_DAY, *revised, "aov", "outcome").fillna({"outcome": "kept"})
+    keyed_writes.merge(staging, newest, STORE_DAY, revised, stamped=True)
+    return keyed_writes.with_merge_outcome(staging).select(*STORE_DAY, *revised, "aov", "outcome")
 
 
 def settled_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +118,4 @@ def _stored_items(spark: SparkSession, data_dir: str, numbered: bool = False) ->
     items = read_table(spark, data_dir, "stg_order_items")
     if numbered:
         items = items.withColumn(LOAD_NO, F.lit(None).cast("int"))
-    return Warehouse.scratch(spark).analytics("stg_orders", ORDERS.layout).replace(items)
+    return Warehouse.scratch(spark).analytics("stg_orders", ORDERS.staging_layout).replace(items)

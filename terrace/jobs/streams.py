@@ -16,6 +16,7 @@ from terrace.operators.keyed import LOAD_NO
 from terrace.operators.mapping import cast_fields, from_document, from_element, project
 from terrace.plans.bootstrap import bootstrap
 from terrace.plans.feed import Feed
+from terrace.plans.shared_buffer import SharedBuffer
 from terrace.retail import live_orders
 from terrace.retail.feeds import ORDERS, STORE_DAY, TARGETS, screen_orders
 from terrace.retail.sales import UPLOAD_ORDER
@@ -25,7 +26,7 @@ from terrace.sources.warehouse import Warehouse
 from terrace.streaming.alerts import missed_triggers
 from terrace.streaming.capture import capture
 from terrace.streaming.dedup import deduplicate
-from terrace.streaming.gated_load import gated_load, load_due
+from terrace.streaming.gated_load import gated_load, shared_gate
 from terrace.streaming.metrics import capture_metrics
 from terrace.streaming.state import keep_newest
 
@@ -66,7 +67,6 @@ def orders_stream_gated_load(
     )
     feed = Feed(warehouse, spec, source(spark, data_dir, "raw_orders")).adopt_staging()
     gated_load(feed).catch_up()
-    load_due(feed)
     return feed.staging.read().selectExpr(
         "raw_id",
         "element_index AS item_index",
@@ -78,6 +78,15 @@ def orders_stream_gated_load(
     )
 
 
+def stream_clock_gate(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Check every job's buffer on the five-minute clock and load those due; list the loads and what waits."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    shared, rows = SharedBuffer(warehouse), source(spark, data_dir, "etl_buffer").stream()
+    registry = source(spark, data_dir, "etl_registry")
+    shared_gate(rows, shared, registry.read, warehouse.checkpoint("etl_buffer")).catch_up()
+    return shared.report().withColumn(LOAD_NO, F.col(LOAD_NO).cast("int")).drop("loaded")
+
+
 def stream_document_validation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -106,7 +115,7 @@ def stream_targets_upsert(
     warehouse = warehouse or Warehouse.scratch(spark)
     columns = [*STORE_DAY, "uploaded_at", "gross_revenue", "markup", "raw_id"]
     days = TARGETS.transform(TARGETS.normalize(source(spark, data_dir, "raw_targets").stream()))
-    current = warehouse.analytics("current_targets", TARGETS.layout)
+    current = warehouse.analytics("current_targets", Layout.by_hash("store_id", buckets=16))
     checkpoint = warehouse.checkpoint("current_targets")
     days = days.select(*columns, "element_index")
     keep_newest(days, STORE_DAY, UPLOAD_ORDER, current, checkpoint).catch_up()
@@ -119,7 +128,7 @@ def stream_capture_metrics(
     """Keep the arrival figures of every five-minute slot, and return that table."""
     warehouse = warehouse or Warehouse.scratch(spark)
     raw = source(spark, data_dir, "raw_orders").stream()
-    metrics = warehouse.processed("capture_metrics", Layout.by_month("slot_start"))
+    metrics = warehouse.processed("capture_metrics", Layout.by_day("slot_start"))
     capture_metrics(raw, ORDERS.array, metrics, warehouse.checkpoint("capture_metrics")).catch_up()
     return metrics.read()
 
@@ -128,7 +137,7 @@ def stream_latest_orders(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Keep each order's newest state from a stream of its items, and return that table."""
     warehouse = warehouse or Warehouse.scratch(spark)
     items = source(spark, data_dir, "order_batches").stream()
-    orders = warehouse.analytics("latest_orders", Layout.by_month("ts_received"))
+    orders = warehouse.analytics("latest_orders", live_orders.BY_ORDER)
     live_orders.latest_orders(items, orders, warehouse.checkpoint("latest_orders")).catch_up()
     return orders.read()
 
@@ -140,7 +149,7 @@ def stream_target_attainment(
     warehouse = warehouse or Warehouse.scratch(spark)
     items = source(spark, data_dir, "order_batches").stream()
     targets = read_table(spark, data_dir, "stg_targets")
-    daily = warehouse.analytics("attainment", ORDERS.layout)
+    daily = warehouse.analytics("attainment", live_orders.BY_SALES_DAY)
     live_orders.target_attainment(items, targets, daily, warehouse.checkpoint("attainment")).catch_up()
     return daily.read()
 
@@ -151,6 +160,6 @@ def stream_missed_triggers(
     """Keep an alert for each capture that no buffer check followed in time, and return them."""
     warehouse = warehouse or Warehouse.scratch(spark)
     runs = source(spark, data_dir, "task_history").stream()
-    alerts = warehouse.processed("missed_triggers", Layout.by_month("scheduled_time"))
+    alerts = warehouse.processed("missed_triggers", Layout.by_day("scheduled_time"))
     missed_triggers(runs, alerts, warehouse.checkpoint("missed_triggers")).catch_up()
     return alerts.read()

@@ -51,7 +51,7 @@ def expectation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_failure_quarantine(spark: SparkSession, data_dir: str, suite: str = "release") -> DataFrame:
     """Split the batches into an accepted table and a quarantine, and return the quarantine."""
     rules = Suite.stored(read_table(spark, data_dir, "validation_rules"), suite)
-    labelled = rules.label(read_table(spark, data_dir, "order_batches"), by=[LOAD_NO])
+    labelled = materialize(rules.label(read_table(spark, data_dir, "order_batches"), by=[LOAD_NO]))
     fit = F.col("failed_rules") == ""
     warehouse = Warehouse.scratch(spark)
     warehouse.processed("orders_accepted").replace(labelled.where(fit).drop("failed_rules"))

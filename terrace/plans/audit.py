@@ -14,11 +14,18 @@ _DOCUMENT_TYPE = (
 )
 
 
-def log_outcomes(audit_log: Table, etl_name: str, outcomes: DataFrame) -> None:
-    """Append each row that :meth:`Suite.evaluate` gave as ``logged_at`` and a document ``src``."""
+def log_outcomes(audit_log: Table, etl_name: str, outcomes: DataFrame, batch_no: int | None = None) -> None:
+    """Append each row that :meth:`Suite.evaluate` gave as ``logged_at`` and a document ``src``.
+
+    With a ``batch_no``, they replace what an earlier attempt logged under that number.
+    """
     document = F.struct(F.lit(etl_name).alias("etl_name"), *outcomes.columns)
     text = F.to_json(document, {"ignoreNullFields": "false"})
-    audit_log.append(outcomes.select(utc_now().alias("logged_at"), text.alias("src")))
+    entries = outcomes.select(utc_now().alias("logged_at"), text.alias("src"))
+    if batch_no is None:
+        audit_log.append(entries)
+    else:
+        audit_log.put_batch(entries, batch_no)
 
 
 def logged_results(audit_log: Table) -> DataFrame:

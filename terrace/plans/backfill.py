@@ -6,29 +6,37 @@ with the live ones, and promoted only if both agree; until then nothing live is
 Raw is read through a *new* stream cursor, whose first batch is all of raw as it stands. That cursor
 then lies exactly after the rebuilt rows, so a feed that resumes from it has neither a gap nor an
 overlap, whatever reached raw during the backfill. A refused rebuild's cursor is never used.
+
+Each raw row keeps the number of the load that took it, and rows that none has taken make one more
+load. Staging gets each key's last load, so the rebuild revives nothing that loads had replaced.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
+import time
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError, ReconciliationError
 from terrace.functions.amounts import exact
-from terrace.operators.keyed import keep_greatest
+from terrace.operators.documents import SOURCE
+from terrace.operators.joins import lookup
+from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.mapping import cast_fields
 from terrace.operators.reconcile import Comparison, require_passed
-from terrace.plans.feed import Feed, unnumbered
-from terrace.plans.incremental import Claim
+from terrace.plans.feed import Feed, numbered, trace_columns
+from terrace.plans.incremental import Claim, require_no_replay, taken_rows
+from terrace.plans.repairs import withdrawn_loads
 from terrace.plans.spec import Versions
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob, stop_stream
 
 _REBUILDING = "rebuilding"
 _PROMOTING = "promoting"
+_LONGEST_TURN = timedelta(minutes=30)
 
 # Amounts are added up with this many decimal places before the totals are compared in cents.
 _AMOUNT_PLACES = 8
@@ -43,6 +51,11 @@ def run_backfill(feed: Feed, checked: bool = True) -> None:
     shadows stay for inspection. Pass ``checked=False`` for a rebuild that is meant to differ.
     """
     rebuild_history(feed)
+    complete_backfill(feed, checked)
+
+
+def complete_backfill(feed: Feed, checked: bool = True) -> None:
+    """Run the four tasks that follow the rebuild of history."""
     rebuild_staging(feed)
     if checked:
         check_history(feed)
@@ -57,16 +70,32 @@ def rebuild_history(feed: Feed) -> None:
         promote(feed)
     elif hold != _REBUILDING:
         feed.require_running()
-    stop_stream(feed.warehouse.spark, feed.stream_name)
+    require_no_replay(feed)
     raw = feed.raw.stream()
-    feed.buffer.ensure_like(raw).mark(hold=_REBUILDING)
+    feed.buffer.ensure_like(raw)
+    feed.hold(_REBUILDING)
+    _await_turn(feed)
+    stop_stream(feed.warehouse.spark, feed.stream_name)
 
     feed.staging.shadow.drop()
-    normalized = feed.spec.normalize(unnumbered(raw))
-    shadow = feed.history.shadow.create_like(normalized)
+    history = feed.history.shadow.create_like(feed.spec.normalize(numbered(raw, None)))
+    taken = feed.taken.shadow.create_like(numbered(raw, None).drop(SOURCE))
+    withdrawn = withdrawn_loads(feed)
+
+    def add_items(documents: DataFrame) -> None:
+        history.append(feed.spec.normalize(documents.where(~F.col(LOAD_NO).isin(withdrawn).eqNullSafe(True))))
+
+    def rebuild(rows: DataFrame, batch_no: int) -> None:
+        documents = _with_load_numbers(feed, rows)
+        taken.append(documents.drop(SOURCE))
+        add_items(documents)
+
     cursor = feed.new_cursor()
-    StreamJob(normalized, feed.checkpoint(cursor), lambda rows, _: shadow.append(rows)).catch_up()
-    shadow.mark(cursor=cursor)
+    StreamJob(raw, feed.checkpoint(cursor), rebuild).catch_up()
+    if feed.recovered.exists():
+        add_items(feed.recovered.read())
+    taken.mark(withdrawn=withdrawn)
+    history.mark(cursor=cursor)
 
 
 def check_history(feed: Feed) -> None:
@@ -82,9 +111,15 @@ def rebuild_staging(feed: Feed) -> None:
     """Transform the shadow of history into the shadow of staging."""
     _require_rebuilt(feed, feed.history)
     rows = feed.spec.transform(feed.history.shadow.read())
-    if feed.spec.rebuild_newest_only:
-        rows = keep_greatest(rows, feed.spec.load_key, feed.spec.versions.time)
-    feed.staging.shadow.replace(rows, claim=asdict(Claim.of(feed.staging)))
+    claim = Claim.of(feed.staging)
+    if not feed.spec.rebuild_every_version:
+        if feed.adopted.exists():
+            rows = rows.unionByName(feed.adopted.read(), allowMissingColumns=True)
+        rows = keep_greatest(rows, feed.spec.load_key, LOAD_NO)
+        if not feed.taken.shadow.read().where(F.col(LOAD_NO) > claim.last_load).isEmpty():
+            claim = claim._replace(last_load=claim.last_load + 1, arrived_before=None)
+    buckets = max(feed.staging.stored_layout().buckets, feed.spec.staging_layout.buckets)
+    feed.staging.shadow.replace(rows, claim=claim, rules=feed.spec.enabled_rules, buckets=buckets)
 
 
 def check_staging(feed: Feed) -> None:
@@ -107,20 +142,21 @@ def promote(feed: Feed, checked: bool = True) -> None:
             _require_rebuilt(feed, table)
             if checked and not table.shadow.marks().get("approved"):
                 raise FeedStateError(f"{table.shadow.name} hasn't passed its reconciliation")
-        feed.buffer.mark(hold=_PROMOTING)
-    for table in tables:
+        feed.hold(_PROMOTING)
+    for table in (*tables, feed.taken):
         table.promote(table.shadow)
     feed.normalized.drop()
     feed.transformed.drop()
     feed.buffer.truncate()
-    feed.buffer.mark(cursor=feed.history.marks()["cursor"], hold=None)
+    feed.buffer.mark(released_run=Claim.of(feed.staging).run)
+    feed.hold(None, cursor=feed.history.marks()["cursor"], rules=feed.staging.marks()["rules"])
     log.info("feed %s is rebuilt", feed.spec.name)
 
 
 def abandon(feed: Feed) -> None:
     """Lift the hold of a backfill that hasn't begun to promote, leaving the feed as it was."""
     if feed.progress().hold == _REBUILDING:
-        feed.buffer.mark(hold=None)
+        feed.hold(None)
     feed.require_running()
 
 
@@ -134,6 +170,31 @@ def promote_if_equal(table: Table, versions: Versions, amount: Column) -> None:
     table.promote(table.shadow)
 
 
+def _await_turn(feed: Feed) -> None:
+    """Let the standing job end the turn that it was in when the hold came."""
+    deadline = time.monotonic() + _LONGEST_TURN.total_seconds()
+    while feed.progress().busy:
+        if time.monotonic() > deadline:
+            abandon(feed)
+            raise FeedStateError(f"the standing job of feed {feed.spec.name} doesn't end its turn; restart it")
+        time.sleep(0.1)
+
+
+def _with_load_numbers(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The rows of ``raw`` that loads have taken or would take, each with its ``load_no``."""
+    if feed.spec.rebuild_every_version:
+        return numbered(raw, None)
+    trace, next_load = trace_columns(raw), Claim.of(feed.staging).last_load + 1
+    if feed.quarantine.exists():
+        raw = lookup(raw, feed.quarantine.read().select(*trace).distinct(), trace, "left_anti")
+    if not feed.taken.exists():
+        return numbered(raw, next_load)
+    # Rows of a first load have no number, so a flag tells them from those that aren't taken.
+    loads = taken_rows(feed).groupBy(*trace).agg(F.max(LOAD_NO).alias(LOAD_NO), F.lit(True).alias("_taken"))
+    number = F.when(F.col("_taken"), F.col(LOAD_NO)).otherwise(next_load)
+    return lookup(raw, loads, trace).withColumn(LOAD_NO, number).drop("_taken")
+
+
 def _approve(feed: Feed, table: Table, live: DataFrame, rebuilt: DataFrame) -> None:
     versions = feed.spec.versions
     comparison = Comparison(live, rebuilt, versions.keys, versions.time)

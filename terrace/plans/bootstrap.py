@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,9 @@ _SAMPLE_STEPS = 1_000_000
 def bootstrap(feed: Feed) -> Feed:
     """Build history, an empty buffer and staging from raw, start the cursor and register the job.
 
-    This is a backfill with nothing to compare with, so running it again replaces the tables.
+    This is a backfill of every version with nothing to compare with, so running it again replaces the tables.
     """
-    run_backfill(feed, checked=False)
+    run_backfill(Feed(feed.warehouse, replace(feed.spec, rebuild_every_version=True), feed.raw), checked=False)
     job = feed.warehouse.spark.sql("SELECT :name AS etl_name", args={"name": feed.spec.name})
     register(feed.registry, job, feed.warehouse.stage)
     return feed

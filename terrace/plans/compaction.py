@@ -16,7 +16,8 @@ from terrace.sources.table import Table
 
 TARGET_FILE_BYTES = 256 * 2**20
 
-_COMPACTED = re.compile(r"\d{4}-\d\d-\d\d|none")
+# The names of the partitions that a compaction writes.
+COMPACTED = r"^(\d{4}-\d\d-\d\d|none)$"
 
 
 def files_by_day(rows: DataFrame, time: str) -> DataFrame:
@@ -36,25 +37,30 @@ def files_by_day(rows: DataFrame, time: str) -> DataFrame:
     )
 
 
-def compact_by_day(table: Table, time: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Move the rows of appended batches into partitions named after the day of ``time``.
+def loose_partitions(table: Table) -> set[str]:
+    """The partitions that wait to be compacted, without a batch that its writer may write again."""
+    last_batch = table.marks().get("last_batch")
+    unfinished = {str(last_batch + 1)} if last_batch is not None else set()
+    return {name for name in table.partitions() if not re.match(COMPACTED, name)} - unfinished
+
+
+def compact_by_day(table: Table, time: str, file_bytes: int = TARGET_FILE_BYTES, loose: set[str] | None = None) -> None:
+    """Move the rows of all or some ``loose`` partitions into partitions named after the day of ``time``.
 
     Days that were compacted before and gained no rows are left alone. A day gets as many files as
     its size calls for, but never more than it had. The rewrite is counted against the original
-    before it is published, and a stop at any point leaves a complete table.
+    before it is published, and a stop at any point leaves a complete table. Partitions that are
+    added meanwhile stay as they are.
 
-    A stream takes rewritten files for new ones, so a table that one follows needs a new cursor
-    afterwards; :func:`terrace.streaming.capture.compact_raw` sees to that.
+    A stream takes rewritten files for new ones; :func:`terrace.streaming.capture.compact_raw` sees
+    to it that a feed's capture doesn't.
     """
-    stored = table.partitions()
-    loose = {name for name in stored if not _COMPACTED.fullmatch(name)}
+    loose = loose_partitions(table) if loose is None else loose
     if not loose:
         return
-    scope = None
-    if loose != stored:
-        scope = loose | Layout.by_day(time).partitions_of(table.read(loose))
+    scope = loose | Layout.by_day(time).partitions_of(table.read(loose))
     arranged = _arrange(table.read(scope), time, file_bytes)
-    compacted = table.sibling("_compacted").replace(arranged, **table.marks())
+    compacted = table.sibling("_compacted").replace(arranged)
     before, after = table.read(scope).count(), compacted.read().count()
     if before != after:
         raise ReconciliationError(f"compacting {table.name} turned {before} rows into {after}")

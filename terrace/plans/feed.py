@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.errors import FeedStateError
+from terrace.errors import FeedOnHoldError
+from terrace.operators.documents import SOURCE
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans.spec import FeedSpec
 from terrace.sources.layout import IN_BATCHES
@@ -26,18 +30,20 @@ class Cursor(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """What the marks of a feed's buffer say.
+    """What the marks of a feed's buffer and control table say.
 
     Attributes:
         cursor: Stands just after the raw rows that were captured or rebuilt.
         last_capture: The number of the last capture that was completed.
-        released_load: The number of the last load whose rows have left the buffer.
-        hold: Why a backfill or a compaction holds captures and loads back, if one does.
+        released_run: The number of the last run of loads whose rows have left the buffer.
+        busy: Whether the standing job is in the middle of a turn.
+        hold: Why a backfill holds captures and loads back, if one does.
     """
 
     cursor: Cursor
     last_capture: int
-    released_load: int
+    released_run: int
+    busy: bool
     hold: str | None
 
 
@@ -45,45 +51,77 @@ class Feed:
     """Names a feed's tables. It holds no progress itself; all of that is stored with the tables.
 
     Raw is a table of the warehouse unless ``raw`` points to Parquet files that someone else writes.
+    Beside the layers, ``taken`` says which load took each raw row, ``adopted`` has the staging rows
+    that no raw row stands behind, and ``unreadable`` and ``recovered`` have the documents that loads
+    set aside and those that a replay has brought in since.
     """
 
     def __init__(self, warehouse: Warehouse, spec: FeedSpec, raw: ParquetSource | None = None):
         self.warehouse = warehouse
         self.spec = spec
         self.raw = raw or warehouse.raw(spec.name, IN_BATCHES)
-        self.buffer = warehouse.processed(f"{spec.name}_streamed", IN_BATCHES)
-        self.quarantine = warehouse.processed(f"{spec.name}_quarantine", IN_BATCHES)
+        self.history = warehouse.processed(spec.name, IN_BATCHES)
+        self.buffer = self.history.sibling("_streamed")
+        self.quarantine = self.history.sibling("_quarantine")
+        self.taken = self.history.sibling("_taken")
+        self.unreadable = self.history.sibling("_unreadable")
+        self.recovered = self.history.sibling("_recovered")
+        self.audit_log = self.history.sibling("_validation_raw")
         self.normalized = warehouse.processed(f"{spec.name}_normalized_temp")
         self.transformed = warehouse.processed(f"{spec.name}_transformed_temp")
-        self.history = warehouse.processed(spec.name, IN_BATCHES)
-        self.staging = warehouse.analytics(f"stg_{spec.name}", spec.layout)
-        self.audit_log = warehouse.processed(f"{spec.name}_validation_raw")
+        self.adopted = warehouse.processed(f"{spec.name}_adopted")
+        self.staging = warehouse.analytics(f"stg_{spec.name}", spec.staging_layout)
         self.registry = warehouse.processed("etl_registry")
+        # Only backfills set its marks, so they never race a capture that is setting the buffer's.
+        self._control = warehouse.processed(f"{spec.name}_control")
 
     @property
     def stream_name(self) -> str:
         """The name under which the feed's capture runs in a session."""
         return f"capture {self.buffer.name}"
 
+    def live_spec(self) -> FeedSpec:
+        """The feed's settings with the optional rules that its last backfill switched on."""
+        return replace(self.spec, enabled_rules=tuple(self._control.marks().get("rules", self.spec.enabled_rules)))
+
     def progress(self) -> Progress:
         """How far the feed has come."""
-        marks = self.buffer.marks()
+        marks = self.buffer.marks() | self._control.marks()
         return Progress(
             cursor=Cursor(*marks.get("cursor", ("first", 0))),
             last_capture=marks.get("last_batch", -1),
-            released_load=marks.get("released_load", 0),
+            released_run=marks.get("released_run", 0),
+            busy=marks.get("busy", False),
             hold=marks.get("hold"),
         )
 
     def require_running(self) -> Progress:
-        """The feed's progress, or :class:`FeedStateError` while it is on hold."""
+        """The feed's progress, or :class:`FeedOnHoldError` while it is on hold."""
         progress = self.progress()
         if progress.hold:
-            raise FeedStateError(f"feed {self.spec.name} is on hold: {progress.hold}")
+            raise FeedOnHoldError(f"feed {self.spec.name} is on hold: {progress.hold}")
         return progress
 
+    def hold(self, reason: str | None, **marks: Any) -> None:
+        """Hold captures and loads back or, with None, let them go on. ``marks`` are set in the same step."""
+        self._control.ensure_like(self.warehouse.spark.range(0)).mark(hold=reason, **marks)
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """A stretch of work that a backfill waits for, or :class:`FeedOnHoldError` if one came first.
+
+        Each side sets its own mark before it reads the other's, so at least one of them sees both.
+        """
+        self.require_running()
+        self.buffer.mark(busy=True)
+        try:
+            self.require_running()
+            yield
+        finally:
+            self.buffer.mark(busy=False)
+
     def new_cursor(self) -> Cursor:
-        """A cursor at the start of raw. It takes effect once it is set as the buffer's mark."""
+        """A cursor at the start of raw. It takes effect once a backfill sets it."""
         return Cursor(uuid.uuid4().hex, self.progress().last_capture + 1)
 
     def checkpoint(self, cursor: Cursor) -> str:
@@ -93,19 +131,26 @@ class Feed:
     def adopt_staging(self, rows: DataFrame | None = None) -> Feed:
         """Start from staging rows that were built elsewhere, or from none, instead of from raw.
 
-        The columns that trace a row to its document and load are null in adopted rows. A feed that
-        already has a staging table keeps it.
+        The columns that trace a row to its document and load are null in adopted rows. They are
+        also kept apart, for withdrawals and backfills. A feed that has a staging table keeps it.
         """
         if self.staging.exists():
             return self
-        empty = self.spec.transform(self.spec.normalize(unnumbered(self.raw.read().limit(0))))
+        items = self.spec.normalize(numbered(self.raw.read().limit(0), None))
+        self.history.ensure_like(items)
+        empty = self.spec.transform(items)
         if rows is None:
             self.staging.create_like(empty)
         else:
-            self.staging.replace(empty.unionByName(rows, allowMissingColumns=True))
+            self.staging.replace(empty.unionByName(self.adopted.replace(rows).read(), allowMissingColumns=True))
         return self
 
 
-def unnumbered(raw: DataFrame) -> DataFrame:
-    """``raw`` with a null load number, as rows have that no incremental load brought."""
-    return raw.withColumn(LOAD_NO, F.lit(None).cast("bigint"))
+def numbered(raw: DataFrame, load_no: int | None) -> DataFrame:
+    """``raw`` with a load number, which is null for rows that no incremental load brought."""
+    return raw.withColumn(LOAD_NO, F.lit(load_no).cast("bigint"))
+
+
+def trace_columns(raw: DataFrame) -> list[str]:
+    """The columns by which a raw row is known in every later layer: all but its document."""
+    return [name for name in raw.columns if name != SOURCE]

@@ -12,32 +12,34 @@ be repeated, and a stopped load can be started again from the top, without losin
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError, ValidationError
 from terrace.functions.clock import time_literal
+from terrace.operators.documents import SOURCE, is_readable, parse_documents
 from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.rules import Suite
 from terrace.plans import keyed_writes
 from terrace.plans.audit import log_outcomes
-from terrace.plans.compaction import compact_by_day
-from terrace.plans.feed import ARRIVAL, Feed
+from terrace.plans.compaction import compact_by_day, loose_partitions
+from terrace.plans.feed import ARRIVAL, Feed, numbered
 from terrace.sources.layout import PARTITION
 from terrace.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Claim:
-    """The loads ``first_load`` to ``last_load`` take the captures up to ``last_capture``.
+class Claim(NamedTuple):
+    """In the numbered ``run``, the loads ``first_load`` to ``last_load`` take the captures up to ``last_capture``.
 
-    With ``arrived_before`` they take only the rows of those captures that reached raw earlier.
+    With ``arrived_before`` they take only the rows of those captures that reached raw earlier. A
+    run's first load may be the last one of the run before, to which it then adds latecomers.
     """
 
+    run: int = 0
     first_load: int = 0
     last_load: int = 0
     last_capture: int = -1
@@ -46,7 +48,7 @@ class Claim:
     @classmethod
     def of(cls, table: Table) -> Claim:
         """The claim that ``table`` was written under."""
-        return cls(**table.marks().get("claim", {}))
+        return cls(*table.marks().get("claim", ()))
 
     @property
     def is_one_load(self) -> bool:
@@ -73,16 +75,16 @@ def next_load(feed: Feed) -> tuple[DataFrame, Claim]:
     progress = feed.require_running()
     _require(feed.buffer, "capture or bootstrap")
     loaded = Claim.of(feed.staging)
-    if progress.released_load < loaded.last_load:
+    if progress.released_run < loaded.run:
         _release(feed, loaded)
-    claim = Claim(loaded.last_load + 1, loaded.last_load + 1, progress.last_capture)
+    claim = Claim(loaded.run + 1, loaded.last_load + 1, loaded.last_load + 1, progress.last_capture)
     return feed.buffer.read_batches(_claimed_captures(feed, claim)), claim
 
 
 def extract(feed: Feed) -> None:
     """Normalize the buffer into a work table and append that to history."""
     documents, claim = next_load(feed)
-    extract_claimed(feed, documents.withColumn(LOAD_NO, F.lit(claim.last_load).cast("bigint")), claim)
+    extract_claimed(feed, numbered(documents, claim.last_load), claim)
 
 
 def extract_claimed(feed: Feed, documents: DataFrame, claim: Claim) -> None:
@@ -90,13 +92,17 @@ def extract_claimed(feed: Feed, documents: DataFrame, claim: Claim) -> None:
     feed.transformed.drop()
     feed.normalized.drop()
     feed.normalized.replace(feed.spec.normalize(documents))
-    feed.history.put_batch(feed.normalized.read(), claim.first_load)
-    feed.normalized.mark(claim=asdict(claim))
+    feed.history.put_batch(feed.normalized.read(), claim.run)
+    feed.taken.put_batch(documents.drop(SOURCE), claim.run)
+    if feed.spec.set_aside_unreadable:
+        unreadable = parse_documents(documents).where(~is_readable())
+        feed.unreadable.put_batch(unreadable.select(*documents.columns), claim.run)
+    feed.normalized.mark(claim=claim)
 
 
 def validate_extract(feed: Feed) -> None:
     """Run the feed's rules for uncast rows and log the result."""
-    _validate(feed, _require(feed.normalized, "extract"), feed.spec.extract_suite)
+    _validate(feed, _require(feed.normalized, "extract"), feed.spec.extract_suite, step=0)
 
 
 def transform(feed: Feed) -> None:
@@ -104,51 +110,79 @@ def transform(feed: Feed) -> None:
     if feed.transformed.exists() and not feed.normalized.exists():
         return
     claim = Claim.of(feed.normalized)
-    if not claim.last_load:
+    if not claim.run:
         raise FeedStateError(f"{feed.normalized.name} is missing or unfinished; run extract first")
-    feed.transformed.replace(feed.spec.transform(feed.normalized.read()), claim=asdict(claim))
+    feed.transformed.replace(feed.live_spec().transform(feed.normalized.read()), claim=claim)
     feed.normalized.drop()
 
 
 def validate_transform(feed: Feed) -> None:
     """Run the feed's rules for typed rows and log the result."""
-    _validate(feed, _require(feed.transformed, "transform"), feed.spec.transform_suite)
+    _validate(feed, _require(feed.transformed, "transform"), feed.spec.transform_suite, step=1)
 
 
 def load(feed: Feed) -> None:
     """Replace the batch's keys in staging, then empty the buffer and drop the work table."""
     feed.require_running()
     loaded = Claim.of(feed.staging)
-    if loaded.last_load and not (feed.transformed.exists() or feed.normalized.exists()):
+    if loaded.run and not (feed.transformed.exists() or feed.normalized.exists()):
         return
     batch = _require(feed.transformed, "transform").read()
     claim, keys = Claim.of(feed.transformed), feed.spec.load_key
-    if claim != loaded:
+    if claim != loaded and claim.first_load == loaded.last_load:
+        # Latecomers stand beside the rows that their load has staged already.
+        keyed_writes.replace_if_newer(feed.staging, batch, keys, LOAD_NO, claim=claim)
+    elif claim != loaded:
         feed.staging.ensure_like(batch)
         # Of several loads that run together, the last one to hold a key replaces the others' rows.
         rows = batch if claim.is_one_load else keep_greatest(batch, keys, LOAD_NO)
-        keyed_writes.replace_keys(feed.staging, batch, keys, rows, claim=asdict(claim))
+        keyed_writes.replace_keys(feed.staging, batch, keys, rows, claim=claim)
     _release(feed, claim)
     log.info("feed %s has finished load %d", feed.spec.name, claim.last_load)
 
 
 def compact_history(feed: Feed) -> None:
-    """Gather the batch that each load has added to history into partitions by day of arrival."""
+    """Gather by day the batches that captures and loads have added to history and the tables beside it.
+
+    What a backfill wrote is in large files already and stays as it is.
+    """
+    require_no_load(feed)
+    require_no_replay(feed)
+    times = {feed.history: ARRIVAL, feed.taken: ARRIVAL, feed.quarantine: ARRIVAL, feed.unreadable: ARRIVAL}
+    for table, time in {**times, feed.audit_log: "logged_at"}.items():
+        if table.exists():
+            compact_by_day(table, time, loose=loose_partitions(table) & set(map(str, table.batches())))
+
+
+def require_no_load(feed: Feed) -> Claim:
+    """Staging's claim, or :class:`FeedStateError` if a load is unfinished or the feed is on hold."""
     feed.require_running()
-    if max(feed.history.batches(), default=0) > Claim.of(feed.staging).last_load:
+    claim = Claim.of(feed.staging)
+    if feed.history.has_batch(claim.run + 1):
         raise FeedStateError(f"a load of feed {feed.spec.name} is unfinished and may be written again")
-    if feed.history.exists():
-        compact_by_day(feed.history, ARRIVAL)
+    return claim
+
+
+def require_no_replay(feed: Feed) -> None:
+    """Raise :class:`FeedStateError` if a replay of unreadable documents is unfinished."""
+    if feed.recovered.has_batch(feed.unreadable.marks().get("replays", 0) + 1):
+        raise FeedStateError(f"a replay of feed {feed.spec.name} is unfinished; run it again first")
+
+
+def taken_rows(feed: Feed) -> DataFrame:
+    """The raw rows that published loads and backfills have taken, without their documents."""
+    unfinished = Claim.of(feed.staging).run + 1
+    return feed.taken.read(feed.taken.partitions() - {str(unfinished)} if feed.taken.has_batch(unfinished) else None)
 
 
-def _validate(feed: Feed, work: Table, suite: Suite) -> None:
-    """Log one outcome for each load in ``work``; a lone load gets one even if it has no rows."""
+def _validate(feed: Feed, work: Table, suite: Suite, step: int) -> None:
+    """Log, once, an outcome for each load in ``work``; a lone load gets one even if it has no rows."""
     claim = Claim.of(work)
     if claim.is_one_load:
         outcomes = suite.evaluate(work.read()).withColumn(LOAD_NO, F.lit(claim.last_load))
     else:
         outcomes = suite.evaluate(work.read(), by=[LOAD_NO])
-    log_outcomes(feed.audit_log, feed.spec.name, outcomes)
+    log_outcomes(feed.audit_log, feed.spec.name, outcomes, batch_no=2 * claim.run + step)
     if feed.spec.stop_on_failure and not outcomes.where("NOT success").isEmpty():
         raise ValidationError(f"suite {suite.name} failed; see {feed.audit_log.name}")
 
@@ -167,7 +201,7 @@ def _release(feed: Feed, claim: Claim) -> None:
             {str(number) for number in (*captures, claim.last_capture)},
         )
     feed.transformed.drop()
-    feed.buffer.mark(released_load=claim.last_load)
+    feed.buffer.mark(released_run=claim.run)
 
 
 def _claimed_captures(feed: Feed, claim: Claim) -> list[int]:

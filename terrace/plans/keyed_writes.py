@@ -21,6 +21,12 @@ from terrace.sources.table import Table
 
 Change = Callable[[DataFrame], DataFrame]
 
+# A table gets more buckets once the partitions that a write touches hold more keys than this.
+KEYS_PER_PARTITION = 200_000
+MOST_BUCKETS = 4096
+
+_MERGED = "last_merge"
+
 
 def delete_keys(table: Table, keys: Sequence[str], batch: DataFrame, batch_keys: Sequence[str]) -> None:
     """Delete the rows whose ``keys`` equal the ``batch_keys`` of any batch row."""
@@ -40,24 +46,36 @@ def replace_keys(
     rewrite(table, touched, lambda rows: keyed.replace_keys(rows, batch, keys, inserted), **marks)
 
 
-def replace_if_newer(table: Table, batch: DataFrame, keys: Sequence[str], *order: str) -> None:
+def replace_if_newer(table: Table, batch: DataFrame, keys: Sequence[str], *order: str, **marks: Any) -> None:
     """Leave each key of ``batch`` with its greatest rows by ``order``, stored or new."""
     touched = _touched(table, batch, keys)
-    rewrite(table, touched, lambda rows: keyed.replace_if_newer(rows, batch, keys, *order))
+    rewrite(table, touched, lambda rows: keyed.replace_if_newer(rows, batch, keys, *order), **marks)
 
 
-def merge(
-    table: Table, source: DataFrame, keys: Sequence[str], update: Sequence[str], outcome: str | None = None
-) -> None:
+def merge(table: Table, source: DataFrame, keys: Sequence[str], update: Sequence[str], stamped: bool = False) -> None:
     """Update some columns of matched rows and insert unmatched ones.
 
-    A source that repeats a key is refused before anything is written. The ``outcome`` column, if
-    one is named, is set only in the partitions that are rewritten.
+    A source that repeats a key is refused before anything is written. If ``stamped``, the changed
+    rows record this merge, for :func:`with_merge_outcome`.
     """
     source = materialize(source)
     keyed.require_unique(source, keys)
-    touched = _touched(table, source, keys)
-    rewrite(table, touched, lambda rows: keyed.merge(rows, source, keys, update, outcome))
+    merge_no = table.marks().get("merges", 0) + 1
+
+    def change(rows: DataFrame) -> DataFrame:
+        merged = keyed.merge(rows, source, keys, update, "_outcome")
+        stamp = F.when(F.col("_outcome") != "kept", F.struct(F.lit(merge_no).alias("number"), "_outcome"))
+        stamp = stamp.otherwise(F.col(_MERGED) if _MERGED in rows.columns else None)
+        return (merged.withColumn(_MERGED, stamp) if stamped else merged).drop("_outcome")
+
+    rewrite(table, _touched(table, source, keys), change, merges=merge_no)
+
+
+def with_merge_outcome(table: Table) -> DataFrame:
+    """The rows, each with the ``outcome`` of the last, stamped merge: ``updated``, ``inserted`` or ``kept``."""
+    stamp = F.col(_MERGED)
+    outcome = F.when(stamp["number"] == table.marks()["merges"], stamp["_outcome"]).otherwise("kept")
+    return table.read().withColumn("outcome", outcome).drop(_MERGED)
 
 
 def replace_range(table: Table, rows: DataFrame, column: str, first: date, last: date, **marks: Any) -> None:
@@ -70,7 +88,7 @@ def replace_range(table: Table, rows: DataFrame, column: str, first: date, last:
     inserted = rows.where(inside)
     partitions = _overlapping(table, column, first, last)
     if partitions is not None:
-        partitions |= table.layout.partitions_of(inserted)
+        partitions |= table.stored_layout().partitions_of(inserted)
     kept = table.read(partitions).where(F.isnull(column) | ~inside)
     table.replace(kept.unionByName(inserted, allowMissingColumns=True), partitions, **table.marks() | marks)
 
@@ -79,17 +97,20 @@ def rewrite(table: Table, touched: set[str] | None, change: Change, **marks: Any
     """Apply ``change``, which must leave all but the ``touched`` partitions as they are.
 
     A patch is written twice, once to be safe and once into place. So if it would cover most of
-    the table, or if ``touched`` is None, all of the table is rewritten and swapped instead.
+    the table, if ``touched`` is None, or if the table needs more buckets, all of it is rewritten and
+    swapped instead. The rows are the same either way.
     """
-    if touched is None or _most_of(touched, table.partitions()):
-        table.replace(change(table.read()), **table.marks() | marks)
+    stored = set() if touched is None else table.partitions()
+    more_buckets = _more_buckets(table, stored & (touched or set()))
+    if touched is None or more_buckets or _most_of(touched, stored):
+        table.replace(change(table.read()), **table.marks() | more_buckets | marks)
     else:
         table.replace(change(table.read(touched)), touched, **marks)
 
 
 def read_keys(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in ``batch``, reading few partitions if the key decides them."""
-    partitions = table.layout.partitions_of(batch) if _key_decides(table, keys) else None
+    """The stored rows whose key is in ``batch``, reading only the partitions that can hold them."""
+    partitions = table.stored_layout().possible(table.partitions(), batch, keys) if _laid_out(table) else None
     return having_keys(table.read(partitions), batch, keys)
 
 
@@ -104,16 +125,18 @@ def _touched(table: Table, batch: DataFrame, keys: Sequence[str], inserting: boo
     stored = table.partitions() if _laid_out(table) else set()
     if not stored:
         return None
-    absent = {name: F.lit(None) for name in table.layout.columns if name not in batch.columns}
-    decided = _key_decides(table, keys)
-    touched = table.layout.partitions_of(batch.withColumns(absent)) if inserting or decided else set()
+    layout = table.stored_layout()
+    absent = {name: F.lit(None) for name in (*layout.columns, *layout.keys) if name not in batch.columns}
+    decided = layout.is_decided_by(keys)
+    touched = layout.partitions_of(batch.withColumns(absent)) if inserting or decided else set()
     if decided or _most_of(touched, stored):
         return touched
-    return touched | table.layout.partitions_of(having_keys(table.read(stored - touched), batch, keys))
+    others = table.read(layout.possible(stored - touched, batch, keys))
+    return touched | layout.partitions_of(having_keys(others, batch, keys))
 
 
 def _overlapping(table: Table, column: str, first: date, last: date) -> set[str] | None:
-    return table.layout.overlapping(table.partitions(), column, first, last) if _laid_out(table) else None
+    return table.stored_layout().overlapping(table.partitions(), column, first, last) if _laid_out(table) else None
 
 
 def _most_of(touched: set[str], stored: set[str]) -> bool:
@@ -121,11 +144,20 @@ def _most_of(touched: set[str], stored: set[str]) -> bool:
 
 
 def _laid_out(table: Table) -> bool:
-    return bool(table.layout and table.layout.columns)
+    return bool(table.layout and (table.layout.columns or table.layout.keys))
 
 
-def _key_decides(table: Table, keys: Sequence[str]) -> bool:
-    return _laid_out(table) and set(table.layout.columns) <= set(keys)
+def _more_buckets(table: Table, partitions: set[str]) -> dict[str, int]:
+    """The mark for a larger number of buckets, if ``partitions`` have outgrown the present one.
+
+    The number at least doubles, so the full rewrites that this takes add up to little.
+    """
+    layout = table.stored_layout()
+    if not (partitions and layout.keys and layout.buckets < MOST_BUCKETS):
+        return {}
+    n_keys = table.read(partitions).agg(F.approx_count_distinct(F.xxhash64(*layout.keys))).first()[0]
+    excess = n_keys // (len(partitions) * KEYS_PER_PARTITION)
+    return {"buckets": min(layout.buckets << excess.bit_length() + 1, MOST_BUCKETS)} if excess else {}
 
 
 def _between(rows: DataFrame, column: str, first: date, last: date) -> Column:

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.errors import TerraceError
 from terrace.functions.json_values import json_escape
 from terrace.plans import keyed_writes
 from terrace.plans.feed import Feed
@@ -30,19 +31,23 @@ def first_event(etl_name: str, stage: str) -> dict:
     }
 
 
-def register(registry: Table, jobs: DataFrame, stage: str, outcome: str | None = None) -> None:
+def register(registry: Table, jobs: DataFrame, stage: str, stamped: bool = False) -> None:
     """Give each ``etl_name`` of ``jobs`` its first event, updating known names and adding others."""
     template = json.dumps(first_event(_NAME, stage))
     event = F.replace(F.lit(template), F.lit(_NAME), json_escape(F.col("etl_name")))
     events = jobs.select("etl_name").distinct().withColumn("run_input", event)
-    keyed_writes.merge(registry.ensure_like(events), events, ["etl_name"], ["run_input"], outcome)
+    keyed_writes.merge(registry.ensure_like(events), events, ["etl_name"], ["run_input"], stamped)
 
 
 def due_event(feed: Feed) -> dict | None:
     """The feed's registered run event if its buffer is over the threshold, else None."""
     if not feed.registry.exists():
         return None
-    entry = feed.registry.read().where(F.col("etl_name") == feed.spec.name).first()
-    if entry is None or feed.buffer.read().count() <= feed.spec.threshold:
+    entries = feed.registry.read().where(F.col("etl_name") == feed.spec.name)
+    registered, event = entries.agg(F.count("*"), F.max("run_input")).first()
+    if not registered or feed.buffer.read().count() <= feed.spec.threshold:
         return None
-    return json.loads(entry["run_input"])
+    try:
+        return json.loads(event or "")
+    except ValueError as error:
+        raise TerraceError(f"job {feed.spec.name} is due, but its registered run event is no JSON") from error

@@ -1,41 +1,140 @@
-"""Loading many small jobs from one shared buffer in a single run."""
+"""Loading many small jobs from one shared buffer."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.amounts import total
+from terrace.functions.clock import slot_start
 from terrace.operators.documents import DOCUMENT, ELEMENT, flatten, parse_documents
-from terrace.operators.gate import LOAD_THRESHOLD, due_jobs
+from terrace.operators.gate import CAPTURE_INTERVAL, LOAD_THRESHOLD, assign_loads, due_jobs
 from terrace.operators.joins import lookup
+from terrace.operators.keyed import LOAD_NO
 from terrace.session import materialize
-from terrace.sources.table import Table
+from terrace.sources.layout import IN_BATCHES, PARTITION, Layout
+from terrace.sources.warehouse import Warehouse
 
 _JOB = ["etl_name"]
+_LOADS = "etl_name string, load_no bigint, due_at timestamp_ntz, buffer_rows bigint, run_no bigint"
+
 
+class SharedBuffer:
+    """The buffers and histories of many jobs, in one table each, and the ``loads`` made of them.
 
-def load_due_jobs(
-    buffer: Table, history: Table, registry: DataFrame, threshold: int = LOAD_THRESHOLD
-) -> DataFrame:
-    """Load and empty the buffer of every due job; return those jobs with their ``buffered_rows``.
+    The buffer is cut into buckets of jobs, and each capture adds partitions of its own to them. A run
+    rewrites only the due jobs' buckets as it listed them, so other jobs' files and rows captured
+    meanwhile stay. A run has happened once the buffer is rewritten; the batches that a stopped one
+    left in history and ``loads`` are overwritten by the next.
 
     The payloads of different jobs have different keys, so history holds each element as JSON text.
-    A run's history batch is numbered after the last run that emptied the buffer, so a run that was
-    stopped between its two writes is overwritten by the next, not added to.
     """
-    buffer.recover()
-    buffered = buffer.read()
-    due = materialize(due_jobs(buffered, registry, threshold).select(*_JOB, "buffered_rows"))
-    elements = _elements(lookup(buffered, due, _JOB, "left_semi"))
-    history.ensure_like(elements)
-    if not due.isEmpty():
-        run_no = buffer.marks().get("last_run", 0) + 1
-        history.put_batch(elements, run_no)
-        buffer.replace(lookup(buffered, due, _JOB, "left_anti"), last_run=run_no)
-    return due
+
+    def __init__(self, warehouse: Warehouse, threshold: int = LOAD_THRESHOLD, buckets: int = 16):
+        self.threshold = threshold
+        self.buffer = warehouse.processed("etl_buffer", Layout.by_hash(*_JOB, buckets=buckets))
+        self.history = warehouse.processed("etl_history", IN_BATCHES)
+        self.loads = warehouse.processed("etl_loads", IN_BATCHES)
+        self.loads.ensure_like(warehouse.spark.createDataFrame([], _LOADS))
+
+    def create_for(self, rows: DataFrame) -> SharedBuffer:
+        """Create the tables for captured rows like ``rows``, unless they exist."""
+        self.buffer.ensure_like(rows)
+        self.history.ensure_like(_elements(rows.withColumn(LOAD_NO, F.lit(0).cast("bigint"))))
+        return self
+
+    def capture(self, rows: DataFrame, capture_no: int) -> None:
+        """Add the next batch of a numbered series to the buffers, once."""
+        if not self.create_for(rows).buffer.has_had(capture_no):
+            partition = F.concat(self.buffer.stored_layout().partition(), F.lit(f"+{capture_no}"))
+            self.buffer.put_partitions(rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION))
+            self.buffer.mark(last_batch=capture_no)
+
+    def load_due(self, registry: DataFrame) -> None:
+        """Load, whole, the buffer of every registered job that is over the threshold now."""
+        partitions = self._captured()
+        due = due_jobs(self.buffer.read(partitions), registry, self.threshold)
+        loads = self._with_last_load(due).select(
+            *_JOB,
+            (F.col("last_load") + 1).alias(LOAD_NO),
+            F.lit(None).cast("timestamp_ntz").alias("due_at"),
+            F.col("buffered_rows").alias("count"),
+        )
+        self._run(partitions, loads, _JOB)
+
+    def load_by_ticks(self, registry: DataFrame) -> None:
+        """Make the loads that checking each registered job at every tick of the clock calls for.
+
+        A row counts from the first tick at or after its ``captured_at``. One whose tick has had its
+        load already joins the job's last load, so it doesn't matter when and how often this runs.
+        """
+        partitions = self._captured()
+        ticks = _with_tick(self.buffer.read(partitions)).groupBy(*_JOB, "tick").count()
+        ticks = materialize(self._with_last_load(ticks.join(registry, _JOB, "left_semi")))
+        late = F.coalesce(F.col("tick") <= F.col("last_due"), F.lit(False))
+        joining = ticks.where(late).withColumns({LOAD_NO: F.col("last_load"), "due_at": F.col("last_due")})
+
+        assigned = assign_loads(ticks.where(~late), _JOB, ["tick"], "count", self.threshold)
+        due = assigned.where("fills").select(*_JOB, LOAD_NO, F.col("tick").alias("due_at"))
+        new = assigned.join(due, [*_JOB, LOAD_NO]).withColumn(LOAD_NO, F.col(LOAD_NO) + F.col("last_load"))
+        self._run(partitions, joining.unionByName(new.drop("fills")), [*_JOB, "tick"])
+
+    def report(self) -> DataFrame:
+        """Each load's ``due_at``, ``buffer_rows`` and ``history_rows``, and whether it is ``loaded``.
+
+        What waits in a job's buffer shows as its next load.
+        """
+        load = [*_JOB, LOAD_NO]
+        taken = self._published_loads().withColumn("loaded", F.lit(True))
+        added = self.history.read().groupBy(*load).agg(F.count("*").alias("history_rows"))
+        sizes = self.buffer.read().groupBy(*_JOB).agg(F.count("*").alias("buffer_rows"))
+        waiting = self._with_last_load(sizes).withColumn(LOAD_NO, F.col("last_load") + 1)
+        parts = taken.unionByName(added, allowMissingColumns=True).unionByName(waiting, allowMissingColumns=True)
+        return parts.groupBy(*load).agg(
+            F.max("due_at").alias("due_at"),
+            total("buffer_rows").alias("buffer_rows"),
+            total("history_rows").alias("history_rows"),
+            (F.count("loaded") > 0).alias("loaded"),
+        )
+
+    def _run(self, partitions: set[str], loads: DataFrame, on: Sequence[str]) -> None:
+        """Move the buffered rows that match ``loads`` ``on`` some columns into history."""
+        loads = materialize(loads.select(*on, LOAD_NO, "due_at", "count"))
+        buckets = self.buffer.stored_layout().partitions_of(loads)
+        if not buckets:
+            return
+        touched = {name for name in partitions if name.partition("+")[0] in buckets}
+        buffered, run_no = _with_tick(self.buffer.read(touched)), self._last_run() + 1
+        self.history.put_batch(_elements(lookup(buffered, loads, on, "inner")), run_no)
+        made = loads.groupBy(*_JOB, LOAD_NO, "due_at").agg(F.sum("count").alias("buffer_rows"))
+        self.loads.put_batch(made.withColumn("run_no", F.lit(run_no)), run_no)
+        self.buffer.replace(lookup(buffered, loads, on, "left_anti").drop("tick"), touched | buckets, last_run=run_no)
+
+    def _captured(self) -> set[str]:
+        """The buffer's partitions, without those of a capture that may be written again."""
+        partitions, last = self.buffer.partitions(), self.buffer.marks().get("last_batch", -1)
+        return {name for name in partitions if int(name.partition("+")[2] or -1) <= last}
+
+    def _last_run(self) -> int:
+        return self.buffer.marks().get("last_run", 0)
+
+    def _published_loads(self) -> DataFrame:
+        return self.loads.read().where(F.col("run_no") <= self._last_run())
+
+    def _with_last_load(self, rows: DataFrame) -> DataFrame:
+        figures = F.max(LOAD_NO).alias("last_load"), F.max_by("due_at", LOAD_NO).alias("last_due")
+        return rows.join(self._published_loads().groupBy(*_JOB).agg(*figures), _JOB, "left").fillna({"last_load": 0})
+
+
+def _with_tick(rows: DataFrame) -> DataFrame:
+    just_before = F.col("captured_at") - F.lit(timedelta(microseconds=1))
+    return rows.withColumn("tick", slot_start(just_before, CAPTURE_INTERVAL) + F.lit(CAPTURE_INTERVAL))
 
 
 def _elements(documents: DataFrame) -> DataFrame:
-    sent = DOCUMENT.at("ts_sent").text().alias("ts_sent")
-    elements = flatten(parse_documents(documents), DOCUMENT.at("payload"), *_JOB, "captured_at", sent)
-    return elements.withColumn("element_json", F.to_json(ELEMENT.column)).drop(ELEMENT.column)
+    kept = (*_JOB, LOAD_NO, "captured_at", DOCUMENT.at("ts_sent").text().alias("ts_sent"))
+    elements = flatten(parse_documents(documents), DOCUMENT.at("payload"), *kept)
+    return elements.withColumn("element_json", ELEMENT.json()).drop(ELEMENT.column)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from terrace.errors import TerraceError
 from terrace.functions.json_values import Step
-from terrace.operators.gate import LOAD_THRESHOLD
+from terrace.operators.gate import CAPTURE_INTERVAL, LOAD_THRESHOLD
 from terrace.operators.mapping import Field, cast_fields, normalize
 from terrace.operators.rules import Suite
 from terrace.sources.layout import Layout
 
+BusinessRule = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -37,18 +41,23 @@ class FeedSpec:
         fields: The columns of history, and their casts for staging.
         load_key: A load replaces all staging rows that share these columns with one of its own.
         versions: How a rebuild is compared with the live tables.
-        layout: The partitions of staging. A load rewrites only those it touches, so the finer
-            they are and the better they follow where changes fall, the cheaper a load is.
+        layout: The sections of staging. Each is cut into buckets of the load key, and a load
+            rewrites only the buckets of the sections in which it changes a row.
+        key_buckets: The number of buckets that staging starts with. It rises as staging grows.
         extract_suite: Rules for the normalized batch, whose columns are all text.
         transform_suite: Rules for the typed batch.
         business_rules: Transformations that are applied, in order, after the casts.
+        optional_rules: Further ones, applied only if their names are among the ``enabled_rules``.
+            A backfill stores those names, so running jobs take a rule up without a restart.
         whole_file: Whether a landed file is one document rather than one on each line.
         keep_empty: Whether a document without elements gives a row, and so replaces its key.
         threshold: A load is due once the buffer holds more documents than this.
+        slot: The gate counts after each stretch of arrivals of this length.
+        set_aside_unreadable: Whether a load keeps the documents that it can't read for a replay.
         strict_casts: Whether text that can't be cast fails the load instead of becoming null.
         stop_on_failure: Whether a failed suite stops the load after it is logged.
-        rebuild_newest_only: Whether a backfill keeps only each load key's newest version in
-            staging. Otherwise it keeps all, including those that loads had replaced.
+        rebuild_every_version: Whether a backfill stages all of raw, including the rows that loads
+            had replaced. Otherwise each key gets the rows of its last load again.
     """
 
     name: str
@@ -57,21 +66,34 @@ class FeedSpec:
     load_key: tuple[str, ...]
     versions: Versions
     layout: Layout | None = None
+    key_buckets: int = 1
     extract_suite: Suite = Suite("extract")
     transform_suite: Suite = Suite("transform")
-    business_rules: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+    business_rules: tuple[BusinessRule, ...] = ()
+    optional_rules: tuple[BusinessRule, ...] = ()
+    enabled_rules: tuple[str, ...] = ()
     whole_file: bool = False
     keep_empty: bool = False
     threshold: int = LOAD_THRESHOLD
+    slot: timedelta = CAPTURE_INTERVAL
+    set_aside_unreadable: bool = False
     strict_casts: bool = False
     stop_on_failure: bool = False
-    rebuild_newest_only: bool = False
+    rebuild_every_version: bool = False
 
     def __post_init__(self) -> None:
         if not self.load_key:
             raise ValueError(f"feed {self.name} needs a load key")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError(f"feed {self.name} maps a column twice: {self.columns}")
+        if unknown := set(self.enabled_rules) - {rule.__name__ for rule in self.optional_rules}:
+            raise TerraceError(f"feed {self.name} has no optional rule {', '.join(sorted(unknown))}")
+
+    @property
+    def staging_layout(self) -> Layout:
+        """The partitions of staging."""
+        layout = self.layout or Layout.by_hash()
+        return layout if layout.keys else layout.bucketed(*self.load_key, buckets=self.key_buckets)
 
     @property
     def columns(self) -> list[str]:
@@ -93,6 +115,7 @@ class FeedSpec:
     def transform(self, normalized: DataFrame) -> DataFrame:
         """History rows as staging rows: cast, with the business rules applied."""
         typed = cast_fields(normalized, self.fields, self.strict_casts)
-        for rule in self.business_rules:
+        enabled = (rule for rule in self.optional_rules if rule.__name__ in self.enabled_rules)
+        for rule in (*self.business_rules, *enabled):
             typed = typed.transform(rule)
         return typed

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.amounts import total
+from terrace.functions.clock import seconds_between, utc_now
+from terrace.operators.joins import lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans.feed import ARRIVAL, Feed
+from terrace.plans.incremental import taken_rows
+from terrace.streaming.ingest import Ingest
+
+_STEPS = ["ingest", "capture", "load"]
+_FILE = ["feed", "store_id", "file_path"]
+_RECORD = [*_FILE, "line_no"]
+# How far a raw row has come.
+_IN_RAW, _QUARANTINED, _BUFFERED, _LOADED = range(4)
 
 
 def layer_status(feed: Feed) -> DataFrame:
@@ -29,6 +41,53 @@ def layer_status(feed: Feed) -> DataFrame:
     return reduce(DataFrame.union, stored, _describe("raw", feed.raw.read()))
 
 
+def feed_lag(
+    ingest: Ingest, feeds: Sequence[Feed], notices: DataFrame | None = None, now: Column | None = None
+) -> DataFrame:
+    """For each ``feed`` and ``step_name``: how much the step has ``handled``, and what is ``waiting`` for it.
+
+    ``ingest`` counts files, ``capture`` raw rows and ``load`` captured rows. Each layer is compared
+    with the next, not with a cursor, so whatever a step has passed over stays waiting however old it
+    is. ``oldest_landed_at`` is when the oldest file behind it landed, and ``lag_seconds`` runs from
+    then to ``now``. A file landed when ``notices`` say so, or else when it was last modified.
+    """
+    files = ingest.file_states().where(F.col("feed").isin([feed.spec.name for feed in feeds]))
+    states = [files.select(*_FILE, F.lit("ingest").alias("step_name"), F.col("ingested").alias("done"))]
+    states += (rows for feed in feeds for rows in _record_states(feed))
+    by_file = reduce(DataFrame.union, states).groupBy(*_FILE, "step_name", "done").count()
+    landings = (files if notices is None else notices).groupBy(*_FILE).agg(F.min("landed_at").alias("landed_at"))
+
+    steps = files.sparkSession.range(1).select(F.explode(F.lit([feed.spec.name for feed in feeds])).alias("feed"))
+    steps = steps.withColumn("step_name", F.explode(F.lit(_STEPS)))
+    done, oldest = F.col("done"), F.min(F.when(~F.col("done"), F.col("landed_at")))
+    return (
+        lookup(by_file, landings, _FILE)
+        .unionByName(steps, allowMissingColumns=True)
+        .groupBy("feed", "step_name")
+        .agg(
+            total(F.when(done, F.col("count"))).alias("handled"),
+            total(F.when(~done, F.col("count"))).alias("waiting"),
+            oldest.alias("oldest_landed_at"),
+        )
+        .withColumn("lag_seconds", seconds_between(F.col("oldest_landed_at"), utc_now() if now is None else now))
+    )
+
+
+def _record_states(feed: Feed) -> Iterator[DataFrame]:
+    """Each raw row with whether it is captured, and each captured one with whether it is loaded."""
+    if not feed.raw.exists():
+        return
+    layers = {feed.raw: _IN_RAW, feed.quarantine: _QUARANTINED, feed.buffer: _BUFFERED}
+    stored = [table.read().withColumn("layer", F.lit(layer)) for table, layer in layers.items() if table.exists()]
+    if feed.taken.exists():
+        stored.append(taken_rows(feed).withColumn("layer", F.lit(_LOADED)))
+    records = reduce(DataFrame.union, (rows.select(*_RECORD, "layer") for rows in stored))
+    furthest = records.groupBy(*_RECORD).agg(F.max("layer").alias("layer"))
+    layer = F.col("layer")
+    steps = furthest.withColumns({"capture": layer > _IN_RAW, "load": F.when(layer >= _BUFFERED, layer == _LOADED)})
+    yield steps.unpivot(_FILE, ["capture", "load"], "step_name", "done").where(F.isnotnull("done"))
+
+
 def _describe(layer: str, rows: DataFrame) -> DataFrame:
     arrival, load_no = (name if name in rows.columns else F.lit(None) for name in (ARRIVAL, LOAD_NO))
     return rows.agg(

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.errors import FeedStateError
-from terrace.operators import keyed
-from terrace.operators.joins import having_keys, lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans import keyed_writes
+from terrace.plans.repairs import restore_replaced
 from terrace.plans.spec import FeedSpec
-from terrace.session import materialize
 from terrace.sources.layout import Layout
-from terrace.sources.table import Table
 from terrace.sources.warehouse import Warehouse
 
 _BY_LOAD = Layout.by_value(LOAD_NO)
@@ -23,20 +19,25 @@ class TypedLoads:
     """A queue of numbered loads, and the history and staging tables that they go to.
 
     A load is three writes: history, staging, and its removal from the queue. The first two know
-    whether they have had a load before, so :meth:`run` finishes a stopped one from any point.
+    whether they have had a load before, so :meth:`run` finishes a stopped one from any point. The
+    tables are its own, apart from those of a :class:`Feed` with the same settings.
     """
 
     def __init__(self, warehouse: Warehouse, spec: FeedSpec):
         self.keys = spec.load_key
         self.queue = warehouse.processed(f"{spec.name}_queued", _BY_LOAD)
         self.history = warehouse.processed(f"{spec.name}_loaded", _BY_LOAD)
-        self.staging = warehouse.analytics(f"stg_{spec.name}", spec.layout)
+        self.original = warehouse.processed(f"{spec.name}_original")
+        self.staging = warehouse.analytics(f"stg_{spec.name}_typed", spec.staging_layout)
 
     def start(self, original: DataFrame) -> None:
-        """Begin with ``original`` in staging, under a null load number, and an empty history."""
+        """Begin with ``original`` in staging, under a null load number, and an empty history.
+
+        The rows are also kept apart, so that a withdrawal can bring them back.
+        """
         unnumbered = original.withColumn(LOAD_NO, F.lit(None).cast("int"))
         self.history.create_like(unnumbered)
-        self.staging.replace(unnumbered)
+        self.staging.clone_from(self.original.replace(unnumbered))
 
     def run(self) -> None:
         """Apply every queued load, in ascending order."""
@@ -63,39 +64,11 @@ class TypedLoads:
             rows = self.queue.read_batches([load_no])
             keyed_writes.replace_keys(self.staging, rows, self.keys, last_batch=load_no)
 
-    def rebuild(self, original: DataFrame, loads: DataFrame) -> None:
-        """Write both tables in one pass, as applying ``loads`` one by one to ``original`` would.
-
-        The original rows go into history too, with a null load number, so that a withdrawal can
-        bring them back.
-        """
-        self.history.replace(original.unionByName(loads, allowMissingColumns=True), has_original=True)
-        self.staging.replace(keyed.keep_greatest(self.history.read(), self.keys, LOAD_NO))
-
     def withdraw(self, load_no: int) -> None:
-        """Make both tables as if one load had never run, though later ones have.
+        """Make history and staging as if one load had never run, though later ones have.
 
-        Keys that a later load holds keep its rows. The load's other keys get back the rows that it
-        had replaced, with ``restored`` set. Staging is repaired first, so the call can be repeated.
+        Staging is repaired first, so the call can be repeated.
         """
-        if not self.history.marks().get("has_original"):
-            raise FeedStateError(f"{self.history.name} lacks the rows that were staged before any load")
         others = self.history.read(self.history.partitions() - {str(load_no)})
-        _restore(self.staging, others, self.keys, load_no)
+        restore_replaced(self.staging, others.unionByName(self.original.read()), self.keys, load_no)
         self.history.drop_batches([load_no])
-
-
-def _restore(staging: Table, history: DataFrame, keys: tuple[str, ...], load_no: int) -> None:
-    staging.recover()
-    withdrawn = F.col(LOAD_NO).eqNullSafe(load_no)
-    undone = staging.read().where(withdrawn)
-    last_loads = history.groupBy(*keys).agg(F.max(LOAD_NO).alias(LOAD_NO))
-    earlier = lookup(history, having_keys(last_loads, undone, keys), [*keys, LOAD_NO], "left_semi")
-    restored = materialize(earlier.withColumn("restored", F.lit(True)))
-
-    def repair(rows: DataFrame) -> DataFrame:
-        return rows.where(~withdrawn).unionByName(restored, allowMissingColumns=True)
-
-    changed = undone.unionByName(restored, allowMissingColumns=True)
-    partitions = staging.layout.partitions_of(changed) if staging.layout else None
-    keyed_writes.rewrite(staging, partitions, repair)

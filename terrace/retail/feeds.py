@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ STORE_DAY = ("store_id", "target_date")
 
 _DATE_FORM = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+
+def tidy_status(items: DataFrame) -> DataFrame:
+    """Take the outer spaces off each status and put its letters A to Z in lower case."""
+    return items.withColumn("status", F.translate(F.trim("status"), ascii_uppercase, ascii_lowercase))
+
+
 # A document is one whole version of an order, with one element for each item.
 ORDERS = FeedSpec(
     name="orders",
@@ -40,6 +48,7 @@ ORDERS = FeedSpec(
     load_key=("id",),
     versions=Versions(("id",), "ts_received", amount="quantity * price"),
     layout=Layout.by_month("order_date"),
+    optional_rules=(tidy_status,),
     extract_suite=Suite(
         "extract",
         (
@@ -149,6 +158,11 @@ ITEM_COLUMNS = (*ORDERS.columns[:2], "store_id", *ORDERS.columns[2:])
 TARGET_COLUMNS = ("store_id", *TARGETS.columns)
 
 
+def weekly(spec: FeedSpec) -> FeedSpec:
+    """The same feed with one load for each Monday-to-Sunday week of arrivals."""
+    return replace(spec, slot=timedelta(weeks=1), threshold=0)
+
+
 def screen_orders(raw: DataFrame) -> DataFrame:
     """Add the first ``reason`` for which an order document can't be loaded; null if it can."""
     products = DOCUMENT.at(*ORDERS.array)

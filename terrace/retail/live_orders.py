@@ -14,18 +14,24 @@ from terrace.operators.keyed import flag_greatest
 from terrace.plans import keyed_writes
 from terrace.retail import sales
 from terrace.retail.feeds import ITEM_COLUMNS
+from terrace.sources.layout import Layout
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob
 from terrace.streaming.state import fold
 
 _ORDER = ["id"]
 
+BY_ORDER = Layout.by_hash(*_ORDER, buckets=16)
+BY_SALES_DAY = Layout.by_hash(*sales.SALES_DAY, buckets=16)
+# For state that is changed by order and summed by day.
+_BY_MONTH_AND_ORDER = Layout.by_month("order_date").bucketed(*_ORDER, buckets=8)
+
 
 def latest_orders(items: DataFrame, orders: Table, checkpoint: str) -> StreamJob:
     """Keep in ``orders`` one row for each order: its newest version's figures and its ``versions``."""
     items = items.select(*ITEM_COLUMNS).where(all_present(["id", "ts_received"]))
     combine = partial(_newest_version, ["ts_received"])
-    state = orders.sibling("_items").ensure_like(items.withColumn("is_greatest", F.lit(True)))
+    state = orders.sibling("_items", BY_ORDER).ensure_like(items.withColumn("is_greatest", F.lit(True)))
     orders.ensure_like(_summarize(state.read()))
 
     def update(batch: DataFrame, batch_no: int) -> None:
@@ -45,7 +51,7 @@ def target_attainment(
     """
     items = items.select(*ITEM_COLUMNS).where(F.isnotnull("id"))
     combine = partial(_newest_version, sales.SALES_DAY)
-    state = daily.sibling("_items").ensure_like(items.withColumn("is_greatest", F.lit(True)))
+    state = daily.sibling("_items", _BY_MONTH_AND_ORDER).ensure_like(items.withColumn("is_greatest", F.lit(True)))
 
     def figures(rows: DataFrame) -> DataFrame:
         actuals = sales.daily_revenue(rows.where(F.col("is_greatest") & sales.is_sale()))

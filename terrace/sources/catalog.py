@@ -40,6 +40,10 @@ class CatalogEntry:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {unquote(entry.removeprefix(f"{PARTITION}=")) for (entry,) in listing}
 
+    def has_partition(self, name: str) -> bool:
+        """Whether there is a partition of that name, without listing the others."""
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name} {_partition(name)}").collect())
+
     def marks(self) -> dict[str, Any]:
         """The library's own table properties, decoded."""
         return {
@@ -78,7 +82,7 @@ class CatalogEntry:
         session.catalog.refreshTable(self.name)
         if self.layout is None or PARTITION in rows.columns:
             rows.write.insertInto(self.name, overwrite)
-        elif into is None and self.layout.columns:
+        elif into is None and not self.layout.is_decided_by(()):
             # Rebalancing merges small partitions and splits large ones into well-sized files.
             laid_out = rows.withColumn(PARTITION, self.layout.partition())
             laid_out.hint("rebalance", PARTITION).write.insertInto(self.name, overwrite)
@@ -102,8 +106,7 @@ class CatalogEntry:
     def drop_partitions(self, names: Collection[str]) -> None:
         """Drop those of the partitions that exist."""
         if names:
-            listed = ", ".join(f"PARTITION ({PARTITION} = {quote_text(name)})" for name in names)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {listed}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(_partition, names))}")
 
     def truncate(self) -> None:
         """Remove all rows."""
@@ -117,6 +120,10 @@ class CatalogEntry:
         self.spark.sql(f"DROP TABLE {self.name}")
 
 
+def _partition(name: str) -> str:
+    return f"PARTITION ({PARTITION} = {quote_text(name)})"
+
+
 def _without(schema: StructType, names: Collection[str]) -> StructType:
     return StructType([field for field in schema.toNullable() if field.name not in names])
 

@@ -1,89 +1,134 @@
-"""The landing folder, where stores drop files under ``feed=<feed>/store_id=<store>/``."""
+"""The landing folder, where stores drop files under ``feed=<feed>/store_id=<store>/``.
+
+Spark's file sources pass over names that start with an underscore, can't number the lines of a
+split file, and remember every path in one process. So tasks list and read the files themselves,
+through Arrow's file systems, and both give ordinary DataFrames.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PLACE = r"/feed=([^/]*)/store_id=(-?\d+)/(.+)\z"
-_STREAM_OPTIONS = {
-    "recursiveFileLookup": True,
-    # A long backlog is worked off in several batches.
-    "maxFilesPerTrigger": 200_000,
-    # By default a file that is moved in with an old modification time would be skipped.
-    "maxFileAge": "36500d",
-}
+from terrace.operators.joins import lookup
+
+_PLACE = r"(?s)(?:\A|/)feed=([^/]*)/store_id=(-?\d+)/(.+)\z"
+# The names under which Hadoop and other writers keep a file until it is complete.
+_UNFINISHED = r"(?:\A|/)(?:\.|_temporary/)|\._COPYING_\z"
+_LISTED = pa.schema({"path": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("us")})
 
 # File systems limit the length of a name, so a longer one is continued in a subfolder.
 _LONGEST_NAME = 200
 _CONTINUED = "+/+"
 
+# Spark holds no JSON value of more than 128 MiB. A record that runs on for longer is cut there and
+# spoilt, so that it is rejected like any broken one and the files beside it still load.
+_LONGEST_RECORD = 128 << 20
+_CUT_OFF = b" [cut off]"
+_READ_AHEAD = 64 << 10
+
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder on storage that all executors share. A file never changes once it has landed."""
+    """A folder on storage that all executors share. A file never changes once it has landed.
+
+    Files of lines are read in pieces of ``piece_bytes``, side by side.
+    """
 
     spark: SparkSession
     path: str
+    piece_bytes: int = 32 << 20
 
-    def stream(self) -> DataFrame:
-        """One row for each file as it arrives: ``file_path``, ``feed``, ``store_id``, ``body``.
+    def files(self) -> DataFrame:
+        """Each file's ``path`` in the folder, ``size``, ``landed_at``, ``feed``, ``store_id`` and ``file_path``.
 
-        ``file_path`` is the part below the store's folder. Files are read whole, because a target
-        sheet spans many lines and because rejected records are reported by line number.
+        ``file_path`` is the part below the store's folder. A file is ``unfinished`` if its name says
+        that it is still being written. Only the store folders are listed here; tasks list what is in them.
         """
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema(_FILE_SCHEMA)
-            .options(**_STREAM_OPTIONS)
-            .load(self.path)
-        )
+        storage, root = _open(self._qualified(self.path))
+        feeds = storage.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        stores = [entry.path for feed in feeds for entry in _entries(storage, feed, recursive=False)]
+        folders = self.spark.createDataFrame(pa.table({"path": pa.array(stores, pa.string())}))
+        spread = folders.repartition(self.spark.sparkContext.defaultParallelism)
+        listed = self._in_tasks(spread, _list_files, "path string, size bigint, landed_at timestamp_ntz")
+
         feed, store, name = (F.regexp_extract("path", _PLACE, group) for group in (1, 2, 3))
         name = F.replace(name, F.lit(_CONTINUED), F.lit(""))
-        return files.select(
-            F.when(store == "", F.col("path")).otherwise(_unescape(name)).alias("file_path"),
+        return listed.select(
+            "*",
             _unescape(feed).alias("feed"),
             store.try_cast("bigint").alias("store_id"),
-            F.col("content").cast("string").alias("body"),
+            F.when(store == "", F.col("path")).otherwise(_unescape(name)).alias("file_path"),
+            F.col("path").rlike(_UNFINISHED).alias("unfinished"),
         )
 
+    def read(self, files: DataFrame, whole: Column) -> DataFrame:
+        """Rows of :meth:`files`, once for each piece, with its ``body`` and the ``lines_before`` it.
+
+        A piece has the lines that start in its bytes. Files for which ``whole`` holds are one piece.
+        Where there are several, their lines are counted first, so no text is ever shuffled.
+        """
+        size = F.col("size")
+        step = F.when(whole & (size <= _LONGEST_RECORD), size + 1).otherwise(self.piece_bytes)
+        pieces = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)))
+        pieces = pieces.withColumn("end", F.least(F.col("start") + step, size))
+        n_bytes, largest = files.agg(F.sum(size), F.max(size)).fillna(0).first()
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, n_bytes // self.piece_bytes)
+
+        def with_bodies(rows: DataFrame) -> DataFrame:
+            schema = rows.withColumn("body", F.lit(b"")).schema
+            return self._in_tasks(rows.repartition(n_tasks), _read_pieces, schema).withColumn(
+                "body", F.col("body").cast("string")
+            )
+
+        if largest <= self.piece_bytes:
+            return with_bodies(pieces.withColumn("lines_before", F.lit(0)))
+        followed = with_bodies(pieces.where(F.col("end") < size))
+        counted = followed.select("path", F.col("end").alias("start"), F.regexp_count("body", F.lit("\n")).alias("n"))
+        so_far = counted.withColumn("lines_before", F.sum("n").over(Window.partitionBy("path").orderBy("start")))
+        return with_bodies(lookup(pieces, so_far.drop("n"), ["path", "start"]).fillna({"lines_before": 0}))
+
+    def move(self, files: DataFrame, archive: str) -> None:
+        """Move rows of :meth:`files` to their paths under ``archive``, a folder elsewhere on the same storage."""
+        self._run(files.select("path"), partial(_move_files, _open(self._qualified(archive))[1]))
+
     def deliver(self, notices: DataFrame) -> None:
-        """Land the files that ``notices`` announce and carry in their ``body``.
+        """Land the files that ``notices`` announce and carry in their ``body``; a null body is empty.
 
-        Executors write the files side by side, through Arrow's file systems, since Spark's writers
-        can't name a file. One that is already there is left alone, so a repeated notice or a
-        retried task changes nothing.
+        A file that is already there is left alone, so a repeated notice or a retried task changes nothing.
         """
-        folder = self._qualified_path()
-        storage, root = _open(folder)
-        storage.create_dir(root)
-        files = notices.where(F.col("body").isNotNull())
-        written = files.select("feed", "store_id", "file_path", "body").mapInArrow(
-            partial(_write_files, folder), "file_path string"
-        )
-        written.write.format("noop").mode("append").save()
+        self._run(notices.select("feed", "store_id", "file_path", "body").fillna({"body": ""}), _write_files)
+
+    def _in_tasks(self, rows: DataFrame, work: Callable[..., Batches], schema: object) -> DataFrame:
+        folder = self._qualified(self.path)
+        return rows.mapInArrow(lambda batches: work(*_open(folder), batches), schema)
 
-    def _qualified_path(self) -> str:
+    def _run(self, rows: DataFrame, work: Callable[..., None]) -> None:
+        done = self._in_tasks(rows, lambda *arguments: iter(work(*arguments) or ()), "nothing int")
+        done.write.format("noop").mode("append").save()
+
+    def _qualified(self, path: str) -> str:
         """Spark looks for a bare path on the cluster's default file system; Arrow must do so too."""
         default = self.spark.sql("SET fs.defaultFS").first()["value"]
-        if self.path.startswith("/") and not default.startswith("file:"):
-            return default.rstrip("/") + quote(self.path)
-        return self.path
+        if path.startswith("/") and not default.startswith("file:"):
+            return default.rstrip("/") + quote(path)
+        return path
 
 
 def _escape(name: str) -> str:
-    """``name`` as one path segment that Spark won't take for a hidden file."""
-    return re.sub(r"\A[._]|_\Z", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
+    """``name`` as one path segment that doesn't look like an unfinished file's."""
+    return re.sub(r"\A\.|_\Z", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
 
 
 def _unescape(name: Column) -> Column:
@@ -91,17 +136,62 @@ def _unescape(name: Column) -> Column:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder))
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", folder.rstrip("/")))
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _entries(storage: fs.FileSystem, entry: fs.FileInfo, recursive: bool) -> list[fs.FileInfo]:
+    """What is in a folder, or a file itself."""
+    if entry.is_file:
+        return [entry]
+    return storage.get_file_info(fs.FileSelector(entry.path, allow_not_found=True, recursive=recursive))
+
+
+def _list_files(storage: fs.FileSystem, root: str, batches: Batches) -> Batches:
+    for store in _rows(batches):
+        entries = _entries(storage, storage.get_file_info(store["path"]), recursive=True)
+        files = [(file.path[len(root) + 1 :], file.size, file.mtime_ns // 1000) for file in entries if file.is_file]
+        if files:
+            yield pa.record_batch(list(zip(*files)), _LISTED)
 
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = _open(folder)
+def _read_pieces(storage: fs.FileSystem, root: str, batches: Batches) -> Batches:
     for batch in batches:
-        for notice in batch.to_pylist():
-            name = _CONTINUED.join(re.findall(f".{{1,{_LONGEST_NAME}}}", _escape(notice["file_path"])))
-            store_folder = f"{root}/feed={_escape(notice['feed'])}/store_id={notice['store_id']}"
-            _write_file(storage, f"{store_folder}/{name or _CONTINUED}", notice["body"].encode())
-        yield batch.select(["file_path"])
+        bodies = []
+        for piece in batch.select(["path", "start", "end"]).to_pylist():
+            with storage.open_input_file(f"{root}/{piece['path']}") as file:
+                bodies.append(_lines_starting_in(file, piece["start"], piece["end"]))
+        yield batch.append_column("body", pa.array(bodies, pa.binary()))
+
+
+def _lines_starting_in(file: pa.NativeFile, start: int, end: int) -> bytes:
+    file.seek(max(start - 1, 0))
+    parts = [file.read(end - start + 1).partition(b"\n")[2] if start else file.read(end)]
+    while parts[-1] and not parts[-1].endswith(b"\n"):
+        if file.tell() - end >= _LONGEST_RECORD:
+            return b"".join([*parts, _CUT_OFF, b"\n"])
+        parts.append(b"".join(file.read(_READ_AHEAD).partition(b"\n")[:2]))
+    return b"".join(parts)
+
+
+def _move_files(archive: str, storage: fs.FileSystem, root: str, batches: Batches) -> None:
+    for file in _rows(batches):
+        source, target = f"{root}/{file['path']}", f"{archive}/{file['path']}"
+        if storage.get_file_info(target).is_file:
+            target += f".{uuid.uuid4().hex}"
+        if storage.get_file_info(source).is_file:
+            storage.create_dir(target.rpartition("/")[0])
+            storage.move(source, target)
+
+
+def _write_files(storage: fs.FileSystem, root: str, batches: Batches) -> None:
+    for notice in _rows(batches):
+        name = _CONTINUED.join(re.findall(f".{{1,{_LONGEST_NAME}}}", _escape(notice["file_path"])))
+        store_folder = f"{root}/feed={_escape(notice['feed'])}/store_id={notice['store_id']}"
+        _write_file(storage, f"{store_folder}/{name or _CONTINUED}", notice["body"].encode())
 
 
 def _write_file(storage: fs.FileSystem, path: str, content: bytes) -> None:

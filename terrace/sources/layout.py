@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,51 +16,95 @@ PARTITION = "partition_key"
 
 @dataclass(frozen=True)
 class Layout:
-    """Derives a row's partition from some of its columns.
+    """Derives a row's partition: a *section*, such as a month, and within it a bucket of its ``keys``.
 
-    The number of partitions is bounded by the calendar or by a bucket count, never by the number
+    A section is named by ``expression``, which reads ``columns``. With more than one bucket, a dot
+    and the bucket's number follow. ``buckets`` is what a new table starts with; keyed writes raise
+    the number as the table grows, and the table records it.
+
+    The number of partitions is bounded by the calendar and the bucket count, never by the number
     of rows, so lists of partitions are small enough to plan a write with.
     """
 
     columns: tuple[str, ...]
     expression: str
+    keys: tuple[str, ...] = ()
+    buckets: int = 1
 
     @classmethod
     def by_day(cls, column: str) -> Layout:
-        """One partition for each day, named ``yyyy-MM-dd``."""
+        """One section for each day, named ``yyyy-MM-dd``."""
         return cls((column,), f"CAST({quote_name(column)} AS DATE)")
 
     @classmethod
     def by_month(cls, column: str) -> Layout:
-        """One partition for each month, named ``yyyy-MM``."""
+        """One section for each month, named ``yyyy-MM``."""
         return cls((column,), f"left(CAST(CAST({quote_name(column)} AS DATE) AS STRING), 7)")
 
     @classmethod
     def by_value(cls, column: str) -> Layout:
-        """One partition for each value of a column that has few, such as a load number."""
+        """One section for each value of a column that has few, such as a load number."""
         return cls((column,), quote_name(column))
 
     @classmethod
-    def by_hash(cls, *columns: str, buckets: int) -> Layout:
-        """A fixed number of partitions, for tables whose changes don't cluster in time."""
-        return cls(columns, f"pmod(xxhash64({', '.join(map(quote_name, columns))}), {buckets})")
+    def by_hash(cls, *keys: str, buckets: int = 1) -> Layout:
+        """Buckets alone, for tables whose changes don't cluster in time."""
+        return cls((), "'all'", keys, buckets)
+
+    def bucketed(self, *keys: str, buckets: int = 1) -> Layout:
+        """The same sections, each cut by a hash of ``keys``, so that a changed key touches little of one."""
+        return replace(self, keys=keys, buckets=buckets)
 
     def partition(self) -> Column:
-        """The name of a row's partition; ``none`` where the deciding value is null."""
-        return F.expr(f"coalesce(CAST({self.expression} AS STRING), 'none')")
+        """The name of a row's partition; its section is ``none`` where the deciding value is null."""
+        return F.concat(self._section(), self._bucket())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
-        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
+        return _values(rows, self.partition())
+
+    def is_decided_by(self, keys: Collection[str]) -> bool:
+        """Whether rows that agree in ``keys`` are always in one partition."""
+        return {*self.columns, *(self.keys if self.buckets > 1 else ())} <= set(keys)
+
+    def possible(self, partitions: set[str], batch: DataFrame, keys: Collection[str]) -> set[str]:
+        """Those of ``partitions`` in which a row can have the ``keys`` of a row of ``batch``."""
+        if self.is_decided_by(keys):
+            return partitions & self.partitions_of(batch)
+        if self.buckets > 1 and set(self.keys) <= set(keys):
+            buckets = _values(batch, self._bucket())
+            return {name for name in partitions if name[name.rindex(".") :] in buckets}
+        if self.columns and set(self.columns) <= set(keys):
+            sections = _values(batch, self._section())
+            return {name for name in partitions if self._section_of(name) in sections}
+        return partitions
 
     def overlapping(self, partitions: set[str], column: str, first: date, last: date) -> set[str]:
         """Those of ``partitions`` that can hold a ``column`` from ``first`` to ``last``."""
-        if self not in (Layout.by_day(column), Layout.by_month(column)):
+        if self.bucketed() not in (Layout.by_day(column), Layout.by_month(column)):
             return partitions
         start, end = first.isoformat(), last.isoformat()
-        return {name for name in partitions if start[: len(name)] <= name <= end[: len(name)]}
+        sections = {name: self._section_of(name) for name in partitions}
+        return {name for name, part in sections.items() if start[: len(part)] <= part <= end[: len(part)]}
+
+    def _section(self) -> Column:
+        return F.expr(f"coalesce(CAST({self.expression} AS STRING), 'none')")
+
+    def _section_of(self, partition: str) -> str:
+        return partition.rpartition(".")[0] if self.buckets > 1 else partition
+
+    def _bucket(self) -> Column:
+        if self.buckets == 1:
+            return F.lit("")
+        # As texts, a key hashes the same whether a batch has it as an int or as a long.
+        number = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), self.buckets)
+        return F.concat(F.lit("."), number.cast("string"))
+
+
+def _values(rows: DataFrame, value: Column) -> set[str]:
+    return {name for (name,) in rows.select(value).distinct().collect()}
 
 
-# For tables that grow by numbered batches, one partition each. Rows that are written in any other
-# way share one more partition.
+# For tables that grow by numbered batches, one partition each, until a compaction gathers them by
+# day. Rows that are written in any other way share one more partition.
 IN_BATCHES = Layout((), "'base'")

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a file stream passes over a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -29,8 +32,8 @@ class ParquetSource:
         rows = self.spark.read.parquet(self.path)
         # A file stream takes a folder or a pattern, so a pattern lets it follow a lone file too.
         folder, _, name = self.path.rstrip("/").rpartition("/")
-        stream = self.spark.readStream.schema(rows.schema).parquet(f"{folder or '.'}/{{{name}}}")
-        return self._spread(stream, rows)
+        reader = self.spark.readStream.schema(rows.schema).options(**ANY_FILE_AGE)
+        return self._spread(reader.parquet(f"{folder or '.'}/{{{name}}}"), rows)
 
     def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

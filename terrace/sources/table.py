@@ -12,12 +12,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError
+from terrace.functions.quoting import quote_text
 from terrace.sources.catalog import CatalogEntry
 from terrace.sources.layout import PARTITION, Layout
+from terrace.sources.parquet import ANY_FILE_AGE
 
 _DRAFT, _NEXT, _PATCH, _RETIRED = "__draft", "__next", "__patch", "__retired"
 _SHADOW = "_backfill"
@@ -56,15 +58,20 @@ class Table:
         """The published rows, or only those of some partitions."""
         rows = (self._found(_NEXT) or self._entry()).scan()
         if patch := self._pending_patch():
-            kept = rows.where(~F.col(PARTITION).isin(patch.marks()[_PATCHED]))
-            rows = kept.unionByName(patch.scan(), allowMissingColumns=True)
+            rows = rows.where(~_among(patch.marks()[_PATCHED])).unionByName(patch.scan(), allowMissingColumns=True)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(sorted(partitions)))
+            rows = rows.where(_among(partitions))
         return rows.drop(PARTITION)
 
-    def stream(self) -> DataFrame:
-        """The rows of a table that is only ever appended to, as they are added."""
-        return self.spark.readStream.table(self.name).drop(PARTITION)
+    def stream(self, skipping: str | None = None) -> DataFrame:
+        """The rows of each file as it is added, but for partitions that match the pattern ``skipping``."""
+        self.recover()
+        rows = self.spark.readStream.options(**ANY_FILE_AGE).table(self.name)
+        return (rows.where(~F.col(PARTITION).rlike(skipping)) if skipping else rows).drop(PARTITION)
+
+    def stored_layout(self) -> Layout | None:
+        """The layout, with the number of buckets that the table has by now."""
+        return self._layout_by(self.marks()) if self.layout and self.layout.keys else self.layout
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions, once any unfinished publication is finished."""
@@ -111,7 +118,7 @@ class Table:
     def ensure_like(self, rows: DataFrame) -> Table:
         """Create the table with the columns of ``rows`` and no content, unless it exists."""
         if not self.exists():
-            self._entry().create(rows.schema, {})
+            self._entry().create(rows.schema, self._bucket_marks())
         return self
 
     def clone_from(self, original: Table) -> Table:
@@ -153,9 +160,14 @@ class Table:
 
     def append(self, rows: DataFrame) -> Table:
         """Add ``rows``, matching columns by name; the table gains any that it lacks."""
-        self._entry().insert(self._prepare(rows))
+        rows = self._prepare(rows)
+        CatalogEntry(self.spark, self.name, self.stored_layout()).insert(rows)
         return self
 
+    def put_partitions(self, rows: DataFrame) -> None:
+        """Store ``rows`` in the partitions that their partition column names, replacing what those held."""
+        self._entry().insert(self._prepare(rows), overwrite=True)
+
     def put_batch(self, rows: DataFrame, batch_no: int) -> None:
         """Store ``rows`` as batch ``batch_no``, replacing an earlier attempt at that batch."""
         self._entry().insert(self._prepare(rows), overwrite=True, into=str(batch_no))
@@ -166,7 +178,7 @@ class Table:
         A stored batch is never written again, as a stream on this table would read it twice.
         """
         if not self.has_had(batch_no):
-            if batch_no not in self.batches():
+            if not self.has_batch(batch_no):
                 self.put_batch(rows, batch_no)
             self._entry().set_marks({"last_batch": batch_no})
 
@@ -183,6 +195,11 @@ class Table:
             )
         return batch_no == last_batch
 
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether that batch is stored."""
+        self.recover()
+        return self.exists() and self._entry().has_partition(str(batch_no))
+
     def batches(self) -> list[int]:
         """The numbers of the stored batches, in ascending order."""
         names = self.partitions() if self.exists() else ()
@@ -199,6 +216,14 @@ class Table:
         self.recover()
         self._entry().drop_partitions([str(number) for number in numbers])
 
+    def delete(self, condition: Column) -> None:
+        """Remove the rows for which ``condition`` holds, rewriting only the partitions that have any."""
+        self.recover()
+        rows = self._entry().scan()
+        touched = {name for (name,) in rows.where(condition).select(PARTITION).distinct().collect()}
+        if touched:
+            self.replace(rows.where(_among(touched) & ~condition.eqNullSafe(True)), touched)
+
     def truncate(self) -> None:
         """Remove all rows and keep the columns and marks."""
         self.recover()
@@ -229,10 +254,19 @@ class Table:
         # The draft is listed before it is filled, so the catalog can drop what a failure leaves.
         if abandoned := self._found(_DRAFT):
             abandoned.drop()
-        draft = self._entry(_DRAFT)
+        marks = self._bucket_marks() | marks
+        draft = CatalogEntry(self.spark, self.name + _DRAFT, self._layout_by(marks))
         draft.create(rows.schema, marks)
         return draft
 
+    def _bucket_marks(self) -> dict[str, int]:
+        layout = self.stored_layout()
+        return {"buckets": layout.buckets} if layout and layout.keys else {}
+
+    def _layout_by(self, marks: dict[str, Any]) -> Layout | None:
+        layout = self.layout
+        return layout and layout.bucketed(*layout.keys, buckets=marks.get("buckets", layout.buckets))
+
     def _publish(self, content: CatalogEntry, partitions: Collection[str] | None = None) -> None:
         self.recover()
         live = self._entry()
@@ -251,5 +285,10 @@ class Table:
         self.recover()
         if live := self._found():
             return live.conform(rows)
-        self._entry().create(rows.schema, {})
+        self._entry().create(rows.schema, self._bucket_marks())
         return rows
+
+
+def _among(partitions: Collection[str]) -> Column:
+    listed = ", ".join(map(quote_text, sorted(partitions)))
+    return F.expr(f"{PARTITION} IN ({listed})" if listed else "false")

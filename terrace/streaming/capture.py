@@ -8,31 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError
-from terrace.plans.compaction import compact_by_day
+from terrace.plans.compaction import COMPACTED, compact_by_day, loose_partitions
 from terrace.plans.feed import ARRIVAL, Feed
 from terrace.session import materialize
+from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob, stop_stream
 
 Screen = Callable[[DataFrame], DataFrame]
 
-_COMPACTING = "compacting"
 
-
-def capture(feed: Feed, screen: Screen | None = None) -> StreamJob:
+def capture(feed: Feed, screen: Screen | None = None, in_turn: bool = False) -> StreamJob:
     """Follow raw from the feed's cursor and append what is new to the buffer.
 
     ``screen`` may add a ``reason`` to rows; those that get one go to the feed's quarantine instead.
     The job fails while a backfill holds the feed, and must be made anew after one has moved the
-    cursor.
+    cursor. Neither can happen ``in_turn``, that is, inside :meth:`Feed.turn`.
     """
     cursor = feed.require_running().cursor
-    raw = feed.raw.stream()
+    # Only captured rows are ever compacted, so the files that a compaction writes bring nothing new.
+    raw = feed.raw.stream(skipping=COMPACTED) if isinstance(feed.raw, Table) else feed.raw.stream()
     feed.buffer.ensure_like(raw)
     if screen:
         feed.quarantine.ensure_like(screen(raw))
 
     def store(rows: DataFrame, batch_no: int) -> None:
-        if feed.require_running().cursor != cursor:
+        if not in_turn and feed.require_running().cursor != cursor:
             raise FeedStateError(f"the cursor of feed {feed.spec.name} has moved; restart capture")
         capture_no = cursor.first_capture + batch_no
         if screen:
@@ -45,16 +45,12 @@ def capture(feed: Feed, screen: Screen | None = None) -> StreamJob:
 
 
 def compact_raw(feed: Feed) -> None:
-    """Compact the raw table of a live feed, and move the cursor past the rewritten files.
+    """Compact the raw table of a live feed. The cursor stays where it is.
 
-    Everything in raw is captured first, so nothing may be ingested until the call has returned.
-    A call that was stopped keeps the feed on hold until it is repeated.
+    The batches are listed, then captured, and only those listed are compacted. Rows that reach raw
+    after the listing, or after a call was stopped, are captured like any others.
     """
     stop_stream(feed.warehouse.spark, feed.stream_name)
-    if feed.progress().hold != _COMPACTING:
-        capture(feed).catch_up()
-        feed.buffer.mark(hold=_COMPACTING)
-    compact_by_day(feed.raw, ARRIVAL)
-    cursor = feed.new_cursor()
-    StreamJob(feed.raw.stream(), feed.checkpoint(cursor), lambda rows, batch_no: None).catch_up()
-    feed.buffer.mark(cursor=cursor, hold=None)
+    listed = loose_partitions(feed.raw)
+    capture(feed).catch_up()
+    compact_by_day(feed.raw, ARRIVAL, loose=listed)

@@ -1,66 +1,93 @@
-"""The standing job: capture new raw rows, and load whenever enough of them are waiting.
+"""The standing jobs that capture new rows and load whenever enough of them are waiting.
 
-The gate looks at the buffer after each five-minute clock slot of arrivals, not after each batch
-of the stream, so the loads don't depend on when the job ran or where it was stopped. A job that
-has fallen behind finds several loads due and applies them in one pass.
+The gate counts by the clock slots in which rows arrived, not by the batches of the stream. Rows
+that come after their slot was loaded join that load. So the loads don't depend on when a job ran
+or where it was stopped, and none waits for later rows. A job that has fallen behind finds several
+loads due and applies them in one pass.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+import logging
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.errors import FeedOnHoldError
 from terrace.functions.clock import slot_start
-from terrace.operators.gate import CAPTURE_INTERVAL, assign_loads
 from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.operators.keyed import LOAD_NO
 from terrace.plans import incremental
 from terrace.plans.feed import ARRIVAL, Feed
-from terrace.session import materialize
+from terrace.plans.shared_buffer import SharedBuffer
 from terrace.streaming.capture import Screen, capture
-from terrace.streaming.job import StreamJob
+from terrace.streaming.job import ClockJob, StreamJob
 
+log = logging.getLogger(__name__)
 
-def gated_load(feed: Feed, screen: Screen | None = None) -> StreamJob:
-    """Capture, and after each batch run the loads that have become due.
 
-    A quiet source may never pass the threshold; :func:`incremental.run_load` forces its load.
+def gated_load(feed: Feed, screen: Screen | None = None, loading: bool = True) -> ClockJob:
+    """At each tick, capture what is new and run the loads that have become due.
+
+    The job passes the ticks at which a backfill holds the feed, and goes on from the cursor and with
+    the rules that the backfill leaves. Without ``loading`` it only captures. A quiet source may never
+    pass the threshold; :func:`incremental.run_load` forces its load.
     """
-    capturing = capture(feed, screen)
+    feed.buffer.ensure_like(feed.raw.read())
 
-    def capture_and_load(rows: DataFrame, batch_no: int) -> None:
-        capturing.on_batch(rows, batch_no)
-        load_due(feed, newest_slot_complete=False)
+    def take_turn() -> None:
+        try:
+            with feed.turn():
+                capture(feed, screen, in_turn=True).catch_up()
+                if loading:
+                    load_due(feed)
+        except FeedOnHoldError as hold:
+            log.info("%s", hold)
 
-    return replace(capturing, on_batch=capture_and_load)
+    return ClockJob(feed.warehouse.spark, take_turn)
 
 
-def load_due(feed: Feed, newest_slot_complete: bool = True) -> int:
-    """Run every load that the buffered rows make due and return how many there were.
+def shared_gate(rows: DataFrame, shared: SharedBuffer, registry: Callable[[], DataFrame], checkpoint: str) -> ClockJob:
+    """At each tick, capture the new ``rows`` of many jobs and check every buffer, whether or not any came.
 
-    While rows are still streaming in, the newest slot may grow and so is left out of the count.
+    ``registry`` gives the registered jobs anew each time.
     """
+    capturing = StreamJob(rows, checkpoint, shared.create_for(rows).capture)
+
+    def check() -> None:
+        capturing.catch_up()
+        shared.load_by_ticks(registry())
+
+    return ClockJob(rows.sparkSession, check)
+
+
+def load_due(feed: Feed) -> int:
+    """Run every load that the buffered rows make due and return how many new ones there were."""
     waiting, claim = incremental.next_load(feed)
-    if waiting.count() <= feed.spec.threshold:
-        return 0
-    waiting = waiting.withColumn("_slot", slot_start(F.col(ARRIVAL), CAPTURE_INTERVAL))
-    slots = waiting.groupBy("_slot").count()
-    if not newest_slot_complete:
-        slots = slots.where(F.col("_slot") < slots.agg(F.max("_slot")).scalar())
-    slots = materialize(assign_loads(slots, [], ["_slot"], "count", feed.spec.threshold))
-
-    filling = F.when(F.col("fills"), F.col("_slot"))
-    slot_count, due, last_slot = slots.agg(F.count("*"), F.count(filling), F.max(filling)).first()
-    if due:
-        done = claim.first_load - 1
-        numbers = slots.where(F.col(LOAD_NO) <= due).select(
-            "_slot", (F.col(LOAD_NO) + done).alias(LOAD_NO)
-        )
-        numbers = broadcast_if_few(numbers, slot_count)
-        documents = lookup(waiting, numbers, ["_slot"], "inner").drop("_slot")
-        claim = replace(claim, last_load=done + due, arrived_before=str(last_slot + CAPTURE_INTERVAL))
+    loaded, spec = incremental.Claim.of(feed.staging), feed.spec
+    waiting = waiting.withColumn("_slot", slot_start(F.col(ARRIVAL), spec.slot))
+
+    # The calendar bounds the slots: a year's backlog has some 100,000.
+    numbers, filling, level, last_load = {}, [], 0, loaded.last_load
+    for slot, size in sorted(waiting.groupBy("_slot").count().collect()):
+        if str(slot) < (loaded.arrived_before or ""):
+            numbers[slot] = last_load
+            continue
+        filling.append(slot)
+        level += size
+        if level > spec.threshold:
+            last_load += 1
+            numbers |= dict.fromkeys(filling, last_load)
+            filling, level = [], 0
+
+    if numbers:
+        table = pa.table({"_slot": list(numbers), LOAD_NO: list(numbers.values())})
+        slots = waiting.sparkSession.createDataFrame(table, f"_slot timestamp_ntz, {LOAD_NO} bigint")
+        documents = lookup(waiting, broadcast_if_few(slots, len(numbers)), ["_slot"], "inner").drop("_slot")
+        end = max(str(max(numbers) + spec.slot), loaded.arrived_before or "")
+        claim = claim._replace(first_load=min(numbers.values()), last_load=last_load, arrived_before=end)
         incremental.extract_claimed(feed, documents, claim)
         incremental.complete_load(feed)
-    return due
+    return last_load - loaded.last_load

@@ -13,46 +13,78 @@ from terrace.plans.feed import ARRIVAL
 from terrace.plans.spec import FeedSpec
 from terrace.session import materialize
 from terrace.sources.landing import LandingFolder
-from terrace.sources.layout import IN_BATCHES
+from terrace.sources.layout import IN_BATCHES, PARTITION
 from terrace.sources.warehouse import Warehouse
-from terrace.streaming.job import StreamJob
+from terrace.streaming.job import ClockJob
+
+_RAW = "file_path string, feed string, store_id bigint, line_no bigint, src string, loaded_at timestamp_ntz"
 
 
 class Ingest:
     """Loads one landing folder into the raw tables of some feeds, each file exactly once.
 
     Nothing is thrown away: records that aren't strict JSON objects go to ``quarantine``, and the
-    documents of feeds that weren't named go to ``unrouted``.
+    documents of feeds that weren't named go to ``unrouted``. The table ``files`` has each batch's
+    files and is written first, so a batch that was stopped is read again from just the same ones.
+    With an ``archive`` folder, ingested files are moved there and need not be listed again.
     """
 
-    def __init__(self, landing: LandingFolder, warehouse: Warehouse, specs: Sequence[FeedSpec]):
+    def __init__(
+        self, landing: LandingFolder, warehouse: Warehouse, specs: Sequence[FeedSpec], archive: str | None = None
+    ):
         self.landing = landing
+        self.archive = archive
         self.whole_file_feeds = [spec.name for spec in specs if spec.whole_file]
-        self.checkpoint = warehouse.checkpoint("ingest")
+        self.files = warehouse.raw("landing_files", IN_BATCHES)
         self.raw = {spec.name: warehouse.raw(spec.name, IN_BATCHES) for spec in specs}
         self.unrouted = warehouse.raw("landing_unrouted", IN_BATCHES)
         self.quarantine = warehouse.raw("landing_quarantine", IN_BATCHES)
+        self._routed = warehouse.raw("landing_routed_temp", IN_BATCHES)
 
-    def job(self) -> StreamJob:
-        """The stream of arriving files; the tables are created now if they don't exist."""
-        files = self.landing.stream()
-        shape = self._records(files).drop("readable")
+    def job(self) -> ClockJob:
+        """The job that takes new files at each tick; the tables are created now if they don't exist."""
+        shape = self.landing.spark.createDataFrame([], _RAW)
         for table in (*self.raw.values(), self.unrouted, self.quarantine):
             table.ensure_like(shape)
-        return StreamJob(files, self.checkpoint, self._store)
-
-    def _records(self, files: DataFrame) -> DataFrame:
-        # Landed files come in any size; the rebalance evens out the parsing and the files of raw.
-        lines = split_records(files, self.whole_file_feeds).hint("rebalance")
-        return judge_records(lines).withColumn(ARRIVAL, utc_now())
-
-    def _store(self, files: DataFrame, batch_no: int) -> None:
-        records = materialize(self._records(files))
-        readable, feed = F.col("readable"), F.col("feed")
-        routes = {table: readable & (feed == name) for name, table in self.raw.items()}
-        routes[self.unrouted] = readable & ~feed.isin(list(self.raw))
-        routes[self.quarantine] = ~readable
-        counts = records.agg(*map(F.count_if, routes.values())).first()
-        for (table, belongs), count in zip(routes.items(), counts):
-            if count:
-                table.append_once(records.where(belongs).drop("readable"), batch_no)
+        return ClockJob(self.landing.spark, self._take_new_files)
+
+    def file_states(self) -> DataFrame:
+        """Every file that has landed, and whether it is ``ingested``. This changes nothing."""
+        listed = self.landing.files().withColumn("ingested", F.lit(False))
+        if not self.files.exists():
+            return listed
+        ingested = self.files.read(self.files.partitions() - {str(self._next_batch())})
+        waiting = listed.join(ingested, "path", "left_anti")
+        return waiting.unionByName(ingested.drop(ARRIVAL).withColumn("ingested", F.lit(True)))
+
+    def _next_batch(self) -> int:
+        return self.files.marks().get("ingested_batches", 0)
+
+    def _take_new_files(self) -> None:
+        if self.files.has_batch(self._next_batch()):
+            self._store(self._next_batch())
+        listed = self.landing.files().where("NOT unfinished").withColumn(ARRIVAL, utc_now())
+        known = self.files.ensure_like(listed).read().select("path", F.lit(True).alias("known"))
+        listed = materialize(listed.join(known, "path", "left"))
+        new = listed.where(F.isnull("known")).drop("known")
+        if not new.isEmpty():
+            self.files.put_batch(new, self._next_batch())
+            self._store(self._next_batch())
+        if self.archive:
+            self.landing.move(listed, self.archive)
+
+    def _store(self, batch_no: int) -> None:
+        """Read and judge a batch's files once, into one partition for each table that gets rows."""
+        pieces = self.landing.read(self.files.read_batches([batch_no]), F.col("feed").isin(self.whole_file_feeds))
+        lines = split_records(pieces, self.whole_file_feeds).withColumn("line_no", F.expr("line_no + lines_before"))
+        tables = {table.name: table for table in (*self.raw.values(), self.unrouted, self.quarantine)}
+        route = F.when(~F.col("readable"), self.quarantine.name)
+        for feed, table in self.raw.items():
+            route = route.when(F.col("feed") == feed, table.name)
+
+        records = judge_records(lines.select(*self.unrouted.read().columns)).where(F.isnotnull("readable"))
+        self._routed.replace(records.withColumn(PARTITION, route.otherwise(self.unrouted.name)).drop("readable"))
+        for name in sorted(self._routed.partitions()):
+            tables[name].append_once(self._routed.read([name]), batch_no)
+        self.files.mark(ingested_batches=batch_no + 1)
+        self._routed.drop()

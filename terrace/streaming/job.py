@@ -1,7 +1,8 @@
-"""A stream together with what is done to each of its batches."""
+"""Jobs that can run for good or catch up once: on each batch of a stream, or on the clock."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from terrace.errors import TerraceError
 from terrace.operators.gate import CAPTURE_INTERVAL
+from terrace.session import scratch_folder
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -42,6 +45,40 @@ class StreamJob:
         return writer.start(queryName=self.name, checkpointLocation=self.checkpoint)
 
 
+@dataclass(frozen=True)
+class ClockJob:
+    """A job that runs at each tick of the clock, also while nothing arrives.
+
+    ``on_tick`` works from stored state alone, so the job needs no checkpoint of its own to go on.
+    """
+
+    spark: SparkSession
+    on_tick: Callable[[], object]
+
+    def start(self, every: timedelta = CAPTURE_INTERVAL) -> StreamingQuery:
+        """Run now and at each whole multiple of the interval, until the query is stopped."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return StreamJob(ticks, scratch_folder(self.spark), lambda *_: self.on_tick()).start(every)
+
+    def catch_up(self) -> None:
+        """Run once."""
+        self.on_tick()
+
+
+def await_tick(query: StreamingQuery) -> None:
+    """Wait until a started :class:`ClockJob` has been through a whole tick that began after this call."""
+
+    def ticks_done() -> int:
+        progress = query.lastProgress
+        return progress.batchId + 1 if progress else 0
+
+    wanted = ticks_done() + 2
+    while ticks_done() < wanted:
+        if not query.isActive:
+            raise query.exception() or TerraceError("the job was stopped")
+        time.sleep(0.05)
+
+
 def stop_stream(spark: SparkSession, name: str) -> None:
     """Stop the session's streaming query of that name, if there is one."""
     for query in spark.streams.active:

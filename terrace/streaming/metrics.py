@@ -13,6 +13,7 @@ from terrace.functions.json_values import Step
 from terrace.operators.documents import DOCUMENT, SOURCE, is_readable, parse_documents
 from terrace.operators.gate import CAPTURE_INTERVAL
 from terrace.plans import keyed_writes
+from terrace.sources.layout import Layout
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob
 from terrace.streaming.state import fold
@@ -39,7 +40,8 @@ def capture_metrics(
         (~is_readable()).cast("int").alias("unreadable"),
         DOCUMENT.at(*array).length().alias("item_count"),
     )
-    by_store = metrics.sibling("_by_store").ensure_like(_sum_by_store(arrivals))
+    by_store = metrics.sibling("_by_store", Layout.by_day("slot_start").bucketed(*_SLOT))
+    by_store.ensure_like(_sum_by_store(arrivals))
     metrics.ensure_like(_sum_by_slot(by_store.read()))
 
     def count(batch: DataFrame, batch_no: int) -> None:

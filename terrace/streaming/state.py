@@ -1,7 +1,7 @@
 """Keyed state for streams whose rows may come in any order and however late.
 
-Such state can never expire, so it lives in a partitioned table, which a batch rewrites only in
-part and which analysts can read, rather than in Spark's state store.
+Such state can never expire, so it lives in a table that analysts can read, rather than in Spark's
+state store. Lay the table out by its key: a batch then reads and rewrites only its keys' buckets.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def fold(state: Table, batch: DataFrame, keys: Sequence[str], combine: Change, b
     batch = materialize(batch)
     known = materialize(read_keys(state, batch, keys))
     combined = materialize(combine(known.unionByName(batch, allowMissingColumns=True)))
-    touched = state.layout.partitions_of(known.unionByName(combined)) if state.layout else None
+    touched = state.stored_layout().partitions_of(known.unionByName(combined)) if state.layout else None
     rewrite(state, touched, lambda rows: replace_keys(rows, batch, keys, combined), last_batch=batch_no)
     return combined
 

@@ -25,6 +25,8 @@ from terrace.sources.table import Table
 
 def data_folder(name: str) -> str:
     """One of the data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -96,6 +98,12 @@ def files_of(table: Table, *partitions: str) -> set[tuple]:
     return set(bag(rows, "_metadata.file_name", "_metadata.file_modification_time"))
 
 
+def rewritten_share(table: Table, files_before: set[tuple]) -> float:
+    """The share of a table's rows that lie in other files than those it had before."""
+    rows = bag(table.read(), "_metadata.file_name", "_metadata.file_modification_time")
+    return sum(count for file, count in rows.items() if file not in files_before) / rows.total()
+
+
 def at(text: str) -> datetime:
     """A time in 2024, written without the year."""
     return datetime.fromisoformat(f"2024-{text}")

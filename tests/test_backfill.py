@@ -2,10 +2,11 @@
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
-from terrace.errors import FeedStateError, ReconciliationError
+from terrace.errors import FeedStateError, ReconciliationError, TerraceError
 from terrace.jobs.backfills import orders_backfill, staging_promote_checked
 from terrace.operators.mapping import from_document
 from terrace.plans import backfill
@@ -16,6 +17,8 @@ from terrace.plans.incremental import run_load
 from terrace.plans.registry import due_event, first_event
 from terrace.retail.feeds import ORDERS
 from terrace.streaming.capture import capture, compact_raw
+from terrace.streaming.gated_load import gated_load
+from terrace.streaming.job import await_tick
 from tests.orders import ITEMS, document, item, raw_rows
 from tests.support import bag, files_of, frame, stopped_after
 
@@ -50,6 +53,9 @@ def test_a_repeated_bootstrap_gives_the_same_tables(feed):
     assert buffered(feed) == [3]
     events = [due_event(Feed(feed.warehouse, replace(ORDERS, threshold=n))) for n in (1, 0)]
     assert events == [None, first_event("orders", "prod")]
+    feed.registry.replace(feed.registry.read().selectExpr("etl_name", "string(NULL) AS run_input"))
+    with pytest.raises(TerraceError, match="job orders is due"):
+        due_event(Feed(feed.warehouse, replace(ORDERS, threshold=0)))
 
 
 def test_a_backfill_by_run_events_holds_the_feed_and_leaves_no_gap(feed):
@@ -88,9 +94,8 @@ def test_a_refused_backfill_changes_nothing(feed):
 def test_a_stopped_promotion_keeps_the_hold_until_it_is_finished(feed):
     send(feed, 3, "1", "07-06")
     capture(feed).catch_up()
-    newest_only = Feed(feed.warehouse, replace(ORDERS, rebuild_newest_only=True))
     with stopped_after("rename", feed.staging):
-        backfill.run_backfill(newest_only, checked=False)
+        backfill.run_backfill(feed, checked=False)
     for held_back in (run_load, backfill.abandon):
         with pytest.raises(FeedStateError):
             held_back(feed)
@@ -117,13 +122,50 @@ def test_a_rebuild_that_differs_only_in_recent_days_is_promoted(spark, tmp_path)
     assert bag(staging_promote_checked(spark, str(tmp_path)), "order_count", "promoted") == bag([(3, True)])
 
 
-def test_compacted_raw_files_are_not_captured_again(feed):
+@pytest.mark.parametrize(("command", "suffix"), [("insert", "_compacted__draft"), ("rename", "_compacted")])
+def test_rows_that_arrive_during_a_stopped_compaction_are_captured_once(feed, command, suffix):
     send(feed, 3, "3", "07-06")
-    with stopped_after("rename", feed.raw):
+    with stopped_after(command, feed.raw, suffix):
         compact_raw(feed)
-    with pytest.raises(FeedStateError):
-        capture(feed)
-    compact_raw(feed)
     send(feed, 4, "4", "07-07")
+    compact_raw(feed)
+    assert feed.raw.partitions() == {"2024-07-10"}
+    send(feed, 5, "5", "07-08")
     capture(feed).catch_up()
-    assert buffered(feed) == [3, 4]
+    assert buffered(feed) == [3, 4, 5]
+    assert feed.raw.read().count() == 5
+
+
+def test_a_checked_backfill_passes_after_loads_and_revives_nothing(spark, feed):
+    redelivered = document("1", "07-02", "again")
+    loads = [
+        [redelivered, document("two", "07-01", "v1"), document("two", "07-02", "v2"), document("late", "07-03", "new")],
+        [redelivered, document("late", "07-01", "old"), document("recent", "07-20", "z")],
+    ]
+    for load_no, documents in enumerate(loads, 1):
+        feed.raw.append(raw_rows(spark, *documents, first_id=10 * load_no))
+        capture(feed).catch_up()
+        run_load(feed)
+    staged = bag(feed.staging.read())
+
+    backfill.run_backfill(Feed(feed.warehouse, WITH_COUPON))
+    assert bag(feed.staging.read().drop("coupon")) == staged
+    assert bag(feed.staging.read(), "sku", "load_no", "coupon") == bag(
+        (sku, load_no, None) for sku, load_no in {"b": None, "v1": 1, "v2": 1, "again": 2, "old": 2, "z": 2}.items()
+    )
+
+
+def test_the_standing_job_waits_out_a_backfill_and_takes_its_rule_up(spark, feed):
+    standing = gated_load(Feed(feed.warehouse, replace(ORDERS, threshold=0))).start(timedelta(milliseconds=200))
+    with_rule = Feed(feed.warehouse, replace(ORDERS, enabled_rules=("tidy_status",)))
+    try:
+        backfill.rebuild_history(with_rule)
+        feed.raw.append(raw_rows(spark, document("3", "07-06", "c", status=" PAID "), first_id=3))
+        await_tick(standing)
+        assert buffered(feed) == [] and feed.staging.read().count() == 2
+        backfill.complete_backfill(with_rule)
+        await_tick(standing)
+    finally:
+        standing.stop()
+    assert bag(feed.staging.read(), "raw_id", "status") == bag([(1, "paid"), (2, "paid"), (3, "paid")])
+    assert feed.history.read().count() == 3

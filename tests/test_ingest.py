@@ -7,11 +7,15 @@ import uuid
 import pytest
 
 from terrace.cli import main
+from terrace.functions.clock import time_literal
 from terrace.plans.feed import Feed
+from terrace.plans.incremental import run_load
 from terrace.plans.registry import first_event
+from terrace.plans.status import feed_lag
 from terrace.retail.feeds import FEEDS, ORDERS
 from terrace.sources.landing import LandingFolder
 from terrace.sources.warehouse import Warehouse
+from terrace.streaming.capture import capture
 from terrace.streaming.ingest import Ingest
 from tests.orders import document, raw_rows
 from tests.support import bag, frame, stopped_after
@@ -22,7 +26,7 @@ NOTICES = "file_path string, feed string, store_id bigint, body string"
 def drop_file(folder, name, content):
     path = folder / "feed=orders" / "store_id=7" / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(content)
+    path.write_bytes(content.encode())
     return path
 
 
@@ -58,6 +62,66 @@ def test_each_file_is_loaded_once_and_nothing_is_thrown_away(spark, warehouse, t
     assert bag(ingest.unrouted.read(), "feed", "store_id") == bag([("odd feed", 1), ("", None)])
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 64])
+def test_a_file_read_in_pieces_keeps_its_lines_and_their_numbers(spark, warehouse, tmp_path, piece_bytes):
+    lines = [json.dumps({"é": "x" * (n * n % 150)}, ensure_ascii=False) if n % 4 else "" for n in range(22)]
+    drop_file(tmp_path, "large.json", "\r\n".join(lines[:9]) + "\n" + "\n".join(lines[9:]))
+    ingest = Ingest(LandingFolder(spark, str(tmp_path), piece_bytes), warehouse, FEEDS)
+    ingest.job().catch_up()
+    assert bag(ingest.raw["orders"].read(), "line_no", "src") == bag(row for row in enumerate(lines, 1) if row[1])
+    assert ingest.quarantine.read().isEmpty()
+
+
+def test_a_record_that_spark_cannot_hold_is_rejected_alone(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("terrace.sources.landing._LONGEST_RECORD", 1000)
+    drop_file(tmp_path, "endless.json", "{}\n{}" + " " * 200_000 + "\n{}")
+    ingest = Ingest(LandingFolder(spark, str(tmp_path), piece_bytes=50_000), warehouse, FEEDS)
+    ingest.job().catch_up()
+    assert bag(ingest.raw["orders"].read(), "line_no") == bag([(1,), (3,)])
+    assert bag(ingest.quarantine.read(), "line_no") == bag([(2,)])
+
+
+def test_files_written_directly_are_loaded_and_archived_unless_unfinished(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    ingest = Ingest(LandingFolder(spark, str(landing)), warehouse, FEEDS, archive=str(tmp_path / "archive"))
+    for _ in range(2):
+        for name in ("_b.json", "_day/[c]*.json", ".partial", "d.json._COPYING_"):
+            drop_file(landing, name, "{}")
+        ingest.job().catch_up()
+
+    assert bag(ingest.raw["orders"].read(), "file_path") == bag([("_b.json",), ("_day/[c]*.json",)])
+    assert bag(ingest.file_states().where("NOT ingested"), "file_path") == bag([(".partial",), ("d.json._COPYING_",)])
+    assert ingest.landing.files().count() == 2
+    assert (tmp_path / "archive" / "feed=orders" / "store_id=7" / "_b.json").read_text() == "{}"
+
+
+def test_the_lag_report_shows_a_gap_at_each_step(spark, warehouse, tmp_path):
+    ingest, feeds = Ingest(LandingFolder(spark, str(tmp_path)), warehouse, FEEDS), [Feed(warehouse, f) for f in FEEDS]
+
+    def land(second, content):
+        os.utime(drop_file(tmp_path, f"{second}.json", content), (second, second))
+
+    for second, content in {10: document("1", "07-01", "a") + "\n{}", 20: "{}", 30: "{}\n{}\n{}", 35: ""}.items():
+        land(second, content)
+        ingest.job().catch_up()
+        capture(feeds[0]).catch_up()
+        if second == 10:
+            run_load(feeds[0])
+    # Stands for a capture that lost its rows, though the cursor has passed them.
+    feeds[0].buffer.drop_batches([1])
+    land(5, "{}")
+
+    report = feed_lag(ingest, feeds, now=time_literal("1970-01-01 00:01:00"))
+    assert bag(report.drop("oldest_landed_at")) == bag(
+        [
+            ("orders", "ingest", 4, 1, 55),
+            ("orders", "capture", 5, 1, 40),
+            ("orders", "load", 2, 3, 30),
+            *(("targets", step, 0, 0, None) for step in ("ingest", "capture", "load")),
+        ]
+    )
+
+
 def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path / "hourly"), suffix=f"_{uuid.uuid4().hex}")
     place = ["--root", warehouse.root, "--suffix", warehouse.suffix]
@@ -76,11 +140,18 @@ def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
         [("b", "first"), ("c", "second")]
     )
 
-    capsys.readouterr()
+    assert main(["backfill", "orders", "--rules", "tidy_status", *place]) == 0
+    assert Feed(warehouse, ORDERS).live_spec().enabled_rules == ("tidy_status",)
+    for command in ("replay orders", "compact-table raw landing_files", f"lag --landing {tmp_path}/landing"):
+        assert main([*command.split(), *place]) == 0
+    assert "|orders|load|3|0|" in capsys.readouterr().out.replace(" ", "")
+
     assert main(["task", "orders", "--event", json.dumps(first_event("orders", "prod")), *place]) == 0
     assert json.loads(capsys.readouterr().out)["task"] == "extract_validation"
     assert main(["status", "orders", *place]) == 0
     assert "|history|3|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["withdraw", "orders", "--load", "1", *place]) == 1
+    assert "unfinished" in capsys.readouterr().err
 
     for command in ("bootstrap", "capture --once", "follow --once", "due", "compact", "abandon"):
         assert main([*command.split(), "orders", "--stage", "dev", *place]) == 0

@@ -9,7 +9,7 @@ from terrace.operators import keyed
 from terrace.plans import keyed_writes
 from terrace.sources.layout import Layout
 from terrace.streaming.state import fold
-from tests.support import bag, files_of, frame, stopped_after
+from tests.support import bag, files_of, frame, rewritten_share, stopped_after
 
 PAIRS = "k string, v int"
 DATED = "k string, day date, v int"
@@ -79,6 +79,33 @@ def test_only_touched_partitions_are_rewritten(spark, monthly):
     assert files_of(monthly, *untouched) == before
 
 
+@pytest.mark.parametrize("layout", [None, Layout.by_month("day")], ids=["rewritten whole", "patched"])
+def test_outcomes_are_those_of_the_last_merge_however_it_was_written(spark, warehouse, layout):
+    table = warehouse.analytics("rows", layout).replace(frame(spark, STORED, DATED))
+    for source in ([("a", 8), ("e", 8)], [("b", 9), ("f", 9)]):
+        keyed_writes.merge(table, frame(spark, source, PAIRS), ["k"], ["v"], stamped=True)
+    outcomes = dict(keyed_writes.with_merge_outcome(table).select("k", "outcome").collect())
+    assert outcomes == {**dict.fromkeys(["a", "c", "d", "e", None], "kept"), "b": "updated", "f": "inserted"}
+
+
+def test_a_grown_table_gets_buckets_and_scattered_corrections_then_rewrite_little(spark, warehouse, monkeypatch):
+    def rows(keys, value):
+        return keys.selectExpr("string(id) AS k", "make_date(2024, 1 + id % 3, 1) AS day", f"{value} AS v")
+
+    monkeypatch.setattr(keyed_writes, "KEYS_PER_PARTITION", 200)
+    table = warehouse.analytics("rows", Layout.by_month("day").bucketed("k")).replace(rows(spark.range(3000), 0))
+    keyed_writes.replace_keys(table, rows(spark.range(3), 1), ["k"])
+    assert table.stored_layout().buckets == 16
+
+    before = files_of(table)
+    moved = frame(spark, [("7", APRIL, 2)], DATED)
+    keyed_writes.replace_keys(table, rows(spark.range(1000, 1006), 2).union(moved), ["k"])
+    assert rewritten_share(table, before) < 0.2
+    assert bag(table.read(), "v") == {(0,): 2990, (1,): 3, (2,): 7}
+    assert keyed_writes.read_range(table, "day", date(2024, 2, 1), FEBRUARY).count() == 999
+    assert bag(keyed_writes.read_keys(table.append(moved), moved, ["k"])) == bag([("7", APRIL, 2)] * 2)
+
+
 def test_keys_may_be_named_differently_in_the_batch(spark, monthly):
     batch = frame(spark, [("b",), ("b",), ("unknown",), (None,)], "parent string")
     for _ in range(2):

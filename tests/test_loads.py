@@ -5,15 +5,16 @@ from dataclasses import replace
 import pytest
 
 from terrace.errors import FeedStateError, ValidationError
-from terrace.plans import incremental
+from terrace.plans import backfill, incremental
 from terrace.plans.audit import logged_results
 from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.registry import first_event
-from terrace.plans.shared_buffer import load_due_jobs
+from terrace.plans.repairs import replay_unreadable, withdraw_load
+from terrace.plans.shared_buffer import SharedBuffer
 from terrace.plans.typed_loads import TypedLoads
 from terrace.retail.feeds import ORDERS
-from terrace.sources.layout import IN_BATCHES
+from terrace.streaming.capture import capture
 from tests.orders import ITEMS, document, item, raw_rows
 from tests.support import at, bag, files_of, frame, stopped_after
 
@@ -39,7 +40,12 @@ def assert_loaded(feed):
 
 @pytest.mark.parametrize(
     ("command", "table", "suffix"),
-    [("insert", "history", ""), ("rename", "staging", "__draft"), ("drop_partitions", "buffer", "")],
+    [
+        ("insert", "history", ""),
+        ("insert", "staging", "__draft"),
+        ("rename", "staging", "__draft"),
+        ("drop_partitions", "buffer", ""),
+    ],
 )
 def test_a_stopped_load_can_be_started_again(feed, command, table, suffix):
     with stopped_after(command, getattr(feed, table), suffix):
@@ -47,6 +53,7 @@ def test_a_stopped_load_can_be_started_again(feed, command, table, suffix):
     incremental.run_load(feed)
     assert_loaded(feed)
     assert feed.buffer.read().isEmpty()
+    assert set(bag(logged_results(feed.audit_log), "load_no", "suite", "name").values()) == {1}
 
 
 def test_each_task_runs_in_a_session_of_its_own_and_may_be_repeated(spark, feed):
@@ -60,7 +67,7 @@ def test_each_task_runs_in_a_session_of_its_own_and_may_be_repeated(spark, feed)
     assert tasks == ["extract", "extract_validation", "transform", "transform_validation", "load"]
     assert_loaded(feed)
     failures = logged_results(feed.audit_log).where("NOT success")
-    assert set(bag(failures, "load_no", "suite", "name", "failed")) == {(1, "extract", "id_present", 1)}
+    assert bag(failures, "load_no", "suite", "name", "failed") == bag([(1, "extract", "id_present", 1)])
 
 
 def test_rows_captured_during_a_load_stay_in_the_buffer(spark, feed):
@@ -77,7 +84,8 @@ def test_history_is_compacted_only_between_loads(feed):
         incremental.compact_history(feed)
     incremental.complete_load(feed)
     incremental.compact_history(feed)
-    assert feed.history.partitions() == {"2024-07-10"}
+    assert feed.history.partitions() == feed.taken.partitions() == {"2024-07-10"}
+    assert feed.audit_log.batches() == [] and feed.audit_log.read().count() == 2
     assert_loaded(feed)
 
 
@@ -103,39 +111,108 @@ def test_a_withdrawn_load_leaves_no_trace(spark, warehouse):
     held = {None: ["a", "d", None], 1: ["b", None], 2: ["a", "b", "c", "d", None], 3: ["d"]}
     rows = frame(spark, [item(i, "06-01", load_no=n) for n, ids in held.items() for i in ids], ITEMS)
     loads = TypedLoads(warehouse, ORDERS)
-    loads.rebuild(rows.where("load_no IS NULL").drop("load_no"), rows.where("load_no > 0"))
+    loads.start(rows.where("load_no IS NULL").drop("load_no"))
+    loads.queue.replace(rows.where("load_no > 0"))
+    loads.run()
     with stopped_after("rename", loads.staging):
         loads.withdraw(2)
     loads.withdraw(2)
     assert loads.history.batches() == [1, 3]
-    assert bag(loads.staging.read(), "id", "load_no", "restored") == bag(
-        [("a", None, True), ("b", 1, True), ("d", 3, None), (None, None, None), (None, 1, None)]
+    assert bag(loads.staging.read(), "id", "load_no", "restored_by") == bag(
+        [("a", None, 2), ("b", 1, 2), ("d", 3, None), (None, None, None), (None, 1, None)]
     )
 
 
-def test_no_load_is_withdrawn_if_what_it_replaced_is_gone(spark, warehouse):
-    rows = frame(spark, [item("a", "06-01")], ITEMS)
-    loads = TypedLoads(warehouse, ORDERS)
-    loads.start(rows.drop("load_no"))
-    loads.queue.replace(rows)
-    loads.run()
-    with pytest.raises(FeedStateError):
-        loads.withdraw(1)
-    assert bag(loads.staging.read(), "id", "load_no") == bag([("a", 1)])
-
-
-def test_due_jobs_are_loaded_once_though_the_run_is_stopped_and_repeated(spark, warehouse):
-    sizes = {"due": 3, "waits": 2, "unregistered": 3}
-    rows = [(name, at("07-01"), '{"payload": [1, null]}') for name in sizes for _ in range(sizes[name])]
-    buffer, history = warehouse.processed("buffer"), warehouse.processed("history", IN_BATCHES)
-    buffer.replace(frame(spark, rows, "etl_name string, captured_at timestamp_ntz, src string"))
-    registry = frame(spark, [("due", None), ("waits", None)], "etl_name string, run_input string")
-
-    with stopped_after("insert", history):
-        load_due_jobs(buffer, history, registry, threshold=2)
-    assert bag(load_due_jobs(buffer, history, registry, threshold=2)) == bag([("due", 3)])
-    files = files_of(buffer) | files_of(history)
-    assert load_due_jobs(buffer, history, registry, threshold=2).isEmpty()
-    assert files_of(buffer) | files_of(history) == files
-    assert bag(history.read(), "etl_name", "element_json") == bag([("due", "1"), ("due", "null")] * 3)
-    assert buffer.read().count() == 5
+def load_documents(feed, first_id, *documents):
+    feed.raw.append(raw_rows(feed.warehouse.spark, *documents, first_id=first_id))
+    capture(feed).catch_up()
+    incremental.run_load(feed)
+
+
+def test_a_feeds_own_load_is_withdrawn_and_stays_so_after_a_backfill(spark, warehouse):
+    feed = Feed(warehouse, ORDERS)
+    feed.raw.create_like(raw_rows(spark))
+    feed.adopt_staging(frame(spark, [item("a", "06-01", "adopted")], ITEMS).drop("load_no"))
+    for load_no, ids in {1: "b", 2: ["a", "b", "c", "d", None], 3: "d"}.items():
+        load_documents(feed, 10 * load_no, *(document(key, f"07-0{3 * load_no}", f"load {load_no}") for key in ids))
+    incremental.compact_history(feed)
+    with stopped_after("rename", feed.staging, "__draft"):
+        withdraw_load(feed, 2)
+
+    for step in (lambda: withdraw_load(feed, 2), lambda: backfill.run_backfill(feed)):
+        step()
+        assert bag(feed.staging.read(), "id", "sku") == bag([("a", "adopted"), ("b", "load 1"), ("d", "load 3")])
+        assert bag(feed.history.read(), "load_no") == bag([(1,), (3,)])
+
+
+def test_repaired_documents_join_their_own_load_once(spark, warehouse):
+    def with_trailing_comma(order_id):
+        return document(order_id, "07-01", "repaired")[:-1] + ",}"
+
+    # The broken documents are made up for the test.
+    feed = Feed(warehouse, replace(ORDERS, set_aside_unreadable=True))
+    load_documents(feed, 10, document("replaces", "07-01", "earlier"))
+    broken = map(with_trailing_comma, ("replaces", "joins", "superseded", None))
+    load_documents(feed, 20, document("joins", "07-01", "same load"), *broken, '{"id": "cut')
+    load_documents(feed, 30, document("superseded", "07-09", "later"))
+    with stopped_after("rename", feed.staging, "__draft"):
+        replay_unreadable(feed)
+    assert feed.unreadable.read().count() == 5
+
+    staged = [("replaces", "repaired"), ("joins", "repaired"), ("joins", "same load"), (None, "repaired")]
+    for step in (replay_unreadable, replay_unreadable, backfill.run_backfill):
+        step(feed)
+        assert bag(feed.staging.read(), "id", "sku") == bag([*staged, ("superseded", "later")])
+        assert (feed.history.read().count(), bag(feed.unreadable.read(), "raw_id")) == (7, bag([(25,)]))
+
+
+def captured(spark, **minutes):
+    rows = [(name, at(f"07-01 00:{time}"), '{"payload": [1, null]}') for name in minutes for time in minutes[name]]
+    return frame(spark, rows, "etl_name string, captured_at timestamp_ntz, src string")
+
+
+def registered(spark, *names):
+    return frame(spark, [(name, None) for name in names], "etl_name string, run_input string")
+
+
+def test_due_jobs_are_loaded_once_and_other_buffers_are_left_alone(spark, warehouse):
+    shared, registry = SharedBuffer(warehouse, threshold=2, buckets=64), registered(spark, "due", "waits")
+    shared.capture(captured(spark, due=["00"] * 3, waits=["00"] * 2, unregistered=["00"] * 3), 0)
+    before = files_of(shared.buffer)
+    with stopped_after("insert", shared.loads):
+        shared.load_due(registry)
+    shared.load_due(registry)
+    files = files_of(shared.history)
+    shared.load_due(registry)
+
+    assert files_of(shared.history) == files and files_of(shared.buffer) <= before
+    assert bag(shared.history.read(), "etl_name", "element_json") == bag([("due", "1"), ("due", "null")] * 3)
+    assert bag(shared.report(), "etl_name", "buffer_rows", "loaded") == bag(
+        [("due", 3, True), ("waits", 2, False), ("unregistered", 3, False)]
+    )
+
+
+def test_rows_captured_during_a_run_stay_in_the_shared_buffer(spark, warehouse, monkeypatch):
+    shared = SharedBuffer(warehouse, threshold=1)
+    shared.capture(captured(spark, job=["00", "01"]), 0)
+    listed = shared._captured()
+    shared.capture(captured(spark, job=["09"]), 1)
+    monkeypatch.setattr(shared, "_captured", lambda: listed)
+    shared.load_due(registered(spark, "job"))
+    assert bag(shared.buffer.read(), "captured_at") == bag([(at("07-01 00:09"),)])
+
+
+def test_loads_by_ticks_ignore_cuts_inside_a_tick(spark, warehouse):
+    shared, registry = SharedBuffer(warehouse, threshold=2), registered(spark, "job", "job")
+    cuts = [["00", "00:01", "04"], ["05", "05:01", "11", "12", "19"]]
+    for capture_no, times in enumerate(cuts):
+        shared.capture(captured(spark, job=times, unregistered=times), capture_no)
+        shared.load_by_ticks(registry)
+    assert bag(shared.report().drop("loaded")) == bag(
+        [
+            ("job", 1, at("07-01 00:05"), 4, 8),
+            ("job", 2, at("07-01 00:15"), 3, 6),
+            ("job", 3, None, 1, 0),
+            ("unregistered", 1, None, 8, 0),
+        ]
+    )

@@ -1,7 +1,9 @@
 """Standing jobs fed in waves, out of order, and stopped before each batch is committed."""
 
+import os
 from dataclasses import replace
 from datetime import timedelta
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,15 +17,16 @@ from terrace.plans.incremental import run_load
 from terrace.retail import live_orders
 from terrace.retail.feeds import ORDERS, screen_orders
 from terrace.sources.layout import IN_BATCHES, Layout
-from terrace.sources.parquet import read_table
+from terrace.sources.parquet import ParquetSource, read_table
 from terrace.streaming.alerts import missed_triggers
 from terrace.streaming.capture import capture
 from terrace.streaming.dedup import deduplicate
 from terrace.streaming.gated_load import gated_load, load_due
+from terrace.streaming.job import await_tick
 from terrace.streaming.metrics import capture_metrics
 from terrace.streaming.state import keep_newest
 from tests.orders import ITEMS, RAW, document, item, raw_rows
-from tests.support import Stopped, assert_same_rows, at, bag, frame, run_sql, stopped_after
+from tests.support import Stopped, assert_same_rows, at, bag, files_of, frame, rewritten_share, run_sql, stopped_after
 
 
 def feed_in_waves(warehouse, waves, make_job):
@@ -51,14 +54,20 @@ def assert_result(table, job, data_dir):
 
 
 def test_latest_orders_ignore_how_the_stream_is_cut(spark, warehouse, data_dir):
-    orders = warehouse.analytics("orders", Layout.by_month("ts_received"))
+    orders = warehouse.analytics("orders", live_orders.BY_ORDER)
     waves = scattered(read_table(spark, data_dir, "order_batches"))
     feed_in_waves(warehouse, waves, lambda rows, cursor: live_orders.latest_orders(rows, orders, cursor))
     assert_result(orders, "stream_latest_orders", data_dir)
 
+    tables = (orders, orders.sibling("_items"))
+    before = list(map(files_of, tables))
+    arrivals = warehouse.raw("arrivals").append(frame(spark, [item("one more", "06-01")], ITEMS))
+    live_orders.latest_orders(arrivals.stream(), orders, warehouse.checkpoint("job")).catch_up()
+    assert all(0 < share < 0.1 for share in map(rewritten_share, tables, before))
+
 
 def test_metrics_ignore_how_the_stream_is_cut(spark, warehouse, data_dir):
-    metrics = warehouse.processed("metrics", Layout.by_month("slot_start"))
+    metrics = warehouse.processed("metrics", Layout.by_day("slot_start"))
     waves = scattered(read_table(spark, data_dir, "raw_orders"))
     feed_in_waves(warehouse, waves, lambda rows, cursor: capture_metrics(rows, ORDERS.array, metrics, cursor))
     assert_result(metrics, "stream_capture_metrics", data_dir)
@@ -96,7 +105,7 @@ def test_attainment_takes_back_what_a_newer_version_moves_or_cancels(spark, ware
     ]
     columns = "store_id bigint, target_date date, uploaded_at timestamp_ntz, gross_revenue double"
     targets = frame(spark, [(1, at("06-03").date(), None, 80.0)], columns)
-    daily = warehouse.analytics("daily", ORDERS.layout)
+    daily = warehouse.analytics("daily", live_orders.BY_SALES_DAY)
     feed_in_waves(
         warehouse,
         [frame(spark, wave, ITEMS) for wave in (first, second)],
@@ -157,7 +166,7 @@ def test_gated_loads_follow_the_clock_slots_and_not_the_batches(spark, warehouse
 
     feed.raw.append(frame(spark, rows[:3], RAW))
     gated_load(feed).catch_up()
-    assert not feed.staging.exists()
+    assert bag(feed.staging.read(), "load_no") == bag([(1,)] * 3)
     feed.raw.append(frame(spark, rows[3:], RAW))
     with stopped_after("rename", feed.staging, "__draft"):
         gated_load(feed).catch_up()
@@ -172,8 +181,39 @@ def test_gated_loads_follow_the_clock_slots_and_not_the_batches(spark, warehouse
     run_load(feed)
     assert bag(feed.staging.read().where("id = 'b'"), "raw_id", "load_no") == bag([(10, 4)])
     assert bag(feed.history.read(), "raw_id") == bag((n,) for n in range(len(rows)))
-    suites = logged_results(feed.audit_log).select("load_no", "suite").distinct()
-    assert bag(suites, "load_no") == bag([(1,), (2,), (3,), (4,)] * 2)
+    checks = logged_results(feed.audit_log).where("name = 'id_present'")
+    assert bag(checks, "load_no", "checked") == bag([(1, 3), (1, 1), (2, 3), (3, 3), (4, 1)])
+
+
+@pytest.mark.parametrize("cuts", [(700,), (550, 150), (500, 200)])
+def test_a_burst_is_one_load_however_it_is_cut_and_though_nothing_follows(spark, warehouse, cuts):
+    feed, sent = Feed(warehouse, ORDERS), 0
+    for size in cuts:
+        burst = (document(str(n % 600), "07-01", "a") for n in range(sent, sent + size))
+        feed.raw.append(raw_rows(spark, *burst, first_id=sent))
+        gated_load(feed).catch_up()
+        sent += size
+        assert feed.staging.exists() == (sent > 500)
+    assert bag(feed.staging.read(), "raw_id", "load_no") == bag((n, 1) for n in range(700))
+    assert (feed.history.read().count(), feed.buffer.read().count()) == (700, 0)
+
+
+@pytest.mark.parametrize("in_catalog", [True, False])
+def test_a_file_is_captured_however_old_it_looks(spark, warehouse, tmp_path, in_catalog):
+    feed = Feed(warehouse, ORDERS, None if in_catalog else ParquetSource(spark, str(tmp_path / "raw")))
+
+    def add(raw_id):
+        rows = raw_rows(spark, "{}", first_id=raw_id)
+        feed.raw.append(rows) if in_catalog else rows.write.parquet(feed.raw.path, mode="append")
+        return set(feed.raw.read().inputFiles())
+
+    first = add(1)
+    capture(feed).catch_up()
+    for file in add(2) - first:
+        os.utime(urlparse(file).path, (1, 1))
+    add(3)
+    capture(feed).catch_up()
+    assert bag(feed.buffer.read(), "raw_id") == bag([(1,), (2,), (3,)])
 
 
 def test_a_feed_may_start_before_its_first_row(spark, warehouse):
@@ -182,6 +222,6 @@ def test_a_feed_may_start_before_its_first_row(spark, warehouse):
     feed.raw.create_like(rows)
     query = gated_load(bootstrap(feed)).start(every=timedelta(milliseconds=100))
     feed.raw.append_once(rows, 0)
-    query.processAllAvailable()
+    await_tick(query)
     query.stop()
     assert bag(feed.buffer.read()) == bag(rows)
