@@ -68,7 +68,14 @@ def test_dev_sample_takes_a_tenth_of_the_orders_whole(spark, data_dir):
     whole = {tuple(order.values()) for order in records(orders, data_dir)}
     chosen = set(map(tuple, JOBS["dev_sample"](spark, data_dir).collect()))
     assert chosen <= whole
-    assert abs(len(chosen) - len(whole) / 10) <= 2 * math.sqrt(len(whole)) + 2
+
+    groups = """
+        SELECT list(DISTINCT id) AS ids
+        FROM (FROM stg_order_items UNION ALL BY NAME FROM order_batches)
+        WHERE id IS NOT NULL GROUP BY GROUPING SETS ((), (store_id), (date_trunc('month', order_date)))"""
+    chosen_ids = {order[0] for order in chosen}
+    for ids in (group["ids"] for group in records(groups, data_dir)):
+        assert abs(len(chosen_ids.intersection(ids)) - len(ids) / 10) <= 2 * math.sqrt(len(ids)) + 2
 
 
 def test_estimated_versions_are_near_the_exact_ones(spark, data_dir):
