@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
 from terrace.llm.byte_bpe import ByteBpe
-from terrace.llm.frames import text_or_empty, with_part_counts
+from terrace.llm.frames import let, text_or_empty, with_part_counts
 from terrace.llm.kernels.arrays import flat_bytes, flat_lists, lists_of, offsets_of, owners
 from terrace.llm.tasks import Columns, map_rows
 
@@ -102,25 +102,25 @@ class ChatFormatter:
         """
         template, end_bytes = self._template, len(self._template.turn_end.encode())
 
-        def head(turn: Column) -> Column:
-            return F.concat(F.lit(template.role_start), template.escape(turn.role), F.lit(template.role_end))
-
         def rendered(turn: Column) -> Column:
+            head = F.concat(F.lit(template.role_start), template.escape(turn.role), F.lit(template.role_end))
             body = F.concat(template.escape(turn.text), F.lit(template.turn_end))
+            return let(body, lambda escaped: with_sizes(turn.role, head, escaped))
+
+        def with_sizes(role: Column, head: Column, body: Column) -> Column:
             learned = F.octet_length(body) - (0 if learn_turn_end else end_bytes)
-            return F.struct(
-                F.concat(head(turn), body).alias("text"),
-                F.octet_length(head(turn)).alias("head"),
-                F.when(turn.role.isin(*template.learned_roles), learned).otherwise(0).alias("learned"),
+            sizes = F.struct(
+                (F.octet_length(head) + F.octet_length(body)).alias("whole"),
+                F.octet_length(head).alias("head"),
+                F.when(role.isin(*template.learned_roles), learned).otherwise(0).alias("learned"),
             )
-
-        def sizes(turn: Column) -> Column:
-            return F.struct(F.octet_length(turn.text).alias("whole"), turn.head.alias("head"), turn.learned.alias("learned"))
+            return F.struct(F.concat(head, body).alias("text"), sizes.alias("sizes"))
 
         parts = _gathered(turns, part_bytes).withColumn("turns", F.transform("turns", rendered))
         text = F.concat_ws("", F.when(F.col("part") == 0, template.begin), "turns.text")
-        spans = parts.withColumns({"text": text, "turns": F.transform("turns", sizes)})
-        return map_rows(spans, self._encode, f"{_KEYS}, text string, ids array<int>, loss_mask array<boolean>", by="text")
+        schema = f"{_KEYS}, text string, ids array<int>, loss_mask array<boolean>"
+        sized = parts.withColumns({"text": text, "turns": F.col("turns.sizes")})
+        return map_rows(sized, self._encode, schema, by="text")
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
         """From the ``ids`` and ``loss_mask`` alone: the ``text``, its ``turns``, and the ``learned`` texts.

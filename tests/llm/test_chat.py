@@ -23,7 +23,8 @@ def formatter(spark):
 
 def test_the_mask_covers_just_the_assistants_tokens(spark, formatter):
     turns = frame(spark, [(1, 1, "assistant", " Grüß 日本 "), (1, 0, "user", "Hi")], TURNS)
-    user, question, assistant, answer = map(library_encoding().encode_ordinary, ("user", "Hi", "assistant", " Grüß 日本 "))
+    said = ("user", "Hi", "assistant", " Grüß 日本 ")
+    user, question, assistant, answer = map(library_encoding().encode_ordinary, said)
     prompt = [BEGIN, ROLE_START, *user, ROLE_END, *question, TURN_END, ROLE_START, *assistant, ROLE_END]
     for learn_turn_end in (False, True):
         (row,) = formatter.format(turns, learn_turn_end).collect()
@@ -34,7 +35,7 @@ def test_the_mask_covers_just_the_assistants_tokens(spark, formatter):
 
 def test_no_text_can_pose_as_a_turn_and_all_are_read_back(spark, formatter):
     chance = random.Random(1)
-    bits = ["<s>", "</s>", "[ROLE]", "[/ROLE]", "[INST]", "[/INST]", "<", "[", "\\", "/s>", "ROLE]", "$1", " ", "\n", "é"]
+    bits = ["<s>", "</s>", "[ROLE]", "[/ROLE]", "[INST]", "[/INST]", "/s>", "ROLE]", "$1", *"<[\\ \né"]
     texts = ["".join(chance.choices(bits, k=chance.randrange(8))) for _ in range(600)]
     rows = [(n // 6, n, chance.choice(["user", "assistant", "assistant", text]), text) for n, text in enumerate(texts)]
     formatted = formatter.format(frame(spark, rows, TURNS))

@@ -73,7 +73,8 @@ def test_unique_text_shows_which_element_is_the_article(spark):
     def page(number):
         story = f"<h1>Title {number}</h1><p>{sentence(number, 60)}</p><p>{sentence(f'quote {number // 2}')}</p>"
         remark = f"<div><p>{sentence(f'remark {number}')}</p></div>"
-        return f"http://a.example/{number}", f"<div><h1>Site</h1>{sentence('terms', 200)}</div><div>{story}</div>{remark}"
+        top = f"<div><h1>Site</h1>{sentence('terms', 200)}</div>"
+        return f"http://a.example/{number}", f"{top}<div>{story}</div>{remark}"
 
     expected = [f"Title {n}\n{sentence(n, 60)}\n{sentence(f'quote {n // 2}')}" for n in range(10)]
     assert extracted(spark, list(map(page, range(10)))) == expected

@@ -25,7 +25,11 @@ FAILURES = {
     " ".join(CLEAN).upper(): ["mostly_upper_case"],
     "\n".join([*ON_LINES[:4], *ON_LINES[:1] * 2, *ON_LINES[4:]]): ["many_repeated_words"],
     "\nx\n".join(ON_LINES): ["many_repeated_lines"],
-    "\nx\n".join([*ON_LINES, *ON_LINES[:1] * 2]): ["many_repeated_lines", "many_repeated_words", "mostly_repeated_lines"],
+    "\nx\n".join([*ON_LINES, *ON_LINES[:1] * 2]): [
+        "many_repeated_lines",
+        "many_repeated_words",
+        "mostly_repeated_lines",
+    ],
 }
 
 

@@ -36,7 +36,8 @@ def by_all_pairs(prints, radius=4):
 def expected_groups(rows):
     printed = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     root = by_all_pairs({value for _, value in printed})
-    first = {root[value]: doc_id for doc_id, value in sorted((row for row in printed if row[0] is not None), reverse=True)}
+    by_id = sorted(row for row in printed if row[0] is not None)
+    first = {root[value]: doc_id for doc_id, value in reversed(by_id)}
     return [(doc_id, value, first.get(root[value])) for doc_id, value in printed]
 
 
