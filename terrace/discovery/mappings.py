@@ -30,9 +30,9 @@ _STEPS_PER_DOUBLING = 2
 _TEXT_BUCKETS = 64
 
 
-def find_array(raw: DataFrame) -> str | None:
-    """The top-level key whose arrays hold the most objects; None if there are none."""
-    entries = parse_documents(raw).select(F.explode(DOCUMENT.entries()))
+def find_array(documents: DataFrame) -> str | None:
+    """The top-level key of parsed documents whose arrays hold the most objects; None if there are none."""
+    entries = documents.select(F.explode(DOCUMENT.entries()))
     objects = entries.select("key", JsonValue("value").object_count().alias("objects"))
     totals = objects.where("objects > 0").groupBy("key").agg(F.sum("objects").alias("objects"))
     return totals.agg(F.max(F.struct("objects", "key"))["key"]).first()[0]
@@ -49,8 +49,9 @@ def suggest_mapping(raw: DataFrame, staging: DataFrame) -> DataFrame:
       in for it, as ``New Buyers`` may for ``First-time Buyers``;
     * ``new`` for the others, which call for a new column and a backfill.
     """
-    array = find_array(raw)
-    objects = _objects(raw, array)
+    documents = materialize(parse_documents(raw).where(is_readable()).select(DOCUMENT.column))
+    array = find_array(documents)
+    objects = _objects(documents, array)
     shapes = materialize(objects.groupBy("scope", F.map_keys("entries").alias("keys")).count())
     spreads = materialize(_spreads(_cells(objects), _HEADER))
     headers = materialize(_headers(shapes, spreads))
@@ -75,9 +76,8 @@ def suggest_mapping(raw: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
-def _objects(raw: DataFrame, array: str | None) -> DataFrame:
+def _objects(documents: DataFrame, array: str | None) -> DataFrame:
     """The ``entries`` of every document and of every object in its array."""
-    documents = parse_documents(raw).where(is_readable())
     objects = documents.select(F.lit("document").alias("scope"), DOCUMENT.entries().alias("entries"))
     if array is None:
         return objects

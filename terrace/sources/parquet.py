@@ -6,8 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# By default a file stream passes over a file that is a week older than the newest it has seen.
-ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+FILE_STREAM_OPTIONS = {
+    # By default a file stream passes over a file that is a week older than the newest it has seen.
+    "maxFileAge": "3650000d",
+    # A long backlog, or a rebuild from all of raw, is worked off in several batches.
+    "maxFilesPerTrigger": 100_000,
+}
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,7 @@ class ParquetSource:
         rows = self.spark.read.parquet(self.path)
         # A file stream takes a folder or a pattern, so a pattern lets it follow a lone file too.
         folder, _, name = self.path.rstrip("/").rpartition("/")
-        reader = self.spark.readStream.schema(rows.schema).options(**ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(rows.schema).options(**FILE_STREAM_OPTIONS)
         return self._spread(reader.parquet(f"{folder or '.'}/{{{name}}}"), rows)
 
     def _spread(self, rows: DataFrame, scan: DataFrame) -> DataFrame:

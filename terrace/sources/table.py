@@ -19,7 +19,7 @@ from terrace.errors import FeedStateError
 from terrace.functions.quoting import quote_text
 from terrace.sources.catalog import CatalogEntry
 from terrace.sources.layout import PARTITION, Layout
-from terrace.sources.parquet import ANY_FILE_AGE
+from terrace.sources.parquet import FILE_STREAM_OPTIONS
 
 _DRAFT, _NEXT, _PATCH, _RETIRED = "__draft", "__next", "__patch", "__retired"
 _SHADOW = "_backfill"
@@ -66,7 +66,7 @@ class Table:
     def stream(self, skipping: str | None = None) -> DataFrame:
         """The rows of each file as it is added, but for partitions that match the pattern ``skipping``."""
         self.recover()
-        rows = self.spark.readStream.options(**ANY_FILE_AGE).table(self.name)
+        rows = self.spark.readStream.options(**FILE_STREAM_OPTIONS).table(self.name)
         return (rows.where(~F.col(PARTITION).rlike(skipping)) if skipping else rows).drop(PARTITION)
 
     def stored_layout(self) -> Layout | None:

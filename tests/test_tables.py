@@ -107,7 +107,7 @@ def test_compaction_gathers_days_and_leaves_finished_ones_alone(spark, warehouse
     for number, loaded in enumerate(["07-01 08:00", "07-01 09:00", "07-02 08:00"]):
         raw.append_once(raw_rows(spark, "same", "same", None, loaded=loaded), number)
     rows = bag(raw.read())
-    with stopped_after("rename", raw):
+    with stopped_after("rename", raw, "_compacted"):
         compact_by_day(raw, "loaded_at")
     assert bag(raw.read()) == rows
     compact_by_day(raw, "loaded_at")
