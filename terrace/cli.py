@@ -118,9 +118,8 @@ def _task(options: Options) -> None:
 
 def _backfill(options: Options) -> None:
     """Rebuild history and staging from raw, and swap them in if they reconcile."""
-    feed = _feed(options)
-    rules = feed.live_spec().enabled_rules if options.rules is None else tuple(options.rules)
-    backfill.run_backfill(Feed(feed.warehouse, replace(feed.spec, enabled_rules=rules)), not options.unchecked)
+    spec = options.feed if options.rules is None else replace(options.feed, enabled_rules=tuple(options.rules))
+    backfill.run_backfill(Feed(_warehouse(options), spec), checked=not options.unchecked)
 
 
 def _withdraw(options: Options) -> None:

@@ -3,7 +3,7 @@
 It is run after a column or a business rule changes. Both tables are rebuilt as shadows, compared
 with the live ones, and promoted only if both agree; until then nothing live is changed.
 
-Raw is read through a *new* stream cursor, whose first batch is all of raw as it stands. That cursor
+Raw is read through a *new* stream cursor, which first works off all of raw as it stands. That cursor
 then lies exactly after the rebuilt rows, so a feed that resumes from it has neither a gap nor an
 overlap, whatever reached raw during the backfill. A refused rebuild's cursor is never used.
 
@@ -65,11 +65,8 @@ def complete_backfill(feed: Feed, checked: bool = True) -> None:
 
 def rebuild_history(feed: Feed) -> None:
     """Hold captures and loads back, and normalize all of raw into the shadow of history."""
-    hold = feed.progress().hold
-    if hold == _PROMOTING:
+    if feed.progress().hold == _PROMOTING:
         promote(feed)
-    elif hold != _REBUILDING:
-        feed.require_running()
     require_no_replay(feed)
     raw = feed.raw.stream()
     feed.buffer.ensure_like(raw)
@@ -85,7 +82,7 @@ def rebuild_history(feed: Feed) -> None:
     def add_items(documents: DataFrame) -> None:
         history.append(feed.spec.normalize(documents.where(~F.col(LOAD_NO).isin(withdrawn).eqNullSafe(True))))
 
-    def rebuild(rows: DataFrame, batch_no: int) -> None:
+    def rebuild(rows: DataFrame, _: int) -> None:
         documents = _with_load_numbers(feed, rows)
         taken.append(documents.drop(SOURCE))
         add_items(documents)
@@ -110,7 +107,8 @@ def check_history(feed: Feed) -> None:
 def rebuild_staging(feed: Feed) -> None:
     """Transform the shadow of history into the shadow of staging."""
     _require_rebuilt(feed, feed.history)
-    rows = feed.spec.transform(feed.history.shadow.read())
+    spec = feed.live_spec() if feed.spec.enabled_rules is None else feed.spec
+    rows = spec.transform(feed.history.shadow.read())
     claim = Claim.of(feed.staging)
     if not feed.spec.rebuild_every_version:
         if feed.adopted.exists():
@@ -119,7 +117,7 @@ def rebuild_staging(feed: Feed) -> None:
         if not feed.taken.shadow.read().where(F.col(LOAD_NO) > claim.last_load).isEmpty():
             claim = claim._replace(last_load=claim.last_load + 1, arrived_before=None)
     buckets = max(feed.staging.stored_layout().buckets, feed.spec.staging_layout.buckets)
-    feed.staging.shadow.replace(rows, claim=claim, rules=feed.spec.enabled_rules, buckets=buckets)
+    feed.staging.shadow.replace(rows, claim=claim, rules=spec.enabled_rules, buckets=buckets)
 
 
 def check_staging(feed: Feed) -> None:

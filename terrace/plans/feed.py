@@ -82,7 +82,8 @@ class Feed:
 
     def live_spec(self) -> FeedSpec:
         """The feed's settings with the optional rules that its last backfill switched on."""
-        return replace(self.spec, enabled_rules=tuple(self._control.marks().get("rules", self.spec.enabled_rules)))
+        rules = self._control.marks().get("rules", self.spec.enabled_rules)
+        return replace(self.spec, enabled_rules=tuple(rules or ()))
 
     def progress(self) -> Progress:
         """How far the feed has come."""

@@ -47,8 +47,9 @@ class FeedSpec:
         extract_suite: Rules for the normalized batch, whose columns are all text.
         transform_suite: Rules for the typed batch.
         business_rules: Transformations that are applied, in order, after the casts.
-        optional_rules: Further ones, applied only if their names are among the ``enabled_rules``.
-            A backfill stores those names, so running jobs take a rule up without a restart.
+        optional_rules: Further ones, applied only if they are enabled.
+        enabled_rules: Their names. A backfill stores them, so running jobs take a rule up without
+            a restart. With None it keeps those that the feed has.
         whole_file: Whether a landed file is one document rather than one on each line.
         keep_empty: Whether a document without elements gives a row, and so replaces its key.
         threshold: A load is due once the buffer holds more documents than this.
@@ -71,7 +72,7 @@ class FeedSpec:
     transform_suite: Suite = Suite("transform")
     business_rules: tuple[BusinessRule, ...] = ()
     optional_rules: tuple[BusinessRule, ...] = ()
-    enabled_rules: tuple[str, ...] = ()
+    enabled_rules: tuple[str, ...] | None = None
     whole_file: bool = False
     keep_empty: bool = False
     threshold: int = LOAD_THRESHOLD
@@ -86,7 +87,7 @@ class FeedSpec:
             raise ValueError(f"feed {self.name} needs a load key")
         if len(set(self.columns)) < len(self.columns):
             raise ValueError(f"feed {self.name} maps a column twice: {self.columns}")
-        if unknown := set(self.enabled_rules) - {rule.__name__ for rule in self.optional_rules}:
+        if unknown := set(self.enabled_rules or ()) - {rule.__name__ for rule in self.optional_rules}:
             raise TerraceError(f"feed {self.name} has no optional rule {', '.join(sorted(unknown))}")
 
     @property
@@ -115,7 +116,7 @@ class FeedSpec:
     def transform(self, normalized: DataFrame) -> DataFrame:
         """History rows as staging rows: cast, with the business rules applied."""
         typed = cast_fields(normalized, self.fields, self.strict_casts)
-        enabled = (rule for rule in self.optional_rules if rule.__name__ in self.enabled_rules)
+        enabled = (rule for rule in self.optional_rules if rule.__name__ in (self.enabled_rules or ()))
         for rule in (*self.business_rules, *enabled):
             typed = typed.transform(rule)
         return typed

@@ -140,8 +140,9 @@ def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
         [("b", "first"), ("c", "second")]
     )
 
-    assert main(["backfill", "orders", "--rules", "tidy_status", *place]) == 0
-    assert Feed(warehouse, ORDERS).live_spec().enabled_rules == ("tidy_status",)
+    for rules in (["--rules", "tidy_status"], ["--unchecked"]):
+        assert main(["backfill", "orders", *rules, *place]) == 0
+        assert Feed(warehouse, ORDERS).live_spec().enabled_rules == ("tidy_status",)
     for command in ("replay orders", "compact-table raw landing_files", f"lag --landing {tmp_path}/landing"):
         assert main([*command.split(), *place]) == 0
     assert "|orders|load|3|0|" in capsys.readouterr().out.replace(" ", "")
