@@ -36,6 +36,7 @@ CROWDED_BUCKET = 4096
 
 _SEED = 42
 _GREATEST_RADIUS = 6
+_FINGERPRINTS_PER_TASK = 32_768
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -96,7 +97,9 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     texts = docs.select(identity(), text_or_empty())
     schema = "identity struct<doc_id: long, digest: long>, fingerprint long"
     prints = checkpoint(map_rows(texts, partial(_fingerprints, shingle_words), schema, by="text"))
-    links = near_links(checkpoint(prints.select("fingerprint").distinct()), radius)
+    # Each fingerprint becomes a row in every table, so they are spread more thinly than their size asks.
+    n_tasks = prints.count() // _FINGERPRINTS_PER_TASK + 1
+    links = near_links(checkpoint(prints.select("fingerprint").distinct().repartition(n_tasks)), radius)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = lookup(prints, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
     nulls_last = F.struct(F.col("identity.doc_id").isNull(), "identity")
