@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrace.llm.frames import ids_and_texts
 from terrace.llm.kernels.arrays import byte_strings, flat_bytes, flat_lists, lists_of, offsets_of
-from terrace.llm.kernels.merges import PieceCache, merge_pairs
+from terrace.llm.kernels.merges import ID_LISTS, PieceCache, merge_pairs
 from terrace.llm.kernels.pretokenizer import Pretokenizer
 from terrace.llm.tasks import Columns, PerWorker, map_rows
 from terrace.llm.vocabulary import read_ranks
@@ -60,10 +60,10 @@ class Codec:
         data, token_offsets = flat_bytes(self._tokens.take(known))
         return byte_strings(data, token_offsets[offsets])
 
-    def _merge(self, pieces: list[bytes]) -> list[list[int]]:
+    def _merge(self, pieces: list[bytes]) -> pa.Array:
         id_of = self._id_of
         merged = ([piece] if piece in id_of else merge_pairs(piece, self._ranks) for piece in pieces)
-        return [[id_of[token] for token in tokens] for tokens in merged]
+        return pa.array(([id_of[token] for token in tokens] for tokens in merged), ID_LISTS)
 
 
 class ByteBpe:

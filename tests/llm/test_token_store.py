@@ -37,6 +37,7 @@ def test_the_hash_is_perfect_minimal_and_small(size):
 def test_odd_rows_are_stored_in_order_and_found_by_key(spark, many_blocks, tmp_path, name, by_word, end_id, id_type):
     rows = [*ODD_ROWS, *((number, " ".join(prose(5, number))) for number in range(60, 10, -1))]
     rows += [(9, " ".join(prose(500, 1) * 100)), (8, "ΟΔΟΣ \N{COMBINING ACUTE ACCENT}a <|startoftext|>x")]
+    rows += [(7, "about~ ~5 ~ ~~")]
     path = str(tmp_path / "store")
     write_token_store(documents(spark, rows), path, tokenizer_file(name), end_id, by_word, keys_per_part=8)
 

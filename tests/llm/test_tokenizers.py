@@ -14,7 +14,7 @@ from terrace.errors import TerraceError
 from terrace.llm import jobs
 from terrace.llm.byte_bpe import ByteBpe, Codec
 from terrace.llm.kernels.arrays import byte_strings, flat_bytes, prefix_scan
-from terrace.llm.kernels.merges import PieceCache
+from terrace.llm.kernels.merges import ID_LISTS, PieceCache
 from terrace.llm.kernels.pretokenizer import Pretokenizer
 from terrace.llm.token_counts import TokenCounter, count_tokens
 from terrace.llm.vocabulary import read_merges, read_ranks, tokenizer_file
@@ -32,7 +32,7 @@ from tests.llm.texts import (
 from tests.support import bag, frame
 
 COUNTED = "byte_bpe_50k.json"
-FRAGMENTS = [*"'stmdrvleSa  \n\t1!é日\xa0\x85", "'re", "'ll", "the", "tion", "----", "<|endoftext|>", "<|end", "oftext|>"]
+FRAGMENTS = [*"'stmdrvleSa  \n\t1!é日\xa0\x85", *"'re 'll the tion ---- <|endoftext|> <|end oftext|>".split()]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), min_size=1, max_size=6)
 LONG_ROW = (9, " ".join(prose(2000, 1) * 100))
 
@@ -96,7 +96,7 @@ def test_pieces_may_span_many_chunks(counter, codec):
 
 def test_full_tables_and_caches_change_no_result(counter, codec, monkeypatch):
     monkeypatch.setattr("terrace.llm.kernels.transducer._MOST_STRINGS", 20)
-    cache = PieceCache(lambda pieces: [list(piece) for piece in pieces], most_bytes=300)
+    cache = PieceCache(lambda pieces: pa.array(map(list, pieces), ID_LISTS), most_bytes=300)
     for seed in (1, 2, 1):
         assert_like_the_libraries(counter, codec, [" ".join(prose(200, seed))])
         pieces = [word.encode() for word in prose(50, seed) * 2]
