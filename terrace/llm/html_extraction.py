@@ -9,8 +9,8 @@ Repetition alone would be wrong in two ways, so markup is heard too. A reader's
 one-off advert is unique but no main text: what declares itself such goes. A syndicated article is
 repeated but is main text: inside the article, only what nearly all pages have is template.
 
-A host too large for one task is dealt at random into parts with a suffix array each. Thresholds
-are shares of pages, so a template shows in each part as it does in the whole.
+A large host is dealt at random into parts of bounded pages and bytes, with a suffix array each.
+Thresholds are shares of pages, so a template shows in each part as it does in the whole.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from terrace.llm.kernels.suffix_array import separated, sort_suffixes
 from terrace.llm.kernels.words import Words
 from terrace.llm.tasks import Columns, map_groups, map_rows
 
-PART_BYTES = 4 << 20
+PART_BYTES = 8 << 20
+PART_PAGES = 512
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _BLOCKS = pa.list_(pa.struct({"tags": pa.string(), "text": pa.string(), "n_linked": pa.int32()}))
@@ -70,7 +71,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, part_
     """
     host = F.xxhash64(F.lower(F.regexp_extract("url", _HOST, 1))).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_or_empty("html"), host)
-    sizes = hosted.groupBy("host").agg(F.sum(F.octet_length("html") + 64).alias("n_bytes"))
+    weight = F.greatest(F.octet_length("html"), F.lit(part_bytes // PART_PAGES))
+    sizes = hosted.groupBy("host").agg(F.sum(weight).alias("n_bytes"))
     part = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
     dealt = with_part_counts(hosted, sizes, "host", part_bytes).select(
         "page_id", "url", "html", part.alias("part"), F.xxhash64("html").alias("digest")
