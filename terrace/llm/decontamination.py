@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
-from terrace.llm.frames import counted_for_join, identity, let, packed, text_or_empty
+from terrace.llm.frames import counted_for_join, identity, let, packed, possibly_among, text_or_empty
 
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
-_FILTER_CELL_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -140,7 +139,7 @@ def _distinct_passages(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
 def _hits(docs: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
     """The seeds of ``docs`` that meet one of ``passages`` and lie in an overlap with it."""
-    likely = _possibly_among(_seeds(docs, identity(), rule), passages)
+    likely = possibly_among(_seeds(docs, identity(), rule), passages, "seed")
     candidates = likely.select(F.col("key").alias("identity"), "place", "seed", _context(rule).alias("context"))
 
     def in_best_window(equal: Column) -> Column:
@@ -150,16 +149,3 @@ def _hits(docs: DataFrame, passages: DataFrame, rule: OverlapRule) -> DataFrame:
     equal = F.zip_with("context", "item_context", lambda ours, theirs: (ours == theirs).eqNullSafe(True))
     compared = candidates.join(passages, "seed").withColumn("equal_words", let(equal, in_best_window))
     return compared.where(F.col("equal_words") >= F.col("needed"))
-
-
-def _possibly_among(seeds: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``seeds`` that pass a Bloom filter of the ``known`` ones.
-
-    The filter is a table of at most 2**20 cells of 64 bits, in which each known seed sets three.
-    """
-    cell = F.shiftrightunsigned("seed", 64 - _FILTER_CELL_BITS)
-    picked = (F.expr(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))") for shift in (0, 6, 12))
-    bits = reduce(lambda some, bit: some.bitwiseOR(bit), picked)
-    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return seeds.join(F.broadcast(cells), passes, "left_semi")

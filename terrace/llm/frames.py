@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALL_FILE_BYTES = 128 << 20
+_FILTER_CELL_BITS = 20
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:
@@ -81,6 +83,19 @@ def counted_for_join(narrow_rows: DataFrame) -> DataFrame:
     return broadcast_if_few(stored, stored.count())
 
 
+def possibly_among(rows: DataFrame, known: DataFrame, hashed: str) -> DataFrame:
+    """The ``rows`` whose 64-bit hash in the column ``hashed`` passes a Bloom filter of the ``known`` ones.
+
+    The filter is a table of at most 2**20 cells of 64 bits, in which each known hash sets three.
+    """
+    cell = F.shiftrightunsigned(hashed, 64 - _FILTER_CELL_BITS)
+    picked = (F.expr(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))") for shift in (0, 6, 12))
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), picked)
+    cells = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(cells), passes, "left_semi")
+
+
 def with_part_counts(rows: DataFrame, sizes: DataFrame, key: str, part_bytes: int) -> DataFrame:
     """Add ``n_parts``: into how many parts of ``part_bytes`` each row's group must be cut.
 

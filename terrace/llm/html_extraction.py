@@ -9,8 +9,10 @@ Repetition alone would be wrong in two ways, so markup is heard too. A reader's
 one-off advert is unique but no main text: what declares itself such goes. A syndicated article is
 repeated but is main text: inside the article, only what nearly all pages have is template.
 
-A large host is dealt at random into parts of bounded pages and bytes, with a suffix array each.
-Thresholds are shares of pages, so a template shows in each part as it does in the whole.
+A large host is dealt into parts of bounded pages and bytes, with a suffix array each. What a share
+of the host's pages have, that share of some part's pages has too (Savasere et al., 1995). So the
+parts first propose substrings, and then all parts count those. Supports are therefore the whole
+host's, and no result depends on how it was cut.
 """
 
 from __future__ import annotations
@@ -22,25 +24,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrace.llm.frames import text_or_empty, with_part_counts
-from terrace.llm.kernels.arrays import changes, flat_lists, lists_of, offsets_of, owners, ranges, run_sums
+from terrace.llm.frames import checkpoint, possibly_among, text_or_empty, with_part_counts
+from terrace.llm.kernels.arrays import changes, flat_lists, lists_of, mixed, offsets_of, owners, ranges, run_sums
 from terrace.llm.kernels.markup import ARTICLE, FURNITURE, HEADER, ParsedPage, Region
 from terrace.llm.kernels.suffix_array import separated, sort_suffixes
 from terrace.llm.kernels.words import Words
-from terrace.llm.tasks import Columns, map_groups, map_rows
+from terrace.llm.tasks import Columns, map_cogroups, map_groups, map_rows
+from terrace.operators.joins import lookup
 
 PART_BYTES = 8 << 20
 PART_PAGES = 512
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_BLOCKS = pa.list_(pa.struct({"tags": pa.string(), "text": pa.string(), "n_linked": pa.int32()}))
 _REGIONS = pa.list_(pa.struct({"kind": pa.int8(), "has_headline": pa.bool_(), "start": pa.int32(), "end": pa.int32()}))
-_PARSED = """page_id long, url string, part long, digest long,
-    blocks array<struct<tags: string, text: string, n_linked: int>>,
+_PARSED = """page_id long, url string, host long, part long, digest long, lines binary, n_linked array<int>,
     regions array<struct<kind: byte, has_headline: boolean, start: int, end: int>>"""
+_SUBSTRINGS = "part long, host_pages long, substring long, n_holders long"
+_TEXTS = "page_id long, url string, text string"
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,7 @@ class TemplateRule:
 
     Where no article is found, ``share`` of the host's distinct pages must have such a substring, and
     two at least. Inside an article it takes ``article_share`` of them, and ``article_pages`` at least.
+    What fewer pages have than either share asks counts as each page's own text.
     """
 
     min_tokens: int = 8
@@ -57,6 +63,11 @@ class TemplateRule:
     article_share: float = 0.8
     article_pages: int = 5
 
+    @property
+    def least_share(self) -> float:
+        """The share of a host's pages from which a substring's support counts."""
+        return min(self.share, self.article_share)
+
 
 DEFAULT_RULE = TemplateRule()
 
@@ -74,74 +85,163 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = DEFAULT_RULE, part_
     weight = F.greatest(F.octet_length("html"), F.lit(part_bytes // PART_PAGES))
     sizes = hosted.groupBy("host").agg(F.sum(weight).alias("n_bytes"))
     part = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
-    dealt = with_part_counts(hosted, sizes, "host", part_bytes).select(
-        "page_id", "url", "html", part.alias("part"), F.xxhash64("html").alias("digest")
-    )
-    parsed = map_rows(dealt, _parse, _PARSED, by="html")
-    return map_groups(parsed, partial(_extract, rule), "page_id long, url string, text string", key="part")
+    dealt = with_part_counts(hosted, sizes, "host", part_bytes)
+    dealt = dealt.withColumns({"part": part, "digest": F.xxhash64("html")})
+    small = map_rows(dealt.where("n_parts = 1"), _parse, _PARSED, by="html")
+    of_small = map_groups(small, partial(_extract_hosts, rule), _TEXTS, key="part")
+    return of_small.unionByName(_extract_large_hosts(dealt.where("n_parts > 1"), rule))
 
 
 def page_support(tokens: np.ndarray, offsets: np.ndarray, page_numbers: np.ndarray, length: int) -> np.ndarray:
     """For each token of some pages' streams, the most pages that share ``length`` tokens around it.
 
-    In the suffix array, the suffixes that share their first ``length`` tokens lie together; their
-    distinct ``page_numbers`` are counted. Any longer repeat is covered by such substrings.
+    Any longer repeat is covered by such substrings.
+    """
+    return _most_around(_holders(tokens, offsets, page_numbers, length)[1], length)
+
+
+def _holders(
+    tokens: np.ndarray, offsets: np.ndarray, page_numbers: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the ``length`` tokens from each token on, their rank and the number of pages that have them.
+
+    In the suffix array, the suffixes that begin alike lie together; their distinct ``page_numbers`` are counted.
     """
     text = separated(tokens, offsets)
     order, ranks = sort_suffixes(text, depth=length)
     pages = np.repeat(page_numbers, np.diff(offsets) + 1)
     holders = np.sort(ranks[order] << 32 | pages[order])
-    from_here = np.bincount(holders[changes(holders)] >> 32, minlength=len(text) + 1)[ranks]
-    support = from_here.copy()
+    ranks = ranks[text >= 0]
+    return ranks, np.bincount(holders[changes(holders)] >> 32)[ranks]
+
+
+def _most_around(from_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest value of the substrings of ``length`` that cover it."""
+    most = from_here.copy()
     for distance in range(1, length):
-        np.maximum(support[distance:], from_here[:-distance], out=support[distance:])
-    return support[text >= 0]
+        np.maximum(most[distance:], from_here[:-distance], out=most[distance:])
+    return most
+
+
+def _extract_large_hosts(pages: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Propose, count and remove shared substrings, in three passes over one shuffle of the parsed pages."""
+    # Equal pages may be too many for one part, so only the first part that has one counts it.
+    distinct = checkpoint(pages.groupBy("host", "digest").agg(F.min("part").alias("part")))
+    counted = lookup(distinct, distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
+    parts = map_rows(pages, _parse, _PARSED, by="html").repartition("part")
+
+    def held_by(share: float) -> DataFrame:
+        return map_cogroups(parts, counted, partial(_count_substrings, rule.min_tokens, share), _SUBSTRINGS, "part")
+
+    proposed = possibly_among(held_by(0), held_by(rule.least_share), "substring")
+    # A shuffle by the whole row can't be pruned, so its two readers share it and parts are counted once.
+    by_part = proposed.select(F.struct("*").alias("held")).repartition("held").select("held.*")
+    totals = by_part.groupBy("substring", "host_pages").agg(F.sum("n_holders").alias("support"))
+    shared = totals.where(F.col("support") >= F.greatest(F.col("host_pages") * rule.least_share, F.lit(2)))
+    supports = lookup(by_part.select("part", "substring"), shared, ["substring"], "inner")
+    return map_cogroups(parts, supports, partial(_extract_part, rule), _TEXTS, "part")
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
+    """Each block becomes a line of tags and a line of text, which are compressed for the shuffle."""
     pages = [ParsedPage(html) for html in batch["html"].to_pylist()]
+    compress = zstandard.ZstdCompressor().compress
+    lines = ("".join(f"{block.tags}\n{block.text}\n" for block in page.blocks) for page in pages)
     return {
-        "blocks": pa.array([page.blocks for page in pages], _BLOCKS),
+        "lines": pa.array([compress(text.encode()) for text in lines], pa.binary()),
+        "n_linked": pa.array([[block.n_linked for block in page.blocks] for page in pages], pa.list_(pa.int32())),
         "regions": pa.array([page.regions for page in pages], _REGIONS),
     }
 
 
-def _extract(rule: TemplateRule, batch: pa.RecordBatch) -> Columns:
-    """The main texts of the pages of some whole hosts, or whole parts of hosts."""
-    blocks, page_offsets = flat_lists(batch["blocks"])
-    hosts = np.cumsum(changes(batch["part"].to_numpy())) - 1
+class _Streams:
+    """The concatenated tokens of some parsed pages, and where each page's blocks and tokens begin."""
+
+    def __init__(self, pages: pa.RecordBatch):
+        decompress = zstandard.ZstdDecompressor().decompress
+        lines = b"".join(map(decompress, pages["lines"].to_pylist())).splitlines()
+        self.pages = pages
+        self.texts = pa.array(lines[1::2], pa.string())
+        self.tokens = Words(pa.array(lines, pa.large_binary()))
+        self.n_linked, self.block_offsets = flat_lists(pages["n_linked"])
+        self.token_offsets = self.tokens.offsets[2 * self.block_offsets]
+
+    def starts(self, length: int) -> np.ndarray:
+        """The tokens from which their page has ``length`` tokens."""
+        return ranges(self.token_offsets[:-1], np.maximum(np.diff(self.token_offsets) - length + 1, 0))
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """64-bit names for substrings of one host's pages, which all its parts agree on."""
+        tokens, hashes = self.tokens.hashes(), np.full(len(starts), self.pages["host"][0].as_py()).view(np.uint64)
+        for place in range(length):
+            hashes = mixed(hashes + tokens[place:][starts])
+        return hashes.view(np.int64)
+
+
+def _count_substrings(length: int, share: float, part: pa.RecordBatch, counted: pa.RecordBatch) -> Columns | None:
+    """The substrings that ``share`` of a part's ``counted`` pages have, and how many have each."""
+    if not counted.num_rows:
+        return None
+    streams = _Streams(part.take(pc.index_in(counted["digest"], part["digest"])))
+    ranks, n_holders = _holders(streams.tokens.numbers(), streams.token_offsets, np.arange(counted.num_rows), length)
+    starts = streams.starts(length)
+    starts = starts[n_holders[starts] >= share * counted.num_rows - _ROUNDING]
+    start_of_rank = np.full(len(ranks) + counted.num_rows + 1, -1)
+    start_of_rank[ranks[starts]] = starts
+    starts = starts[start_of_rank[ranks[starts]] == starts]
+    alike = {name: pa.repeat(counted[name][0], len(starts)) for name in ("part", "host_pages")}
+    return {**alike, "substring": streams.hashes(starts, length), "n_holders": n_holders[starts]}
+
+
+def _extract_part(rule: TemplateRule, part: pa.RecordBatch, shared: pa.RecordBatch) -> Columns:
+    """The main texts of a part of a host, given the supports of its ``shared`` substrings."""
+    streams = _Streams(part)
+    starts, from_here = streams.starts(rule.min_tokens), np.ones(len(streams.tokens), np.int64)
+    found = pc.index_in(streams.hashes(starts, rule.min_tokens), shared["substring"])
+    from_here[starts] = shared["support"].take(found).fill_null(1).to_numpy()
+    host_pages = np.full(part.num_rows, shared["host_pages"].to_numpy().max(initial=0))
+    return _main_texts(rule, streams, _most_around(from_here, rule.min_tokens), host_pages)
+
+
+def _extract_hosts(rule: TemplateRule, batch: pa.RecordBatch) -> Columns:
+    """The main texts of some whole hosts."""
+    streams, hosts = _Streams(batch), np.cumsum(changes(batch["part"].to_numpy())) - 1
     distinct, page_numbers = np.unique(np.stack([hosts, batch["digest"].to_numpy()]), axis=1, return_inverse=True)
-    block_hosts = hosts[owners(page_offsets)]
-
-    # Tags and texts take turns. Each host numbers its tokens apart, so hosts share nothing.
-    turns = np.arange(2 * len(blocks)).reshape(2, -1).T.ravel()
-    stream = Words(pa.concat_arrays([blocks.field("tags"), blocks.field("text")]).take(turns))
-    token_offsets = stream.offsets[2 * page_offsets]
-    tokens = hosts[owners(token_offsets)] << 32 | stream.numbers()
-    n_words = np.diff(stream.offsets)[1::2]
-    support = page_support(tokens, token_offsets, page_numbers.ravel(), rule.min_tokens)
-    support, word_offsets = support[ranges(stream.offsets[1::2], n_words)], offsets_of(n_words)
-
-    def shared_by(share: float, fewest: int) -> np.ndarray:
-        needed = np.maximum(share * np.bincount(distinct[0]), fewest)[block_hosts]
-        return run_sums(support >= np.repeat(needed, n_words), word_offsets) >= rule.coverage * n_words
-
-    sizes, n_linked = pc.utf8_length(blocks.field("text")).to_numpy(), blocks.field("n_linked").to_numpy()
-    own_text = (sizes - n_linked) * np.add.reduceat(1 / support, word_offsets[:-1]) / n_words
-    kept = ~shared_by(rule.share, 2) & (2 * n_linked <= sizes)
-    in_article = np.zeros(len(blocks), bool)
-    for start, end, regions in zip(page_offsets, page_offsets[1:], batch["regions"].to_pylist()):
+    # Each host numbers its tokens apart, so hosts share nothing.
+    tokens = hosts[owners(streams.token_offsets)] << 32 | streams.tokens.numbers()
+    support = page_support(tokens, streams.token_offsets, page_numbers.ravel(), rule.min_tokens)
+    return _main_texts(rule, streams, support, np.bincount(distinct[0])[hosts])
+
+
+def _main_texts(rule: TemplateRule, streams: _Streams, support: np.ndarray, host_pages: np.ndarray) -> Columns:
+    """The main text of each page, from each token's ``support`` and the distinct pages of each page's host."""
+    pages, page_offsets = streams.pages, streams.block_offsets
+    n_words = np.diff(streams.tokens.offsets)[1::2]
+    support, word_offsets = support[ranges(streams.tokens.offsets[1::2], n_words)], offsets_of(n_words)
+
+    def reaches(share: float, fewest: int = 2) -> np.ndarray:
+        needed = np.maximum(share * host_pages, max(fewest, 2))
+        return support >= np.repeat(needed, np.diff(word_offsets[page_offsets]))
+
+    def shared_by(share: float, fewest: int = 2) -> np.ndarray:
+        return run_sums(reaches(share, fewest), word_offsets) >= rule.coverage * n_words
+
+    sizes, n_linked = pc.utf8_length(streams.texts).to_numpy(), streams.n_linked.to_numpy()
+    ownership = np.where(reaches(rule.least_share), 1 / support, 1)
+    own_text = (sizes - n_linked) * np.add.reduceat(ownership, word_offsets[:-1]) / n_words
+    kept = ~shared_by(rule.share) & (2 * n_linked <= sizes)
+    in_article = np.zeros(len(sizes), bool)
+    for start, end, regions in zip(page_offsets, page_offsets[1:], pages["regions"].to_pylist()):
         content, found = _content([Region(**region) for region in regions], own_text[start:end])
         in_article[start:end] = content & found
         kept[start:end] = content & (found | kept[start:end])
 
-    # Where articles mostly consist of what they share, they are copies of one another and all stays.
+    # An article that mostly consists of what is shared is a copy of the others, and all of it stays.
     template = in_article & shared_by(rule.article_share, rule.article_pages)
-    is_minor = 2 * np.bincount(block_hosts, sizes * template) < np.bincount(block_hosts, sizes * in_article)
-    kept &= ~(template & is_minor[block_hosts])
-    texts = lists_of(blocks.field("text").filter(kept), offsets_of(kept)[page_offsets])
-    joined = pc.binary_join(texts, pa.scalar("\n", texts.type.value_type))
-    return {"page_id": batch["page_id"], "url": batch["url"], "text": joined}
+    is_minor = 2 * run_sums(sizes * template, page_offsets) < run_sums(sizes * in_article, page_offsets)
+    kept &= ~(template & is_minor[owners(page_offsets)])
+    texts = lists_of(streams.texts.filter(kept), offsets_of(kept)[page_offsets])
+    return {"page_id": pages["page_id"], "url": pages["url"], "text": pc.binary_join(texts, "\n")}
 
 
 def _content(regions: Sequence[Region], own_text: np.ndarray) -> tuple[np.ndarray, bool]:

@@ -93,6 +93,32 @@ def map_groups(
     return map_partitions(rows.repartition(key).sortWithinPartitions(key), run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[pa.RecordBatch, pa.RecordBatch], Columns | None],
+    schema: str,
+    key: str,
+) -> DataFrame:
+    """Apply ``work`` to the rows that both sides have of each ``key``; the caller must have bounded them.
+
+    Either batch may be empty, and ``work`` may give None for no rows.
+    """
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def as_batch(table: pa.Table) -> pa.RecordBatch:
+        return pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        if (columns := work(as_batch(ours), as_batch(theirs))) is None:
+            return arrow_schema.empty_table()
+        return pa.table({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
+
+    # Renaming gives the right side columns of its own, even if it was derived from the left.
+    return left.groupBy(key).cogroup(right.toDF(*right.columns).groupBy(key)).applyInArrow(run, struct)
+
+
 def bounded(batches: Iterator[pa.RecordBatch], by: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes or items of the column ``by``."""
     for batch in batches:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from terrace.llm import jobs
-from terrace.llm.html_extraction import extract_main_text, page_support
+from terrace.llm.html_extraction import TemplateRule, extract_main_text, page_support
 from terrace.llm.kernels.arrays import offsets_of
 from terrace.llm.kernels.markup import ParsedPage
 from tests.llm.texts import prose
@@ -69,6 +69,22 @@ def test_repetition_alone_removes_a_template_whose_markup_says_nothing(spark, pa
     assert found == [*map(sentence, range(150)), sentence("menu")]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 5000, 300])
+def test_pages_are_counted_over_the_whole_host_however_it_is_cut(spark, part_bytes):
+    def blocks(number):
+        return [sentence(number), *[sentence("on six")] * (number < 6), *[sentence("on five")] * (number > 52)]
+
+    def page(number):
+        return "http://a.example/", "".join(f"<div>{block}</div>" for block in blocks(number))
+
+    # With the empty and the short page, 60 are distinct: six make a template, and copies don't help five.
+    numbers = [*range(58), *[57] * 30]
+    pages = [*map(page, numbers), ("http://a.example/", None), ("http://a.example/", "short")]
+    expected = ["\n".join(block for block in blocks(number) if block != sentence("on six")) for number in numbers]
+    found = extracted(spark, pages, rule=TemplateRule(share=0.1), part_bytes=part_bytes)
+    assert found == [*expected, "", "short"]
+
+
 def test_unique_text_shows_which_element_is_the_article(spark):
     def page(number):
         story = f"<h1>Title {number}</h1><p>{sentence(number, 60)}</p><p>{sentence(f'quote {number // 2}')}</p>"
