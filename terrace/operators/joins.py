@@ -46,7 +46,7 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def having_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``batch``. A key with a null in it matches nothing."""
-    return lookup(rows, distinct_keys(batch, keys), keys, "left_semi")
+    return lookup(rows.where(all_present(keys)), distinct_keys(batch, keys), keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

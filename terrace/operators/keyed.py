@@ -1,11 +1,12 @@
 """What a keyed write makes of a table: replace, newest wins, merge and their bookkeeping.
 
 Keys compare exactly, and a key with a null in it matches nothing, so such rows are never removed.
+Writes take them round their joins, where they would all meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def pick_greatest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def delete_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target rows whose key isn't in ``batch``."""
+    return _where_keyed(target, keys, lambda rows: lacking_keys(rows, batch, keys))
+
+
 def replace_keys(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], inserted: DataFrame | None = None
 ) -> DataFrame:
@@ -48,7 +54,7 @@ def replace_keys(
     The batch replaces the whole group of rows of each key, and its own repeats survive.
     """
     inserted = batch if inserted is None else inserted
-    return lacking_keys(target, batch, keys).unionByName(inserted, allowMissingColumns=True)
+    return delete_keys(target, batch, keys).unionByName(inserted, allowMissingColumns=True)
 
 
 def replace_if_newer(
@@ -67,7 +73,8 @@ def replace_if_newer(
         .where("_contested")
     )
     stays = F.isnull("_contested") | _rank(order).eqNullSafe(F.col("_top"))
-    return lookup(rows, contested, keys).where(stays).drop("_sent", "_top", "_contested")
+    left = _where_keyed(rows, keys, lambda keyed: lookup(keyed, contested, keys).where(stays))
+    return left.drop("_sent", "_top", "_contested")
 
 
 def merge(
@@ -86,12 +93,12 @@ def merge(
     changes = source.where(all_present(keys)).select(*keys, F.struct(*update).alias("_change"))
     matched = F.col("_change").isNotNull()
     values = {name: F.when(matched, F.col("_change")[name]).otherwise(F.col(name)) for name in update}
-    inserted = lacking_keys(source, target, keys)
+    inserted = delete_keys(source, target, keys)
     if outcome:
         values[outcome] = F.when(matched, "updated").otherwise("kept")
         inserted = inserted.withColumn(outcome, F.lit("inserted"))
-    existing = lookup(target, changes, keys).withColumns(values).drop("_change")
-    return existing.unionByName(inserted, allowMissingColumns=True)
+    existing = _where_keyed(target, keys, lambda rows: lookup(rows, changes, keys))
+    return existing.withColumns(values).drop("_change").unionByName(inserted, allowMissingColumns=True)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,6 +113,12 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"a merge source must hold each key once: {example.asDict()}")
 
 
+def _where_keyed(rows: DataFrame, keys: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the rows that have a key. The others get nulls in any columns that it adds."""
+    has_key = all_present(keys)
+    return change(rows.where(has_key)).unionByName(rows.where(~has_key), allowMissingColumns=True)
+
+
 def _rank(order: Sequence[str]) -> Column:
     # A lone column aggregates in a hash table, whereas a struct needs a sort.
     return F.col(order[0]) if len(order) == 1 else F.struct(*order)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators import keyed
-from terrace.operators.joins import having_keys, lacking_keys
+from terrace.operators.joins import having_keys
 from terrace.session import materialize
 from terrace.sources.table import Table
 
@@ -32,7 +32,7 @@ def delete_keys(table: Table, keys: Sequence[str], batch: DataFrame, batch_keys:
     """Delete the rows whose ``keys`` equal the ``batch_keys`` of any batch row."""
     doomed = batch.select(*batch_keys).toDF(*keys)
     touched = _touched(table, doomed, keys, inserting=False)
-    rewrite(table, touched, lambda rows: lacking_keys(rows, doomed, keys))
+    rewrite(table, touched, lambda rows: keyed.delete_keys(rows, doomed, keys))
 
 
 def replace_keys(

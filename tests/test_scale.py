@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.monitoring.arrivals import delays
 from terrace.operators.joins import lacking_keys
-from terrace.operators.keyed import keep_greatest
+from terrace.operators.keyed import delete_keys, keep_greatest, merge, replace_if_newer
 from terrace.operators.ordered import with_neighbours
 from terrace.operators.reconcile import settled_rows
 from terrace.operators.sketches import distinct_sketches, frequent_values
@@ -52,6 +52,24 @@ def test_joins_split_a_hot_key(skewed, operator, capsys):
     assert "skew=true" in plan_of(result, capsys)
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda rows, batch: delete_keys(rows, batch, ["k"]),
+        lambda rows, batch: replace_if_newer(rows, batch, ["k"], "t"),
+        lambda rows, batch: merge(rows, batch, ["k"], ["t"]),
+    ],
+    ids=["delete_keys", "replace_if_newer", "merge"],
+)
+def test_rows_without_a_key_stay_spread_without_adaptive_execution(spark, skewed, write):
+    rows = skewed.withColumn("k", F.nullif("k", F.lit(-1)))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        written = write(rows, rows.where("k < 9")).withColumn("task", F.spark_partition_id())
+        keyless = [task.rows for task in written.groupBy("task").agg(F.count_if(F.isnull("k")).alias("rows")).collect()]
+    assert sum(keyless) == ROWS / 3
+    assert max(keyless) < ROWS / 10
+
+
 def test_windows_spread_a_hot_key(skewed):
     rows = with_neighbours(skewed, ["k"], ["t"], "t").withColumn("task", F.spark_partition_id())
     tasks = rows.groupBy("task").agg(F.count("*").alias("rows"), F.max("previous")).collect()
