@@ -129,6 +129,14 @@ def test_odd_pages_each_get_their_row(spark, many_blocks):
     assert extracted(spark, []) == []
 
 
+def test_odd_pages_of_hosts_that_are_cut_each_get_their_row(spark, many_blocks):
+    long, copied = sentence(1, 50_000), sentence(2)
+    blank = [(None, "http://blank.example", html) for html in (None, "", "<p> </p>")] * 400
+    rows = [*blank, (1, None, long), *((number, None, copied) for number in range(40))]
+    expected = [(page_id, url, "" if url else html) for page_id, url, html in rows]
+    assert bag(extract_main_text(frame(spark, rows, PAGES), part_bytes=1024)) == bag(expected)
+
+
 def test_the_job_gives_each_pages_article(spark, data_dir):
     def article(html):
         inside = "".join(re.findall("<article>(.*)</article>", html or "", re.DOTALL))
