@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
 from terrace.llm.byte_bpe import ByteBpe
-from terrace.llm.frames import let, text_or_empty, with_part_counts
+from terrace.llm.frames import counted_for_join, let, text_or_empty, with_part_counts
 from terrace.llm.kernels.arrays import flat_bytes, flat_lists, lists_of, offsets_of, owners
 from terrace.llm.tasks import Columns, map_rows
+from terrace.operators.joins import lookup
+from terrace.operators.ordered import with_running_sum
 
 PART_BYTES = 4 << 20
 
 _KEYS = "conv_id long, part long, n_parts long"
+_MARKER_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -160,13 +163,14 @@ class ChatFormatter:
 def _gathered(turns: DataFrame, part_bytes: int) -> DataFrame:
     """The ordered ``turns`` of each conversation, or of each part of a very long one."""
     rows = turns.select(F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty())
-    sizes = rows.groupBy("conv_id").agg(
-        F.sum(F.octet_length("role") + F.octet_length("text") + 16).alias("n_bytes"),
-        F.min("turn").cast("double").alias("first_turn"),
-        F.max("turn").cast("double").alias("last_turn"),
-    )
-    first, last = F.col("first_turn"), F.col("last_turn")
-    part = F.floor((F.coalesce("turn", last) - first) / (last - first + 1) * F.col("n_parts"))
-    parted = with_part_counts(rows, sizes, "conv_id", part_bytes).withColumn("part", F.coalesce(part, F.lit(0)))
+    n_bytes = F.sum(F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES).alias("n_bytes")
+    counted = with_part_counts(rows, rows.groupBy("conv_id").agg(n_bytes), "conv_id", part_bytes)
+
+    # A turn's part follows from the bytes before it, however the turns are numbered and sized.
+    by_turn = counted.where("n_parts > 1").groupBy("conv_id", F.isnull("turn").alias("last"), "turn").agg(n_bytes)
+    summed = with_running_sum(by_turn, ["conv_id"], ["last", "turn"], F.col("n_bytes"))
+    parts = summed.select("conv_id", "turn", F.expr(f"(running_sum - n_bytes) DIV {part_bytes}").alias("part"))
+    parted = lookup(counted, counted_for_join(parts.where("part > 0")), ["conv_id", "turn"]).fillna({"part": 0})
+
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "role", "text")))
     return parted.groupBy("conv_id", "part", "n_parts").agg(in_order.alias("turns"))

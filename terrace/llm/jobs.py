@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm import quality
 from terrace.llm.byte_bpe import ByteBpe
 from terrace.llm.chat import ChatFormatter
 from terrace.llm.decontamination import flag_contaminated
+from terrace.llm.digests import summarize_parts
 from terrace.llm.frames import read_texts, words_of
 from terrace.llm.html_extraction import extract_main_text
 from terrace.llm.simhash import near_duplicate_groups
@@ -101,22 +102,16 @@ def chat_audit(turns: DataFrame) -> DataFrame:
     formatter = ChatFormatter(turns.sparkSession, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     parts = formatter.read_back(formatter.format(turns))
     transcript = F.concat_ws("", F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))))
-    learned, whole = F.concat_ws("", "learned"), F.col("n_parts") == 1
-
-    def digest(text: Column) -> Column:
-        """Only a conversation that was cut brings its text together again to be digested."""
-        piece = F.struct("part", F.when(whole, F.sha2(text, 256)).otherwise(text).alias("text"))
-        joined = F.concat_ws("", F.sort_array(F.collect_list(piece)).text)
-        return F.when(whole, joined).otherwise(F.sha2(joined, 256))
-
-    audited = parts.groupBy("conv_id", "n_parts").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(transcript).alias("turns_sha256"),
-        F.sum(F.length(learned)).alias("loss_chars"),
-        digest(learned).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-    )
-    return audited.drop("n_parts")
+    learned = F.concat_ws("", "learned")
+    measures = {
+        "n_turns": F.size("turns"),
+        "turns_sha256": transcript,
+        "loss_chars": F.length(learned),
+        "loss_sha256": learned,
+        "formatted_chars": F.length("text"),
+    }
+    sums, digests = ["n_turns", "loss_chars", "formatted_chars"], ["turns_sha256", "loss_sha256"]
+    return summarize_parts(parts.withColumns(measures), "conv_id", sums, digests).select("conv_id", *measures)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from terrace.errors import TerraceError
 from terrace.llm.chat import ChatFormatter, ChatTemplate
+from terrace.llm.digests import summarize_parts
 from terrace.llm.jobs import chat_audit
 from terrace.llm.vocabulary import tokenizer_file
 from tests.llm.texts import RANKS_FILE, digest, library_encoding, prose
@@ -65,6 +66,24 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, formatter):
         assert sum((part[column] for part in parts), []) == whole[column]
 
 
+def test_parts_stay_small_however_turns_are_numbered_and_sized(spark, many_blocks, formatter):
+    numbers = [-(2**62), *range(80), 2**62]
+    rows = [(conv_id, n, "user", "word " * (30 if n < 40 else 1)) for conv_id in (1, None) for n in numbers]
+    turns = frame(spark, [*rows, (2, 0, "user", "short")], TURNS)
+    parts = formatter.format(turns, part_bytes=500).orderBy("part").collect()
+    assert max(len(part.text) for part in parts) < 750
+    for whole in formatter.format(turns).collect():
+        assert "".join(part.text for part in parts if part.conv_id == whole.conv_id) == whole.text
+
+
+def test_parts_are_digested_in_order_across_batches(spark, many_blocks):
+    texts = {1: prose(40, 1), None: ["", *prose(9, 2)], 2: ["é"], 3: [""]}
+    rows = [(key, 3 * n, len(own), len(text), text) for key, own in texts.items() for n, text in enumerate(own)]
+    parts = frame(spark, reversed(rows), "key long, part long, n_parts long, n_chars int, text string")
+    expected = ((key, len("".join(own)), digest("".join(own))) for key, own in texts.items())
+    assert bag(summarize_parts(parts, "key", ["n_chars"], ["text"])) == bag(expected)
+
+
 def test_odd_rows_are_audited(spark):
     long = " ".join(prose(400, 1) * 1000)
     in_order = {
