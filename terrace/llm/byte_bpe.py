@@ -60,9 +60,9 @@ class Codec:
         data, token_offsets = flat_bytes(self._tokens.take(known))
         return byte_strings(data, token_offsets[offsets])
 
-    def _merge(self, pieces: list[bytes]) -> pa.Array:
+    def _merge(self, pieces: pa.Array) -> pa.Array:
         id_of = self._id_of
-        merged = ([piece] if piece in id_of else merge_pairs(piece, self._ranks) for piece in pieces)
+        merged = ([piece] if piece in id_of else merge_pairs(piece, self._ranks) for piece in pieces.to_pylist())
         return pa.array(([id_of[token] for token in tokens] for tokens in merged), ID_LISTS)
 
 

@@ -38,11 +38,11 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
 class PieceCache:
     """The token ids of the pieces seen so far, in two Arrow arrays of bounded size.
 
-    ``encode`` takes a list of pieces, as bytes, and gives their ``ID_LISTS``. A full cache
+    ``encode`` takes an array of pieces, as bytes, and gives their ``ID_LISTS``. A full cache
     keeps its older half, since frequent pieces are met early.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], pa.Array], most_bytes: int = CACHE_BYTES):
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], most_bytes: int = CACHE_BYTES):
         self._encode = encode
         self._most_bytes = most_bytes
         self._pieces = pa.array([], pa.large_binary())
@@ -59,7 +59,7 @@ class PieceCache:
 
         new = coded.dictionary.take(missing)
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode(np.asarray(new).tolist())])
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
         found = self._ids.take(places).take(coded.indices)
         while self._pieces.nbytes + self._ids.nbytes > self._most_bytes:
             half = len(self._pieces) // 2

@@ -20,7 +20,6 @@ complete, so tasks can be lost and repeated.
 from __future__ import annotations
 
 import json
-import os
 import struct
 import uuid
 from collections.abc import Iterator
@@ -40,20 +39,17 @@ from tokenizers import Tokenizer
 from terrace.errors import TerraceError
 from terrace.llm.byte_bpe import CACHED_BATCH_BYTES
 from terrace.llm.frames import ids_and_texts
-from terrace.llm.kernels.arrays import byte_strings, changes, flat_lists, lists_of, offsets_of
+from terrace.llm.kernels.arrays import byte_strings, changes, lists_of, offsets_of
 from terrace.llm.kernels.bits import RankedBits
-from terrace.llm.kernels.merges import ID_LISTS, PieceCache
 from terrace.llm.kernels.perfect_hash import PerfectHash
-from terrace.llm.kernels.words import Words
 from terrace.llm.tasks import BATCH_SIZE, Columns, PerWorker, bounded, map_partitions, stretches
+from terrace.llm.text_encoder import TextEncoder, drops_white_space
 
 KEYS_PER_PART = 100_000
 
 _SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4"), ("offset", "<i8")])
 _ENTRIES = "doc_id long, copy long, shard int, offset long, n_tokens long"
 _SPARK_HASH_SEED = 42
-_WORDS_PER_CALL = 256
-_SEPARATOR = b"~ "
 
 
 def write_token_store(
@@ -78,10 +74,10 @@ def write_token_store(
         raise TerraceError(f"{path} exists already")
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if by_word and not _drops_white_space(tokenizer):
+    if by_word and not drops_white_space(tokenizer):
         raise TerraceError(f"{tokenizer_path} encodes white space, so it can't be applied word by word")
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-    encoder = PerWorker(docs.sparkSession, _Encoder, tokenizer.to_str(), by_word)
+    encoder = PerWorker(docs.sparkSession, TextEncoder, tokenizer.to_str(), by_word)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if (first := next(batches, None)) is None:
@@ -232,51 +228,6 @@ def _index_file(part: int) -> str:
     return f"index/{part:06d}.mph"
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    text = " One, two\tthree\r\n\v4  5\f"
-    whole, *by_word = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *text.split()])
-    return whole == list(chain(*by_word))
-
-
-class _Encoder:
-    """A tokenizer, applied to whole texts or, behind a cache, to their words."""
-
-    def __init__(self, definition: str, by_word: bool):
-        # Spark runs a task on each core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._cache = PieceCache(self._encode_words) if by_word else None
-        (self._separator_ids,) = self._ids([_SEPARATOR])
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's offset in them."""
-        if self._cache is None:
-            ids, offsets = flat_lists(pa.array(self._ids(texts.cast("binary").to_pylist()), ID_LISTS))
-            return ids.to_numpy(), offsets
-        words = Words(texts)
-        ids, offsets = flat_lists(self._cache.ids(words.spaced()))
-        return ids.to_numpy(), offsets[words.offsets]
-
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        return pa.chunked_array(map(self._encode_together, groups), ID_LISTS).combine_chunks()
-
-    def _encode_together(self, words: list[bytes]) -> pa.Array:
-        """Encode words as one text, which takes half the time, and cut the ids at a separator word.
-
-        If the separator isn't one token, or one of the words has that token too, they go one by one.
-        """
-        ids = np.array(self._ids([_SEPARATOR.join([*words, b""])])[0], np.int32)
-        cuts = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(cuts) != len(words):
-            return pa.array(self._ids(words), ID_LISTS)
-        return lists_of(np.delete(ids, cuts), np.append(0, cuts - np.arange(len(cuts))))
-
-    def _ids(self, texts: list[bytes]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
 class _Folder:
     """A folder on a file system that Arrow can reach, given as a URI or an absolute path."""
 

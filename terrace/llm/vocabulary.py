@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+from itertools import count
 from pathlib import Path
 
 from terrace.errors import TerraceError
@@ -23,6 +24,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def byte_characters() -> str:
+    """For each byte, the character that stands for it in a tokenizer file."""
+    stand_ins = count(0x100)
+    return "".join(chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
     lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
@@ -46,8 +53,7 @@ def read_merges(path: str) -> tuple[dict[bytes, int], list[bytes]]:
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise TerraceError(f"{path} is not a plain byte-level BPE tokenizer")
 
-    unprintable = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-    to_byte = dict(enumerate(unprintable, 0x100))
+    to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
     merged = ("".join(pair).replace(" ", "").translate(to_byte).encode("latin-1") for pair in model["merges"])
     ranks = {token: rank for rank, token in enumerate(merged)}
     if len(ranks) < len(model["merges"]):

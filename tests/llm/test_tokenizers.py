@@ -96,7 +96,7 @@ def test_pieces_may_span_many_chunks(counter, codec):
 
 def test_full_tables_and_caches_change_no_result(counter, codec, monkeypatch):
     monkeypatch.setattr("terrace.llm.kernels.transducer._MOST_STRINGS", 20)
-    cache = PieceCache(lambda pieces: pa.array(map(list, pieces), ID_LISTS), most_bytes=300)
+    cache = PieceCache(lambda pieces: pa.array(map(list, pieces.to_pylist()), ID_LISTS), most_bytes=300)
     for seed in (1, 2, 1):
         assert_like_the_libraries(counter, codec, [" ".join(prose(200, seed))])
         pieces = [word.encode() for word in prose(50, seed) * 2]
