@@ -56,12 +56,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row of each group: that with the smallest ``doc_id``, nulls last, and a fixed one of a tie."""
-    groups = _groups(docs, shingle_words, radius)
-    leaders = groups.where(F.col("identity") == F.col("leader")).select("identity")
+    """One row of each group: that with the smallest ``doc_id``, nulls last, and a fixed one of a tie.
+
+    Texts are shuffled once, or not at all if few rows go. Only rows that tie in id and text are ranked.
+    """
+    leads = (F.col("identity") == F.col("leader")).alias("leads")
+    counts = _groups(docs, shingle_words, radius).groupBy("identity", leads).count()
+    rows, contested = packed(docs), counted_for_join(counts.where("NOT leads OR count > 1").drop("count"))
+    tied = rows.join(counted_for_join(contested.where("leads")), "identity", "left_semi")
     place = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = packed(docs).withColumn("place", place).where("place = 1")
-    return once.join(leaders.distinct(), "identity", "left_semi").select("row.*")
+    winners = tied.withColumn("place", place).where("place = 1").drop("place")
+    return rows.join(contested, "identity", "left_anti").unionByName(winners).select("row.*")
 
 
 def covering_masks(bits: int, radius: int) -> list[int]:

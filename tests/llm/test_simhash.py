@@ -79,6 +79,15 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert bag(kept, "doc_id") == bag((doc_id,) for doc_id in (1, None, 4, 4, -5, 2**62, 10, 30))
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_one_of_many_tied_rows_stays_with_or_without_a_broadcast(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr("terrace.operators.joins._MOST_BROADCAST_ROWS", most_broadcast)
+    one, two, three = (" ".join(prose(30, seed)) for seed in range(3))
+    rows = [*[(5, one), (6, one), (None, one), (None, two)] * 20, (5, three)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert bag(kept, "doc_id", "text") == bag([(5, one), (None, two), (5, three)])
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
