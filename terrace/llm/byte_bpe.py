@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.llm.frames import ids_and_texts
 from terrace.llm.kernels.arrays import byte_strings, flat_bytes, flat_lists, lists_of, offsets_of
-from terrace.llm.kernels.merges import ID_LISTS, PieceCache, merge_pairs
+from terrace.llm.kernels.merges import ID_LISTS, PairMerger, PieceCache
 from terrace.llm.kernels.pretokenizer import Pretokenizer
 from terrace.llm.tasks import Columns, PerWorker, map_rows
 from terrace.llm.vocabulary import read_ranks
@@ -31,13 +32,15 @@ class Codec:
     """Encodes and decodes Arrow arrays. ``specials`` get the ids after the last rank, in order."""
 
     def __init__(self, ranks: Mapping[bytes, int], specials: Sequence[bytes] = ()):
-        self._ranks = ranks
-        self._id_of = {**ranks, **{token: i for i, token in enumerate(specials, max(ranks.values()) + 1)}}
-        token_of = {token_id: token for token, token_id in self._id_of.items()}
+        id_of = {**ranks, **{token: i for i, token in enumerate(specials, max(ranks.values()) + 1)}}
+        token_of = {token_id: token for token, token_id in id_of.items()}
         tokens = [token_of.get(token_id, _UNKNOWN) for token_id in range(max(token_of) + 2)]
         self._tokens = pa.array(tokens, pa.large_binary())
         self._sizes = np.array([len(token) for token in tokens], np.int32)
+        self._whole = pa.array(list(id_of), pa.large_binary())
+        self._whole_ids = pa.array([[token_id] for token_id in id_of.values()], ID_LISTS)
         self._pretokenizer = Pretokenizer(specials)
+        self._merger = PairMerger(ranks)
         self._cache = PieceCache(self._merge)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -61,9 +64,8 @@ class Codec:
         return byte_strings(data, token_offsets[offsets])
 
     def _merge(self, pieces: pa.Array) -> pa.Array:
-        id_of = self._id_of
-        merged = ([piece] if piece in id_of else merge_pairs(piece, self._ranks) for piece in pieces.to_pylist())
-        return pa.array(([id_of[token] for token in tokens] for tokens in merged), ID_LISTS)
+        """A piece that is a token stays one, even if no merges lead to it."""
+        return pc.coalesce(self._whole_ids.take(pc.index_in(pieces, self._whole)), self._merger.ids(pieces))
 
 
 class ByteBpe:

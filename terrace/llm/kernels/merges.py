@@ -1,4 +1,4 @@
-"""Pair merging of single pieces, and a cache that keeps it off the hot path."""
+"""Pair merging of one piece or of many at once, and a cache that keeps it off the hot path."""
 
 from __future__ import annotations
 
@@ -9,9 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from terrace.llm.kernels.arrays import flat_bytes, lists_of
+
 CACHE_BYTES = 96 << 20
 ID_LISTS = pa.list_(pa.int32())
 
+# Longer pieces are merged one by one, since a matrix costs the square of its width.
+_WIDEST = 32
+_NO_RANK = np.iinfo(np.int32).max
+
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """Merge neighbours, the lowest rank and then the leftmost first, until no pair has a rank.
@@ -35,6 +41,66 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return [piece[start:end] for start, end in enumerate(end_of[:size]) if end]
 
 
+class PairMerger:
+    """Merges many pieces at once, each just as ``merge_pairs`` would. A token's id is its rank.
+
+    Pieces of one length are the rows of a matrix of ids. One merge in each row makes it a column
+    narrower, so that the next shorter pieces can join it. A row leaves when it has no pair with a rank.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        keys, merged = np.array([*pairs, (np.iinfo(np.int64).max, _NO_RANK)]).T
+        order = np.argsort(keys)
+        self._pairs, self._merged = keys[order], merged[order].astype(np.int32)
+
+    def ids(self, pieces: pa.Array) -> pa.Array:
+        """The list of ids of each piece, none of which may be empty."""
+        data, offsets = flat_bytes(pieces)
+        sizes = np.diff(offsets)
+        places = [np.flatnonzero(sizes > _WIDEST)]
+        long = (merge_pairs(piece, self._ranks) for piece in pieces.take(places[0]).to_pylist())
+        found = [pa.array([[self._ranks[token] for token in tokens] for tokens in long], ID_LISTS)]
+
+        # A column of padding on either side gives every id two neighbours.
+        rows, ids = np.empty(0, np.int64), np.empty((0, _WIDEST + 2), np.int32)
+        ranks = ids[:, 1:]
+        for width in range(_WIDEST, 0, -1):
+            joining = np.flatnonzero(sizes == width)
+            fresh = np.full((len(joining), width + 2), _NO_RANK, np.int32)
+            fresh[:, 1:-1] = self._byte_ids[data[offsets[joining, None] + np.arange(width)]]
+            rows, ids = np.append(rows, joining), np.vstack([ids, fresh])
+            ranks = np.vstack([ranks, self._rank_of(fresh[:, :-1], fresh[:, 1:])])
+            done = ranks.min(axis=1) == _NO_RANK
+            places.append(rows[done])
+            found.append(lists_of(ids[done, 1:-1].ravel(), width * np.arange(done.sum() + 1)))
+            rows, (ids, ranks) = rows[~done], self._merge_once(ids[~done], ranks[~done])
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(places)))
+
+    def _merge_once(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the best pair of each row of ``ids``; ``ranks`` has the rank of each id with the next."""
+        (height, width), rows, best = ranks.shape, np.arange(len(ranks)), ranks.argmin(axis=1)
+        merged = ranks[rows, best]
+        ids = np.delete(ids, rows * (width + 1) + best).reshape(height, width)
+        ranks = np.delete(ranks, rows * width + best).reshape(height, width - 1)
+        ids[rows, best] = merged
+        ranks[rows, best - 1] = self._rank_of(ids[rows, best - 1], merged)
+        ranks[rows, best] = self._rank_of(merged, ids[rows, best + 1])
+        return ids, ranks
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._merged[places], _NO_RANK)
+
+
 class PieceCache:
     """The token ids of the pieces seen so far, in two Arrow arrays of bounded size.
 

@@ -14,7 +14,7 @@ from terrace.errors import TerraceError
 from terrace.llm import jobs
 from terrace.llm.byte_bpe import ByteBpe, Codec
 from terrace.llm.kernels.arrays import byte_strings, flat_bytes, prefix_scan
-from terrace.llm.kernels.merges import ID_LISTS, PieceCache
+from terrace.llm.kernels.merges import ID_LISTS, PairMerger, PieceCache, merge_pairs
 from terrace.llm.kernels.pretokenizer import Pretokenizer
 from terrace.llm.token_counts import TokenCounter, count_tokens
 from terrace.llm.vocabulary import read_merges, read_ranks, tokenizer_file
@@ -94,6 +94,16 @@ def test_pieces_may_span_many_chunks(counter, codec):
     assert_like_the_libraries(counter, codec, [unbroken, "xy" + "a" * 9001, "(" + "-" * 5000, " " * 3000 + "x"])
 
 
+def test_pieces_of_any_length_are_merged_together_as_they_are_alone():
+    chance, ranks = random.Random(1), read_ranks(tokenizer_file(RANKS_FILE))
+    alphabets = [b"a", b"ab", b"-=", b" etaoinsh", "é日".encode(), bytes(range(256))]
+    pieces = [bytes(chance.choices(chance.choice(alphabets), k=chance.randint(1, 40))) for _ in range(5000)]
+    merger = PairMerger(ranks)
+    for some in (pieces, pieces[:1], []):
+        alone = [[ranks[token] for token in merge_pairs(piece, ranks)] for piece in some]
+        assert merger.ids(pa.array(some, pa.large_binary())).to_pylist() == alone
+
+
 def test_full_tables_and_caches_change_no_result(counter, codec, monkeypatch):
     monkeypatch.setattr("terrace.llm.kernels.transducer._MOST_STRINGS", 20)
     cache = PieceCache(lambda pieces: pa.array(map(list, pieces.to_pylist()), ID_LISTS), most_bytes=300)
