@@ -22,8 +22,9 @@ from terrace.llm.kernels.pretokenizer import Pretokenizer
 from terrace.llm.tasks import Columns, PerWorker, map_rows
 from terrace.llm.vocabulary import read_ranks
 
-# Each batch passes over the whole cache once, which pays off only for large batches.
-CACHED_BATCH_BYTES = 4 << 20
+# Each batch passes over the whole cache once. A miss costs little, so both can be small.
+_BATCH_BYTES = 2 << 20
+_CACHE_BYTES = 16 << 20
 
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -41,7 +42,7 @@ class Codec:
         self._whole_ids = pa.array([[token_id] for token_id in id_of.values()], ID_LISTS)
         self._pretokenizer = Pretokenizer(specials)
         self._merger = PairMerger(ranks)
-        self._cache = PieceCache(self._merge)
+        self._cache = PieceCache(self._merge, _CACHE_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -87,7 +88,7 @@ class ByteBpe:
             return {"ids": ids, "offsets": self.codec.get().offsets(ids)}
 
         schema = "doc_id long, ids array<int>, offsets array<int>"
-        return map_rows(ids_and_texts(docs), encode, schema, by="text", size=CACHED_BATCH_BYTES)
+        return map_rows(ids_and_texts(docs), encode, schema, by="text", size=_BATCH_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``decoded`` bytes of each row's ``ids``, which may be cut inside a character.
@@ -109,4 +110,4 @@ class ByteBpe:
             return {"ids": ids, "decoded": self.codec.get().decode(ids)}
 
         schema = "doc_id long, ids array<int>, decoded binary"
-        return map_rows(ids_and_texts(docs), encode_and_decode, schema, by="text", size=CACHED_BATCH_BYTES)
+        return map_rows(ids_and_texts(docs), encode_and_decode, schema, by="text", size=_BATCH_BYTES)

@@ -50,6 +50,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.record_batch({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
+        # The worker outlives its task, and would keep its peak memory while it waits for the next.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 

@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from terrace.errors import TerraceError
-from terrace.llm.byte_bpe import CACHED_BATCH_BYTES
 from terrace.llm.frames import ids_and_texts
 from terrace.llm.kernels.arrays import byte_strings, changes, lists_of, offsets_of
 from terrace.llm.kernels.bits import RankedBits
@@ -50,6 +49,8 @@ KEYS_PER_PART = 100_000
 _SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4"), ("offset", "<i8")])
 _ENTRIES = "doc_id long, copy long, shard int, offset long, n_tokens long"
 _SPARK_HASH_SEED = 42
+# Each batch passes over the whole cache of words once, which pays off only for large batches.
+_BATCH_BYTES = 4 << 20
 
 
 def write_token_store(
@@ -84,7 +85,7 @@ def write_token_store(
             return
         shard, written = TaskContext.get().partitionId(), 0
         with folder.create(_shard_file(shard)) as file:
-            for batch in bounded(chain([first], batches), "text", CACHED_BATCH_BYTES):
+            for batch in bounded(chain([first], batches), "text", _BATCH_BYTES):
                 ids, offsets = encoder.get().encode(batch["text"])
                 file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 starts = written + offsets_of(np.diff(offsets) + 1)
