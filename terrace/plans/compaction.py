@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +61,8 @@ def compact_by_day(table: Table, time: str, file_bytes: int = TARGET_FILE_BYTES,
         return
     scope = loose | Layout.by_day(time).partitions_of(table.read(loose))
     arranged = _arrange(table.read(scope), time, file_bytes)
-    compacted = table.sibling("_compacted").replace(arranged)
+    # The promotion copies these files, and would make several of one that its tasks could share.
+    compacted = replace(table.sibling("_compacted"), splittable=False).replace(arranged)
     before, after = table.read(scope).count(), compacted.read().count()
     if before != after:
         raise ReconciliationError(f"compacting {table.name} turned {before} rows into {after}")

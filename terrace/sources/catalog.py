@@ -16,6 +16,11 @@ from terrace.sources.layout import PARTITION, Layout
 
 _MARK_PREFIX = "terrace."
 
+# One task reads a whole row group, and one of Parquet's default size holds millions of documents.
+# These are as large as Spark's smallest split. The dictionaries shrink with them, so that a column
+# of distinct values gives its dictionary up early in each group.
+_SPLITTABLE = f", parquet.block.size {4 * 2**20}, parquet.dictionary.page.size {64 * 2**10}"
+
 
 @dataclass(frozen=True)
 class CatalogEntry:
@@ -52,12 +57,13 @@ class CatalogEntry:
             if key.startswith(_MARK_PREFIX)
         }
 
-    def create(self, schema: StructType, marks: Mapping[str, Any]) -> None:
-        """Create an empty table."""
+    def create(self, schema: StructType, marks: Mapping[str, Any], splittable: bool = True) -> None:
+        """Create an empty table. If it is ``splittable``, several tasks can share each of its files."""
+        options = "partitionOverwriteMode 'dynamic'" + (_SPLITTABLE if splittable else "")
         partitioning = f"PARTITIONED BY ({PARTITION} STRING)" if self.layout else ""
         self.spark.sql(
             f"CREATE TABLE {self.name} ({_without(schema, [PARTITION]).toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} {_properties(marks)}"
+            f"OPTIONS ({options}) {partitioning} {_properties(marks)}"
         )
 
     def conform(self, rows: DataFrame) -> DataFrame:

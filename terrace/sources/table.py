@@ -33,11 +33,15 @@ class Table:
     A table also keeps *marks*: small named values, held as table properties, that say how far a
     job has come. Marks given to a write are published together with its rows, which is what lets
     a restarted job tell whether that write took place.
+
+    A ``splittable`` table is written in small row groups, so that all cores can read it however
+    few tasks wrote it.
     """
 
     spark: SparkSession
     name: str
     layout: Layout | None = None
+    splittable: bool = True
 
     def sibling(self, suffix: str, layout: Layout | None = None) -> Table:
         """A table whose name ends in ``suffix``, by default with the same layout."""
@@ -118,7 +122,7 @@ class Table:
     def ensure_like(self, rows: DataFrame) -> Table:
         """Create the table with the columns of ``rows`` and no content, unless it exists."""
         if not self.exists():
-            self._entry().create(rows.schema, self._bucket_marks())
+            self._entry().create(rows.schema, self._bucket_marks(), self.splittable)
         return self
 
     def clone_from(self, original: Table) -> Table:
@@ -256,7 +260,7 @@ class Table:
             abandoned.drop()
         marks = self._bucket_marks() | marks
         draft = CatalogEntry(self.spark, self.name + _DRAFT, self._layout_by(marks))
-        draft.create(rows.schema, marks)
+        draft.create(rows.schema, marks, self.splittable)
         return draft
 
     def _bucket_marks(self) -> dict[str, int]:
@@ -285,7 +289,7 @@ class Table:
         self.recover()
         if live := self._found():
             return live.conform(rows)
-        self._entry().create(rows.schema, self._bucket_marks())
+        self._entry().create(rows.schema, self._bucket_marks(), self.splittable)
         return rows
 
 

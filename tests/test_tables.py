@@ -9,7 +9,7 @@ from terrace.plans.compaction import compact_by_day
 from terrace.sources.layout import IN_BATCHES, Layout
 from terrace.sources.warehouse import Warehouse
 from tests.orders import raw_rows
-from tests.support import bag, files_of, frame, stopped_after
+from tests.support import bag, files_of, frame, settings, stopped_after
 
 SCHEMA = "part int, v string"
 OLD = [(1, "old"), (2, "old"), (3, "old")]
@@ -119,3 +119,14 @@ def test_compaction_gathers_days_and_leaves_finished_ones_alone(spark, warehouse
     assert (bag(raw.read()), raw.partitions()) == (rows + bag(late), {"2024-07-01", "2024-07-02"})
     assert len(files_of(raw)) == 2 and first_day < files_of(raw)
     assert raw.has_had(3)
+
+
+def test_tasks_share_a_large_file_and_compaction_keeps_it_one(spark, warehouse):
+    digests = "concat(sha2(string(id), 512), sha2(string(~id), 512)) AS src"
+    rows = spark.range(0, 80_000, numPartitions=1).selectExpr(digests, "DATE '2024-07-01' AS day")
+    table = warehouse.raw("orders", IN_BATCHES).append(rows)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        shares = dict(table.read().groupBy(F.spark_partition_id()).count().collect()).values()
+        compact_by_day(table, "day")
+    assert sum(shares) == 80_000 and max(shares) < 40_000
+    assert [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()] == [80_000]
