@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -47,13 +48,22 @@ class JsonValue:
         Spark already writes numbers that way, except those it holds as doubles (``3.1e2``).
         The look of the text is tested first because asking for the type is much slower.
         """
-        text = self._get("string")
-        return F.expr(
-            f"""CASE WHEN contains({text}, '{FRAGMENT}') THEN {_without_fragments(text)}
-                     WHEN (endswith({text}, '.0') OR contains({text}, 'E')) AND {self._is("DOUBLE")}
-                     THEN format_number({self._get("double")} + 0D, '{_PLAIN_DECIMAL}')
-                     ELSE {text} END"""
-        )
+        return F.expr(self._text(self._get("string")))
+
+    def texts(self, paths: Sequence[tuple[Step, ...]]) -> Column:
+        """A generator of one row that has the :meth:`text` at each of ``paths``.
+
+        The value's own keys are all found in one walk. The lambda also keeps the fields out of one
+        generated method, which from about ten of them on is too long for the JVM to compile.
+        """
+        own = list(dict.fromkeys(path for path in paths if len(path) == 1 and isinstance(path[0], str)))
+        named = ", ".join(f"{quote_name(key)}: string" for (key,) in own)
+        # Numbered, as keys may differ in nothing but case.
+        numbered = ", ".join(f"key{n}: string" for n in range(len(own)))
+        found = f"CAST({self._get(f'struct<{named}>')} AS struct<{numbered}>)"
+        strings = (f"_found.key{own.index(path)}" if path in own else self.at(*path)._get("string") for path in paths)
+        texts = ", ".join(self.at(*path)._text(string) for path, string in zip(paths, strings))
+        return F.inline(F.expr(f"transform(array({found}), _found -> struct({texts}))"))
 
     def json(self) -> Column:
         """The value as compact JSON; null if it is missing."""
@@ -108,6 +118,12 @@ class JsonValue:
         arguments = (quote_name(self.column), quote_text(self.path), quote_text(data_type))
         return f"try_variant_get({', '.join(arguments)})"
 
+    def _text(self, text: str) -> str:
+        return f"""CASE WHEN contains({text}, '{FRAGMENT}') THEN {_without_fragments(text)}
+                        WHEN (endswith({text}, '.0') OR contains({text}, 'E')) AND {self._is("DOUBLE")}
+                        THEN format_number({self._get("double")} + 0D, '{_PLAIN_DECIMAL}')
+                        ELSE {text} END"""
+
     def _is(self, data_type: str) -> str:
         return f"schema_of_variant({self._get('variant')}) = '{data_type.upper()}'"
 

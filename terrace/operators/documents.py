@@ -14,8 +14,9 @@ DOCUMENT = JsonValue("_document", "$[0]")
 ELEMENT = JsonValue("_element")
 
 _LOWEST_LIMIT = 1000
-# No run of more than 38 digits, and no exponent of three.
-_ORDINARY_NUMBERS = r"\A[^0-9]*+(?:[0-9.]{1,38}+(?![0-9.]|[eE][+-]?[0-9]{3})[^0-9]*+)*+\z"
+# No run of more than 38 digits, and no exponent of three. Java scans listed characters and greedy
+# repeats much faster than ranges and possessive ones; the groups keep it from backtracking.
+_ORDINARY_NUMBERS = r"\A(?>\D*)(?:[0123456789.]{1,38}+(?![0123456789.]|[eE][+-]?\d{3})\D*)*+\z"
 
 
 def once(value: Column) -> Column:
@@ -63,9 +64,10 @@ def flatten(rows: DataFrame, array: JsonValue, *kept: Column | str, outer: bool
     an element. ``kept`` is evaluated once for each input row, not once for each element.
     """
     parents = rows.select(*kept, array.elements().alias("_elements"))
-    explode = F.posexplode_outer if outer else F.posexplode
-    elements = explode("_elements").alias("element_index", ELEMENT.column)
-    return parents.select("*", elements).drop("_elements")
+    # Before an inner explode Spark would put a filter that builds each array twice more.
+    elements = F.posexplode_outer("_elements").alias("element_index", ELEMENT.column)
+    opened = parents.select("*", elements).drop("_elements")
+    return opened if outer else opened.where(F.isnotnull("element_index"))
 
 
 def flatten_outer(rows: DataFrame, value: JsonValue, *kept: Column | str) -> DataFrame:

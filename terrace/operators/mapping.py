@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.functions.casts import Cast
-from terrace.functions.json_values import Step
+from terrace.functions.json_values import JsonValue, Step
+from terrace.functions.quoting import quote_name
 from terrace.operators.documents import DOCUMENT, ELEMENT, SOURCE, flatten, is_readable, parse_documents
 
 
@@ -48,11 +49,12 @@ def normalize(
     With ``outer``, a document without elements gives one row too. Nothing is shuffled.
     """
     carried = [name for name in raw.columns if name != SOURCE]
-    shared = [DOCUMENT.at(*f.path).text().alias(f.name) for f in fields if not f.in_element]
+    shared = _texts(DOCUMENT, [field for field in fields if not field.in_element])
+    own = _texts(ELEMENT, [field for field in fields if field.in_element])
+    names = [*carried, "element_index", *(field.name for field in fields)]
     documents = parse_documents(raw).where(is_readable())
     elements = flatten(documents, DOCUMENT.at(*array), *carried, *shared, outer=outer)
-    values = (ELEMENT.at(*f.path).text().alias(f.name) if f.in_element else f.name for f in fields)
-    return elements.select(*carried, "element_index", *values)
+    return elements.select("*", *own).select(*map(quote_name, names))
 
 
 def cast_fields(rows: DataFrame, fields: Sequence[Field], strict: bool = False) -> DataFrame:
@@ -73,6 +75,10 @@ def cast_errors(rows: DataFrame, fields: Sequence[Field], *kept: str) -> DataFra
     return rows.select(*kept, F.inline(F.array(*cells))).where(F.col("bad_value").isNotNull())
 
 
+def _texts(value: JsonValue, fields: Sequence[Field]) -> list[Column]:
+    return [value.texts([tuple(f.path) for f in fields]).alias(*(f.name for f in fields))] if fields else []
+
+
 def _castable(rows: DataFrame, fields: Sequence[Field]) -> list[Field]:
     return [field for field in fields if field.cast and field.name in rows.columns]
 

@@ -249,3 +249,14 @@ def test_screening_gives_the_first_reason(spark):
         document("1", "07-01", products=["a"]): "bad_item",
     }
     assert dict(screen_orders(sources(spark, reasons)).collect()) == reasons
+
+
+def test_fields_that_are_read_together_equal_those_read_one_by_one(spark):
+    body = '"a": 3.1e2, "A": "1.0", "a.b": {"c": [1e999]}, "`x` \'y\'": true, "": 1.50, "list": [null, "z"]'
+    texts = ["{" + body + "}", "{" + body.replace("1e999", "7") + "}", '{"a": null}', "[]", None]
+    own = [("a",), ("A",), ("a",), ("a.b",), ("`x` 'y'",), ("",), ("absent",)]
+    nested = [("a.b", "c", 0), ("list", 1), (0,), ()]
+    documents = parse_documents(sources(spark, texts))
+    for paths in (own + nested, nested):
+        one_by_one = documents.select("src", *(DOCUMENT.at(*path).text() for path in paths))
+        assert bag(documents.select("src", DOCUMENT.texts(paths))) == bag(one_by_one)

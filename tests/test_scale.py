@@ -1,5 +1,6 @@
 """Properties that only show at size: balanced tasks, pruned scans and saturated sketches."""
 
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from terrace.operators.keyed import delete_keys, keep_greatest, merge, replace_i
 from terrace.operators.ordered import with_neighbours
 from terrace.operators.reconcile import settled_rows
 from terrace.operators.sketches import distinct_sketches, frequent_values
-from terrace.retail.feeds import ORDERS
+from terrace.retail.feeds import FEEDS, ORDERS
 from terrace.sources.parquet import read_table
 from tests.support import settings
 
@@ -85,6 +86,14 @@ def test_documents_are_parsed_once_and_never_shuffled(spark, data_dir, capsys):
         assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("spec", FEEDS, ids=lambda spec: spec.name)
+def test_normalizing_opens_each_array_once_in_methods_that_the_jvm_compiles(spark, data_dir, spec, capsys):
+    items = spec.normalize(read_table(spark, data_dir, f"raw_{spec.name}"))
+    assert plan_of(items, capsys).count("ArrayType(VariantType") == 1
+    items.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_the_cutoff_reaches_the_scan(spark, data_dir, capsys):
     items = read_table(spark, data_dir, "stg_order_items")
     plan = plan_of(settled_rows(items, "ts_received", date(2024, 3, 1)).select("id"), capsys)
