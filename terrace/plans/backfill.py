@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError, ReconciliationError
 from terrace.functions.amounts import exact
+from terrace.functions.clock import slot_start
 from terrace.operators.documents import SOURCE
-from terrace.operators.joins import lookup
+from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.mapping import cast_fields
 from terrace.operators.reconcile import Comparison, require_passed
-from terrace.plans.feed import Feed, numbered, trace_columns
+from terrace.plans.feed import ARRIVAL, Feed, numbered, trace_columns
 from terrace.plans.incremental import Claim, require_no_replay, taken_rows
 from terrace.plans.repairs import withdrawn_loads
 from terrace.plans.spec import Versions
+from terrace.session import materialize
 from terrace.sources.table import Table
 from terrace.streaming.job import StreamJob, stop_stream
 
@@ -83,9 +85,9 @@ def rebuild_history(feed: Feed) -> None:
         history.append(feed.spec.normalize(documents.where(~F.col(LOAD_NO).isin(withdrawn).eqNullSafe(True))))
 
     def rebuild(rows: DataFrame, _: int) -> None:
-        documents = _with_load_numbers(feed, rows)
-        taken.append(documents.drop(SOURCE))
-        add_items(documents)
+        documents = _without_quarantined(feed, rows)
+        taken.append(_with_load_numbers(feed, documents.drop(SOURCE)))
+        add_items(_numbered_by_slot(feed, documents, taken.read()))
 
     cursor = feed.new_cursor()
     StreamJob(raw, feed.checkpoint(cursor), rebuild).catch_up()
@@ -178,13 +180,38 @@ def _await_turn(feed: Feed) -> None:
         time.sleep(0.1)
 
 
+def _without_quarantined(feed: Feed, raw: DataFrame) -> DataFrame:
+    """The rows of ``raw`` that loads have taken or would take."""
+    if feed.spec.rebuild_every_version or not feed.quarantine.exists():
+        return raw
+    trace = trace_columns(raw)
+    return lookup(raw, feed.quarantine.read().select(*trace).distinct(), trace, "left_anti")
+
+
+def _numbered_by_slot(feed: Feed, raw: DataFrame, traces: DataFrame) -> DataFrame:
+    """What :func:`_with_load_numbers` gives, once it has numbered the ``traces`` of all these rows.
+
+    Most slots of arrival went into one load, and their documents get its number where they lie.
+    Only those of a slot that several loads share are shuffled to be looked up one by one.
+    """
+    if feed.spec.rebuild_every_version or not feed.taken.exists() or ARRIVAL not in raw.columns:
+        return _with_load_numbers(feed, raw)
+    slot = slot_start(F.col(ARRIVAL), feed.spec.slot).alias("_slot")
+    loads = traces.select(slot, LOAD_NO).distinct().groupBy("_slot")
+    slots = materialize(loads.agg(F.max(LOAD_NO).alias(LOAD_NO), (F.count("*") > 1).alias("_shared")))
+    n_slots, any_shared = slots.agg(F.count("*"), F.bool_or("_shared")).first()
+    placed = lookup(raw.select("*", slot), broadcast_if_few(slots, n_slots), ["_slot"], "inner")
+    documents = placed.where(~F.col("_shared")).drop("_slot", "_shared")
+    if not any_shared:
+        return documents
+    return documents.unionByName(_with_load_numbers(feed, placed.where("_shared").drop("_slot", "_shared", LOAD_NO)))
+
+
 def _with_load_numbers(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The rows of ``raw`` that loads have taken or would take, each with its ``load_no``."""
+    """Each row of ``raw`` with the ``load_no`` of the load that has taken it or would take it."""
     if feed.spec.rebuild_every_version:
         return numbered(raw, None)
     trace, next_load = trace_columns(raw), Claim.of(feed.staging).last_load + 1
-    if feed.quarantine.exists():
-        raw = lookup(raw, feed.quarantine.read().select(*trace).distinct(), trace, "left_anti")
     if not feed.taken.exists():
         return numbered(raw, next_load)
     # Rows of a first load have no number, so a flag tells them from those that aren't taken.

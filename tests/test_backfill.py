@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 
@@ -15,12 +16,13 @@ from terrace.plans.events import handle_event
 from terrace.plans.feed import Feed
 from terrace.plans.incremental import run_load
 from terrace.plans.registry import due_event, first_event
+from terrace.plans.spec import FeedSpec
 from terrace.retail.feeds import ORDERS
 from terrace.streaming.capture import capture, compact_raw
 from terrace.streaming.gated_load import gated_load
 from terrace.streaming.job import await_tick
 from tests.orders import ITEMS, document, item, raw_rows
-from tests.support import bag, files_of, frame, stopped_after
+from tests.support import bag, files_of, frame, settings, stopped_after
 
 WITH_COUPON = ORDERS.with_fields(from_document("coupon"))
 
@@ -169,3 +171,22 @@ def test_the_standing_job_waits_out_a_backfill_and_takes_its_rule_up(spark, feed
         standing.stop()
     assert bag(feed.staging.read(), "raw_id", "status") == bag([(1, "paid"), (2, "paid"), (3, "paid")])
     assert feed.history.read().count() == 3
+
+
+@pytest.mark.parametrize("second_arrival, shuffled", [("07-11 12:00", False), ("07-10 12:01", True)])
+def test_a_rebuild_shuffles_documents_only_if_loads_share_their_slot(spark, feed, second_arrival, shuffled, capsys):
+    feed.raw.append(raw_rows(spark, document("3", "07-06", "c"), loaded=second_arrival, first_id=3))
+    capture(feed).catch_up()
+    run_load(feed)
+    feed.raw.append(raw_rows(spark, document("4", "07-07", "d"), loaded="07-12 12:00", first_id=4))
+    normalize = FeedSpec.normalize
+
+    def explained(spec, documents):
+        documents.explain()
+        return normalize(spec, documents)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with mock.patch.object(FeedSpec, "normalize", explained):
+            backfill.rebuild_history(feed)
+    assert bag(feed.history.shadow.read(), "id", "load_no") == bag([("1", None), ("2", None), ("3", 1), ("4", 2)])
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
