@@ -41,19 +41,28 @@ def project(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def normalize(
-    raw: DataFrame, array: Sequence[Step], fields: Sequence[Field], outer: bool = False
+    raw: DataFrame, array: Sequence[Step], fields: Sequence[Field], outer: bool = False, unreadable: str | None = None
 ) -> DataFrame:
     """One row for each element of each document's ``array``, with ``fields`` as uncast text.
 
     Rows keep all raw columns but ``src`` and gain ``element_index``, so each can be traced back.
     With ``outer``, a document without elements gives one row too. Nothing is shuffled.
+
+    ``unreadable`` names one more column. A raw row that holds no document then gives one row, which
+    has a struct of its ``src`` there; in all other rows the column is null.
     """
     carried = [name for name in raw.columns if name != SOURCE]
     shared = _texts(DOCUMENT, [field for field in fields if not field.in_element])
     own = _texts(ELEMENT, [field for field in fields if field.in_element])
     names = [*carried, "element_index", *(field.name for field in fields)]
-    documents = parse_documents(raw).where(is_readable())
-    elements = flatten(documents, DOCUMENT.at(*array), *carried, *shared, outer=outer)
+    documents = parse_documents(raw)
+    if unreadable is None:
+        elements = flatten(documents.where(is_readable()), DOCUMENT.at(*array), *carried, *shared, outer=outer)
+    else:
+        sent = F.when(~is_readable(), F.struct(SOURCE)).alias(unreadable)
+        elements = flatten(documents, DOCUMENT.at(*array), *carried, *shared, sent, outer=True)
+        elements = elements.where(F.lit(outer) | F.isnotnull("element_index") | F.isnotnull(unreadable))
+        names.append(unreadable)
     return elements.select("*", *own).select(*map(quote_name, names))
 
 

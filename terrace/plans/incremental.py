@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from terrace.errors import FeedStateError, ValidationError
 from terrace.functions.clock import time_literal
-from terrace.operators.documents import SOURCE, is_readable, parse_documents
+from terrace.operators.documents import SOURCE
 from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.rules import Suite
 from terrace.plans import keyed_writes
@@ -29,6 +29,9 @@ from terrace.plans.feed import ARRIVAL, Feed, numbered
 from terrace.sources.layout import PARTITION
 from terrace.sources.table import Table
 
+# The column in which the normalized work table carries unreadable texts, so that one parse finds them too.
+_UNREADABLE = "_unreadable"
+
 log = logging.getLogger(__name__)
 
 
@@ -91,11 +94,12 @@ def extract_claimed(feed: Feed, documents: DataFrame, claim: Claim) -> None:
     """The extract of buffer rows that have been chosen and given their ``load_no``."""
     feed.transformed.drop()
     feed.normalized.drop()
-    feed.normalized.replace(feed.spec.normalize(documents))
-    feed.history.put_batch(feed.normalized.read(), claim.run)
+    feed.normalized.replace(feed.spec.normalize(documents, _UNREADABLE if feed.spec.set_aside_unreadable else None))
+    feed.history.put_batch(_items(feed.normalized), claim.run)
     feed.taken.put_batch(documents.drop(SOURCE), claim.run)
     if feed.spec.set_aside_unreadable:
-        unreadable = parse_documents(documents).where(~is_readable())
+        unreadable = feed.normalized.read().where(F.isnotnull(_UNREADABLE))
+        unreadable = unreadable.withColumn(SOURCE, F.col(_UNREADABLE)[SOURCE])
         feed.unreadable.put_batch(unreadable.select(*documents.columns), claim.run)
     feed.normalized.mark(claim=claim)
 
@@ -112,7 +116,7 @@ def transform(feed: Feed) -> None:
     claim = Claim.of(feed.normalized)
     if not claim.run:
         raise FeedStateError(f"{feed.normalized.name} is missing or unfinished; run extract first")
-    feed.transformed.replace(feed.live_spec().transform(feed.normalized.read()), claim=claim)
+    feed.transformed.replace(feed.live_spec().transform(_items(feed.normalized)), claim=claim)
     feed.normalized.drop()
 
 
@@ -175,13 +179,19 @@ def taken_rows(feed: Feed) -> DataFrame:
     return feed.taken.read(feed.taken.partitions() - {str(unfinished)} if feed.taken.has_batch(unfinished) else None)
 
 
+def _items(work: Table) -> DataFrame:
+    """The rows of a work table, but for those that stand for an unreadable document."""
+    rows = work.read()
+    return rows.where(F.isnull(_UNREADABLE)).drop(_UNREADABLE) if _UNREADABLE in rows.columns else rows
+
+
 def _validate(feed: Feed, work: Table, suite: Suite, step: int) -> None:
     """Log, once, an outcome for each load in ``work``; a lone load gets one even if it has no rows."""
     claim = Claim.of(work)
     if claim.is_one_load:
-        outcomes = suite.evaluate(work.read()).withColumn(LOAD_NO, F.lit(claim.last_load))
+        outcomes = suite.evaluate(_items(work)).withColumn(LOAD_NO, F.lit(claim.last_load))
     else:
-        outcomes = suite.evaluate(work.read(), by=[LOAD_NO])
+        outcomes = suite.evaluate(_items(work), by=[LOAD_NO])
     log_outcomes(feed.audit_log, feed.spec.name, outcomes, batch_no=2 * claim.run + step)
     if feed.spec.stop_on_failure and not outcomes.where("NOT success").isEmpty():
         raise ValidationError(f"suite {suite.name} failed; see {feed.audit_log.name}")

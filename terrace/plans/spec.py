@@ -109,9 +109,12 @@ class FeedSpec:
         """The same feed with more columns; a backfill fills them in for earlier documents."""
         return replace(self, fields=self.fields + fields)
 
-    def normalize(self, raw: DataFrame) -> DataFrame:
-        """Raw documents as history rows: one for each array element, nothing cast."""
-        return normalize(raw, self.array, self.fields, self.keep_empty)
+    def normalize(self, raw: DataFrame, unreadable: str | None = None) -> DataFrame:
+        """Raw documents as history rows: one for each array element, nothing cast.
+
+        ``unreadable`` names a column in which further rows bring the texts that are no document.
+        """
+        return normalize(raw, self.array, self.fields, self.keep_empty, unreadable)
 
     def transform(self, normalized: DataFrame) -> DataFrame:
         """History rows as staging rows: cast, with the business rules applied."""

@@ -1,6 +1,7 @@
 """Incremental loads, run whole, task by task, and stopped between their writes."""
 
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -14,6 +15,7 @@ from terrace.plans.repairs import replay_unreadable, withdraw_load
 from terrace.plans.shared_buffer import SharedBuffer
 from terrace.plans.typed_loads import TypedLoads
 from terrace.retail.feeds import ORDERS
+from terrace.sources.catalog import CatalogEntry
 from terrace.streaming.capture import capture
 from tests.orders import ITEMS, document, item, raw_rows
 from tests.support import at, bag, files_of, frame, stopped_after
@@ -166,6 +168,27 @@ def test_repaired_documents_join_their_own_load_once(spark, warehouse):
         assert (feed.history.read().count(), bag(feed.unreadable.read(), "raw_id")) == (7, bag([(25,)]))
 
 
+@pytest.mark.parametrize("keep_empty", [False, True])
+def test_one_parse_gives_both_the_items_and_the_unreadable_documents(spark, warehouse, keep_empty, capsys):
+    # The broken documents are made up for the test.
+    broken = ['{"id": "cut', None, None]
+    rows = raw_rows(spark, document("1", "07-01", "a", "b"), document("2", "07-01"), *broken)
+    feed = Feed(warehouse, replace(ORDERS, set_aside_unreadable=True, keep_empty=keep_empty))
+    feed.buffer.append_once(rows.drop("raw_id"), 0)
+    with mock.patch.object(CatalogEntry, "insert", autospec=True, side_effect=CatalogEntry.insert) as insert:
+        incremental.extract(feed)
+    for call in insert.call_args_list:
+        call.args[1].explain("formatted")
+    assert capsys.readouterr().out.count("parseJson") == 1
+
+    incremental.complete_load(feed)
+    items = [("1", "a"), ("1", "b")] + [("2", None)] * keep_empty
+    assert bag(feed.history.read(), "id", "sku") == bag(feed.staging.read(), "id", "sku") == bag(items)
+    assert feed.history.read().columns == ["store_id", "loaded_at", "load_no", "element_index", *ORDERS.columns]
+    assert bag(feed.unreadable.read()) == bag((1, at("07-10 12:00"), text, 1) for text in broken)
+    assert logged_results(feed.audit_log).where("name = 'id_present'").first().checked == len(items)
+
+
 def captured(spark, **minutes):
     rows = [(name, at(f"07-01 00:{time}"), '{"payload": [1, null]}') for name in minutes for time in minutes[name]]
     return frame(spark, rows, "etl_name string, captured_at timestamp_ntz, src string")
