@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from terrace.errors import ReconciliationError
 from terrace.functions.amounts import total
+from terrace.functions.quoting import quote_name
 from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.session import materialize
 from terrace.sources.layout import PARTITION, Layout
@@ -20,12 +22,17 @@ TARGET_FILE_BYTES = 256 * 2**20
 # The names of the partitions that a compaction writes.
 COMPACTED = r"^(\d{4}-\d\d-\d\d|none)$"
 
+_OF_ANY_LENGTH = (ArrayType, BinaryType, MapType, StringType, StructType, VariantType)
+
 
 def files_by_day(rows: DataFrame, time: str) -> DataFrame:
-    """For each ``day`` of a table scan: its ``row_count``, its ``files`` and its share of ``bytes``."""
+    """For each ``day`` of a table scan: its ``row_count``, its ``files`` and its share of ``bytes``.
+
+    ``memory_bytes`` is about what its rows take up when they aren't compressed.
+    """
     pieces = rows.groupBy(
         F.col(time).cast("date").alias("day"), "_metadata.file_path", "_metadata.file_size"
-    ).count()
+    ).agg(F.count("*").alias("count"), F.sum(_row_bytes(rows)).alias("memory_bytes"))
     files = pieces.groupBy("file_path").agg(F.sum("count").alias("file_rows"))
     return (
         pieces.join(files, "file_path")
@@ -34,6 +41,7 @@ def files_by_day(rows: DataFrame, time: str) -> DataFrame:
             F.sum("count").alias("row_count"),
             F.count("*").alias("files"),
             F.sum(F.col("count") / F.col("file_rows") * F.col("file_size")).alias("bytes"),
+            F.sum("memory_bytes").alias("memory_bytes"),
         )
     )
 
@@ -53,6 +61,9 @@ def compact_by_day(table: Table, time: str, file_bytes: int = TARGET_FILE_BYTES,
     before it is published, and a stop at any point leaves a complete table. Partitions that are
     added meanwhile stay as they are.
 
+    Each file is written by a task of its own, which holds the file's rows in memory. So ``file_bytes``
+    bounds their size before compression as well as after it.
+
     A stream takes rewritten files for new ones; :func:`terrace.streaming.capture.compact_raw` sees
     to it that a feed's capture doesn't.
     """
@@ -73,14 +84,23 @@ def _arrange(rows: DataFrame, time: str, file_bytes: int) -> DataFrame:
     """Give rows their day's partition and bring together those that are to share a file."""
     file_counts = materialize(files_by_day(rows, time)).select(
         Layout.by_day("day").partition().alias(PARTITION),
-        F.least("files", F.ceil(F.col("bytes") / file_bytes)).alias("_files"),
+        F.least("files", F.ceil(F.greatest("bytes", "memory_bytes") / file_bytes)).alias("_files"),
     )
     days, files = file_counts.agg(F.count("*"), total("_files")).first()
+    # The files are numbered through, as a hash would deal some tasks several. This window has a row a day.
+    file_counts = file_counts.withColumn("_first", F.sum("_files").over(Window.orderBy(PARTITION)) - F.col("_files"))
     # The position in the old file spreads a day's rows evenly, even if many of them are equal.
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     placed = rows.withColumns({PARTITION: Layout.by_day(time).partition(), "_position": position})
     return (
         lookup(placed, broadcast_if_few(file_counts, days), [PARTITION], "inner")
-        .repartition(max(files, 1), PARTITION, F.pmod("_position", "_files"))
-        .drop("_position", "_files")
+        .repartitionById(max(files, 1), (F.col("_first") + F.pmod("_position", "_files")).cast("int"))
+        .drop("_position", "_files", "_first")
     )
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the size of a row in memory: eight bytes for each column, and its longer values as text."""
+    names = (quote_name(field.name) for field in rows.schema if isinstance(field.dataType, _OF_ANY_LENGTH))
+    lengths = (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in names)
+    return sum(lengths, F.lit(8 * len(rows.columns)).cast("bigint"))

@@ -130,3 +130,16 @@ def test_tasks_share_a_large_file_and_compaction_keeps_it_one(spark, warehouse):
         compact_by_day(table, "day")
     assert sum(shares) == 80_000 and max(shares) < 40_000
     assert [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()] == [80_000]
+
+
+@pytest.mark.parametrize("file_bytes, files", [(2**20, 7), (2**17, 28)])
+def test_a_compacting_task_holds_one_file_of_bounded_uncompressed_size(spark, warehouse, file_bytes, files):
+    day = "date_add(DATE '2024-07-01', int(id % 7)) AS day"
+    rows = spark.range(0, 3500, numPartitions=6).selectExpr("id", "repeat('x', 1000) AS src", day)
+    table = warehouse.raw("orders", IN_BATCHES).append(rows)
+    with stopped_after("rename", table, "_compacted__draft"):
+        compact_by_day(table, "day", file_bytes)
+    tasks = [path.split("/part-")[1][:5] for path in table.sibling("_compacted").read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == files
+    compact_by_day(table, "day", file_bytes)
+    assert bag(table.read()) == bag(rows)
