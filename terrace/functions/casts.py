@@ -21,6 +21,9 @@ Cast = Callable[[str], Column]
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DAY + r"[ T]\d\d:\d\d:\d\d"
 _NUMBER = r" *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *"
+# The usual numbers, which need neither a check of their size nor rounding.
+_SHORT_WHOLE = r"-?\d{1,18}"
+_SHORT_NUMBER = _SHORT_WHOLE + r"\.?\d{0,18}"
 _DISPLAYED_DAY = r"\A(\d\d)/(\d\d)/(\d{4})\z"
 _DISPLAYED_NUMBER = r"-?\d+(\.\d+)?%?"
 
@@ -38,13 +41,15 @@ def to_time(column: str) -> Column:
 def to_number(column: str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces."""
     text = quote_name(column)
-    return F.expr(_if_form(text, _NUMBER, _finite(text)))
+    short = _if_form(text, _SHORT_NUMBER, f"try_cast({text} AS DOUBLE)")
+    return F.expr(f"coalesce({short}, {_if_form(text, _NUMBER, _finite(text))})")
 
 
 def to_whole(column: str) -> Column:
     """A number as for :func:`to_number`, rounded half away from zero."""
     text = quote_name(column)
-    return F.expr(_if_form(text, _NUMBER, _rounded(text)))
+    short = _if_form(text, _SHORT_WHOLE, f"try_cast({text} AS BIGINT)")
+    return F.expr(f"coalesce({short}, {_if_form(text, _NUMBER, _rounded(text))})")
 
 
 def to_wholes(column: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from terrace.errors import FeedStateError, ReconciliationError
 from terrace.functions.amounts import exact
 from terrace.functions.clock import slot_start
-from terrace.operators.documents import SOURCE
+from terrace.operators.documents import SOURCE, once
 from terrace.operators.joins import broadcast_if_few, lookup
 from terrace.operators.keyed import LOAD_NO, keep_greatest
 from terrace.operators.mapping import cast_fields
@@ -100,8 +100,11 @@ def rebuild_history(feed: Feed) -> None:
 def check_history(feed: Feed) -> None:
     """Reconcile the shadow of history with the live table."""
     _require_rebuilt(feed, feed.history)
+    # The filter for settled rows would otherwise repeat the cast of their time.
+    version_time = feed.spec.versions.time
     live, rebuilt = (
-        cast_fields(table.read(), feed.spec.fields) for table in (feed.history, feed.history.shadow)
+        cast_fields(table.read(), feed.spec.fields).withColumn(version_time, once(F.col(version_time)))
+        for table in (feed.history, feed.history.shadow)
     )
     _approve(feed, feed.history, live, rebuilt)
 

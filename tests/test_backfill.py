@@ -190,3 +190,11 @@ def test_a_rebuild_shuffles_documents_only_if_loads_share_their_slot(spark, feed
             backfill.rebuild_history(feed)
     assert bag(feed.history.shadow.read(), "id", "load_no") == bag([("1", None), ("2", None), ("3", 1), ("4", 2)])
     assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
+
+
+def test_the_check_of_history_casts_each_sides_time_once(feed, capsys):
+    backfill.rebuild_history(feed)
+    with mock.patch.object(backfill, "require_passed", wraps=backfill.require_passed) as check:
+        backfill.check_history(feed)
+    check.call_args.args[0].explain("formatted")
+    assert capsys.readouterr().out.count("RLIKE(ts_received") == 2
